@@ -17,7 +17,7 @@ _TILES_PER_SIDE = 8
 
 
 def hourly_visitor_sketches(events: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the visitors of each hour, 8 KB at most."""
+    """One HyperLogLog ``sketch`` of the visitors of each hour, of ``2 ** lg_size`` bytes and a header at most."""
     hours = visitor_views(events).groupBy(tumbling_end_ms(HOUR_S))
     return hours.agg(F.hll_sketch_agg("user_id", lg_size).alias("sketch"))
 

@@ -27,17 +27,25 @@ TOP_ITEMS = 5
 # The wording of an item report: "window end time", "item id" and "popularity".
 ITEM_LABELS = ReportLabels(window_end="窗口结束时间：", key="商品ID= ", count="热门度= ")
 
-# The leaderboard as an analyst writes it, over a view of item_id, behavior and ts.
-VIEW_COUNTS_STATEMENT = """
-    SELECT unix_millis(window.end) AS window_end_ms, item_id, count(item_id) AS cnt
-    FROM {view}
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY item_id, window(ts, '{size_s} seconds', '{slide_s} seconds')
+# The leaderboard in Spark SQL, over a view of item_id, behavior and ts: count per slide first, then per window.
+VIEW_SPANS_STATEMENT = """
+    SELECT item_id,
+           floor(unix_seconds(ts) / :slide_s) + 1 AS first_window,
+           floor((unix_seconds(ts) + :size_s) / :slide_s) AS last_window,
+           count(*) AS cnt
+    FROM {events}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
+    GROUP BY ALL
 """
 RANKING_STATEMENT = """
-    SELECT window_end_ms, CAST(row_num AS BIGINT) AS row_num, item_id, cnt
-    FROM (SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num FROM {counts})
-    WHERE row_num <= {n}
+    WITH counts AS (
+        SELECT number * :slide_s * 1000 AS window_end_ms, item_id, sum(cnt) AS cnt
+        FROM {spans} LATERAL VIEW explode(sequence(first_window, last_window)) AS number
+        GROUP BY ALL
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY cnt DESC, item_id) AS row_num FROM counts
+    )
+    SELECT window_end_ms, CAST(row_num AS BIGINT) AS row_num, item_id, cnt FROM ranked WHERE row_num <= :n
 """
 
 
@@ -56,16 +64,22 @@ def hot_items(events: DataFrame, n: int = TOP_ITEMS, windows: Sliding = LAST_HOU
     return top_n_of_spans(event_spans(item_views(events), windows), "item_id", windows, n)
 
 
-def view_counts_statement(view: str, windows: Sliding) -> str:
-    """The SQL that counts views per item and window in a registered table or stream."""
-    return VIEW_COUNTS_STATEMENT.format(view=view, size_s=windows.size_s, slide_s=windows.slide_s)
+def view_spans_sql(events: DataFrame, windows: Sliding) -> DataFrame:
+    """Run :data:`VIEW_SPANS_STATEMENT`: the views per item and run of windows."""
+    parameters = {"size_s": windows.size_s, "slide_s": windows.slide_s}
+    return events.sparkSession.sql(VIEW_SPANS_STATEMENT, parameters, events=events)
+
+
+def rank_spans_sql(spans: DataFrame, windows: Sliding, n: int) -> DataFrame:
+    """Run :data:`RANKING_STATEMENT` on the result of :func:`view_spans_sql`."""
+    return spans.sparkSession.sql(RANKING_STATEMENT, {"slide_s": windows.slide_s, "n": n}, spans=spans)
 
 
 def hot_items_sql(
     spark: SparkSession, view: str, n: int = TOP_ITEMS, windows: Sliding = LAST_HOUR_EVERY_5_MINUTES
 ) -> DataFrame:
-    """:func:`hot_items` as one SQL statement over a registered table."""
-    return spark.sql(RANKING_STATEMENT.format(counts=f"({view_counts_statement(view, windows)})", n=int(n)))
+    """:func:`hot_items` computed in SQL over a registered table."""
+    return rank_spans_sql(view_spans_sql(spark.table(view), windows), windows, n)
 
 
 def hot_items_by_category(events: DataFrame, n: int = TOP_ITEMS) -> DataFrame:

@@ -26,12 +26,11 @@ LIST_LENGTH = 10
 
 # Everybody's taste weighs as much as this many of a user's own items.
 _PRIOR_ITEMS = 4.0
-_RANKS_PER_ROW = 4_096
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """``items`` has each item's category, viewers and ranks; ``seen`` has the items of each user, with their category."""
+    """``items`` has each item's category, viewers and ranks; ``seen`` has each user's items, with the same ranks."""
 
     items: DataFrame
     seen: DataFrame
@@ -39,6 +38,7 @@ class Recommender:
     @classmethod
     def fit(cls, views: DataFrame, path: str) -> Recommender:
         """Learn from views, and save the model at a new path. An item belongs to the category most viewers saw."""
+        spark = views.sparkSession
         pairs = materialize(views.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id")), "seen")
         items = (
             pairs.groupBy("item_id", "category_id")
@@ -53,9 +53,9 @@ class Recommender:
         lookup(ranked, categories, ["category_id"]).withColumns(
             {"category_share": F.expr("viewers / category_viewers"), "overall_share": F.col("viewers") / all_viewers}
         ).write.parquet(f"{path}/items")
-        seen = lookup(pairs.drop("category_id"), items.select("item_id", "category_id"), ["item_id"])
-        seen.write.parquet(f"{path}/seen")
-        return cls.load(views.sparkSession, path)
+        places = spark.read.parquet(f"{path}/items").select("item_id", "category_id", "category_rank", "overall_rank")
+        lookup(pairs.drop("category_id"), places, ["item_id"]).write.parquet(f"{path}/seen")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
@@ -63,28 +63,34 @@ class Recommender:
         return cls(spark.read.parquet(f"{path}/items"), spark.read.parquet(f"{path}/seen"))
 
     def popular(self, n: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``n`` unseen items with the most viewers, with the user's ``seen_items``: the baseline to beat."""
-        users = self.seen.groupBy("user_id").agg(F.count("*").alias("seen_items"))
-        return first_n(self._unseen_leaders(users, "seen_items", "overall_rank", [], n), ["user_id"], ["overall_rank"], n)
+        """Each user's ``n`` unseen items with the most viewers: the baseline to beat."""
+        return self._best_unseen([], "overall_rank", n).select("user_id", "item_id", "overall_share")
 
     def recommend(self, n: int = LIST_LENGTH) -> DataFrame:
         """Each user's ``n`` likeliest unseen items: ``user_id``, ``row_num``, ``item_id``, ``score``.
 
-        They are among the ``n`` best unseen items of the user's own categories and the ``n`` most popular unseen items.
-        The score is proportional, for one user, to the probability of viewing the item.
+        They are among the ``n`` best unseen items of each of the user's categories and the ``n`` most popular unseen
+        items. The score is proportional, for one user, to the probability of viewing the item.
         """
-        tastes = self.seen.groupBy("user_id", "category_id").agg(F.count("*").alias("taste"))
-        of_taste = self._unseen_leaders(tastes, "taste", "category_rank", ["category_id"], n)
-        score = F.expr("zeroifnull(taste) * category_share") + F.col("overall_share") * _PRIOR_ITEMS
-        scored = union_all([of_taste, self.popular(n)]).groupBy("user_id", "item_id").agg(F.max(score).alias("score"))
-        return first_n(scored, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "row_num", "item_id", "score")
-
-    def _unseen_leaders(self, users: DataFrame, seen: str, rank: str, groups: Sequence[str], n: int) -> DataFrame:
-        """The unseen items among the first ``n`` + ``seen`` of a ranking, which include the ``n`` best unseen ones."""
-        depth = F.col(seen) + n
-        chunks = users.withColumn("_from", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        wanted = chunks.withColumn(rank, F.explode(F.sequence("_from", F.least(F.col("_from") + (_RANKS_PER_ROW - 1), depth))))
-        return lookup(wanted, self.items, [*groups, rank]).join(self.seen, ["user_id", "item_id"], "left_anti")
+        prior, best_first = F.col("overall_share") * _PRIOR_ITEMS, [F.desc("score"), "item_id"]
+        to_taste = self._best_unseen(["category_id"], "category_rank", n).select(
+            "user_id", "item_id", (F.expr("seen_items * category_share") + prior).alias("score")
+        )
+        to_everyone = self.popular(n).select("user_id", "item_id", prior.alias("score"))
+        shortlist = union_all([first_n(to_taste, ["user_id"], best_first, n), to_everyone])
+        scored = shortlist.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+        return first_n(scored, ["user_id"], best_first, n).select("user_id", "row_num", "item_id", "score")
+
+    def _best_unseen(self, groups: Sequence[str], rank: str, n: int) -> DataFrame:
+        """The first ``n`` items of a ranking that a user has not seen, with the number of ``seen_items`` in it.
+
+        The k-th unseen item has rank k plus the number of seen items that have fewer than k unseen ones before them.
+        """
+        keys = ["user_id", *groups]
+        counted = RowOrder.of(self.seen, keys, [rank]).running(self.seen, seen_before=earlier_sum(F.lit(1)))
+        places = ", ".join(f"{k} + count_if({rank} - 1 - seen_before < {k})" for k in range(1, n + 1))
+        wanted = counted.groupBy(*keys).agg(F.count("*").alias("seen_items"), F.expr(f"array({places}) AS ranks"))
+        return lookup(wanted.select(*keys, "seen_items", F.explode("ranks").alias(rank)), self.items, [*groups, rank])
 
 
 def recommend_items(events: DataFrame, output: str, n: int = LIST_LENGTH, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

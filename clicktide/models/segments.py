@@ -34,12 +34,14 @@ class Segments:
     @classmethod
     def fit(cls, users: DataFrame, count: int = SEGMENTS) -> Segments:
         """Run k-means on :func:`activity_counts`. Users with equal counts become one weighted point first."""
-        if users.isEmpty():
-            return cls([[0.0] * len(_COUNTS)])
         point = array_to_vector(F.array(*map(F.log1p, _COUNTS))).alias("features")
         points = users.groupBy(*_COUNTS).count().select(point, "count")
-        fitted = KMeans(k=count, weightCol="count", maxIter=100, tol=1e-3, seed=0).fit(points)
-        return cls(sorted((center.tolist() for center in fitted.clusterCenters()), key=sum))
+        # With no more points than segments there is nothing to learn: each point is a center.
+        centers = [row.features.toArray() for row in points.take(count + 1)]
+        if len(centers) > count:
+            learner = KMeans(k=count, weightCol="count", initSteps=count, maxIter=100, tol=1e-3, seed=0)
+            centers = learner.fit(points).clusterCenters()
+        return cls(sorted((center.tolist() for center in centers), key=sum) or [[0.0] * len(_COUNTS)])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Segments:

@@ -75,28 +75,37 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance positive")
-    edges = materialize(edges.selectExpr("source AS node", "target", "probability"), "walk-edges")
-    exits = edges.select("node").distinct().withColumn("stays", F.lit(damping))
-    start = nodes.join(exits, "node", "left").selectExpr("node", "1D - zeroifnull(stays) AS jumps", "1D AS score")
-    jump_inflow = F.expr("avg(score * jumps) AS jump")
-    start, jump = materialize_and_measure(start, "walk", jump_inflow)
+    exits = edges.selectExpr("source AS node", f"{damping!r}D AS walks").distinct()
+    # Each node gets an edge to itself that nobody takes. It keeps nodes without inflow in the table.
+    anchors = nodes.join(exits, "node", "left").selectExpr(
+        "node", "node AS target", "0D AS probability", "1 - zeroifnull(walks) AS jumps"
+    )
+    links = union_all([edges.selectExpr("source AS node", "target", "probability"), anchors])
+    links, jump = materialize_and_measure(links, "walk-edges", F.avg("jumps"))
+    scores = links.where("jumps IS NOT NULL").selectExpr("node", "1D AS score")
     if jump is None:
-        return start.select("node", "score")
-
-    def step(scores: DataFrame, every_node: DataFrame) -> DataFrame:
-        inflow = lookup(edges, scores.select("node", "score"), ["node"]).select(
-            F.col("target").alias("node"), (F.expr("score * probability") * damping).alias("score")
-        )
-        base = every_node.select("node", "jumps", F.col("score").alias("previous"), F.lit(jump).alias("score"))
-        totals = [F.sum(name).alias(name) for name in ("jumps", "previous", "score")]
-        return union_all([base, inflow]).groupBy("node").agg(*totals)
+        return scores
 
-    progress = F.struct(jump_inflow, F.expr("sum(score) AS total"), F.expr("max(abs(score - previous)) AS moved"))
-    scores = start
+    progress = F.expr("struct(avg(score * jumps) AS jump, sum(score) AS total, max(abs(score - previous)) AS moved)")
     while True:
-        for _ in range(_WALK_STEPS_PER_PASS - 1):
-            scores = step(scores, start)
-        scores, measured = materialize_and_measure(step(scores, scores), "walk", progress)
+        for _ in range(_WALK_STEPS_PER_PASS):
+            scores = _walk_step(links, scores, jump, damping)
+        scores, measured = materialize_and_measure(scores, "walk", progress)
         if measured["moved"] <= jump * tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / measured["total"]).alias("score"))
         jump = measured["jump"]
+
+
+def _walk_step(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
+    """One Jacobi step. A node's flow to itself is solved for directly, since iterating it converges slowest."""
+    inflow, loop = "sum(if(node = target, 0, score * probability))", "sum(if(node = target, probability, 0))"
+    return (
+        lookup(links, scores.select("node", "score"), ["node"])
+        .groupBy("target")
+        .agg(
+            F.expr(f"({jump!r}D + {damping!r}D * {inflow}) / (1 - {damping!r}D * {loop}) AS score"),
+            F.expr("max(if(node = target, score, NULL)) AS previous"),
+            F.expr("max(jumps) AS jumps"),
+        )
+        .withColumnRenamed("target", "node")
+    )

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.predicates import all_of
 from clicktide.functions.time import floor_div
 
 
@@ -20,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     null-safe join partitions by expressions of its own, so it always passes.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items())
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -26,7 +26,6 @@ _SAMPLE_FRACTION = 1 / 128
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 32_768
-_UNSLICED = -1
 # A table without keys is one hot key by definition, so it always has at least this cut.
 _BEFORE_ALL_ROWS = (0,)
 
@@ -118,18 +117,15 @@ class RowOrder:
         return Window.partitionBy(*partition).orderBy(*self._sort_order())
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slice of each hot key's row by binary search among the cuts."""
+        """Number the slice of each hot key's row by binary search among the cuts. Other keys have one slice."""
         if not self.cuts:
             return rows
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        position = self._position()
-        strides = [1 << power for power in reversed(range(len(self.cuts).bit_length()))]
-        cuts_passed = F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) < position, passed + stride).otherwise(passed),
-        )
-        return rows.withColumn("_slice", F.when(self._is_hot(), cuts_passed).otherwise(_UNSLICED))
+        rows = rows.withColumns({"_cuts": cuts, "_position": F.when(self._is_hot(), self._position()), "_slice": F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << power
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) < _position, {stride}, 0)"))
+        return rows.drop("_cuts", "_position")
 
     def _is_hot(self) -> Column:
         return self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
@@ -155,7 +151,7 @@ class RowOrder:
 
     def _across_slices(self) -> WindowSpec:
         """A window over all slices of a hot key, for tables that hold a fixed number of rows per slice."""
-        return Window.partitionBy(*self.keys, F.col("_slice") != _UNSLICED)
+        return Window.partitionBy(*self.keys, F.col("_slice") >= 0)
 
 
 def _sample_cuts(positions: DataFrame) -> tuple[tuple[int, ...], ...]:

@@ -1,12 +1,16 @@
-"""Counts over sliding windows at a cost that does not grow with the overlap.
+"""Counts over sliding windows without copying each event into all its windows.
 
 Window number ``i`` is ``[i * slide - size, i * slide)``. The windows that hold an event are consecutive, so an event
-is a *span*: a row with ``first_window``, ``last_window`` and a weight ``cnt``. Copying it into each window would
-multiply the input by 720 for an hour sliding every five seconds. Instead a span adds its weight where it starts and
-takes it away where it ends, and a running sum gives each key's count as a few flat stretches. Only the result is
-expanded to one row per window.
+is a *span*: a row with ``first_window``, ``last_window`` and a weight ``cnt``. A lateness rule just shortens it.
 
-Running sums restart in every *block* of windows, so a task never holds more than one block of a key.
+Windows are grouped into *blocks* as long as one span, and each span is cut into at most two pieces along them. A
+task thus never holds more than one block of a key. Within a block the totals are found in one of two ways:
+
+* With a small overlap, one aggregation keeps a sum for every window of the block.
+* With a large one, such as 720 for an hour that slides every five seconds, a piece adds its weight where it starts and
+  takes it away where it ends. A running sum then gives the total as a few flat stretches.
+
+Either way only the result is expanded to one row per window.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from clicktide.operators.ranking import first_n, top_n_per_window
 
 SPAN_SCHEMA = "first_window bigint, last_window bigint, cnt bigint"
 
+_MAX_SUMS_PER_BLOCK = 48
+_MAX_BROADCAST_FLOORS = 100_000
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -75,13 +82,8 @@ def sliding_counts(events: DataFrame, keys: Sequence[str], windows: Sliding) ->
 
 def event_spans(events: DataFrame, windows: Sliding) -> DataFrame:
     """Turn each timed event into a span of weight 1 over the windows that hold it. Other columns stay."""
-    return events.where(F.isnotnull("epoch_s")).withColumns(
-        {
-            "first_window": windows.first_after("epoch_s"),
-            "last_window": windows.last_holding("epoch_s"),
-            "cnt": F.lit(1).cast("long"),
-        }
-    )
+    span = {"first_window": windows.first_after("epoch_s"), "last_window": windows.last_holding("epoch_s")}
+    return events.where("epoch_s IS NOT NULL").withColumns({**span, "cnt": F.expr("1L")})
 
 
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows: Sliding) -> DataFrame:
@@ -90,17 +92,15 @@ def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows:
     A block is no longer than a span, so each span that touches a block reaches one of its ends. A member therefore
     covers a head and a tail of the block, and two aggregates per member and block describe them.
     """
-    pieces = _split_into_blocks(event_spans(events.where(F.isnotnull(member)), windows), windows)
-    start, end = _block_bounds(windows)
-    from_start = F.col("first_window") == start
+    pieces = _pieces(event_spans(events.where(F.isnotnull(member)), windows), windows)
     covered = pieces.groupBy(*keys, member, "_block").agg(
-        F.max(F.when(from_start, F.col("last_window"))).alias("head_end"),
-        F.min(F.when(~from_start, F.col("first_window"))).alias("tail_start"),
+        F.expr("max(if(_from = 0, _to, -1)) AS head_end"), F.expr("min(nullif(_from, 0)) AS tail_start")
     )
-    tail_start = F.when(F.isnotnull("tail_start"), F.greatest("tail_start", F.col("head_end") + 1))
-    head = F.struct(start.alias("first_window"), F.col("head_end").alias("last_window"))
-    tail = F.struct(tail_start.alias("first_window"), end.alias("last_window"))
-    return _non_empty(covered.select(*keys, F.inline(F.array(head, tail)), F.lit(1).cast("long").alias("cnt")))
+    head = "struct(_block AS first_window, _block + head_end AS last_window)"
+    tail = f"""struct(
+        _block + greatest(coalesce(tail_start, {windows.overlap}), head_end + 1) AS first_window,
+        _block + {windows.overlap - 1} AS last_window)"""
+    return _non_empty(covered.selectExpr(*keys, f"inline(array({head}, {tail}))", "1L AS cnt"))
 
 
 def clip_spans(spans: DataFrame, first: Column | int | None = None, last: Column | int | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def one_row_per_window(
     spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str] = ("cnt",)
 ) -> DataFrame:
     """Copy each span into every window that it covers: the keys, ``window_end_ms``, the weights."""
-    numbered = spans.withColumn("_window", F.explode(F.sequence("first_window", "last_window")))
+    numbered = spans.selectExpr("*", "explode(sequence(first_window, last_window)) AS _window")
     return numbered.select(*keys, windows.end_ms("_window").alias("window_end_ms"), *weights)
 
 
@@ -129,22 +129,22 @@ def window_totals(
     spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str] = ("cnt",)
 ) -> DataFrame:
     """Sum the weights per key and window, for the windows in which the first weight is positive."""
-    return one_row_per_window(_flat_stretches(spans, keys, windows, weights), keys, windows, weights)
+    return one_row_per_window(_stretches(spans, keys, windows, weights), keys, windows, weights)
 
 
 def top_n_of_spans(spans: DataFrame, key: str, windows: Sliding, n: int, groups: Sequence[str] = ()) -> DataFrame:
     """The ``n`` keys with the greatest total in each window: ``window_end_ms``, groups, ``row_num``, key, ``cnt``.
 
-    If ``n`` keys never fall below some count during a block, a lower count cannot rank there. Such stretches, the
-    long tail of the keys, are left out before anything is expanded or sorted. The result is exact.
+    If ``n`` keys never fall below some count during a block, a lower count cannot rank there. Such a *floor* removes
+    the long tail of keys before anything is sorted. Only a bounded number of floors is broadcast, the highest; a block
+    without one has all its keys ranked, so the result is exact either way.
     """
     keys, board = [*groups, key], [*groups, "_block"]
-    stretches = _flat_stretches(spans, keys, windows, ["cnt"])
-    covered = F.sum(F.col("last_window") - F.col("first_window") + 1)
-    lows = stretches.groupBy(*board, key).agg(F.min("cnt").alias("_floor"), covered.alias("_covered"))
-    steady = lows.where(F.col("_covered") == windows.overlap).select(*board, "_floor")
-    floors = first_n(steady, board, [F.desc("_floor")], n).where(F.col("row_num") == n).drop("row_num")
-    contenders = lookup(stretches, floors, board, "left").where(F.col("cnt") >= F.zeroifnull("_floor"))
+    stretches = _stretches(spans, keys, windows, ["cnt"])
+    steady = stretches.where("_low > 0 AND first_window = _block").selectExpr(*board, "_low AS _floor")
+    floors = first_n(steady, board, [F.desc("_floor")], n).where(f"row_num = {n}").drop("row_num")
+    floors = F.broadcast(floors.orderBy(F.desc("_floor")).limit(_MAX_BROADCAST_FLOORS))
+    contenders = lookup(stretches, floors, board, "left").where("cnt >= zeroifnull(_floor)")
     return top_n_per_window(one_row_per_window(contenders, keys, windows), key, n, groups=groups)
 
 
@@ -152,38 +152,57 @@ def _non_empty(spans: DataFrame) -> DataFrame:
     return spans.where("first_window <= last_window")
 
 
-def _block_bounds(windows: Sliding) -> tuple[Column, Column]:
-    start = F.col("_block") * windows.overlap
-    return start, start + (windows.overlap - 1)
+def _pieces(spans: DataFrame, windows: Sliding) -> DataFrame:
+    """Cut spans along blocks. ``_block`` is a block's first window; ``_from`` and ``_to`` count from there."""
+    length = windows.overlap
+    blocks = f"sequence(first_window - pmod(first_window, {length}), last_window, {length})"
+    return spans.selectExpr("*", f"explode({blocks}) AS _block").selectExpr(
+        "*", "greatest(first_window - _block, 0) AS _from", f"least(last_window - _block, {length - 1}) AS _to"
+    )
+
+
+def _stretches(spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str]) -> DataFrame:
+    """Turn overlapping spans into disjoint ones that carry the summed weights and each lie within a ``_block``.
+
+    ``_low`` is the least total of the key's first weight anywhere in that block.
+    """
+    add_up = _sum_per_window if windows.overlap * len(weights) <= _MAX_SUMS_PER_BLOCK else _sum_of_steps
+    return add_up(_pieces(spans, windows), keys, windows.overlap, weights).where(f"{weights[0]} > 0")
+
 
+def _sum_per_window(pieces: DataFrame, keys: Sequence[str], length: int, weights: Sequence[str]) -> DataFrame:
+    def sums(weight: str) -> Column:
+        per_window = ", ".join(f"sum(if(_from <= {at} AND _to >= {at}, {weight}, 0))" for at in range(length))
+        return F.expr(f"array({per_window}) AS {weight}")
 
-def _split_into_blocks(spans: DataFrame, windows: Sliding) -> DataFrame:
-    blocks = F.sequence(floor_div("first_window", windows.overlap), floor_div("last_window", windows.overlap))
-    start, end = _block_bounds(windows)
-    return spans.withColumn("_block", F.explode(blocks)).withColumns(
-        {"first_window": F.greatest("first_window", start), "last_window": F.least("last_window", end)}
+    main, *others = weights
+    blocks = pieces.groupBy(*keys, "_block").agg(*map(sums, weights)).selectExpr("*", f"array_min({main}) AS _low")
+    return blocks.selectExpr(*keys, "_block", "_low", *others, f"posexplode({main}) AS (_at, {main})").selectExpr(
+        *keys,
+        "_block",
+        "_low",
+        "_block + _at AS first_window",
+        "_block + _at AS last_window",
+        main,
+        *(f"{weight}[_at] AS {weight}" for weight in others),
     )
 
 
-def _flat_stretches(spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str]) -> DataFrame:
-    """Turn overlapping spans into disjoint ones, each within a block, that carry the summed weights."""
-    _, block_end = _block_bounds(windows)
-    rise = F.struct("first_window", *weights)
-    fall = F.struct((F.col("last_window") + 1).alias("first_window"), *((-F.col(name)).alias(name) for name in weights))
+def _sum_of_steps(pieces: DataFrame, keys: Sequence[str], length: int, weights: Sequence[str]) -> DataFrame:
     steps = (
-        _split_into_blocks(spans, windows)
-        .select(*keys, "_block", F.inline(F.array(rise, fall)))
-        .where(F.col("first_window") <= block_end)
-        .groupBy(*keys, "_block", "first_window")
-        .agg(*(F.sum(name).alias(name) for name in weights))
+        pieces.selectExpr("*", "inline(array(struct(_from AS _at, 1 AS _sign), struct(_to + 1 AS _at, -1 AS _sign)))")
+        .where(f"_at < {length}")
+        .groupBy(*keys, "_block", "_at")
+        .agg(*(F.expr(f"sum(_sign * {weight}) AS {weight}") for weight in weights))
     )
-    in_block = Window.partitionBy(*keys, "_block").orderBy("first_window")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy(*keys, "_block")
+    so_far = block.orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = steps.select(
         *keys,
         "_block",
-        "first_window",
-        F.coalesce(F.lead("first_window").over(in_block) - 1, block_end).alias("last_window"),
-        *(F.sum(name).over(so_far).alias(name) for name in weights),
+        F.expr("_block + _at AS first_window"),
+        (F.expr("_block - 1") + F.lead("_at", 1, length).over(block.orderBy("_at"))).alias("last_window"),
+        *(F.sum(weight).over(so_far).alias(weight) for weight in weights),
     )
-    return stretches.where(F.col(weights[0]) > 0)
+    from_the_start = F.min("first_window").over(block) == F.col("_block")
+    return stretches.withColumn("_low", F.when(from_the_start, F.min(weights[0]).over(block)).otherwise(0))

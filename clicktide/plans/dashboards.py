@@ -29,13 +29,18 @@ HOURLY_ACTIVITY_STATEMENT = """
 
 
 def adhoc_event_sql(
-    spark: SparkSession, data_dir: str, statement: str = HOURLY_ACTIVITY_STATEMENT, streaming: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = HOURLY_ACTIVITY_STATEMENT,
+    streaming: bool = False,
+    watermark_s: int | None = None,
 ) -> DataFrame:
     """An analyst's own SQL over the six logs, by default each log's hourly events and actors by kind.
 
-    Each log is the view ``timed_<table>``, with the event time ``ts``. With ``streaming`` the views are streams.
+    Each log is the view ``timed_<table>``, with the event time ``ts``. With ``streaming`` the views are streams,
+    whose windows close ``watermark_s`` after their end.
     """
-    register_logs(spark, data_dir, VIEW_PREFIX, streaming)
+    register_logs(spark, data_dir, VIEW_PREFIX, streaming, watermark_s)
     return spark.sql(statement)
 
 

@@ -33,7 +33,7 @@ HOT_ITEMS_SQL = top_per_window(in_windows(_VIEWS, 3600, 300), "item_id", 5)
 
 
 def hot_items_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The item leaderboard of the stored history as a single Spark SQL statement over a registered view."""
+    """The item leaderboard of the stored history computed in Spark SQL over a registered view."""
     register_events(BEHAVIOR.read(spark, data_dir), "stored_item_events", ["item_id", "behavior"])
     return items.hot_items_sql(spark, "stored_item_events")
 

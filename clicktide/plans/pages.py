@@ -113,9 +113,10 @@ def hot_pages_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_PAGES_REVISIONS_SQL = f"""
+    WITH a AS ({top_per_window(_accepted("FROM access_events", 0), "url", 3)}),
+         b AS ({top_per_window(_accepted("FROM access_events", 60), "url", 3)})
     SELECT window_end_ms, row_num, a.url AS first_url, a.cnt AS first_cnt, b.url AS final_url, b.cnt AS final_cnt
-    FROM ({top_per_window(_accepted("FROM access_events", 0), "url", 3)}) a
-    FULL JOIN ({top_per_window(_accepted("FROM access_events", 60), "url", 3)}) b USING (window_end_ms, row_num)
+    FROM a FULL JOIN b USING (window_end_ms, row_num)
     WHERE a.url IS DISTINCT FROM b.url OR a.cnt IS DISTINCT FROM b.cnt
 """
 

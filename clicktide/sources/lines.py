@@ -109,7 +109,8 @@ def encoded_line(layout: LineLayout) -> Column:
 
 def can_encode(layout: LineLayout) -> Column:
     """No text field holds the separator or a line end, which a format without quoting cannot express."""
-    return ~F.concat_ws("", *layout.named(FieldKind.TEXT)).rlike(rf"[{re.escape(layout.separator)}\r\n]")
+    text = F.concat_ws("", *layout.named(FieldKind.TEXT))
+    return ~any_of(text.contains(character) for character in (layout.separator, "\r", "\n"))
 
 
 def _read_field(text: Column, kind: FieldKind, time_zone: str) -> Column:

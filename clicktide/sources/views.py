@@ -26,8 +26,11 @@ def register_events(
     return view
 
 
-def register_logs(spark: SparkSession, data_dir: str, prefix: str = "", streaming: bool = False) -> None:
+def register_logs(
+    spark: SparkSession, data_dir: str, prefix: str = "", streaming: bool = False, watermark_s: int | None = None
+) -> None:
     """Register every typed log of a data folder under ``prefix`` and its table's name."""
     for log in (*SEQUENCED_LOGS, MARKETING):
         feed = log.feed(data_dir)
-        register_events(feed.stream(spark) if streaming else feed.read(spark), prefix + log.table)
+        events = feed.stream(spark) if streaming else feed.read(spark)
+        register_events(events, prefix + log.table, watermark_s=watermark_s)

@@ -25,7 +25,7 @@ from clicktide.operators.windows import LAST_HOUR_EVERY_5_MINUTES, Sliding, even
 from clicktide.sources.feeds import Feed
 from clicktide.sources.logs import AD_CLICKS
 from clicktide.streaming.job import BatchwiseJob, cached
-from clicktide.streaming.tables import BatchTable, UpsertTable
+from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import SpanHistory
 
 
@@ -62,12 +62,12 @@ class ClickBlacklistJob(BatchwiseJob):
         leading = first_n(events, CAP_GROUP, ["seq"], self.cap + 1).join(stored, list(CAP_GROUP), "left")
         numbered = leading.withColumn("row_num", F.expr("row_num + zeroifnull(earlier)"))
         with cached(numbered.where(F.col("row_num") <= self.cap + 1)) as clicks:
-            self.publish(clicks, batch_id)
-            self.tallies.append(clicks.groupBy(*CAP_GROUP, "day").agg(F.count("*").alias("clicks")), batch_id)
+            tallies = clicks.groupBy(*CAP_GROUP).agg(F.max("day").alias("day"), F.count("*").alias("clicks"))
+            append_all({self.tallies: tallies} | self.outputs(clicks, batch_id), batch_id)
 
-    def publish(self, clicks: DataFrame, batch_id: int) -> None:
-        """Write the outputs for a batch's clicks up to the first beyond the cap; ``row_num`` is their place in the day."""
-        self.blacklist.append(cap_warnings(clicks, self.cap), batch_id)
+    def outputs(self, clicks: DataFrame, batch_id: int) -> dict[BatchTable, DataFrame]:
+        """What to publish for a batch's clicks up to the first beyond the cap; ``row_num`` is their place in the day."""
+        return {self.blacklist: cap_warnings(clicks, self.cap)}
 
     def result(self) -> DataFrame:
         return self.blacklist.read()
@@ -86,10 +86,10 @@ class AdClicksByProvinceJob(ClickBlacklistJob):
         self.counts = UpsertTable(self.spark, self.path("counts"), schema, ["province", "window_end_ms"])
         self.spans = SpanHistory(self.spark, self.path("_state/spans"), "province string")
 
-    def publish(self, clicks: DataFrame, batch_id: int) -> None:
-        super().publish(clicks, batch_id)
+    def outputs(self, clicks: DataFrame, batch_id: int) -> dict[BatchTable, DataFrame]:
         accepted, windows = clicks.where(F.col("row_num") <= self.cap), Sliding(self.window_s, self.slide_s)
-        self.counts.append(self.spans.revised_counts(accepted, ["province"], windows, batch_id), batch_id)
+        revised = self.spans.revised_counts(accepted, ["province"], windows, batch_id)
+        return super().outputs(clicks, batch_id) | {self.counts: revised}
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -148,6 +148,7 @@ class ClickPurchaseJob(BatchwiseJob):
     within_s: int = PURCHASE_WITHIN_S
 
     log = AD_CLICKS
+    formats = ("events",)
 
     def declare_tables(self) -> None:
         self.matches = BatchTable(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.changelog import as_changes, net_changes
 from clicktide.operators.joins import union_all
 from clicktide.streaming.job import BatchwiseJob, cached
-from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, Extent
+from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, Extent, append_all
 
 
 @dataclass
@@ -56,8 +56,7 @@ class DetectorJob(BatchwiseJob):
         now_s = max(extent.high for other, extent in extents.items() if other <= batch_id)
         is_due = self.decided_s() < F.lit(now_s - self.delay_s)
         with cached(self._unpublished_changes(extents[batch_id], batch_id)) as changes:
-            self.results.append(changes.where(is_due), batch_id)
-            self.waiting.append(changes.where(~is_due), batch_id)
+            append_all({self.results: changes.where(is_due), self.waiting: changes.where(~is_due)}, batch_id)
 
     def flush(self, batch_id: int) -> None:
         self.results.append(self.waiting.before(batch_id), batch_id)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.analytics.items import ITEM_LABELS, RANKING_STATEMENT, TOP_ITEMS, item_views, view_counts_statement
+from clicktide.analytics.items import ITEM_LABELS, TOP_ITEMS, item_views, rank_spans_sql, view_spans_sql
 from clicktide.operators.changelog import retract_changelog
 from clicktide.operators.lateness import with_high_mark
 from clicktide.operators.windows import (
@@ -20,8 +21,9 @@ from clicktide.operators.windows import (
 )
 from clicktide.sources.feeds import TableFeed
 from clicktide.sources.logs import BEHAVIOR
-from clicktide.streaming.job import BACKFILL_BATCH, AggregationJob, BatchwiseJob, EventClock, cached
-from clicktide.streaming.tables import BatchTable, ChangelogTable
+from clicktide.sources.views import register_events
+from clicktide.streaming.job import BACKFILL_BATCH, BatchwiseJob, EventClock, StreamJob, cached
+from clicktide.streaming.tables import BatchTable, ChangelogTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows, SpanHistory
 
 _BOARD_SCHEMA = "window_end_ms bigint, row_num bigint, item_id bigint, cnt bigint"
@@ -61,18 +63,19 @@ class HotItemsJob(BatchwiseJob):
     def process(self, events: DataFrame, batch_id: int) -> None:
         windows = Sliding(self.window_s, self.slide_s)
         spans = self.views.revise(compact_spans(event_spans(events, windows), ["item_id"]), batch_id)
-        self.leaderboard.publish(top_n_of_spans(spans, "item_id", windows, self.top_n), batch_id)
+        self.leaderboard.append(top_n_of_spans(spans, "item_id", windows, self.top_n), batch_id)
 
     def result(self) -> DataFrame:
-        return self.leaderboard.ranks.read()
+        return self.leaderboard.read()
 
 
 @dataclass
-class HotItemsSqlJob(AggregationJob):
+class HotItemsSqlJob(StreamJob):
     """Expose the feed as a SQL view, and publish the item leaderboard over it as the changelog ``changes``.
 
-    SQL counts the views on the stream. Counts only grow, so a window's new board lies among its old board and the
-    counts that a micro-batch changed; a second statement ranks just those.
+    While the job runs, anyone in its session can query ``view`` (``item_id``, ``behavior``, ``ts``) as a stream. The
+    job reads that view too. Spark cannot rank a stream, so its statements run on each micro-batch: one counts the new
+    views, and one ranks the windows that they touch. What differs from the published boards goes to the changelog.
     """
 
     view: str = "item_events"
@@ -84,17 +87,20 @@ class HotItemsSqlJob(AggregationJob):
 
     def declare_tables(self) -> None:
         self.changes = ChangelogTable(self.spark, self.path("changes"), _BOARD_SCHEMA, ("window_end_ms", "window_end_ms"))
+        self.views = SpanHistory(self.spark, self.path("_state/views"), "item_id bigint")
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        events.select("item_id", "behavior", "ts").createOrReplaceTempView(self.view)
-        return self.spark.sql(view_counts_statement(self.view, Sliding(self.window_s, self.slide_s)))
+    def writers(self) -> dict[str, DataStreamWriter]:
+        events, writers = self.typed_stream()
+        register_events(events, self.view, ["item_id", "behavior"])
+        return {"main": self.spark.table(self.view).writeStream.foreachBatch(self.process), **writers}
 
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        previous = self.changes.near(updates, batch_id, keys=["window_end_ms"])
-        leaders = self._ranked(updates).unionByName(previous)
-        candidates = leaders.groupBy("window_end_ms", "item_id").max("cnt").withColumnRenamed("max(cnt)", "cnt")
-        changes = retract_changelog(previous, self._ranked(candidates))
-        self.changes.append(changes.sortWithinPartitions("is_add", "window_end_ms", "row_num"), batch_id)
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        """Publish the changes that one micro-batch of the view causes. Safe to repeat."""
+        windows = Sliding(self.window_s, self.slide_s)
+        spans = self.views.revise(view_spans_sql(events, windows), batch_id)
+        with cached(rank_spans_sql(spans, windows, self.top_n)) as boards:
+            changes = retract_changelog(self.changes.near(boards, batch_id), boards)
+            self.changes.append(changes.sortWithinPartitions("is_add", "window_end_ms", "row_num"), batch_id)
 
     def changelog(self) -> DataFrame:
         """All additions and retractions in the order in which to apply them."""
@@ -103,9 +109,6 @@ class HotItemsSqlJob(AggregationJob):
     def result(self) -> DataFrame:
         return self.changes.read()
 
-    def _ranked(self, counts: DataFrame) -> DataFrame:
-        return counts.sparkSession.sql(RANKING_STATEMENT, counts=counts, n=self.top_n)
-
 
 @dataclass
 class HotItemsOnCloseJob(BatchwiseJob):
@@ -120,6 +123,7 @@ class HotItemsOnCloseJob(BatchwiseJob):
     top_n: int = TOP_ITEMS
 
     log = BEHAVIOR
+    rereads_events = True
 
     def declare_tables(self) -> None:
         self.ranks = BatchTable(self.spark, self.path("ranks"), _BOARD_SCHEMA)
@@ -138,14 +142,17 @@ class HotItemsOnCloseJob(BatchwiseJob):
         in_time = clip_spans(event_spans(views, windows), first=windows.first_after("high_mark_s"))
         last_closed = now_s // self.slide_s
         with cached(compact_spans(self.open_windows.extended_by(in_time, batch_id), ["item_id"])) as spans:
-            self._close(clip_spans(spans, last=last_closed), batch_id)
-            self.open_windows.carry(spans, last_closed + 1, batch_id)
+            outputs = {
+                self.ranks: self._boards(clip_spans(spans, last=last_closed)),
+                self.open_windows: self.open_windows.still_open(spans, last_closed + 1),
+            }
+            append_all(outputs, batch_id)
 
     def flush(self, batch_id: int) -> None:
-        self._close(self.open_windows.before(batch_id), batch_id)
+        self.ranks.append(self._boards(self.open_windows.before(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self.ranks.read()
 
-    def _close(self, spans: DataFrame, batch_id: int) -> None:
-        self.ranks.append(top_n_of_spans(spans, "item_id", Sliding(self.window_s, self.slide_s), self.top_n), batch_id)
+    def _boards(self, spans: DataFrame) -> DataFrame:
+        return top_n_of_spans(spans, "item_id", Sliding(self.window_s, self.slide_s), self.top_n)

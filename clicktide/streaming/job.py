@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clicktide.session import concurrently
 from clicktide.sources.feeds import Feed, number_lines
 from clicktide.sources.files import SharedPath
 from clicktide.sources.lines import parse_lines, rejected_lines, valid_events
@@ -79,6 +80,8 @@ class StreamJob(ABC):
     output: str
 
     log: ClassVar[EventLog]
+    # The inputs that the job can read: text files, tables or topics of lines, and tables of typed events.
+    formats: ClassVar[tuple[str, ...]] = ("text", "lines", "events")
 
     def __post_init__(self) -> None:
         self.rejected = BatchTable(self.spark, self.path("rejected"), "seq bigint, line string, reason string")
@@ -151,11 +154,25 @@ class StreamJob(ABC):
         self._lines_read.put(batch_id, first_seq + lines.count())
         return number_lines(lines, first_seq)
 
+    def typed_stream(self) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
+        """The feed as a stream of typed events and, for a feed of lines, the query that sets the bad ones aside."""
+        source = self.feed.stream(self.spark)
+        if "line" not in source.columns:
+            return source, {}
+
+        def reject(lines: DataFrame, batch_id: int) -> None:
+            self.rejected.append(rejected_lines(self.parse(self.numbered(lines, batch_id))), batch_id)
+
+        return valid_events(self.parse(source)), {"rejected": source.writeStream.foreachBatch(reject)}
+
 
 @dataclass
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch as a table."""
 
+    # Whether process reads its events so often that parsed lines are worth caching.
+    rereads_events: ClassVar[bool] = False
+
     def prepare(self, events: DataFrame) -> DataFrame:
         """Filter and project the events row by row. For a typed feed this is pushed into the scan."""
         return events
@@ -172,44 +189,47 @@ class BatchwiseJob(StreamJob):
 
     def _process_lines(self, lines: DataFrame, batch_id: int) -> None:
         parsed = self.parse(self.numbered(lines, batch_id))
-        with cached(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))) as parsed:
-            self.rejected.append(rejected_lines(parsed), batch_id)
-            self.process(self.prepare(valid_events(parsed)), batch_id)
+        events = self.prepare(valid_events(parsed))
+        with cached(events) if self.rereads_events else nullcontext():
+            concurrently(
+                self.spark,
+                lambda: self.rejected.append(rejected_lines(parsed), batch_id),
+                lambda: self.process(events, batch_id),
+            )
 
 
 @dataclass
 class AggregationJob(StreamJob):
-    """A streaming aggregation whose changed rows are published after each micro-batch.
+    """A streaming aggregation whose changed rows go to the job's ``table`` after each micro-batch.
 
     Without ``forget_after_s`` an event counts however late it is, and the state keeps a row for every result row.
     With it, windows that far behind the latest event are dropped from the state and take no more events.
     """
 
     forget_after_s: int | None = None
+    table: BatchTable = field(init=False, repr=False)
 
     @abstractmethod
     def aggregate(self, events: DataFrame) -> DataFrame:
         """The aggregation over the stream of timed events, which have the event time ``ts``."""
 
-    @abstractmethod
     def publish(self, updates: DataFrame, batch_id: int) -> None:
-        """Write the result rows that one micro-batch changed. Safe to repeat."""
+        """Write the result rows that one micro-batch changed, reading them once."""
+        self.table.append(updates, batch_id)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        events, writers = self.feed.stream(self.spark), {}
-        if "line" in events.columns:
-            writers["rejected"] = events.writeStream.foreachBatch(self._reject)
-            events = valid_events(self.parse(events))
+        events, writers = self.typed_stream()
         updates = self.aggregate(watermark_bounded(events, self.forget_after_s))
-        return {"main": updates.writeStream.outputMode("update").foreachBatch(self._publish_once), **writers}
+        return {"main": updates.writeStream.outputMode("update").foreachBatch(self._consume), **writers}
 
-    def _reject(self, lines: DataFrame, batch_id: int) -> None:
-        self.rejected.append(rejected_lines(self.parse(self.numbered(lines, batch_id))), batch_id)
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-    def _publish_once(self, updates: DataFrame, batch_id: int) -> None:
-        with cached(updates):
-            # The state store commits while the batch is read, so read it even if its output is already published.
-            updates.count()
+    def _consume(self, updates: DataFrame, batch_id: int) -> None:
+        if batch_id in self.table.batch_ids():
+            # The state store commits while a batch is read, so a repeated batch is read although it is published.
+            updates.write.format("noop").mode("append").save()
+        else:
             self.publish(updates, batch_id)
 
 

@@ -40,7 +40,7 @@ class _LiveLeaderboardJob(BatchwiseJob):
             return
         windows = Sliding(self.window_s, self.slide_s)
         spans = self.open_windows.extended_by(event_spans(events, windows), batch_id)
-        self.open_windows.carry(spans, now_s // self.slide_s + 1, batch_id)
+        self.open_windows.append(self.open_windows.still_open(spans, now_s // self.slide_s + 1), batch_id)
         boards = top_n_of_spans(self.open_windows.batch(batch_id), self.key, windows, self.top_n)
         self.refreshes.append(boards.withColumn("as_of_s", F.lit(now_s)), batch_id)
 

@@ -22,7 +22,7 @@ from clicktide.operators.lateness import with_high_mark
 from clicktide.sources.logs import LOGINS
 from clicktide.streaming.detection import DetectorJob
 from clicktide.streaming.job import BatchwiseJob, EventClock, cached
-from clicktide.streaming.tables import BatchTable, CarriedTable, Extent
+from clicktide.streaming.tables import BatchTable, CarriedTable, Extent, append_all
 
 _ATTEMPT = ("seq", "user_id", "login_state", "epoch_s")
 _ATTEMPT_SCHEMA = "seq bigint, user_id bigint, login_state string, epoch_s bigint"
@@ -39,6 +39,7 @@ class LoginFailPairsJob(BatchwiseJob):
     within_s: int = PAIR_WITHIN_S
 
     log = LOGINS
+    rereads_events = True
 
     def declare_tables(self) -> None:
         self.warnings = BatchTable(self.spark, self.path("warnings"), _WARNING_SCHEMA)
@@ -50,9 +51,12 @@ class LoginFailPairsJob(BatchwiseJob):
     def process(self, events: DataFrame, batch_id: int) -> None:
         carried = self.last_failures.before(batch_id).selectExpr("*", "0 AS fresh")
         attempts = events.selectExpr("*", "1 AS fresh").unionByName(carried)
-        self.warnings.append(login_fail_pairs(attempts, self.within_s, order=("fresh", "seq")), batch_id)
         latest = attempts.groupBy("user_id").agg(F.expr("max(struct(fresh, seq, login_state, epoch_s)) AS latest"))
-        self.last_failures.append(latest.select("user_id", "latest.*").where(is_failed_login()), batch_id)
+        outputs = {
+            self.warnings: login_fail_pairs(attempts, self.within_s, order=("fresh", "seq")),
+            self.last_failures: latest.select("user_id", "latest.*").where(is_failed_login()),
+        }
+        append_all(outputs, batch_id)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
@@ -135,6 +139,7 @@ class PromptLoginStreaksJob(BatchwiseJob):
     within_s: int = STREAK_WITHIN_S
 
     log = LOGINS
+    rereads_events = True
 
     def declare_tables(self) -> None:
         self.warnings = BatchTable(self.spark, self.path("warnings"), _WARNING_SCHEMA)
@@ -152,19 +157,20 @@ class PromptLoginStreaksJob(BatchwiseJob):
         punctual = marked.where(F.isnull("high_mark_s") | (F.expr("high_mark_s - epoch_s") < self.delay_s))
         settled_s = now_s - self.delay_s
         with cached(user_attempts(punctual).select(*_ATTEMPT).unionByName(self.recent.before(batch_id))) as attempts:
-            self._warn(attempts.where(F.col("epoch_s") <= settled_s), batch_id)
-            self.recent.append(attempts.where(F.col("epoch_s") > settled_s - self.within_s), batch_id)
+            outputs = {
+                self.warnings: self._new_streaks(attempts.where(F.col("epoch_s") <= settled_s), batch_id),
+                self.recent: attempts.where(F.col("epoch_s") > settled_s - self.within_s),
+            }
+            append_all(outputs, batch_id)
 
     def flush(self, batch_id: int) -> None:
-        self._warn(self.recent.before(batch_id), batch_id)
+        self.warnings.append(self._new_streaks(self.recent.before(batch_id), batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
 
-    def _warn(self, settled: DataFrame, batch_id: int) -> None:
-        """Publish the streaks among settled attempts, except those that an earlier batch had settled."""
+    def _new_streaks(self, settled: DataFrame, batch_id: int) -> DataFrame:
+        """The streaks among settled attempts, except those that an earlier batch had settled."""
         streaks = login_fail_streaks(settled, self.fails, self.within_s)
         earlier_s = self.clock.before(batch_id)
-        if earlier_s is not None:
-            streaks = streaks.where(F.col("last_fail_s") > earlier_s - self.delay_s)
-        self.warnings.append(streaks, batch_id)
+        return streaks if earlier_s is None else streaks.where(F.col("last_fail_s") > earlier_s - self.delay_s)

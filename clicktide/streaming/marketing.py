@@ -10,7 +10,7 @@ from clicktide.analytics.marketing import MARKETING_WINDOWS, labelled_total, pro
 from clicktide.operators.windows import Sliding
 from clicktide.sources.logs import MARKETING
 from clicktide.streaming.job import BatchwiseJob
-from clicktide.streaming.tables import BatchTable, UpsertTable
+from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import SpanHistory
 
 _KEYS = ("channel", "behavior")
@@ -28,6 +28,7 @@ class MarketingByChannelJob(BatchwiseJob):
     slide_s: int = MARKETING_WINDOWS.slide_s
 
     log = MARKETING
+    formats = ("events",)
 
     def declare_tables(self) -> None:
         schema = f"{_KEY_SCHEMA}, window_end_ms bigint, cnt bigint"
@@ -40,9 +41,9 @@ class MarketingByChannelJob(BatchwiseJob):
         return promotion_events(events)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        self.untimed.append(events.where("epoch_ms IS NULL"), batch_id)
         windows = Sliding(self.window_s, self.slide_s)
-        self.counts.append(self.spans.revised_counts(self.counted_events(events), _KEYS, windows, batch_id), batch_id)
+        revised = self.spans.revised_counts(self.counted_events(events), _KEYS, windows, batch_id)
+        append_all({self.counts: revised, self.untimed: events.where("epoch_ms IS NULL")}, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -54,13 +54,7 @@ class OrderStateJob(AggregationJob):
             "order_id bigint, create_s bigint, pay_s bigint, tx_id string, "
             "last_event_type string, last_event_s bigint, events bigint"
         )
-        self.orders = UpsertTable(self.spark, self.path("orders"), schema, ["order_id"])
+        self.table = UpsertTable(self.spark, self.path("orders"), schema, ["order_id"])
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return order_states(events)
-
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        self.orders.append(updates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.orders.read()

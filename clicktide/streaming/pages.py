@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from clicktide.analytics.pages import PAGE_LABELS, PAGE_LATENESS, PAGE_WINDOWS, TOP_PAGES, marked_page_requests, too_late
 from clicktide.operators.lateness import LatenessRule
-from clicktide.operators.windows import Sliding, top_n_of_spans, window_totals
+from clicktide.operators.windows import Sliding, compact_spans, top_n_of_spans, window_totals
 from clicktide.sources.lines import parse_lines
 from clicktide.sources.logs import ACCESS
 from clicktide.streaming.job import BatchwiseJob, EventClock, cached
-from clicktide.streaming.tables import BatchTable, UpsertTable
+from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows
 
 _WEIGHTS = ("cnt", "late_cnt")
@@ -29,6 +29,7 @@ class LateRequestsJob(BatchwiseJob):
     time_zone: str = "UTC"
 
     log = ACCESS
+    rereads_events = True
 
     @property
     def rule(self) -> LatenessRule:
@@ -44,13 +45,8 @@ class LateRequestsJob(BatchwiseJob):
         return parse_lines(lines, self.log.layout, self.time_zone)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        now_s = self.clock.advance(events, batch_id)
-        if now_s is not None:
-            self.process_marked(marked_page_requests(events, self.clock.before(batch_id)), now_s, batch_id)
-
-    def process_marked(self, requests: DataFrame, now_s: int, batch_id: int) -> None:
-        """Handle a batch's page requests, each with its high mark. ``now_s`` is the mark after the batch."""
-        self.late.append(too_late(requests, self.rule), batch_id)
+        self.clock.advance(events, batch_id)
+        self.late.append(too_late(marked_page_requests(events, self.clock.before(batch_id)), self.rule), batch_id)
 
     def result(self) -> DataFrame:
         return self.late.read()
@@ -66,16 +62,23 @@ class UrlCountsJob(LateRequestsJob):
         self.counts = UpsertTable(self.spark, self.path("agg"), counts_schema, ["url", "window_end_ms"])
         self.open_windows = OpenWindows(self.spark, self.path("_state/open_windows"), "url", "string", _WEIGHTS)
 
-    def process_marked(self, requests: DataFrame, now_s: int, batch_id: int) -> None:
-        with cached(requests):
-            super().process_marked(requests, now_s, batch_id)
-            spans = self.open_windows.extended_by(self.rule.accepted_spans(requests), batch_id)
-            self.publish(spans, batch_id)
-            self.open_windows.carry(spans, self.rule.last_expired_at(now_s) + 1, batch_id)
-
-    def publish(self, spans: DataFrame, batch_id: int) -> None:
-        """Write the outputs for all spans of the windows that had not expired when the batch began."""
-        self.counts.append(window_totals(spans, ["url"], self.rule.windows, ["fresh", *_WEIGHTS]), batch_id)
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        now_s = self.clock.advance(events, batch_id)
+        if now_s is None:
+            return
+        with cached(marked_page_requests(events, self.clock.before(batch_id))) as marked:
+            accepted = compact_spans(self.rule.accepted_spans(marked), ["url"], _WEIGHTS)
+            with cached(self.open_windows.extended_by(accepted, batch_id)) as spans:
+                outputs = {
+                    self.late: too_late(marked, self.rule),
+                    self.counts: window_totals(spans, ["url"], self.rule.windows, ["fresh", *_WEIGHTS]),
+                    self.open_windows: self.open_windows.still_open(spans, self.rule.last_expired_at(now_s) + 1),
+                }
+                append_all(outputs | self.further_outputs(events, spans), batch_id)
+
+    def further_outputs(self, events: DataFrame, spans: DataFrame) -> dict[BatchTable, DataFrame]:
+        """What else to publish, given a batch and all spans of the windows that had not expired when it began."""
+        return {}
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -96,13 +99,8 @@ class HotPagesJob(UrlCountsJob):
         self.requests = BatchTable(self.spark, self.path("data"), self.log.schema)
         self.leaderboard = Leaderboard(self.spark, self.output, "url", "string", PAGE_LABELS)
 
-    def process(self, events: DataFrame, batch_id: int) -> None:
-        self.requests.append(events, batch_id)
-        super().process(events, batch_id)
-
-    def publish(self, spans: DataFrame, batch_id: int) -> None:
-        super().publish(spans, batch_id)
-        self.leaderboard.publish(top_n_of_spans(spans, "url", self.rule.windows, self.top_n), batch_id)
+    def further_outputs(self, events: DataFrame, spans: DataFrame) -> dict[BatchTable, DataFrame]:
+        return {self.requests: events, self.leaderboard: top_n_of_spans(spans, "url", self.rule.windows, self.top_n)}
 
     def result(self) -> DataFrame:
-        return self.leaderboard.ranks.read()
+        return self.leaderboard.read()

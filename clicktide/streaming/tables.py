@@ -11,7 +11,8 @@ starts from the same state and computes the same output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.operators.changelog import apply_changelog
 from clicktide.operators.joins import lookup
+from clicktide.session import concurrently
 from clicktide.sources.files import SharedPath
 
 
@@ -214,3 +216,9 @@ class CarriedTable(BatchTable):
         self._written_here.append(batch_id)
         while len(self._written_here) > 2:
             self._folder.remove(f"batch={self._written_here.pop(0)}")
+
+
+def append_all(outputs: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+    """Publish a batch in several tables at the same time."""
+    spark = next(iter(outputs)).spark
+    concurrently(spark, *(partial(table.append, rows, batch_id) for table, rows in outputs.items()))

@@ -12,7 +12,7 @@ from clicktide.sources.feeds import LINES_SCHEMA, KafkaTopic
 from clicktide.sources.lines import can_encode, encoded_line, fail_on_rejects, parse_lines, with_timestamp
 from clicktide.sources.logs import BEHAVIOR, EventLog
 from clicktide.streaming.job import BatchwiseJob, StreamJob
-from clicktide.streaming.tables import BatchTable
+from clicktide.streaming.tables import BatchTable, append_all
 
 _BEHAVIOR_CONTENT = ("user_id", "item_id", "category_id", "behavior", "epoch_s")
 
@@ -29,6 +29,8 @@ class IngestJob(BatchwiseJob):
     strict: bool = False
     time_zone: str = "UTC"
 
+    formats = ("text", "lines")
+
     def declare_tables(self) -> None:
         schema = self.log.schema.replace("epoch_s bigint", "ts timestamp")
         self.events = BatchTable(self.spark, self.path("events"), schema)
@@ -55,6 +57,7 @@ class PublishBehaviorJob(BatchwiseJob):
     destination: KafkaTopic | None = None
 
     log = BEHAVIOR
+    formats = ("events", "text", "lines")
 
     def declare_tables(self) -> None:
         self.messages = BatchTable(self.spark, self.path("messages"), "message string", file_format="text")
@@ -62,12 +65,13 @@ class PublishBehaviorJob(BatchwiseJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         encodable = can_encode(self.log.layout)
-        self.unencodable.append(events.where(~encodable), batch_id)
         messages = events.where(encodable).select(encoded_line(self.log.layout).alias("message"))
+        outputs = {self.unencodable: events.where(~encodable)}
         if self.destination:
             self.destination.publish(messages)
         else:
-            self.messages.append(messages, batch_id)
+            outputs[self.messages] = messages
+        append_all(outputs, batch_id)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -77,6 +81,8 @@ class PublishBehaviorJob(BatchwiseJob):
 class LandMessagesJob(StreamJob):
     """Append every message of a topic to ``messages`` once and unparsed, however long after it is delivered again."""
 
+    formats = ("lines", "text")
+
     def declare_tables(self) -> None:
         self.messages = BatchTable(self.spark, self.path("messages"), LINES_SCHEMA, extent=("seq", "seq"))
 

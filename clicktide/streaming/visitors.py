@@ -29,17 +29,11 @@ class PageViewsJob(AggregationJob):
     log = BEHAVIOR
 
     def declare_tables(self) -> None:
-        self.counts = _count_per_window(self)
+        self.table = _count_per_window(self)
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return window_counts(events.where(is_view()), (), Sliding(self.window_s, self.window_s))
 
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        self.counts.append(updates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
 
 @dataclass
 class CategoryCountsJob(AggregationJob):
@@ -51,17 +45,11 @@ class CategoryCountsJob(AggregationJob):
 
     def declare_tables(self) -> None:
         schema = "window_end_ms bigint, category_id int, behavior string, cnt bigint"
-        self.counts = UpsertTable(self.spark, self.path("counts"), schema, ["window_end_ms", "category_id", "behavior"])
+        self.table = UpsertTable(self.spark, self.path("counts"), schema, ["window_end_ms", "category_id", "behavior"])
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return window_counts(events, ["category_id", "behavior"], Sliding(self.window_s, self.window_s))
 
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        self.counts.append(updates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
 
 @dataclass
 class UniqueVisitorsJob(BatchwiseJob):

@@ -47,21 +47,21 @@ class OpenWindows(CarriedTable):
         carried = self.before(batch_id)
         return spans.selectExpr(*carried.columns, "1 AS fresh").unionByName(carried.selectExpr("*", "0 AS fresh"))
 
-    def carry(self, spans: DataFrame, first_open: int, batch_id: int) -> None:
-        """Hand the windows from ``first_open`` on to the next batch."""
-        self.append(compact_spans(clip_spans(spans, first=first_open), [self._key], self._weights), batch_id)
+    def still_open(self, spans: DataFrame, first_open: int) -> DataFrame:
+        """What to hand to the next batch: the windows from ``first_open`` on."""
+        return compact_spans(clip_spans(spans, first=first_open), [self._key], self._weights)
 
 
-class Leaderboard:
-    """The tables ``ranks`` and ``reports``. A window's new board replaces its earlier one."""
+class Leaderboard(UpsertTable):
+    """The table ``ranks``, with the same boards as text in ``reports``. A window's new board replaces its old one."""
 
     def __init__(self, spark: SparkSession, output: str, key: str, key_type: str, labels: ReportLabels) -> None:
         schema = f"window_end_ms bigint, row_num bigint, {key} {key_type}, cnt bigint"
-        self.ranks = UpsertTable(spark, f"{output}/ranks", schema, ["window_end_ms", "row_num"])
+        super().__init__(spark, f"{output}/ranks", schema, ["window_end_ms", "row_num"])
         self.reports = UpsertTable(spark, f"{output}/reports", "window_end_ms bigint, report string", ["window_end_ms"])
         self._key, self._labels = key, labels
 
-    def publish(self, boards: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write whole boards and their text. Counts only grow, so a new board has every rank that the old one had."""
-        self.ranks.append(boards, batch_id)
-        self.reports.append(leaderboard_report(self.ranks.batch(batch_id), self._key, self._labels), batch_id)
+        super().append(rows, batch_id)
+        self.reports.append(leaderboard_report(self.batch(batch_id), self._key, self._labels), batch_id)

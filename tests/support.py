@@ -45,6 +45,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder."""
+    with connect(data_dir) as database:
+        return database.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
     """Check that a result has the columns, types and rows of a SQL query, and return its number of rows."""
     rows = result.toArrow()
