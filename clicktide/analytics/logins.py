@@ -83,7 +83,11 @@ def login_fail_bursts(attempts: DataFrame, min_fails: int = 2, within_s: int = B
         with_episode_start(seconds, run, within_s)
         .where(F.isnull("interrupted_s") | (F.expr("interrupted_s - episode_start_s") > within_s))
         .groupBy(*run, F.col("episode_start_s").alias("first_fail_s"))
-        .agg(F.min_by("seq", "epoch_s").alias("seq"), F.max("epoch_s").alias("last_fail_s"), F.sum("fails").alias("fails"))
+        .agg(
+            F.min_by("seq", "epoch_s").alias("seq"),
+            F.max("epoch_s").alias("last_fail_s"),
+            F.sum("fails").alias("fails"),
+        )
     )
     message = F.format_string(BURST_WARNING.format(within_s=within_s), "fails").alias("warning_msg")
     return episodes.where(F.col("fails") >= min_fails).select(
@@ -133,7 +137,8 @@ def success_after_streak(attempts: DataFrame, fails: int = STREAK_FAILS, within_
     after_streak = all_of(map(F.isnotnull, before)) & (F.col(before[0]) - F.col(before[-1]) < within_s)
 
     position = F.struct(*EVENT_TIME_ORDER)
-    first_uses = states.where("succeeded AND ip IS NOT NULL").groupBy("user_id", "ip").agg(F.min(position).alias("debut"))
+    successes = states.where("succeeded AND ip IS NOT NULL")
+    first_uses = successes.groupBy("user_id", "ip").agg(F.min(position).alias("debut"))
     return lookup(history.where(F.col("succeeded") & after_streak), first_uses, ["user_id", "ip"], "left").select(
         "seq",
         "user_id",

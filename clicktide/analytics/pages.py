@@ -11,7 +11,7 @@ from clicktide.operators.filters import drop_static_assets, keep_events
 from clicktide.operators.graph import page_rank
 from clicktide.operators.joins import lookup
 from clicktide.operators.lateness import LatenessRule, with_high_mark
-from clicktide.operators.ordered import ARRIVAL_ORDER, EVENT_TIME_ORDER, RowOrder, earlier_sum
+from clicktide.operators.ordered import ARRIVAL_ORDER, EVENT_TIME_ORDER, RowOrder, with_row_number
 from clicktide.operators.ranking import ReportLabels
 from clicktide.operators.windows import (
     Sliding,
@@ -49,7 +49,7 @@ def hot_pages(requests: DataFrame, n: int = TOP_PAGES, windows: Sliding = PAGE_W
 
 
 def marked_page_requests(requests: DataFrame, initial_s: int | None = None) -> DataFrame:
-    """The timed page requests with ``high_mark_s``. Every request advances the mark, also one that is not for a page."""
+    """The timed page requests with ``high_mark_s``. Requests that are not for a page advance the mark too."""
     return page_requests(with_high_mark(requests, initial_s)).select("seq", "ip", "url", "epoch_s", "high_mark_s")
 
 
@@ -74,7 +74,7 @@ def url_count_corrections(requests: DataFrame, rule: LatenessRule = PAGE_LATENES
     marked = materialize(marked_page_requests(requests).drop("ip"), "marked-requests")
     late_spans = rule.late_spans(marked)
     late = one_row_per_window(late_spans, ["seq", "url"], windows)
-    placed = RowOrder.of(late, counter, ARRIVAL_ORDER).running(late, earlier=earlier_sum("cnt"))
+    placed = with_row_number(late, counter, ARRIVAL_ORDER, "place")
 
     # Requests share a window only if they are less than one window apart, so most need not be counted at all.
     period = floor_div("epoch_s", windows.size_s)
@@ -82,7 +82,7 @@ def url_count_corrections(requests: DataFrame, rule: LatenessRule = PAGE_LATENES
     relevant = lookup(marked.withColumn("period", period), near_late, ["url", "period"], "left_semi")
     on_time = window_totals(rule.on_time_spans(relevant), ["url"], windows).withColumnRenamed("cnt", "on_time")
     corrected = lookup(placed, on_time, counter, "left")
-    return corrected.selectExpr("seq", *counter, "zeroifnull(on_time) + earlier + 1 AS cnt")
+    return corrected.selectExpr("seq", *counter, "zeroifnull(on_time) + place AS cnt")
 
 
 def hot_pages_revisions(requests: DataFrame, n: int = TOP_PAGES, rule: LatenessRule = PAGE_LATENESS) -> DataFrame:

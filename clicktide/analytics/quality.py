@@ -35,7 +35,7 @@ def lateness_profile(feeds: Mapping[str, DataFrame], thresholds_s: Sequence[int]
 
 
 def check_lines(feeds: Mapping[str, tuple[DataFrame, LineLayout]]) -> DataFrame:
-    """Every line of the named feeds with the ``reason`` why it is bad, or null: ``feed``, ``seq``, ``line``, ``reason``."""
+    """Every line of the named feeds as ``feed``, ``seq``, ``line`` and the ``reason`` why it is bad, or null."""
     return union_all(
         [
             parse_lines(lines, layout).select(F.lit(name).alias("feed"), "seq", "line", "reason")

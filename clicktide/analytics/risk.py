@@ -49,9 +49,10 @@ def abuse_rings(attempts: DataFrame) -> DataFrame:
 
 
 def blacklist_neighbors(clicks: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The accounts tied to a blacklisted clicker by a chain of shared login addresses, with the nearest such clicker."""
+    """The accounts tied to a blacklisted clicker by a chain of shared login addresses, with the nearest one."""
     memberships = _address_uses(attempts, is_successful_login()).toDF("node", "hub")
-    return hops_from_sources(memberships, blacklisted_users(clicks).toDF("node")).toDF("user_id", "hops", "source_user_id")
+    reached = hops_from_sources(memberships, blacklisted_users(clicks).toDF("node"))
+    return reached.toDF("user_id", "hops", "source_user_id")
 
 
 def _address_uses(attempts: DataFrame, outcome: Column) -> DataFrame:

@@ -47,8 +47,8 @@ def abandoned_carts(events: DataFrame, within_s: int = CHECKOUT_WITHIN_S) -> Dat
 
 def session_fragments(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Each user's activity per period of ``gap_s``. No idle gap fits in a period, so each row lies in one session."""
-    periods = events.where(present("user_id", "epoch_s")).groupBy("user_id", floor_div("epoch_s", gap_s + 1).alias("period"))
-    fragments = periods.agg(
+    known = events.where(present("user_id", "epoch_s"))
+    fragments = known.groupBy("user_id", floor_div("epoch_s", gap_s + 1).alias("period")).agg(
         F.min("epoch_s").alias("start_s"),
         F.max("epoch_s").alias("end_s"),
         F.count("*").alias("events"),

@@ -57,7 +57,9 @@ def sliding_unique_visitors(events: DataFrame, windows: Sliding = LAST_HOUR_EVER
     return window_totals(distinct_spans(visitor_views(events), (), "user_id", windows), (), windows)
 
 
-def visitor_bitmaps(events: DataFrame, size_s: int = HOUR_S, bits: int = BITMAP_BITS, seed: int = HASH_SEED) -> DataFrame:
+def visitor_bitmaps(
+    events: DataFrame, size_s: int = HOUR_S, bits: int = BITMAP_BITS, seed: int = HASH_SEED
+) -> DataFrame:
     """Each window's visitor bitmap as its non-zero 64-bit words: ``window_end_ms``, ``word``, ``mask``.
 
     A window never takes more than ``bits / 64`` rows, and a quiet one takes no more than it has visitors.

@@ -51,7 +51,8 @@ JOBS: dict[str, type[StreamJob]] = {
 
 def query_functions() -> dict[str, Query]:
     """Every public function of ``clicktide.plans`` that takes a session and a data folder."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "clicktide.plans.")]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -64,7 +64,9 @@ def clicker_features(clicks: DataFrame, events: DataFrame) -> DataFrame:
     return by_time.join(by_ad, "user_id").selectExpr("user_id", "total_clicks", *features)
 
 
-def score_clickers(clicks: DataFrame, events: DataFrame, verdicts: DataFrame, output: str, folds: int = FOLDS) -> DataFrame:
+def score_clickers(
+    clicks: DataFrame, events: DataFrame, verdicts: DataFrame, output: str, folds: int = FOLDS
+) -> DataFrame:
     """Every clicker's ``total_clicks``, verdict ``is_fraud`` and ``score``.
 
     Users are split into folds by their features, and each fold is scored by a model of the other folds' verdicts. So

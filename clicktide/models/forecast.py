@@ -30,7 +30,8 @@ def forecast_page_views(events: DataFrame, output: str) -> DataFrame:
 
     shop_views = dict(history.groupBy("hour").sum("count").collect())
     shop_rhythm = [shop_views.get(hour, 0) / max(sum(shop_views.values()), 1) for hour in range(_HOURS)]
-    grid = history.select("category_id").distinct().select("*", F.posexplode(F.lit(shop_rhythm)).alias("hour", "shop_share"))
+    categories = history.select("category_id").distinct()
+    grid = categories.select("*", F.posexplode(F.lit(shop_rhythm)).alias("hour", "shop_share"))
     observed = counts.groupBy("category_id", "hour").agg(
         F.sum(F.when(F.col("day") < target_day, F.col("count"))).alias("past"),
         F.sum(F.when(F.col("day") == target_day, F.col("count"))).alias("actual"),
@@ -47,6 +48,8 @@ def forecast_page_views(events: DataFrame, output: str) -> DataFrame:
         (total / (days * _HOURS)).alias("baseline"),
     )
     forecasts = materialize(forecasts, "forecasts")
-    errors = forecasts.selectExpr("sum(abs(forecast - actual)) AS error", "sum(abs(baseline - actual)) AS baseline_error")
+    errors = forecasts.selectExpr(
+        "sum(abs(forecast - actual)) AS error", "sum(abs(baseline - actual)) AS baseline_error"
+    )
     errors.write.parquet(f"{output}/quality")
     return forecasts.drop("baseline")

@@ -52,7 +52,10 @@ class LogisticModel:
 
 
 def ranking_quality(scored: DataFrame, label: str) -> dict[str, float]:
-    """The numbers of ``positives`` and ``negatives``, and the area under the ROC curve of ``score`` (NaN without both)."""
+    """The numbers of ``positives`` and ``negatives``, and the area under the ROC curve of ``score``.
+
+    The area comes from a histogram with a fixed number of bins. It is NaN unless both classes occur.
+    """
     histogram = (
         scored.groupBy(F.floor(F.col("score") * _ROC_BINS).alias("bin"))
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))

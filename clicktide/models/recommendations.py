@@ -1,8 +1,8 @@
 """A personal list of unseen items for each user.
 
-The model is a mixture: a user picks a category by their own taste, then an item by its popularity in that category.
-Taste is the user's share of viewed items per category, pulled towards everybody's shares. Within a category all users
-rank items alike, so the exact best items can be found without scoring every user against every item.
+Users who favor the same category form an *audience*. A user is offered what most others in their audience have
+viewed, and after that what is popular everywhere. All members share one ranking of items, so the exact best unseen
+items are found without scoring every user against every item.
 """
 
 from __future__ import annotations
@@ -17,83 +17,80 @@ from clicktide.analytics.items import item_views
 from clicktide.functions.predicates import present
 from clicktide.models.holdout import holdout_start_s
 from clicktide.operators.joins import lookup, union_all
-from clicktide.operators.ordered import RowOrder, earlier_sum
+from clicktide.operators.ordered import with_row_number
 from clicktide.operators.ranking import first_n
-from clicktide.session import materialize
+from clicktide.session import concurrently, materialize, materialize_and_measure
 
 HOLDOUT_DAYS = 3
 LIST_LENGTH = 10
 
-# Everybody's taste weighs as much as this many of a user's own items.
-_PRIOR_ITEMS = 4.0
+_PAIR = ["user_id", "item_id"]
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """``items`` has each item's category, viewers and ranks; ``seen`` has each user's items, with the same ranks."""
+    """The items that each user has ``seen``, and the ranking of items ``overall`` and ``by_audience``."""
 
-    items: DataFrame
     seen: DataFrame
+    overall: DataFrame
+    by_audience: DataFrame
 
     @classmethod
     def fit(cls, views: DataFrame, path: str) -> Recommender:
-        """Learn from views, and save the model at a new path. An item belongs to the category most viewers saw."""
+        """Learn from views, and save the model at a new path."""
         spark = views.sparkSession
-        pairs = materialize(views.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id")), "seen")
-        items = (
-            pairs.groupBy("item_id", "category_id")
-            .count()
-            .groupBy("item_id")
-            .agg(F.expr("max(struct(count, category_id)).category_id AS category_id"), F.sum("count").alias("viewers"))
+        pairs = views.groupBy(*_PAIR).agg(F.min("category_id").alias("category_id"))
+        pairs, size = materialize_and_measure(pairs, "seen", F.count("*"))
+        seen = lookup(pairs.select(*_PAIR), _audiences(pairs, size), ["user_id"])
+        overall = _ranked(pairs.groupBy("item_id").agg(F.count("*").alias("viewers")), [], "item_id")
+        concurrently(
+            spark,
+            lambda: seen.write.parquet(f"{path}/seen"),
+            lambda: overall.withColumn("score", F.col("viewers") / (size + 1)).write.parquet(f"{path}/overall"),
         )
-        items = materialize(items, "items")
-        categories = items.groupBy("category_id").agg(F.sum("viewers").alias("category_viewers"))
-        all_viewers = items.agg(F.sum("viewers")).first()[0] or 1
-        ranked = _with_rank(_with_rank(items, ["category_id"], "category_rank"), [], "overall_rank")
-        lookup(ranked, categories, ["category_id"]).withColumns(
-            {"category_share": F.expr("viewers / category_viewers"), "overall_share": F.col("viewers") / all_viewers}
-        ).write.parquet(f"{path}/items")
-        places = spark.read.parquet(f"{path}/items").select("item_id", "category_id", "category_rank", "overall_rank")
-        lookup(pairs.drop("category_id"), places, ["item_id"]).write.parquet(f"{path}/seen")
+
+        counts = spark.read.parquet(f"{path}/seen").groupBy("audience", "item_id").agg(F.count("*").alias("viewers"))
+        popularity = spark.read.parquet(f"{path}/overall").selectExpr("item_id", "rank AS overall_rank", "score")
+        scored = lookup(counts, popularity, ["item_id"]).withColumn("score", F.expr("viewers + score"))
+        _ranked(scored, ["audience"], "overall_rank").write.parquet(f"{path}/by_audience")
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{path}/items"), spark.read.parquet(f"{path}/seen"))
+        return cls(*(spark.read.parquet(f"{path}/{part}") for part in ("seen", "overall", "by_audience")))
 
     def popular(self, n: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``n`` unseen items with the most viewers: the baseline to beat."""
-        return self._best_unseen([], "overall_rank", n).select("user_id", "item_id", "overall_share")
+        """Each user's ``n`` unseen items with the most viewers overall: the baseline to beat."""
+        return self._best_unseen(self.overall, [], n)
 
-    def recommend(self, n: int = LIST_LENGTH) -> DataFrame:
-        """Each user's ``n`` likeliest unseen items: ``user_id``, ``row_num``, ``item_id``, ``score``.
+    def recommend(self, n: int = LIST_LENGTH, popular: DataFrame | None = None) -> DataFrame:
+        """Each user's ``n`` best unseen items: ``user_id``, ``row_num``, ``item_id``, ``score``.
 
-        They are among the ``n`` best unseen items of each of the user's categories and the ``n`` most popular unseen
-        items. The score is proportional, for one user, to the probability of viewing the item.
+        The score is the item's viewers in the user's audience, plus its overall share of views, which is below 1.
+        Pass the result of :meth:`popular` if it is at hand.
         """
-        prior, best_first = F.col("overall_share") * _PRIOR_ITEMS, [F.desc("score"), "item_id"]
-        to_taste = self._best_unseen(["category_id"], "category_rank", n).select(
-            "user_id", "item_id", (F.expr("seen_items * category_share") + prior).alias("score")
-        )
-        to_everyone = self.popular(n).select("user_id", "item_id", prior.alias("score"))
-        shortlist = union_all([first_n(to_taste, ["user_id"], best_first, n), to_everyone])
-        scored = shortlist.groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-        return first_n(scored, ["user_id"], best_first, n).select("user_id", "row_num", "item_id", "score")
+        lists = [self._best_unseen(self.by_audience, ["audience"], n), self.popular(n) if popular is None else popular]
+        scored = union_all(lists).repartition("user_id").groupBy(*_PAIR).agg(F.max("score").alias("score"))
+        best = first_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
+        return best.select("user_id", "row_num", "item_id", "score")
 
-    def _best_unseen(self, groups: Sequence[str], rank: str, n: int) -> DataFrame:
-        """The first ``n`` items of a ranking that a user has not seen, with the number of ``seen_items`` in it.
+    def _best_unseen(self, ranking: DataFrame, groups: Sequence[str], n: int) -> DataFrame:
+        """The first ``n`` items of a ranking that each user has not seen.
 
         The k-th unseen item has rank k plus the number of seen items that have fewer than k unseen ones before them.
         """
         keys = ["user_id", *groups]
-        counted = RowOrder.of(self.seen, keys, [rank]).running(self.seen, seen_before=earlier_sum(F.lit(1)))
-        places = ", ".join(f"{k} + count_if({rank} - 1 - seen_before < {k})" for k in range(1, n + 1))
-        wanted = counted.groupBy(*keys).agg(F.count("*").alias("seen_items"), F.expr(f"array({places}) AS ranks"))
-        return lookup(wanted.select(*keys, "seen_items", F.explode("ranks").alias(rank)), self.items, [*groups, rank])
+        seen = lookup(self.seen, ranking.select(*groups, "item_id", "rank"), [*groups, "item_id"])
+        places = ", ".join(f"{k} + count_if(rank - nth_seen < {k})" for k in range(1, n + 1))
+        users = with_row_number(seen, keys, ["rank"], "nth_seen").groupBy(*keys)
+        wanted = users.agg(F.expr(f"array({places}) AS ranks")).select(*keys, F.explode("ranks").alias("rank"))
+        return lookup(wanted, ranking, [*groups, "rank"]).select(*_PAIR, "score")
 
 
-def recommend_items(events: DataFrame, output: str, n: int = LIST_LENGTH, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def recommend_items(
+    events: DataFrame, output: str, n: int = LIST_LENGTH, holdout_days: int = HOLDOUT_DAYS
+) -> DataFrame:
     """Recommend as of ``holdout_days`` before the log's end.
 
     The model goes to ``output/model``. ``output/quality`` counts the recommended items that their users went on to
@@ -102,17 +99,26 @@ def recommend_items(events: DataFrame, output: str, n: int = LIST_LENGTH, holdou
     views = item_views(events).where(present("user_id"))
     is_held_back = F.col("epoch_s") >= holdout_start_s(views, holdout_days)
     model = Recommender.fit(views.where(~is_held_back), f"{output}/model")
-    recommended = materialize(model.recommend(n), "recommendations")
+    popular = materialize(model.popular(n), "popular")
+    recommended = materialize(model.recommend(n, popular), "recommended")
 
-    pair = ["user_id", "item_id"]
-    lists = union_all([recommended.selectExpr(*pair, "true AS own"), model.popular(n).selectExpr(*pair, "false AS own")])
-    hits = lists.join(views.where(is_held_back).select(*pair).distinct(), pair, "left_semi")
+    lists = union_all([recommended.selectExpr(*_PAIR, "true AS own"), popular.selectExpr(*_PAIR, "false AS own")])
+    hits = lists.join(views.where(is_held_back).select(*_PAIR).distinct(), _PAIR, "left_semi")
     hits.selectExpr("count_if(own) AS hits", "count_if(NOT own) AS popularity_hits").write.parquet(f"{output}/quality")
     return recommended
 
 
-def _with_rank(items: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """Number the items of each group from 1, by viewers descending and then by id."""
+def _audiences(pairs: DataFrame, size: int) -> DataFrame:
+    """Each user's ``audience``: the category in which their items most exceed what the average taste would give."""
+    tastes = pairs.groupBy("user_id", "category_id").count()
+    users = tastes.groupBy("user_id").agg(F.sum("count").alias("of_user"))
+    categories = tastes.groupBy("category_id").agg((F.sum("count") / size).alias("share"))
+    compared = lookup(lookup(tastes, categories, ["category_id"]), users, ["user_id"])
+    favorites = first_n(compared, ["user_id"], [F.expr("of_user * share - count"), "category_id"], 1)
+    return favorites.selectExpr("user_id", "category_id AS audience")
+
+
+def _ranked(items: DataFrame, groups: Sequence[str], tie_break: str) -> DataFrame:
+    """Add each item's ``rank`` in its group, from 1 for the most viewers."""
     ordered = items.withColumn("_rarity", -F.col("viewers"))
-    counted = RowOrder.of(ordered, groups, ("_rarity", "item_id")).running(ordered, **{name: earlier_sum(F.lit(1))})
-    return counted.withColumn(name, F.col(name) + 1).drop("_rarity")
+    return with_row_number(ordered, groups, ["_rarity", tie_break], "rank").drop("_rarity")

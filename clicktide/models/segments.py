@@ -39,7 +39,7 @@ class Segments:
         # With no more points than segments there is nothing to learn: each point is a center.
         centers = [row.features.toArray() for row in points.take(count + 1)]
         if len(centers) > count:
-            learner = KMeans(k=count, weightCol="count", initSteps=count, maxIter=100, tol=1e-3, seed=0)
+            learner = KMeans(k=count, weightCol="count", initSteps=count, maxIter=100, tol=0.01, seed=0)
             centers = learner.fit(points).clusterCenters()
         return cls(sorted((center.tolist() for center in centers), key=sum) or [[0.0] * len(_COUNTS)])
 
@@ -55,7 +55,7 @@ class Segments:
     def assign(self, users: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest center to :func:`activity_counts`."""
         distances = [
-            F.expr(" + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(_COUNTS, center, strict=True)))
+            sum((F.log1p(name) - value) ** 2 for name, value in zip(_COUNTS, center, strict=True))
             for center in self.centers
         ]
         numbered = [F.struct(distance, F.lit(number).alias("segment")) for number, distance in enumerate(distances)]

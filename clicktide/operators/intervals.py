@@ -29,7 +29,9 @@ def merge_intervals(
     return grouped.groupBy(*keys, start).agg(F.max(end).alias(end), *totals)
 
 
-def with_episode_start(ticks: DataFrame, keys: Sequence[str], length_s: int, block_s: int = _EPISODE_BLOCK_S) -> DataFrame:
+def with_episode_start(
+    ticks: DataFrame, keys: Sequence[str], length_s: int, block_s: int = _EPISODE_BLOCK_S
+) -> DataFrame:
     """Add ``episode_start_s`` to a table with at most one row per key and ``epoch_s``.
 
     A key's first row opens an episode that takes all rows up to ``length_s`` later; the first row beyond that opens

@@ -121,10 +121,12 @@ class RowOrder:
         if not self.cuts:
             return rows
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        rows = rows.withColumns({"_cuts": cuts, "_position": F.when(self._is_hot(), self._position()), "_slice": F.lit(0)})
+        position = F.when(self._is_hot(), self._position())
+        rows = rows.withColumns({"_cuts": cuts, "_position": position, "_slice": F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
             stride = 1 << power
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {stride - 1}) < _position, {stride}, 0)"))
+            advance = f"if(get(_cuts, _slice + {stride - 1}) < _position, {stride}, 0)"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + {advance}"))
         return rows.drop("_cuts", "_position")
 
     def _is_hot(self) -> Column:
@@ -137,7 +139,9 @@ class RowOrder:
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
         earlier = self._across_slices().orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = [total.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, total in totals.items()]
+        carried = [
+            total.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, total in totals.items()
+        ]
         return per_slice.select(*self.keys, "_slice", *carried)
 
     def _rows_lent_to_later_slices(self, sliced: DataFrame, depth: int) -> DataFrame:
@@ -154,6 +158,12 @@ class RowOrder:
         return Window.partitionBy(*self.keys, F.col("_slice") >= 0)
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1, however many there are."""
+    counted = RowOrder.of(rows, keys, order).running(rows, **{name: earlier_sum(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + 1)
+
+
 def _sample_cuts(positions: DataFrame) -> tuple[tuple[int, ...], ...]:
     """Return every 32nd position of each key in a uniform sample of bounded size: at most ``_MAX_SLICES`` cuts."""
     tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))

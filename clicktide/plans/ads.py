@@ -13,7 +13,8 @@ from clicktide.streaming.replay import replay
 
 def _numbered(clicks: str) -> str:
     return f"""
-        SELECT *, {SHOP_DAY} AS click_day, row_number() OVER (PARTITION BY user_id, ad_id, {SHOP_DAY} ORDER BY seq) AS nth
+        SELECT *, {SHOP_DAY} AS click_day,
+               row_number() OVER (PARTITION BY user_id, ad_id, {SHOP_DAY} ORDER BY seq) AS nth
         FROM ({clicks}) WHERE user_id IS NOT NULL AND ad_id IS NOT NULL AND epoch_s IS NOT NULL
     """
 
@@ -81,7 +82,8 @@ def top_ads_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_ADS_BY_PROVINCE_SQL = f"""
     SELECT window_end_ms, province,
            row_number() OVER (PARTITION BY window_end_ms, province ORDER BY cnt DESC, ad_id) AS row_num, ad_id, cnt
-    FROM (SELECT {HOUR_END_MS} AS window_end_ms, province, ad_id, count(*) AS cnt FROM ({CAP_AD_CLICKS_SQL}) GROUP BY ALL)
+    FROM (SELECT {HOUR_END_MS} AS window_end_ms, province, ad_id, count(*) AS cnt
+          FROM ({CAP_AD_CLICKS_SQL}) GROUP BY ALL)
     QUALIFY row_num <= 3
 """
 

@@ -118,7 +118,9 @@ def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.out_of_order_events(BEHAVIOR.read(spark, data_dir))
 
 
-OUT_OF_ORDER_EVENTS_SQL = f"SELECT seq, epoch_s, {HIGH_MARK} - epoch_s AS behind_s FROM behavior_events QUALIFY behind_s > 0"
+OUT_OF_ORDER_EVENTS_SQL = f"""
+    SELECT seq, epoch_s, {HIGH_MARK} - epoch_s AS behind_s FROM behavior_events QUALIFY behind_s > 0
+"""
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_view_counts(BEHAVIOR.read(spark, data_dir))
 
 
-ITEM_VIEW_COUNTS_SQL = f"SELECT item_id, window_end_ms, count(*) AS cnt FROM ({in_windows(_VIEWS, 3600, 300)}) GROUP BY ALL"
+ITEM_VIEW_COUNTS_SQL = f"""
+    SELECT item_id, window_end_ms, count(*) AS cnt FROM ({in_windows(_VIEWS, 3600, 300)}) GROUP BY ALL
+"""
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def hot_items_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_ITEMS_BY_CATEGORY_SQL = f"""
     SELECT window_end_ms, category_id,
-           row_number() OVER (PARTITION BY window_end_ms, category_id ORDER BY cnt DESC, item_id) AS row_num, item_id, cnt
+           row_number() OVER (PARTITION BY window_end_ms, category_id ORDER BY cnt DESC, item_id) AS row_num,
+           item_id, cnt
     FROM (SELECT {HOUR_END_MS} AS window_end_ms, category_id, item_id, count(*) AS cnt FROM ({_VIEWS}) GROUP BY ALL)
     QUALIFY row_num <= 5
 """

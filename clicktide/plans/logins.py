@@ -40,7 +40,9 @@ def _streaks(attempts: str) -> str:
 
 
 def _address_uses(state: str) -> str:
-    return f"SELECT DISTINCT user_id, ip FROM login_events WHERE login_state = '{state}' AND user_id NOT NULL AND ip != ''"
+    return f"""
+        SELECT DISTINCT user_id, ip FROM login_events WHERE login_state = '{state}' AND user_id IS NOT NULL AND ip != ''
+    """
 
 
 _ATTEMPTS = _looking_back("FROM login_events")
@@ -134,10 +136,12 @@ def login_fail_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOGIN_FAIL_INCIDENTS_SQL = f"""
     WITH attempts AS ({_ATTEMPTS}),
-         flagged AS (SELECT user_id, nth, coalesce(nth - lag(nth) OVER (PARTITION BY user_id ORDER BY nth) > 2, true) AS opens
+         flagged AS (SELECT user_id, nth,
+                            coalesce(nth - lag(nth) OVER (PARTITION BY user_id ORDER BY nth) > 2, true) AS opens
                      FROM attempts WHERE three_fails AND epoch_s - time_2 < 5),
          incidents AS (SELECT user_id, min(nth) - 2 AS first_nth, max(nth) AS last_nth, count(*) AS warnings
-                       FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY nth) AS incident FROM flagged)
+                       FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY nth) AS incident
+                             FROM flagged)
                        GROUP BY user_id, incident)
     SELECT arg_min(seq, nth) AS seq, user_id, min(epoch_s) AS first_fail_s, max(epoch_s) AS last_fail_s, warnings,
            count(*) AS fails, count(DISTINCT ip) AS addresses
@@ -157,7 +161,8 @@ LOGIN_SUCCESS_AFTER_STREAK_SQL = f"""
            f.nth - (SELECT coalesce(max(nth), 0) FROM attempts e
                     WHERE e.user_id = s.user_id AND e.nth < s.nth AND NOT e.failed) AS fails,
            CASE WHEN s.ip IS NOT NULL THEN NOT EXISTS (
-               FROM attempts e WHERE e.user_id = s.user_id AND e.nth < s.nth AND e.login_state = 'success' AND e.ip = s.ip
+               FROM attempts e
+               WHERE e.user_id = s.user_id AND e.nth < s.nth AND e.login_state = 'success' AND e.ip = s.ip
            ) END AS new_ip
     FROM attempts s JOIN attempts f ON f.user_id = s.user_id AND f.nth = s.nth - 1
     WHERE s.login_state = 'success' AND f.three_fails AND f.epoch_s - f.time_2 < 5
@@ -183,7 +188,8 @@ def user_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_RISK_SUMMARY_SQL = f"""
-    SELECT user_id, count(*) FILTER (kind = 'login') AS login_warnings, count(*) FILTER (kind = 'click') AS click_warnings,
+    SELECT user_id, count(*) FILTER (kind = 'login') AS login_warnings,
+           count(*) FILTER (kind = 'click') AS click_warnings,
            min(warning_s) AS first_warning_s, max(warning_s) AS last_warning_s
     FROM (SELECT user_id, 'login' AS kind, last_fail_s AS warning_s FROM ({LOGIN_FAIL_STREAKS_SQL})
           UNION ALL SELECT user_id, 'click', epoch_s FROM ({CLICK_BLACKLIST_SQL}))

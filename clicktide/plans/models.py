@@ -1,4 +1,4 @@
-"""Queries that train a model. Each saves the model and its quality under ``output``, by default in the shared folder."""
+"""Queries that train a model. The model and its quality go to ``output``, by default in the shared folder."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def purchase_propensity(spark: SparkSession, data_dir: str, output: str | None =
 
 def item_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten unseen items for each user, learned without the log's last three days."""
-    return recommendations.recommend_items(BEHAVIOR.read(spark, data_dir), output or new_work_folder(spark, "recommender"))
+    events = BEHAVIOR.read(spark, data_dir)
+    return recommendations.recommend_items(events, output or new_work_folder(spark, "recommender"))
 
 
 def page_view_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

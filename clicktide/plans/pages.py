@@ -127,7 +127,8 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_TRANSITIONS_SQL = f"""
-    SELECT from_url, url AS to_url, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS probability
+    SELECT from_url, url AS to_url, count(*) AS cnt,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS probability
     FROM (SELECT url, lag(url) OVER visit AS from_url, epoch_s - lag(epoch_s) OVER visit AS gap_s
           FROM ({_PAGES}) WHERE ip IS NOT NULL AND epoch_s IS NOT NULL
           WINDOW visit AS (PARTITION BY ip ORDER BY epoch_s, seq))

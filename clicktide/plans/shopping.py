@@ -18,10 +18,13 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PURCHASE_FUNNEL_SQL = f"""
-    WITH viewed AS (SELECT *, bool_or(behavior = 'pv') OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, seq) AS seen
-                    FROM ({_KNOWN}) WHERE item_id IS NOT NULL),
-         carted AS (SELECT *, bool_or(behavior = 'cart') OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, seq) AS held
-                    FROM viewed WHERE seen)
+    WITH viewed AS (
+        SELECT *, bool_or(behavior = 'pv') OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, seq) AS seen
+        FROM ({_KNOWN}) WHERE item_id IS NOT NULL
+    ), carted AS (
+        SELECT *, bool_or(behavior = 'cart') OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, seq) AS held
+        FROM viewed WHERE seen
+    )
     SELECT item_id, count(DISTINCT user_id) AS viewers, count(DISTINCT user_id) FILTER (held) AS carters,
            count(DISTINCT user_id) FILTER (held AND behavior = 'buy') AS buyers, buyers / viewers AS conversion
     FROM carted GROUP BY item_id

@@ -40,26 +40,28 @@ def _parsed(table: str, separator: str, width: int, fields: list[str], ids: list
     """
 
 
+def _number(position: int, pattern: str, kind: str) -> str:
+    return f"CASE WHEN regexp_full_match(f[{position}], '{pattern}') THEN try_cast(f[{position}] AS {kind}) END"
+
+
 def _parsed_commas(table: str, **types: str) -> str:
     fields = [
-        f"f[{position}] AS {name}"
-        if kind == "VARCHAR"
-        else f"CASE WHEN regexp_full_match(f[{position}], '[+-]?[0-9]+') THEN try_cast(f[{position}] AS {kind}) END AS {name}"
+        f"f[{position}] AS {name}" if kind == "TEXT" else f"{_number(position, '[+-]?[0-9]+', kind)} AS {name}"
         for position, (name, kind) in enumerate(types.items(), start=1)
     ]
-    last = len(types) + 1
-    time = f"CASE WHEN regexp_full_match(f[{last}], '[0-9]{{1,10}}') THEN try_cast(f[{last}] AS BIGINT) END AS epoch_s"
-    return _parsed(table, ",", last, [*fields, time], [name for name, kind in types.items() if kind != "VARCHAR"])
+    width = len(types) + 1
+    time = _number(width, "[0-9]{1,10}", "BIGINT") + " AS epoch_s"
+    return _parsed(table, ",", width, [*fields, time], [name for name, kind in types.items() if kind != "TEXT"])
 
 
 _LOG_TIME = "try_strptime(f[4], '%d/%m/%Y:%H:%M:%S')"
 
 PARSED_BEHAVIOR = _parsed_commas(
-    "behavior_lines", user_id="BIGINT", item_id="BIGINT", category_id="INTEGER", behavior="VARCHAR"
+    "behavior_lines", user_id="BIGINT", item_id="BIGINT", category_id="INTEGER", behavior="TEXT"
 )
-PARSED_AD_CLICKS = _parsed_commas("ad_click_lines", user_id="BIGINT", ad_id="BIGINT", province="VARCHAR", city="VARCHAR")
-PARSED_LOGINS = _parsed_commas("login_lines", user_id="BIGINT", ip="VARCHAR", login_state="VARCHAR")
-PARSED_ORDERS = _parsed_commas("order_log_lines", order_id="BIGINT", event_type="VARCHAR", tx_id="VARCHAR")
+PARSED_AD_CLICKS = _parsed_commas("ad_click_lines", user_id="BIGINT", ad_id="BIGINT", province="TEXT", city="TEXT")
+PARSED_LOGINS = _parsed_commas("login_lines", user_id="BIGINT", ip="TEXT", login_state="TEXT")
+PARSED_ORDERS = _parsed_commas("order_log_lines", order_id="BIGINT", event_type="TEXT", tx_id="TEXT")
 PARSED_ACCESS = _parsed(
     "access_lines",
     " ",

@@ -51,7 +51,9 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.unique_visitors_bitmap(BEHAVIOR.read(spark, data_dir))
 
 
-UNIQUE_VISITORS_BITMAP_SQL = f"SELECT window_end_ms, count(DISTINCT {_BIT}) AS cnt FROM ({_VISITS}) GROUP BY window_end_ms"
+UNIQUE_VISITORS_BITMAP_SQL = f"""
+    SELECT window_end_ms, count(DISTINCT {_BIT}) AS cnt FROM ({_VISITS}) GROUP BY window_end_ms
+"""
 
 
 def unique_visitors_running(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +116,10 @@ VISITOR_RETENTION_SQL = f"""
     WITH visits AS (SELECT user_id, {SHOP_DAY} AS visit_day FROM ({_VISITS})),
          members AS (SELECT user_id, min(visit_day) AS cohort_day FROM visits GROUP BY ALL),
          cohorts AS (SELECT cohort_day, count(*) AS cohort_size FROM members GROUP BY ALL)
-    SELECT cohort_day, (visit_day - cohort_day)::INTEGER AS days_later, count(DISTINCT user_id) AS visitors, cohort_size,
-           visitors / cohort_size AS retention
-    FROM visits JOIN members USING (user_id) JOIN cohorts USING (cohort_day) GROUP BY cohort_day, days_later, cohort_size
+    SELECT cohort_day, (visit_day - cohort_day)::INTEGER AS days_later, count(DISTINCT user_id) AS visitors,
+           cohort_size, visitors / cohort_size AS retention
+    FROM visits JOIN members USING (user_id) JOIN cohorts USING (cohort_day)
+    GROUP BY cohort_day, days_later, cohort_size
 """
 
 

@@ -38,8 +38,10 @@ def quarantine(feeds: Mapping[str, tuple[DataFrame, LineLayout]], output: str) -
     counts = BatchTable(spark, f"{output}/counts", "feed string, accepted bigint, rejected bigint")
     run = _next_run(lines)
 
-    outcomes = (F.isnull("reason"), F.isnotnull("reason"))
-    per_feed = [F.array(*(F.count_if((F.col("feed") == name) & is_so) for is_so in outcomes)).alias(name) for name in feeds]
+    per_feed = [
+        F.array(F.count_if(of_feed & F.isnull("reason")), F.count_if(of_feed & F.isnotnull("reason"))).alias(name)
+        for name, of_feed in ((name, F.col("feed") == name) for name in feeds)
+    ]
     lines.append(checked.observe(tally, *per_feed).where("reason IS NOT NULL"), run)
     totals = [F.struct(F.lit(name), *(F.lit(n).cast("long") for n in tally.get[name])) for name in feeds]
     counts.append(spark.tvf.inline(F.array(*totals)).toDF("feed", "accepted", "rejected"), run)

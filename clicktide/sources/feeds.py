@@ -60,11 +60,11 @@ class TextFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines that the folder holds now: ``seq`` from 0, and ``line``."""
-        return number_lines(self._lines(spark.read.option("recursiveFileLookup", True).text(self.path)))
+        return number_lines(self._lines(spark.read.text(self.path, recursiveFileLookup=True)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines with their file split. They have no ``seq`` until :func:`number_lines` is applied to a batch."""
-        return self._lines(_file_stream(spark, self.files_per_batch).option("recursiveFileLookup", True).text(self.path))
+        return self._lines(_file_stream(spark, self.files_per_batch).text(self.path, recursiveFileLookup=True))
 
     @staticmethod
     def _lines(text: DataFrame) -> DataFrame:

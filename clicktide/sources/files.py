@@ -9,7 +9,8 @@ class SharedPath:
     """A file or folder, handled through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -20,7 +21,15 @@ class SharedPath:
         """The names in this folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # Joined in the JVM, because a call per entry would slow a job down as its batches add up.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        entries = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(entries, "\r\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
+
+    def holds(self, name: str) -> bool:
+        """Whether this folder has an entry of that name."""
+        return self._files.exists(self._child(name))
 
     def touch(self, name: str) -> None:
         """Create an empty file in this folder unless it is there."""

@@ -33,7 +33,8 @@ def write_results(
 
 def write_record(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:
     """Store a few numbers or lists, such as a model's parameters or its quality, as a new one-row Parquet table."""
-    spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items())).write.parquet(path)
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    spark.range(1, numPartitions=1).select(*columns).write.parquet(path)
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, object]:

@@ -22,9 +22,10 @@ from clicktide.functions.time import SHOP_ZONE
 from clicktide.operators.joins import union_all
 from clicktide.operators.ranking import first_n
 from clicktide.operators.windows import LAST_HOUR_EVERY_5_MINUTES, Sliding, event_spans, one_row_per_window
+from clicktide.session import cached
 from clicktide.sources.feeds import Feed
 from clicktide.sources.logs import AD_CLICKS
-from clicktide.streaming.job import BatchwiseJob, cached
+from clicktide.streaming.job import BatchwiseJob
 from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import SpanHistory
 
@@ -51,14 +52,15 @@ class ClickBlacklistJob(BatchwiseJob):
             f"{group}, seq bigint, epoch_s bigint, warning string",
         )
         self.tallies = BatchTable(
-            self.spark, self.path("_state/tallies"), f"{group}, day int, clicks bigint", extent=("day", "day")
+            self.spark, self.path("_state/tallies"), f"{group}, day int, clicks bigint", extent="day"
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return dated_clicks(events, self.time_zone).drop("city").withColumn("day", F.unix_date("click_day"))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        stored = self.tallies.near(events, batch_id, CAP_GROUP).groupBy(*CAP_GROUP).agg(F.sum("clicks").alias("earlier"))
+        increments = self.tallies.near(events, batch_id, CAP_GROUP)
+        stored = increments.groupBy(*CAP_GROUP).agg(F.sum("clicks").alias("earlier"))
         leading = first_n(events, CAP_GROUP, ["seq"], self.cap + 1).join(stored, list(CAP_GROUP), "left")
         numbered = leading.withColumn("row_num", F.expr("row_num + zeroifnull(earlier)"))
         with cached(numbered.where(F.col("row_num") <= self.cap + 1)) as clicks:
@@ -66,7 +68,7 @@ class ClickBlacklistJob(BatchwiseJob):
             append_all({self.tallies: tallies} | self.outputs(clicks, batch_id), batch_id)
 
     def outputs(self, clicks: DataFrame, batch_id: int) -> dict[BatchTable, DataFrame]:
-        """What to publish for a batch's clicks up to the first beyond the cap; ``row_num`` is their place in the day."""
+        """What to publish for a batch's clicks up to the first beyond the cap, numbered in ``row_num``."""
         return {self.blacklist: cap_warnings(clicks, self.cap)}
 
     def result(self) -> DataFrame:
@@ -119,8 +121,8 @@ class AdReachJob(BatchwiseJob):
     def process(self, events: DataFrame, batch_id: int) -> None:
         windows = Sliding(self.window_s, self.slide_s)
         slides = event_spans(events, windows).groupBy("province", "first_window", "last_window")
-        sketched = slides.agg(F.count("*").alias("cnt"), F.hll_sketch_agg("user_id", self.sketch_lg_size).alias("users"))
-        spans = self.sketches.revise(sketched, batch_id)
+        users = F.hll_sketch_agg("user_id", self.sketch_lg_size).alias("users")
+        spans = self.sketches.revise(slides.agg(F.count("*").alias("cnt"), users), batch_id)
         merged = (
             one_row_per_window(spans, ["province"], windows, ["cnt", "users", "fresh"])
             .groupBy("province", "window_end_ms")
@@ -160,7 +162,7 @@ class ClickPurchaseJob(BatchwiseJob):
             self.spark,
             self.path("_state/events"),
             "seq bigint, user_id bigint, epoch_s bigint, behavior string, ad_id bigint, item_id bigint",
-            extent=("epoch_s", "epoch_s"),
+            extent="epoch_s",
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:

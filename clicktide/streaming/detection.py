@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.changelog import as_changes, net_changes
 from clicktide.operators.joins import union_all
-from clicktide.streaming.job import BatchwiseJob, cached
+from clicktide.session import cached
+from clicktide.streaming.job import BatchwiseJob
 from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, Extent, append_all
 
 
@@ -25,6 +27,7 @@ class DetectorJob(BatchwiseJob):
     comes later still and overturns a published finding, that finding is retracted.
     """
 
+    within_s: int
     delay_s: int = 3
 
     keys: ClassVar[tuple[str, ...]]
@@ -39,14 +42,14 @@ class DetectorJob(BatchwiseJob):
     def decided_s(self) -> Column:
         """The event time after which no punctual event changes a finding."""
 
-    @abstractmethod
-    def reach_s(self, keys: DataFrame, times: Extent, batch_id: int) -> int:
+    def reach_s(self, keys: DataFrame, times: Sequence[Extent], batch_id: int) -> int:
         """How far before and after a batch's ``times`` the stored events of its ``keys`` can matter."""
+        return self.within_s
 
     def declare_tables(self) -> None:
         self.results = ChangelogTable(self.spark, self.path("results"), self.result_schema)
         self.waiting = CarriedTable(self.spark, self.path("_state/waiting"), self.results.schema)
-        self.history = BatchTable(self.spark, self.path("_state/events"), self.event_schema, ("epoch_s", "epoch_s"))
+        self.history = BatchTable(self.spark, self.path("_state/events"), self.event_schema, extent="epoch_s")
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         self.history.append(events, batch_id)
@@ -55,7 +58,7 @@ class DetectorJob(BatchwiseJob):
             return
         now_s = max(extent.high for other, extent in extents.items() if other <= batch_id)
         is_due = self.decided_s() < F.lit(now_s - self.delay_s)
-        with cached(self._unpublished_changes(extents[batch_id], batch_id)) as changes:
+        with cached(self._unpublished_changes(batch_id)) as changes:
             append_all({self.results: changes.where(is_due), self.waiting: changes.where(~is_due)}, batch_id)
 
     def flush(self, batch_id: int) -> None:
@@ -64,12 +67,13 @@ class DetectorJob(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.results.read()
 
-    def _unpublished_changes(self, times: Extent, batch_id: int) -> DataFrame:
+    def _unpublished_changes(self, batch_id: int) -> DataFrame:
         fresh = self.history.batch(batch_id)
         if not self.history.has_rows_before(batch_id):
             return as_changes(self.detect(fresh), True)
-        keys = fresh.select(*self.keys)
-        context = self.history.overlapping(times.widened(self.reach_s(keys, times, batch_id)), batch_id, keys)
+        keys, times = fresh.select(*self.keys), self.history.touched_by(fresh)
+        context = self.history.overlapping(times, batch_id, keys, self.reach_s(keys, times, batch_id))
         # Findings at the edge of the context may be wrong, but in the same way with and without the batch.
-        before, after = self.detect(context), self.detect(context.unionByName(fresh))
-        return net_changes(union_all([self.waiting.before(batch_id), as_changes(before, False), as_changes(after, True)]))
+        before = as_changes(self.detect(context), False)
+        after = as_changes(self.detect(context.unionByName(fresh)), True)
+        return net_changes(union_all([self.waiting.before(batch_id), before, after]))

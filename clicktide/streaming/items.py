@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.analytics.items import ITEM_LABELS, TOP_ITEMS, item_views, rank_spans_sql, view_spans_sql
@@ -19,10 +18,11 @@ from clicktide.operators.windows import (
     event_spans,
     top_n_of_spans,
 )
+from clicktide.session import cached
 from clicktide.sources.feeds import TableFeed
 from clicktide.sources.logs import BEHAVIOR
 from clicktide.sources.views import register_events
-from clicktide.streaming.job import BACKFILL_BATCH, BatchwiseJob, EventClock, StreamJob, cached
+from clicktide.streaming.job import BACKFILL_BATCH, BatchwiseJob, EventClock, StreamJob
 from clicktide.streaming.tables import BatchTable, ChangelogTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows, SpanHistory
 
@@ -86,7 +86,7 @@ class HotItemsSqlJob(StreamJob):
     log = BEHAVIOR
 
     def declare_tables(self) -> None:
-        self.changes = ChangelogTable(self.spark, self.path("changes"), _BOARD_SCHEMA, ("window_end_ms", "window_end_ms"))
+        self.changes = ChangelogTable(self.spark, self.path("changes"), _BOARD_SCHEMA, extent="window_end_ms")
         self.views = SpanHistory(self.spark, self.path("_state/views"), "item_id bigint")
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -99,7 +99,7 @@ class HotItemsSqlJob(StreamJob):
         windows = Sliding(self.window_s, self.slide_s)
         spans = self.views.revise(view_spans_sql(events, windows), batch_id)
         with cached(rank_spans_sql(spans, windows, self.top_n)) as boards:
-            changes = retract_changelog(self.changes.near(boards, batch_id), boards)
+            changes = retract_changelog(self.changes.near(boards, batch_id, ["window_end_ms"]), boards)
             self.changes.append(changes.sortWithinPartitions("is_add", "window_end_ms", "row_num"), batch_id)
 
     def changelog(self) -> DataFrame:

@@ -9,8 +9,7 @@ correction for an event of any age, or a hot key spread over many tasks.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import ClassVar, Self
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clicktide.session import concurrently
+from clicktide.session import cached, concurrently, session_defaults
 from clicktide.sources.feeds import Feed, number_lines
 from clicktide.sources.files import SharedPath
 from clicktide.sources.lines import parse_lines, rejected_lines, valid_events
@@ -39,16 +38,6 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several outputs for the length of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class EventClock:
     """The greatest event time that a job has seen, batch by batch."""
 
@@ -108,7 +97,7 @@ class StreamJob(ABC):
         if self.is_finished():
             raise RuntimeError(f"The job in {self.output} was finished and cannot take more input.")
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        with _session_defaults(self.spark, _STATE_STORE_DEFAULTS):
+        with session_defaults(self.spark, _STATE_STORE_DEFAULTS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path(f"_checkpoints/{name}"))
                 for name, writer in self.writers().items()
@@ -136,7 +125,7 @@ class StreamJob(ABC):
 
     def is_finished(self) -> bool:
         """Whether the input was declared ended."""
-        return _FINISHED in SharedPath(self.spark, self.output).names()
+        return SharedPath(self.spark, self.output).holds(_FINISHED)
 
     def path(self, name: str) -> str:
         """A path inside the job's output."""
@@ -226,21 +215,8 @@ class AggregationJob(StreamJob):
         return self.table.read()
 
     def _consume(self, updates: DataFrame, batch_id: int) -> None:
-        if batch_id in self.table.batch_ids():
+        if self.table.has_batch(batch_id):
             # The state store commits while a batch is read, so a repeated batch is read although it is published.
             updates.write.format("noop").mode("append").save()
         else:
             self.publish(updates, batch_id)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for queries started within the block."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,12 @@ from clicktide.analytics.logins import (
     login_fail_streaks,
     user_attempts,
 )
-from clicktide.functions.predicates import is_failed_login
+from clicktide.functions.predicates import any_of, is_failed_login
 from clicktide.operators.lateness import with_high_mark
+from clicktide.session import cached
 from clicktide.sources.logs import LOGINS
 from clicktide.streaming.detection import DetectorJob
-from clicktide.streaming.job import BatchwiseJob, EventClock, cached
+from clicktide.streaming.job import BatchwiseJob, EventClock
 from clicktide.streaming.tables import BatchTable, CarriedTable, Extent, append_all
 
 _ATTEMPT = ("seq", "user_id", "login_state", "epoch_s")
@@ -83,13 +85,10 @@ class LoginFailStreaksJob(DetectorJob):
     def decided_s(self) -> Column:
         return F.col("last_fail_s")
 
-    def reach_s(self, keys: DataFrame, times: Extent, batch_id: int) -> int:
-        return self.within_s
-
 
 @dataclass
 class LoginFailBurstsJob(DetectorJob):
-    """Warn about ``min_fails`` failures in the ``within_s`` seconds from a first one, unless another attempt cancels."""
+    """Warn about ``min_fails`` failures in the ``within_s`` seconds from a first one, unless they are cancelled."""
 
     min_fails: int = 2
     within_s: int = BURST_WITHIN_S
@@ -110,16 +109,16 @@ class LoginFailBurstsJob(DetectorJob):
     def decided_s(self) -> Column:
         return F.col("first_fail_s") + self.within_s
 
-    def reach_s(self, keys: DataFrame, times: Extent, batch_id: int) -> int:
+    def reach_s(self, keys: DataFrame, times: Sequence[Extent], batch_id: int) -> int:
         """One late failure can shift every episode of an unbroken attack, so widen until each user has a pause.
 
         A margin holds a pause longer than ``within_s`` if the user's active seconds in it are too few to bridge it.
         """
         reach_s = 64 * (self.within_s + 1)
         while True:
-            context = self.history.overlapping(times.widened(reach_s), batch_id, keys)
-            margins = context.where(~F.col("epoch_s").between(*times)).groupBy("user_id", F.col("epoch_s") < times.low)
-            active = margins.agg(F.count_distinct("epoch_s").alias("seconds"))
+            context = self.history.overlapping(times, batch_id, keys, reach_s)
+            margins = context.where(~any_of(F.col("epoch_s").between(*extent) for extent in times))
+            active = margins.groupBy("user_id").agg(F.count_distinct("epoch_s").alias("seconds"))
             busiest = active.agg(F.zeroifnull(F.max("seconds"))).first()[0]
             if (busiest + 1) * self.within_s < reach_s:
                 return reach_s

@@ -11,7 +11,7 @@ from clicktide.analytics.orders import PAY_WITHIN_S, creates_and_pays, order_pay
 from clicktide.sources.logs import ORDERS
 from clicktide.streaming.detection import DetectorJob
 from clicktide.streaming.job import AggregationJob
-from clicktide.streaming.tables import Extent, UpsertTable
+from clicktide.streaming.tables import UpsertTable
 
 
 @dataclass
@@ -34,9 +34,6 @@ class OrderPayTimeoutJob(DetectorJob):
     def decided_s(self) -> Column:
         return F.coalesce("pay_s", F.col("create_s") + self.within_s)
 
-    def reach_s(self, keys: DataFrame, times: Extent, batch_id: int) -> int:
-        return self.within_s
-
 
 @dataclass
 class OrderStateJob(AggregationJob):

@@ -6,12 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clicktide.analytics.pages import PAGE_LABELS, PAGE_LATENESS, PAGE_WINDOWS, TOP_PAGES, marked_page_requests, too_late
+from clicktide.analytics.pages import (
+    PAGE_LABELS,
+    PAGE_LATENESS,
+    PAGE_WINDOWS,
+    TOP_PAGES,
+    marked_page_requests,
+    too_late,
+)
 from clicktide.operators.lateness import LatenessRule
 from clicktide.operators.windows import Sliding, compact_spans, top_n_of_spans, window_totals
+from clicktide.session import cached
 from clicktide.sources.lines import parse_lines
 from clicktide.sources.logs import ACCESS
-from clicktide.streaming.job import BatchwiseJob, EventClock, cached
+from clicktide.streaming.job import BatchwiseJob, EventClock
 from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows
 

@@ -21,7 +21,7 @@ from clicktide.operators.changelog import retract_changelog
 from clicktide.sources.logs import BEHAVIOR
 from clicktide.streaming.detection import DetectorJob
 from clicktide.streaming.job import BatchwiseJob
-from clicktide.streaming.tables import ChangelogTable, Extent
+from clicktide.streaming.tables import ChangelogTable
 
 
 @dataclass
@@ -71,6 +71,3 @@ class AbandonedCartsJob(DetectorJob):
 
     def decided_s(self) -> Column:
         return F.col("cart_s") + self.within_s
-
-    def reach_s(self, keys: DataFrame, times: Extent, batch_id: int) -> int:
-        return self.within_s

@@ -24,6 +24,10 @@ from clicktide.operators.joins import lookup
 from clicktide.session import concurrently
 from clicktide.sources.files import SharedPath
 
+ExtentColumns = str | tuple[str, str] | None
+
+_EXTENT_CELLS = 64
+
 
 class Extent(NamedTuple):
     """The least and the greatest value, usually a time, that some rows are about."""
@@ -64,8 +68,8 @@ class Marks:
 class BatchTable:
     """An append-only table.
 
-    ``extent`` names the integer columns in which a row's time range starts and ends. The table then remembers each
-    batch's range, and :meth:`near` opens only the folders that matter instead of the whole history.
+    ``extent`` names the integer column with a row's time, or the two in which its time range starts and ends. The table
+    then remembers each batch's range, and :meth:`near` opens only the folders that matter, not the whole history.
     """
 
     def __init__(
@@ -73,18 +77,19 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        extent: tuple[str, str] | None = None,
+        extent: ExtentColumns = None,
         file_format: str = "parquet",
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self._fields = StructType.fromDDL(schema).fields
-        self._extent, self._format = extent, file_format
+        self._extent = (extent, extent) if isinstance(extent, str) else extent
+        self._format = file_format
         self._folder = SharedPath(spark, path)
         self._extents = Marks(spark, f"{path}/_extents")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the rows as a batch, unless that batch is there already."""
-        if batch_id in self.batch_ids():
+        if self.has_batch(batch_id):
             return
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields))
         observation, hidden = Observation(), f"_writing-{uuid.uuid4().hex}"
@@ -95,6 +100,10 @@ class BatchTable:
             self._extents.put(batch_id, *Extent(**observation.get))
         self._folder.rename(hidden, f"batch={batch_id}")
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is published."""
+        return self._folder.holds(f"batch={batch_id}")
+
     def batch_ids(self) -> list[int]:
         """The published batches, in order."""
         return sorted(int(name.removeprefix("batch=")) for name in self._folder.names() if name.startswith("batch="))
@@ -116,24 +125,43 @@ class BatchTable:
         batch_ids = self.batch_ids()
         return self._content(self._scan(batch_ids), len(batch_ids))
 
-    def overlapping(self, extent: Extent | None, before: int, keys: DataFrame | None = None) -> DataFrame:
-        """The content before a batch, as far as it overlaps ``extent`` and matches a row of ``keys``."""
-        batch_ids = [other for other, own in self.extents().items() if other < before and extent and own.overlaps(extent)]
+    def touched_by(self, rows: DataFrame) -> list[Extent]:
+        """A few disjoint extents that cover ``rows``.
+
+        One event with a wrong clock would stretch a single extent over the whole history, so the rows are bounded
+        separately in each of a fixed number of cells.
+        """
+        whole = Extent(*rows.agg(*self._extent_bounds()).first())
+        if whole.low is None:
+            return []
+        width = (whole.high - whole.low) // _EXTENT_CELLS + 1
+        cells = rows.groupBy(F.expr(f"{self._extent[0]} DIV {width}")).agg(*self._extent_bounds())
+        extents: list[Extent] = []
+        for low, high in sorted(cells.select("low", "high").collect()):
+            if extents and low <= extents[-1].high + width:
+                low, high = extents[-1].low, max(extents.pop().high, high)
+            extents.append(Extent(low, high))
+        return extents
+
+    def overlapping(
+        self, extents: Sequence[Extent], before: int, keys: DataFrame | None = None, reach: int = 0
+    ) -> DataFrame:
+        """The content before a batch that lies within ``reach`` of an extent and matches a row of ``keys``."""
+        wanted = [extent.widened(reach) for extent in extents]
+        earlier = {batch_id: own for batch_id, own in self.extents().items() if batch_id < before}
+        batch_ids = [batch_id for batch_id, own in earlier.items() if any(map(own.overlaps, wanted))]
         rows = self._scan(batch_ids)
         if batch_ids:
             start, end = self._extent
-            rows = rows.where(f"{start} <= {extent.high} AND {end} >= {extent.low}")
+            rows = rows.where(" OR ".join(f"{start} <= {high} AND {end} >= {low}" for low, high in wanted))
             if keys is not None:
                 rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         return self._content(rows, len(batch_ids))
 
     def near(self, rows: DataFrame, before: int, keys: Sequence[str] = (), reach: int = 0) -> DataFrame:
-        """The content before a batch that lies within ``reach`` of the extent of ``rows`` and shares their ``keys``."""
-        extent = None
-        if self.has_rows_before(before):
-            bounds = rows.agg(*self._extent_bounds()).first()
-            extent = None if bounds.low is None else Extent(*bounds).widened(reach)
-        return self.overlapping(extent, before, rows.select(*keys) if keys else None)
+        """The content before a batch that shares ``keys`` with ``rows`` and lies within ``reach`` of their extents."""
+        extents = self.touched_by(rows) if self.has_rows_before(before) else []
+        return self.overlapping(extents, before, rows.select(*keys) if keys else None, reach)
 
     def has_rows_before(self, batch_id: int) -> bool:
         """Whether an earlier batch of a table with an extent has rows."""
@@ -163,7 +191,7 @@ class UpsertTable(BatchTable):
     """A table in which a row replaces the earlier rows with its ``keys``. A batch holds each key at most once."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], extent: tuple[str, str] | None = None
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], extent: ExtentColumns = None
     ) -> None:
         super().__init__(spark, path, schema, extent)
         self.keys = list(keys)
@@ -185,7 +213,7 @@ class UpsertTable(BatchTable):
 class ChangelogTable(BatchTable):
     """A table of additions and retractions. Consumers apply them batch by batch, retractions first."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, extent: tuple[str, str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, extent: ExtentColumns = None) -> None:
         super().__init__(spark, path, f"is_add boolean, {schema}", extent)
 
     def _content(self, entries: DataFrame, batches: int) -> DataFrame:
@@ -210,7 +238,7 @@ class CarriedTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the state after a batch. Of the versions that this object wrote, keep only what a retry needs."""
-        if batch_id in self.batch_ids():
+        if self.has_batch(batch_id):
             return
         super().append(rows, batch_id)
         self._written_here.append(batch_id)

@@ -84,7 +84,7 @@ class LandMessagesJob(StreamJob):
     formats = ("lines", "text")
 
     def declare_tables(self) -> None:
-        self.messages = BatchTable(self.spark, self.path("messages"), LINES_SCHEMA, extent=("seq", "seq"))
+        self.messages = BatchTable(self.spark, self.path("messages"), LINES_SCHEMA, extent="seq")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"main": self.feed.stream(self.spark).writeStream.foreachBatch(self.land)}
@@ -105,7 +105,7 @@ class DedupeEventsJob(BatchwiseJob):
 
     def declare_tables(self) -> None:
         schema = "user_id bigint, item_id bigint, category_id int, behavior string, epoch_s bigint"
-        self.events = BatchTable(self.spark, self.path("events"), schema, extent=("epoch_s", "epoch_s"))
+        self.events = BatchTable(self.spark, self.path("events"), schema, extent="epoch_s")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(present("epoch_s")).select(*_BEHAVIOR_CONTENT)

@@ -17,7 +17,7 @@ from clicktide.streaming.job import AggregationJob, BatchwiseJob, StreamJob
 from clicktide.streaming.tables import BatchTable, UpsertTable
 from clicktide.streaming.watermarks import window_counts
 
-_BY_WINDOW = ("window_end_ms", "window_end_ms")
+_WINDOW = "window_end_ms"
 
 
 @dataclass
@@ -61,7 +61,8 @@ class UniqueVisitorsJob(BatchwiseJob):
 
     def declare_tables(self) -> None:
         self.counts = _count_per_window(self)
-        self.seen = BatchTable(self.spark, self.path("_state/seen"), "window_end_ms bigint, user_id bigint", _BY_WINDOW)
+        seen_schema = "window_end_ms bigint, user_id bigint"
+        self.seen = BatchTable(self.spark, self.path("_state/seen"), seen_schema, extent=_WINDOW)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return visitor_views(events).select(tumbling_end_ms(self.window_s), "user_id")
@@ -90,7 +91,7 @@ class BitmapVisitorsJob(BatchwiseJob):
     def declare_tables(self) -> None:
         self.counts = _count_per_window(self)
         bitmap_schema = "window_end_ms bigint, word bigint, mask bigint"
-        self.bitmaps = BatchTable(self.spark, self.path("_state/bitmaps"), bitmap_schema, _BY_WINDOW)
+        self.bitmaps = BatchTable(self.spark, self.path("_state/bitmaps"), bitmap_schema, extent=_WINDOW)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return visitor_views(events).select("user_id", "behavior", "epoch_s")
@@ -110,4 +111,4 @@ class BitmapVisitorsJob(BatchwiseJob):
 
 
 def _count_per_window(job: StreamJob) -> UpsertTable:
-    return UpsertTable(job.spark, job.path("counts"), "window_end_ms bigint, cnt bigint", ["window_end_ms"], _BY_WINDOW)
+    return UpsertTable(job.spark, job.path("counts"), "window_end_ms bigint, cnt bigint", [_WINDOW], extent=_WINDOW)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.operators.joins import union_all
 from clicktide.operators.ranking import ReportLabels, leaderboard_report
 from clicktide.operators.windows import SPAN_SCHEMA, Sliding, clip_spans, compact_spans, event_spans, window_totals
 from clicktide.streaming.tables import BatchTable, CarriedTable, UpsertTable
@@ -19,14 +20,12 @@ class SpanHistory(BatchTable):
         super().__init__(spark, path, f"{other_columns}, {SPAN_SCHEMA}", extent=("first_window", "last_window"))
 
     def revise(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's spans, and return all spans in the range of windows they touch. ``fresh`` is 1 on its own."""
+        """Store a batch's spans, and return all spans in the runs of windows they touch. ``fresh`` is 1 on its own."""
         self.append(spans, batch_id)
         fresh = self.batch(batch_id).withColumn("fresh", F.lit(1))
-        touched = self.extents().get(batch_id)
-        if touched is None or not self.has_rows_before(batch_id):
-            return fresh
-        earlier = clip_spans(self.overlapping(touched, batch_id), *touched)
-        return fresh.unionByName(earlier.withColumn("fresh", F.lit(0)))
+        touched = self.touched_by(fresh) if self.has_rows_before(batch_id) else []
+        earlier = [clip_spans(self.overlapping([run], batch_id), *run).withColumn("fresh", F.lit(0)) for run in touched]
+        return union_all([fresh, *earlier])
 
     def revised_counts(self, events: DataFrame, keys: Sequence[str], windows: Sliding, batch_id: int) -> DataFrame:
         """Add a batch of events, and return the new total of each key and window that it changes."""
@@ -37,7 +36,9 @@ class SpanHistory(BatchTable):
 class OpenWindows(CarriedTable):
     """The spans of the windows that can still change. Nothing is carried for the others."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, key_type: str, weights: Sequence[str] = ("cnt",)) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, key_type: str, weights: Sequence[str] = ("cnt",)
+    ) -> None:
         integers = ", ".join(f"{name} bigint" for name in ("first_window", "last_window", *weights))
         super().__init__(spark, path, f"{key} {key_type}, {integers}")
         self._key, self._weights = key, list(weights)

@@ -65,8 +65,8 @@ def write_awkward_logs(folder: Path, seed: int = 0) -> str:
         return [(seq, ip, ident, time, method, url) for seq, ip, ident, method, url, time in rows]
 
     def clicks(start_s: int) -> list[tuple]:
-        provinces = ["north", "North", "north ", "", "岚"]
-        return log(900, start_s, [0, 0, 1, 300], [0] * 8 + [5, 9000], [7] * 20 + _USERS, [1] * 9 + [2, 3, 4], provinces, ["c"])
+        users, ads, provinces = [7] * 20 + _USERS, [1] * 9 + [2, 3, 4], ["north", "North", "north ", "", "岚"]
+        return log(900, start_s, [0, 0, 1, 300], [0] * 8 + [5, 9000], users, ads, provinces, ["c"])
 
     def logins(start_s: int) -> list[tuple]:
         states = ["fail"] * 12 + ["success", "success", "FAIL", ""]
@@ -92,8 +92,9 @@ def write_awkward_logs(folder: Path, seed: int = 0) -> str:
         redelivered = rng.sample(lines, 30) if event_log is BEHAVIOR else []
         write_parquet(folder / f"{event_log.lines_table}.parquet", LINES_SCHEMA, lines + redelivered)
 
-    stages, channels = ["CLICK", "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL", "uninstall"], ["a", "B", "a ", "total", "短"]
-    promotions = log(300, -5000, [0, 0, 0, 1, 4999, 60_000], [0] * 5 + [3_599_999, 3_600_000], range(-20, 20), stages, channels)
+    stages = ["CLICK", "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL", "uninstall"]
+    steps_ms, lags_ms = [0, 0, 0, 1, 4999, 60_000], [0] * 5 + [3_599_999, 3_600_000]
+    promotions = log(300, -5000, steps_ms, lags_ms, range(-20, 20), stages, ["a", "B", "a ", "total", "短"])
     write_parquet(folder / f"{MARKETING.table}.parquet", MARKETING.schema, [row[1:] for row in promotions])
     write_parquet(folder / "ad_user_reviews.parquet", _VERDICTS_SCHEMA, [(7, True), (1, False), (2, None), (99, False)])
     return str(folder)

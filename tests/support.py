@@ -54,16 +54,20 @@ def query(data_dir: str | Path, sql: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
     """Check that a result has the columns, types and rows of a SQL query, and return its number of rows."""
     rows = result.toArrow()
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in rows.schema]
+    without_zones = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in rows.schema]
     with connect(data_dir) as database:
-        database.register("actual", rows.cast(pa.schema(naive)))
+        database.register("actual", rows.cast(pa.schema(without_zones)))
         database.execute(f"CREATE TABLE expected AS {sql}")
-        columns = {name: [row[:2] for row in database.execute(f"DESCRIBE {name}").fetchall()] for name in ("actual", "expected")}
-        assert columns["actual"] == columns["expected"]
 
-        values = ", ".join(f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"' for name, kind in columns["actual"])
-        difference = f"SELECT {values} FROM {{}} EXCEPT ALL SELECT {values} FROM {{}} ORDER BY ALL LIMIT 5"
-        unexpected = database.execute(difference.format("actual", "expected")).fetchall()
-        missing = database.execute(difference.format("expected", "actual")).fetchall()
+        def columns(table: str) -> list[tuple[str, str]]:
+            return database.execute(f"SELECT column_name, column_type FROM (DESCRIBE {table})").fetchall()
+
+        def only_in(table: str, other: str) -> list[tuple]:
+            values = ", ".join(f"round({name}, 9)" if kind == "DOUBLE" else name for name, kind in columns(table))
+            difference = f"SELECT {values} FROM {table} EXCEPT ALL SELECT {values} FROM {other}"
+            return database.execute(f"{difference} ORDER BY ALL LIMIT 5").fetchall()
+
+        assert columns("actual") == columns("expected")
+        unexpected, missing = only_in("actual", "expected"), only_in("expected", "actual")
         assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
     return rows.num_rows

@@ -29,13 +29,15 @@ def is_close(estimate, exact, scale=None):
 
 def many_views(spark, **columns):
     """Made-up views, enough of them to take the sketches beyond their exact mode."""
-    return spark.range(400_000).selectExpr("'pv' AS behavior", *(f"{value} AS {name}" for name, value in columns.items()))
+    formulas = [f"{formula} AS {name}" for name, formula in columns.items()]
+    return spark.range(400_000).selectExpr("'pv' AS behavior", *formulas)
 
 
 def test_visitor_rollup(spark, logs):
     periods = f"""
         SELECT grain, end_ms, count(DISTINCT user_id) FROM behavior_events,
-            (VALUES ('hour', {HOUR_END_MS}), ('day', epoch_ms({SHOP_DAY} + INTERVAL 16 HOUR)), ('all', NULL)) p(grain, end_ms)
+            (VALUES ('hour', {HOUR_END_MS}), ('day', epoch_ms({SHOP_DAY} + INTERVAL 16 HOUR)), ('all', NULL))
+            AS periods(grain, end_ms)
         WHERE behavior = 'pv' AND user_id IS NOT NULL AND epoch_s IS NOT NULL GROUP BY ALL"""
     exact = {(grain, end): count for grain, end, count in query(logs, periods)}
     rows = visitors.visitor_rollup_approx(spark, logs).collect()
@@ -66,7 +68,8 @@ def test_heavy_items(spark, logs):
     reported = {row[:2]: row for row in items.heavy_items_approx(spark, logs).collect()}
     for day, item, views, day_views in query(logs, counts):
         if row := reported.pop((day, item), None):
-            assert views >= 0.003 * day_views and abs(row.cnt - views) <= 0.001 * day_views and row.day_views == day_views
+            assert views >= 0.003 * day_views and abs(row.cnt - views) <= 0.001 * day_views
+            assert row.day_views == day_views
         else:
             assert views < 0.005 * day_views
     assert not reported
@@ -81,7 +84,8 @@ def test_heavy_items_in_a_catalog_larger_than_the_sketch(spark):
 def test_payment_wait_quantiles(spark, logs):
     all_waits = f"""
         SELECT {SHOP_DAY}, list(wait_s ORDER BY wait_s) FROM (
-            SELECT c.epoch_s, min(p.epoch_s) - c.epoch_s AS wait_s FROM order_events c JOIN order_events p USING (order_id)
+            SELECT c.epoch_s, min(p.epoch_s) - c.epoch_s AS wait_s
+            FROM order_events c JOIN order_events p USING (order_id)
             WHERE c.event_type = 'create' AND p.event_type = 'pay'
               AND (p.epoch_s > c.epoch_s OR p.epoch_s = c.epoch_s AND p.seq > c.seq)
             GROUP BY c.seq, c.epoch_s)

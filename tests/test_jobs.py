@@ -50,7 +50,15 @@ def request(second: int, url: str) -> str:
 DELIVERIES = {
     BEHAVIOR.table: (
         ["1,10,1,pv,100", "2,20,1,pv,110", "1,10,1,cart,120", "bad", "1,20,1,pv,3700"],
-        ["3,20,1,pv,105", "1,10,1,buy,130", "1,10,1,pv,1900", "2,20,1,pv,110", "", "4,30,1,cart,4000", "4,30,1,pv,4000"],
+        [
+            "3,20,1,pv,105",
+            "1,10,1,buy,130",
+            "1,10,1,pv,1900",
+            "2,20,1,pv,110",
+            "",
+            "4,30,1,cart,4000",
+            "4,30,1,pv,4000",
+        ],
     ),
     ACCESS.table: ([request(700, "/a"), "bad", request(730, "/b")], [request(701, "/b"), request(0, "/a"), ""]),
     AD_CLICKS.table: (["1,1,p,c,100"] * 99 + ["bad"], ["1,1,q,c,50"] * 3 + [""]),
@@ -87,7 +95,7 @@ def test_a_crash_after_any_write_changes_no_table(spark, tmp_path, monkeypatch,
     append, one_write_per_run = BatchTable.append, threading.Semaphore()
 
     def append_once_and_crash(table, rows, batch_id):
-        if batch_id not in table.batch_ids():
+        if not table.has_batch(batch_id):
             if one_write_per_run.acquire(blocking=False):
                 append(table, rows, batch_id)
             raise OSError("simulated crash")
@@ -121,6 +129,13 @@ def test_a_late_view_revises_the_board_and_its_report(spark, tmp_path):
     assert "NO 1: 商品ID= 20 热门度= 2\n" in dict(job.leaderboard.reports.read().collect())[60_000]
 
 
+def test_one_wrong_clock_does_not_revise_the_history_in_between(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "hot-items", window_s=60, slide_s=60)
+    rig.deliver(*(f"1,10,1,pv,{1_700_000_040 + minute * 60}" for minute in range(50)))
+    job = rig.deliver("1,10,1,pv,0", "1,10,1,pv,1700002980")
+    assert bag(job.leaderboard.batch(1)) == bag([(60_000, 1, 10, 1), (1_700_003_040_000, 1, 10, 2)])
+
+
 def test_an_archive_cannot_be_added_to_a_running_leaderboard(spark, tmp_path, awkward_logs):
     job = Rig(spark, tmp_path, "hot-items").deliver("1,10,1,pv,0")
     job.archive = BEHAVIOR.feed(awkward_logs).path
@@ -235,8 +250,9 @@ def test_marketing_events_without_a_time_are_set_aside(spark, tmp_path):
 
 def test_published_messages_feed_the_ingestion_and_reruns_add_nothing(spark, tmp_path):
     write_parquet(tmp_path / "in" / "0.parquet", BEHAVIOR.schema, [(1, 7, 8, 9, "pv", 10), (2, 7, 8, 9, "a,b", 10)])
+    stored = TableFeed(str(tmp_path / "in"), BEHAVIOR.schema)
     for _ in range(2):
-        publisher = JOBS["publish-behavior"](spark, TableFeed(str(tmp_path / "in"), BEHAVIOR.schema), str(tmp_path / "a"))
+        publisher = JOBS["publish-behavior"](spark, stored, str(tmp_path / "a"))
         topic = TextFeed(publisher.run().messages.path)
         ingestion = JOBS["ingest"](spark, topic, str(tmp_path / "b"), BEHAVIOR).run()
     assert bag(publisher.unencodable.read().select("seq")) == bag([(2,)])

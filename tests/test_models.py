@@ -138,15 +138,18 @@ def test_recommendations_equal_scoring_every_user_against_every_item(spark, tiny
     views = frame(spark, "user_id bigint, item_id bigint, category_id int", [(u, i, category[i]) for u, i in seen] * 2)
 
     viewers = Counter(item for _, item in seen)
-    category_viewers = Counter(category[item] for _, item in seen)
-    taste = Counter((user, category[item]) for user, item in seen)
-    expected = []
+    of_category = Counter(category[item] for _, item in seen)
+    audience = {}
     for user in {user for user, _ in seen}:
-        scores = {
-            item: taste[user, category[item]] * (count / category_viewers[category[item]]) + count / len(seen) * 4
-            for item, count in viewers.items()
-            if (user, item) not in seen
-        }
+        taste = Counter(category[item] for other, item in seen if other == user)
+        excess = {c: count - taste.total() * (of_category[c] / len(seen)) for c, count in taste.items()}
+        audience[user] = max(sorted(excess, key=lambda c: c or 0), key=excess.get)
+    peers = Counter((audience[user], item) for user, item in seen)
+
+    expected = []
+    for user, own in audience.items():
+        unseen = (item for item in viewers if (user, item) not in seen)
+        scores = {item: peers[own, item] + viewers[item] / (len(seen) + 1) for item in unseen}
         best = sorted((-score, item) for item, score in scores.items())[:n]
         expected += [(user, place, item) for place, (_, item) in enumerate(best, start=1)]
 
@@ -173,7 +176,8 @@ def test_forecast_covers_the_last_day_and_beats_the_flat_mean(spark, request, tm
 
     error = sum(abs(row.forecast - row.actual) for row in rows)
     baseline_error = sum(abs(flat - actual) for _, _, actual, flat in grid)
-    assert read_record(spark, f"{tmp_path}/quality") == pytest.approx({"error": error, "baseline_error": baseline_error})
+    reported = read_record(spark, f"{tmp_path}/quality")
+    assert reported == pytest.approx({"error": error, "baseline_error": baseline_error})
     assert error < baseline_error or logs == "awkward_logs"
 
 

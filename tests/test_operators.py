@@ -64,7 +64,8 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, confi
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, NULL) AS key", "xxhash64(id) AS value")
+    numbers = spark.range(0, 200_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 10 = 0, id, NULL) AS key", "xxhash64(id) AS value")
     totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
 
     assert max(row[2] for row in totals.collect()) == 180_000
@@ -82,7 +83,8 @@ def test_a_changelog_leads_from_the_previous_rows_to_the_current_ones(spark):
 
 def test_components_of_long_chains_and_a_star(spark):
     shuffled = random.Random(0).sample(range(-100, 100), 200)
-    edges = [*pairwise(shuffled), *pairwise(range(1000, 1100)), *((3000, leaf) for leaf in range(2000, 2050)), (5000, 5000)]
+    star = [(3000, leaf) for leaf in range(2000, 2050)]
+    edges = [*pairwise(shuffled), *pairwise(range(1000, 1100)), *star, (5000, 5000)]
     expected = {
         **dict.fromkeys(range(-99, 100), -100),
         **dict.fromkeys(range(1001, 1100), 1000),

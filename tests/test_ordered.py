@@ -18,7 +18,9 @@ TIMES = [-(2**63), -1, 0, 1, 2**63 - 1]
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
     events=st.lists(
-        st.tuples(st.sampled_from(KEYS), st.sampled_from(TIMES), st.none() | st.integers(-9, 9)), min_size=15, max_size=40
+        st.tuples(st.sampled_from(KEYS), st.sampled_from(TIMES), st.none() | st.integers(-9, 9)),
+        min_size=15,
+        max_size=40,
     ),
     cut_at=st.lists(st.tuples(st.sampled_from(KEYS), st.sampled_from(TIMES), st.integers(-40, 40)), max_size=25),
     descending=st.booleans(),
@@ -38,7 +40,8 @@ def test_any_cuts_give_the_result_of_a_plain_loop(spark, events, cut_at, descend
     cuts = tuple(sorted((hashes[key], time, seq) for key, time, seq in cut_at))
     order = RowOrder(("key",), EVENT_TIME_ORDER, descending, cuts)
     totals = {"high": earlier_max("value"), "low": earlier_min("value"), "total": earlier_sum("value")}
-    assert bag(order.previous(order.running(frame(spark, SCHEMA, rows), **totals), "value", ["a", "b", "c"])) == bag(expected)
+    with_totals = order.running(frame(spark, SCHEMA, rows), **totals)
+    assert bag(order.previous(with_totals, "value", ["a", "b", "c"])) == bag(expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -79,7 +79,12 @@ def test_pairs_of_failures(spark, script, by_arrival, by_time):
 
 @pytest.mark.parametrize(
     ("script", "streaks", "sequences"),
-    [("f0 f1 f2 f3", [(0, 2), (1, 3)], [(0, 2), (1, 3)]), ("f0 f1 f3", [(0, 3)], []), ("f0 f1 f5", [], []), ("f0 f0 ?0 f0", [], [])],
+    [
+        ("f0 f1 f2 f3", [(0, 2), (1, 3)], [(0, 2), (1, 3)]),
+        ("f0 f1 f3", [(0, 3)], []),
+        ("f0 f1 f5", [], []),
+        ("f0 f0 ?0 f0", [], []),
+    ],
 )
 def test_three_failures(spark, script, streaks, sequences):
     assert spans(logins.login_fail_streaks(attempts(spark, script))) == streaks
@@ -96,7 +101,8 @@ def test_bursts_of_failures(spark, script, episodes):
 
 def test_warnings_form_one_incident_only_if_they_share_an_attempt(spark):
     incidents = logins.login_fail_incidents(attempts(spark, "f0 f0 f4 f8 f8 f20 f20 f20"))
-    assert bag(incidents.select("first_fail_s", "last_fail_s", "warnings", "fails")) == bag([(0, 8, 2, 5), (20, 20, 1, 3)])
+    sizes = incidents.select("first_fail_s", "last_fail_s", "warnings", "fails")
+    assert bag(sizes) == bag([(0, 8, 2, 5), (20, 20, 1, 3)])
 
 
 def test_payments_in_time_and_out_of_time(spark):
@@ -107,7 +113,8 @@ def test_payments_in_time_and_out_of_time(spark):
         4: [("pay", 0), ("create", 0)],
         5: [("pay", 0)],
     }
-    rows = [(order * 10 + n, order, kind, "", time) for order in scripts for n, (kind, time) in enumerate(scripts[order])]
+    steps = [(order, kind, "", time) for order, script in scripts.items() for kind, time in script]
+    rows = [(seq, *step) for seq, step in enumerate(steps)]
     status = orders.order_pay_status(frame(spark, ORDERS.schema, rows)).select("order_id", "result_state", "pay_s")
     assert bag(status) == bag([(1, "paid", 899), (2, "timeout", None), (3, "paid", 5), (4, "timeout", None)])
 

@@ -41,7 +41,7 @@ def test_a_changelog_can_retract_a_row_and_add_it_again(spark, tmp_path):
 
 
 def test_only_earlier_batches_near_the_rows_are_opened(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint", extent=("id", "id"))
+    table = BatchTable(spark, str(tmp_path), "id bigint", extent="id")
     for batch_id in range(4):
         table.append(spark.range(batch_id * 100 - 150, batch_id * 100 - 50), batch_id)
     assert table.extents()[0] == Extent(-150, -51)
