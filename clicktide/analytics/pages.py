@@ -81,7 +81,8 @@ def url_count_corrections(requests: DataFrame, rule: LatenessRule = PAGE_LATENES
     near_late = late_spans.select("url", F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
     relevant = lookup(marked.withColumn("period", period), near_late, ["url", "period"], "left_semi")
     on_time = window_totals(rule.on_time_spans(relevant), ["url"], windows).withColumnRenamed("cnt", "on_time")
-    corrected = lookup(placed, on_time, counter, "left")
+    # Spark's size estimate ignores the expansion into windows, and would have it broadcast a huge table.
+    corrected = lookup(placed, on_time.hint("merge"), counter, "left")
     return corrected.selectExpr("seq", *counter, "zeroifnull(on_time) + place AS cnt")
 
 

@@ -11,7 +11,7 @@ from clicktide.functions.predicates import present
 from clicktide.operators.joins import union_all
 from clicktide.operators.lateness import with_high_mark
 from clicktide.operators.ordered import ARRIVAL_ORDER, RowOrder, earlier_max
-from clicktide.sources.lines import LineLayout, parse_lines
+from clicktide.sources.lines import LineLayout, doubtful_lines, parse_lines, rejected_lines
 
 # No delay, the delays of the page and login jobs, the allowed lateness, and that plus a page window.
 LAG_THRESHOLDS_S = (0, 1, 3, 60, 660)
@@ -25,20 +25,30 @@ def out_of_order_events(events: DataFrame) -> DataFrame:
 
 def lateness_profile(feeds: Mapping[str, DataFrame], thresholds_s: Sequence[int] = LAG_THRESHOLDS_S) -> DataFrame:
     """Per named feed: its timed events, how many lag by more than each threshold, and the greatest lag."""
-    timed = union_all(
-        [events.select(F.lit(name).alias("feed"), "seq", "epoch_s") for name, events in feeds.items()]
-    ).where(present("epoch_s"))
+    times = _stacked({name: events.select("seq", "epoch_s") for name, events in feeds.items()})
+    timed = times.where(present("epoch_s"))
     marked = RowOrder.of(timed, ["feed"], ARRIVAL_ORDER).running(timed, high_mark_s=earlier_max("epoch_s"))
     lag = F.expr("greatest(high_mark_s - epoch_s, 0)")
     lagging = [F.count_if(lag > seconds).alias(f"over_{seconds}s") for seconds in thresholds_s]
     return marked.groupBy("feed").agg(F.count("*").alias("events"), *lagging, F.max(lag).alias("max_lag_s"))
 
 
-def check_lines(feeds: Mapping[str, tuple[DataFrame, LineLayout]]) -> DataFrame:
-    """Every line of the named feeds as ``feed``, ``seq``, ``line`` and the ``reason`` why it is bad, or null."""
-    return union_all(
-        [
-            parse_lines(lines, layout).select(F.lit(name).alias("feed"), "seq", "line", "reason")
+def bad_lines(feeds: Mapping[str, tuple[DataFrame, LineLayout]]) -> DataFrame:
+    """The lines of the named feeds that do not fit their layout: ``feed``, ``seq``, ``line``, ``reason``."""
+    return _stacked(
+        {
+            name: rejected_lines(parse_lines(doubtful_lines(lines, layout), layout))
             for name, (lines, layout) in feeds.items()
-        ]
+        }
     )
+
+
+def acceptance_counts(feeds: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
+    """The ``accepted`` and ``rejected`` lines of each named feed, given their :func:`bad_lines`."""
+    sizes = _stacked({name: lines.selectExpr("count(*) AS lines") for name, lines in feeds.items()})
+    counted = sizes.join(rejected.groupBy("feed").count(), "feed", "left")
+    return counted.selectExpr("feed", "lines - zeroifnull(count) AS accepted", "zeroifnull(count) AS rejected")
+
+
+def _stacked(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all([rows.select(F.lit(name).alias("feed"), "*") for name, rows in feeds.items()])

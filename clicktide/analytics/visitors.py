@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -90,9 +91,9 @@ def unique_visitors_running(events: DataFrame, size_s: int = HOUR_S, bits: int =
 
 def bitmap_audit(events: DataFrame, sizes: Sequence[int] = AUDITED_BITMAP_SIZES) -> DataFrame:
     """Per hour and bitmap size: the exact ``visitors``, the ``bitmap_visitors`` and how many the bitmap ``missed``."""
-    choices = [F.struct(F.lit(size).cast("long").alias("bits"), visitor_bit(bits=size).alias("bit")) for size in sizes]
-    per_bit = window_visitors(events).select("window_end_ms", F.inline(F.array(*choices)))
-    sharing = per_bit.groupBy("window_end_ms", "bits", "bit").count()
+    hashed = window_visitors(events).select("window_end_ms", visitor_bit(bits=math.lcm(*sizes)).alias("hash"))
+    per_size = hashed.withColumn("bits", F.explode(F.lit(list(sizes)).cast("array<bigint>")))
+    sharing = per_size.groupBy("window_end_ms", "bits", F.expr("hash % bits")).count()
     totals = sharing.groupBy("window_end_ms", "bits").agg(
         F.sum("count").alias("visitors"), F.count("*").alias("bitmap_visitors")
     )

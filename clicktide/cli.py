@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Sequence
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from clicktide.sources.sinks import write_results
 from clicktide.streaming.job import StreamJob
 
 _KAFKA_SCHEME = "kafka://"
+_TOPIC_ADDRESS = f"{_KAFKA_SCHEME}HOST:PORT/TOPIC[?OPTION=VALUE]"
 _LOGS = {"behavior": BEHAVIOR, "access": ACCESS, "ad-clicks": AD_CLICKS, "logins": LOGINS, "orders": ORDERS}
 
 
@@ -41,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=sorted(queries), metavar="NAME")
+    query.add_argument("--store", help="for a query that keeps a table or a model: the folder to keep it in")
     query.set_defaults(run=_run_query)
 
     sql = commands.add_parser("sql", help="Run your own SQL over the logs of a data folder.")
@@ -61,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]) -> None:
-    command.add_argument("--input", required=True, help=f"a folder, or {_KAFKA_SCHEME}HOST:PORT/TOPIC")
+    command.add_argument("--input", required=True, help=f"a folder, or {_TOPIC_ADDRESS}")
     command.add_argument(
         "--format",
         choices=job_type.formats,
@@ -74,7 +77,7 @@ def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]
     mode.add_argument("--every-s", type=int, help="keep running with this trigger interval instead of catching up once")
     mode.add_argument("--finish", action="store_true", help="the input is complete: close all windows and patterns")
     converters = {"int": int, "str": str, "KafkaTopic": _topic, "EventLog": _log, "Feed": _behavior_table}
-    for option in _options(job_type):
+    for option in job_type.options():
         flag, kind = f"--{option.name.replace('_', '-')}", option.type.removesuffix(" | None")
         if kind == "bool":
             command.add_argument(flag, action="store_true")
@@ -87,7 +90,7 @@ def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type = JOBS[arguments.command]
-    options = {option.name: getattr(arguments, option.name) for option in _options(job_type)}
+    options = {option.name: getattr(arguments, option.name) for option in job_type.options()}
     job = job_type(spark, _feed(arguments, job_type), arguments.output, **options)
     if arguments.finish:
         job.finish()
@@ -96,7 +99,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _write(query_functions()[arguments.name](spark, arguments.data), arguments)
+    query = query_functions()[arguments.name]
+    if arguments.store and "store" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} keeps no table or model, so it takes no --store")
+    options = {"store": arguments.store} if arguments.store else {}
+    _write(query(spark, arguments.data, **options), arguments)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -119,16 +126,11 @@ def _feed(arguments: argparse.Namespace, job_type: type[StreamJob]) -> Feed:
     return TableFeed(arguments.input, schema, arguments.files_per_batch)
 
 
-def _options(job_type: type[StreamJob]) -> list[dataclasses.Field]:
-    shared = {option.name for option in dataclasses.fields(StreamJob)}
-    return [option for option in dataclasses.fields(job_type) if option.init and option.name not in shared]
-
-
 def _topic(address: str) -> KafkaTopic:
-    servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    if not (address.startswith(_KAFKA_SCHEME) and servers and topic):
-        raise argparse.ArgumentTypeError(f"expected {_KAFKA_SCHEME}HOST:PORT/TOPIC, not {address!r}")
-    return KafkaTopic(servers, topic)
+    parts = urlsplit(address)
+    if not (address.startswith(_KAFKA_SCHEME) and parts.netloc and parts.path.strip("/")):
+        raise argparse.ArgumentTypeError(f"expected {_TOPIC_ADDRESS}, not {address!r}")
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
 def _log(name: str) -> EventLog:

@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import as_column
-
 # Size of an hourly visitor bitmap (64 MB), and the base of the polynomial hash that picks a visitor's bit.
 BITMAP_BITS = 1 << 29
 HASH_SEED = 61
 
+_MAX_BITS = 1 << 52
+_MAX_DIGITS = len(str(2**63))
+
+
+def visitor_bit(user_id: str = "user_id", bits: int = BITMAP_BITS, seed: int = HASH_SEED) -> Column:
+    """A position in ``[0, bits)``: the character codes of an id in decimal, read as digits in base ``seed``.
+
+    The polynomial is written out as integer arithmetic with a term per decimal place. Spark compiles that, whereas it
+    would interpret a fold over the characters.
+    """
+    if not 0 < bits <= _MAX_BITS:
+        raise ValueError("bits must be from 1 to 2^52")
+    weights = [pow(seed, place, bits) for place in range(_MAX_DIGITS + 1)]
+    digits = " + ".join(f"`{user_id}` DIV {10**place} % 10 * {weights[place]}" for place in range(_MAX_DIGITS))
 
-def visitor_bit(user_id: Column | str = "user_id", bits: int = BITMAP_BITS, seed: int = HASH_SEED) -> Column:
-    """A position in ``[0, bits)``: the character codes of the id in decimal, read as digits in base ``seed``."""
-    if bits < 1 or bits * (abs(seed) + 1) >= 1 << 62:
-        raise ValueError("bits must be positive, and bits times seed must stay below 2^62")
-    characters = F.split(as_column(user_id).cast("string"), "")
-    return F.aggregate(
-        characters, F.lit(0).cast("long"), lambda position, char: F.pmod(position * seed + F.ascii(char), bits)
-    )
+    # A digit's code is its value plus that of "0", so the rest of the sum depends only on the length and the sign.
+    positive = [ord("0") * sum(weights[: place + 1]) for place in range(len(weights))]
+    negative = [ord("0") * sum(weights[:place]) + ord("-") * weights[place] for place in range(len(weights))]
+    by_length = f"if(`{user_id}` < 0, array{tuple(negative)}, array{tuple(positive)})"
+    return F.expr(f"(abs({digits}) + element_at({by_length}, length(CAST(`{user_id}` AS STRING)))) % {bits}")

@@ -42,10 +42,13 @@ def day_end_ms(day: Column | str, time_zone: str = SHOP_ZONE) -> Column:
     return F.unix_millis(F.to_utc_timestamp(next_midnight, time_zone))
 
 
-def format_time(epoch_s: Column | str, pattern: str, time_zone: str = "UTC") -> Column:
-    """An instant as text on the wall clock of ``time_zone``."""
+def wall_clock_text(epoch_s: Column | str, time_zone: str = "UTC") -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in ``time_zone``.
+
+    ``date_format`` would go through the session's zone, and shift the times that a clock change skips there.
+    """
     origin = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.date_format(F.timestamp_add("SECOND", local_seconds(epoch_s, time_zone), origin), pattern)
+    return F.timestamp_add("SECOND", local_seconds(epoch_s, time_zone), origin).cast("string")
 
 
 def with_event_time(events: DataFrame, column: str = "epoch_s", unit: str = "s") -> DataFrame:

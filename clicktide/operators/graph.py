@@ -75,6 +75,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance positive")
+    # Names may be long, so the passes work on numbers. Storing them makes the numbering final.
+    ids = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "walk-nodes")
+    for end in ("source", "target"):
+        edges = lookup(edges, ids.withColumnRenamed("node", end), [end]).drop(end).withColumnRenamed("id", end)
+    scores = _walk(ids.selectExpr("id AS node"), edges, damping, tolerance)
+    return ids.join(scores.withColumnRenamed("node", "id"), "id").select("node", "score")
+
+
+def _walk(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     exits = edges.selectExpr("source AS node", f"{damping!r}D AS walks").distinct()
     # Each node gets an edge to itself that nobody takes. It keeps nodes without inflow in the table.
     anchors = nodes.join(exits, "node", "left").selectExpr(

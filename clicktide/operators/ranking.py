@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_div, format_time
+from clicktide.functions.time import floor_div, wall_clock_text
 
 _SALTS = 256
 
-# The rule above and below a report, and the format of its window end.
+# The rule above and below a report, and the fraction of a second that follows its window end.
 REPORT_RULE = "=" * 42
-REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
+REPORT_FRACTION = ".0"
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,11 @@ def leaderboard_report(ranked: DataFrame, key: str, labels: ReportLabels, time_z
         "NO %s: %s%s %s%s\n", "row_num", F.lit(labels.key), F.col(key).cast("string"), F.lit(labels.count), "cnt"
     )
     lines = F.sort_array(F.collect_list(F.struct("row_num", line.alias("text"))))["text"]
-    window_end = format_time(floor_div("window_end_ms", 1000), REPORT_TIME_FORMAT, time_zone)
+    window_end = wall_clock_text(floor_div("window_end_ms", 1000), time_zone)
     report = F.concat(
         F.lit(f"{REPORT_RULE}\n{labels.window_end}"),
         window_end,
-        F.lit("\n"),
+        F.lit(f"{REPORT_FRACTION}\n"),
         F.array_join(lines, ""),
         F.lit(f"{REPORT_RULE}\n\n"),
     )

@@ -3,8 +3,8 @@
 Window number ``i`` is ``[i * slide - size, i * slide)``. The windows that hold an event are consecutive, so an event
 is a *span*: a row with ``first_window``, ``last_window`` and a weight ``cnt``. A lateness rule just shortens it.
 
-Windows are grouped into *blocks* as long as one span, and each span is cut into at most two pieces along them. A
-task thus never holds more than one block of a key. Within a block the totals are found in one of two ways:
+Windows are grouped into *blocks* as long as one span, and each span is cut into pieces along them, usually
+two. A task thus never holds more than one block of a key. Within a block the totals are found in one of two ways:
 
 * With a small overlap, one aggregation keeps a sum for every window of the block.
 * With a large one, such as 720 for an hour that slides every five seconds, a piece adds its weight where it starts and
@@ -15,6 +15,7 @@ Either way only the result is expanded to one row per window.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -129,7 +130,8 @@ def window_totals(
     spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str] = ("cnt",)
 ) -> DataFrame:
     """Sum the weights per key and window, for the windows in which the first weight is positive."""
-    return one_row_per_window(_stretches(spans, keys, windows, weights), keys, windows, weights)
+    totals = _block_totals(keys, windows, weights)
+    return totals.expand(totals.summarize(_pieces(spans, windows)))
 
 
 def top_n_of_spans(spans: DataFrame, key: str, windows: Sliding, n: int, groups: Sequence[str] = ()) -> DataFrame:
@@ -139,13 +141,13 @@ def top_n_of_spans(spans: DataFrame, key: str, windows: Sliding, n: int, groups:
     the long tail of keys before anything is sorted. Only a bounded number of floors is broadcast, the highest; a block
     without one has all its keys ranked, so the result is exact either way.
     """
-    keys, board = [*groups, key], [*groups, "_block"]
-    stretches = _stretches(spans, keys, windows, ["cnt"])
-    steady = stretches.where("_low > 0 AND first_window = _block").selectExpr(*board, "_low AS _floor")
+    board, totals = [*groups, "_block"], _block_totals([*groups, key], windows, ["cnt"])
+    summary = totals.summarize(_pieces(spans, windows))
+    steady = summary.where("_low > 0").selectExpr(*board, "_low AS _floor")
     floors = first_n(steady, board, [F.desc("_floor")], n).where(f"row_num = {n}").drop("row_num")
     floors = F.broadcast(floors.orderBy(F.desc("_floor")).limit(_MAX_BROADCAST_FLOORS))
-    contenders = lookup(stretches, floors, board, "left").where("cnt >= zeroifnull(_floor)")
-    return top_n_per_window(one_row_per_window(contenders, keys, windows), key, n, groups=groups)
+    contenders = lookup(summary, floors, board, "left").where("_high >= zeroifnull(_floor)")
+    return top_n_per_window(totals.expand(contenders), key, n, groups=groups)
 
 
 def _non_empty(spans: DataFrame) -> DataFrame:
@@ -161,48 +163,78 @@ def _pieces(spans: DataFrame, windows: Sliding) -> DataFrame:
     )
 
 
-def _stretches(spans: DataFrame, keys: Sequence[str], windows: Sliding, weights: Sequence[str]) -> DataFrame:
-    """Turn overlapping spans into disjoint ones that carry the summed weights and each lie within a ``_block``.
-
-    ``_low`` is the least total of the key's first weight anywhere in that block.
-    """
-    add_up = _sum_per_window if windows.overlap * len(weights) <= _MAX_SUMS_PER_BLOCK else _sum_of_steps
-    return add_up(_pieces(spans, windows), keys, windows.overlap, weights).where(f"{weights[0]} > 0")
-
-
-def _sum_per_window(pieces: DataFrame, keys: Sequence[str], length: int, weights: Sequence[str]) -> DataFrame:
-    def sums(weight: str) -> Column:
-        per_window = ", ".join(f"sum(if(_from <= {at} AND _to >= {at}, {weight}, 0))" for at in range(length))
-        return F.expr(f"array({per_window}) AS {weight}")
-
-    main, *others = weights
-    blocks = pieces.groupBy(*keys, "_block").agg(*map(sums, weights)).selectExpr("*", f"array_min({main}) AS _low")
-    return blocks.selectExpr(*keys, "_block", "_low", *others, f"posexplode({main}) AS (_at, {main})").selectExpr(
-        *keys,
-        "_block",
-        "_low",
-        "_block + _at AS first_window",
-        "_block + _at AS last_window",
-        main,
-        *(f"{weight}[_at] AS {weight}" for weight in others),
-    )
-
-
-def _sum_of_steps(pieces: DataFrame, keys: Sequence[str], length: int, weights: Sequence[str]) -> DataFrame:
-    steps = (
-        pieces.selectExpr("*", "inline(array(struct(_from AS _at, 1 AS _sign), struct(_to + 1 AS _at, -1 AS _sign)))")
-        .where(f"_at < {length}")
-        .groupBy(*keys, "_block", "_at")
-        .agg(*(F.expr(f"sum(_sign * {weight}) AS {weight}") for weight in weights))
-    )
-    block = Window.partitionBy(*keys, "_block")
-    so_far = block.orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = steps.select(
-        *keys,
-        "_block",
-        F.expr("_block + _at AS first_window"),
-        (F.expr("_block - 1") + F.lead("_at", 1, length).over(block.orderBy("_at"))).alias("last_window"),
-        *(F.sum(weight).over(so_far).alias(weight) for weight in weights),
-    )
-    from_the_start = F.min("first_window").over(block) == F.col("_block")
-    return stretches.withColumn("_low", F.when(from_the_start, F.min(weights[0]).over(block)).otherwise(0))
+@dataclass(frozen=True)
+class _BlockTotals(ABC):
+    """A way to add up the pieces in each block of a key. The first weight decides which windows exist and rank."""
+
+    keys: Sequence[str]
+    windows: Sliding
+    weights: Sequence[str]
+
+    @abstractmethod
+    def summarize(self, pieces: DataFrame) -> DataFrame:
+        """The totals in compact form.
+
+        Each row has ``_block`` and ``_high``, its greatest total. One row per key and block has ``_low``, the least
+        total anywhere in the block; it is 0 on the others.
+        """
+
+    @abstractmethod
+    def expand(self, summary: DataFrame) -> DataFrame:
+        """Rows of a summary as the keys, ``window_end_ms`` and the weights."""
+
+
+class _SumPerWindow(_BlockTotals):
+    """One row per key and block, with an array of totals for each weight."""
+
+    def summarize(self, pieces: DataFrame) -> DataFrame:
+        def sums(weight: str) -> Column:
+            each = (f"sum(if(_from <= {at} AND _to >= {at}, {weight}, 0))" for at in range(self.windows.overlap))
+            return F.expr(f"array({', '.join(each)}) AS {weight}")
+
+        main = self.weights[0]
+        blocks = pieces.groupBy(*self.keys, "_block").agg(*map(sums, self.weights))
+        return blocks.selectExpr("*", f"array_min({main}) AS _low", f"array_max({main}) AS _high")
+
+    def expand(self, summary: DataFrame) -> DataFrame:
+        main, *others = self.weights
+        occupied = summary.selectExpr("*", f"posexplode({main}) AS (_at, _total)").where("_total > 0")
+        return occupied.select(
+            *self.keys,
+            self.windows.end_ms(F.expr("_block + _at")).alias("window_end_ms"),
+            F.col("_total").alias(main),
+            *(F.expr(f"{weight}[_at] AS {weight}") for weight in others),
+        )
+
+
+class _SumOfSteps(_BlockTotals):
+    """One span for each stretch of a block in which a key's totals do not change."""
+
+    def summarize(self, pieces: DataFrame) -> DataFrame:
+        length, main = self.windows.overlap, self.weights[0]
+        rise_and_fall = "array(struct(_from AS _at, 1 AS _sign), struct(_to + 1 AS _at, -1 AS _sign))"
+        steps = (
+            pieces.selectExpr("*", f"inline({rise_and_fall})")
+            .where(f"_at < {length}")
+            .groupBy(*self.keys, "_block", "_at")
+            .agg(*(F.expr(f"sum(_sign * {weight}) AS {weight}") for weight in self.weights))
+        )
+        block = Window.partitionBy(*self.keys, "_block")
+        so_far = block.orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        stretches = steps.select(
+            *self.keys,
+            "_block",
+            F.expr("_block + _at AS first_window"),
+            (F.expr("_block - 1") + F.lead("_at", 1, length).over(block.orderBy("_at"))).alias("last_window"),
+            *(F.sum(weight).over(so_far).alias(weight) for weight in self.weights),
+        )
+        low = F.when(F.expr("first_window = _block"), F.min(main).over(block)).otherwise(0)
+        return stretches.withColumns({"_low": low, "_high": F.col(main)}).where(f"{main} > 0")
+
+    def expand(self, summary: DataFrame) -> DataFrame:
+        return one_row_per_window(summary, self.keys, self.windows, self.weights)
+
+
+def _block_totals(keys: Sequence[str], windows: Sliding, weights: Sequence[str]) -> _BlockTotals:
+    is_small = windows.overlap * len(weights) <= _MAX_SUMS_PER_BLOCK
+    return (_SumPerWindow if is_small else _SumOfSteps)(keys, windows, weights)

@@ -67,10 +67,10 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_ORDERS_SQL = f"SELECT * EXCLUDE (epoch_s), {_TS} FROM ({valid(PARSED_ORDERS)})"
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the five raw feeds that a job would reject, with the reason."""
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every line of the five raw feeds that a job would reject, with the reason, kept in ``store``."""
     feeds = {log.lines_table: (log.lines_feed(data_dir).read(spark), log.layout) for log in SEQUENCED_LOGS}
-    bad_lines, _ = reports.quarantine(feeds, new_work_folder(spark, "quarantine"))
+    bad_lines, _ = reports.quarantine(feeds, store or new_work_folder(spark, "quarantine"))
     return bad_lines
 
 

@@ -1,4 +1,4 @@
-"""Queries that train a model. The model and its quality go to ``output``, by default in the shared folder."""
+"""Queries that train a model. The model and its quality go to ``store``, by default in the shared folder."""
 
 from __future__ import annotations
 
@@ -10,35 +10,35 @@ from clicktide.session import new_work_folder
 from clicktide.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, read_fraud_verdicts
 
 
-def click_fraud_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def click_fraud_scores(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """A fraud score for every ad clicker, learned from the accounts that have a verdict."""
     return click_fraud.score_clickers(
         AD_CLICKS.read(spark, data_dir),
         BEHAVIOR.read(spark, data_dir),
         read_fraud_verdicts(spark, data_dir),
-        output or new_work_folder(spark, "click-fraud"),
+        store or new_work_folder(spark, "click-fraud"),
     )
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def purchase_propensity(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How likely each user was to buy in the log's last three days, judged from the days before."""
-    return propensity.score_shoppers(BEHAVIOR.read(spark, data_dir), output or new_work_folder(spark, "propensity"))
+    return propensity.score_shoppers(BEHAVIOR.read(spark, data_dir), store or new_work_folder(spark, "propensity"))
 
 
-def item_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def item_recommendations(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Ten unseen items for each user, learned without the log's last three days."""
     events = BEHAVIOR.read(spark, data_dir)
-    return recommendations.recommend_items(events, output or new_work_folder(spark, "recommender"))
+    return recommendations.recommend_items(events, store or new_work_folder(spark, "recommender"))
 
 
-def page_view_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def page_view_forecast(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Hourly page views per category on the log's last day, forecast from the days before."""
-    return forecast.forecast_page_views(BEHAVIOR.read(spark, data_dir), output or new_work_folder(spark, "forecast"))
+    return forecast.forecast_page_views(BEHAVIOR.read(spark, data_dir), store or new_work_folder(spark, "forecast"))
 
 
-def visitor_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def visitor_segments(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every user in one of five segments of activity."""
-    return segments.segment_visitors(BEHAVIOR.read(spark, data_dir), output or new_work_folder(spark, "segments"))
+    return segments.segment_visitors(BEHAVIOR.read(spark, data_dir), store or new_work_folder(spark, "segments"))
 
 
 def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,9 @@ BITMAP_VISITORS_AUDIT_SQL = f"""
 """
 
 
-def hourly_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly traffic table: views, visitors, new visitors and purchases."""
-    return reports.refresh_traffic_summary(BEHAVIOR.read(spark, data_dir), new_work_folder(spark, "traffic"))
+def hourly_traffic_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The hourly traffic table, kept in ``store``: views, visitors, new visitors and purchases."""
+    return reports.refresh_traffic_summary(BEHAVIOR.read(spark, data_dir), store or new_work_folder(spark, "traffic"))
 
 
 HOURLY_TRAFFIC_SUMMARY_SQL = f"""
@@ -171,9 +171,9 @@ def upsert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_WINDOW_COUNTS_SQL = f"SELECT window_end_ms, category_id, behavior, count(*) AS cnt FROM ({_HOURLY}) GROUP BY ALL"
 
 
-def visitor_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated visitors per hour, per day and overall, from stored hourly sketches."""
-    return reports.refresh_visitor_rollup(BEHAVIOR.read(spark, data_dir), new_work_folder(spark, "visitor-sketches"))
+def visitor_rollup_approx(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Estimated visitors per hour, per day and overall, from hourly sketches kept in ``store``."""
+    return reports.refresh_visitor_rollup(BEHAVIOR.read(spark, data_dir), store or new_work_folder(spark, "sketches"))
 
 
 def audience_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:

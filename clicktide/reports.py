@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from clicktide.analytics.audiences import hourly_visitor_sketches, roll_up_visitors
-from clicktide.analytics.quality import check_lines
+from clicktide.analytics.quality import acceptance_counts, bad_lines
 from clicktide.analytics.visitors import hourly_traffic_summary
 from clicktide.sources.lines import LineLayout
 from clicktide.streaming.tables import BatchTable, UpsertTable
@@ -28,23 +27,16 @@ def refresh_visitor_rollup(events: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine(feeds: Mapping[str, tuple[DataFrame, LineLayout]], output: str) -> tuple[DataFrame, DataFrame]:
-    """Check the named feeds in one pass, and return their bad lines and their accepted and rejected counts.
+    """Check the named feeds, and return their bad lines and their accepted and rejected counts.
 
     Each run adds a batch to the tables ``output/lines`` and ``output/counts``.
     """
-    checked, tally = check_lines(feeds), Observation()
-    spark = checked.sparkSession
-    lines = BatchTable(spark, f"{output}/lines", checked.schema.toDDL())
-    counts = BatchTable(spark, f"{output}/counts", "feed string, accepted bigint, rejected bigint")
+    rejected = bad_lines(feeds)
+    lines = BatchTable(rejected.sparkSession, f"{output}/lines", "feed string, seq bigint, line string, reason string")
+    counts = BatchTable(rejected.sparkSession, f"{output}/counts", "feed string, accepted bigint, rejected bigint")
     run = _next_run(lines)
-
-    per_feed = [
-        F.array(F.count_if(of_feed & F.isnull("reason")), F.count_if(of_feed & F.isnotnull("reason"))).alias(name)
-        for name, of_feed in ((name, F.col("feed") == name) for name in feeds)
-    ]
-    lines.append(checked.observe(tally, *per_feed).where("reason IS NOT NULL"), run)
-    totals = [F.struct(F.lit(name), *(F.lit(n).cast("long") for n in tally.get[name])) for name in feeds]
-    counts.append(spark.tvf.inline(F.array(*totals)).toDF("feed", "accepted", "rejected"), run)
+    lines.append(rejected, run)
+    counts.append(acceptance_counts({name: feed for name, (feed, _) in feeds.items()}, lines.batch(run)), run)
     return lines.batch(run), counts.batch(run)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from clicktide.session import materialize
 from clicktide.sources.files import SharedPath
 
 LINES_SCHEMA = "seq bigint, line string"
@@ -60,7 +61,10 @@ class TextFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines that the folder holds now: ``seq`` from 0, and ``line``."""
-        return number_lines(self._lines(spark.read.text(self.path, recursiveFileLookup=True)))
+        # Two scans of a folder may be split differently, so the one that is numbered is stored first.
+        lines = self._lines(spark.read.text(self.path, recursiveFileLookup=True))
+        scanned = materialize(with_scan_order(lines), "lines")
+        return number_lines(scanned, split_offsets(scanned))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The lines with their file split. They have no ``seq`` until :func:`number_lines` is applied to a batch."""
@@ -107,18 +111,24 @@ def decode_records(records: DataFrame) -> DataFrame:
     return records.select(seq.alias("seq"), F.col("value").cast("string").alias("line"))
 
 
-def number_lines(lines: DataFrame, first_seq: int = 0) -> DataFrame:
-    """Give the lines of a :class:`TextFeed`, straight from the scan, consecutive ``seq`` values.
+def with_scan_order(lines: DataFrame) -> DataFrame:
+    """Add ``scan_order``, which rises by one from line to line of a split, to lines straight from the scan."""
+    return lines.withColumn("scan_order", F.monotonically_increasing_id())
 
-    Each file split is numbered on its own. Only a table with one row per split is put in order as a whole.
+
+def split_offsets(scanned: DataFrame, first_seq: int = 0) -> DataFrame:
+    """Per file split: its ``lines``, and the ``shift`` that turns their ``scan_order`` into ``seq``."""
+    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("scan_order").alias("first"))
+    earlier_lines = F.sum("lines").over(Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1))
+    return splits.select(*_SPLIT, "lines", (F.zeroifnull(earlier_lines) + first_seq - F.col("first")).alias("shift"))
+
+
+def number_lines(scanned: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Give text lines consecutive ``seq`` values without shuffling them.
+
+    The offsets are no larger than the list of splits, which Spark holds in memory to plan the scan.
     """
-    sizes = lines.groupBy(*_SPLIT).count()
-    earlier_splits = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*_SPLIT, (F.zeroifnull(F.sum("count").over(earlier_splits)) + first_seq).alias("start"))
-    in_split = Window.partitionBy(*_SPLIT).orderBy("scan_order")
-    numbered = lines.withColumn("scan_order", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("position", F.row_number().over(in_split) - 1)
-    return numbered.join(starts, list(_SPLIT)).selectExpr("start + position AS seq", "line")
+    return scanned.join(F.broadcast(offsets), list(_SPLIT)).selectExpr("scan_order + shift AS seq", "line")
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

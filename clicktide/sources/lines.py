@@ -18,8 +18,9 @@ from clicktide.functions.time import with_event_time
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
+_CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 # dd/MM/yyyy:HH:mm:ss, zero-padded, with a numeric month.
-_LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}:" + _CLOCK + r"\z"
 
 
 class FieldKind(Enum):
@@ -32,6 +33,15 @@ class FieldKind(Enum):
     LOG_TIME = "log time"
 
 
+# The everyday forms of each kind, which are valid without a look at ranges or at the calendar.
+_PLAINLY_VALID = {
+    FieldKind.INT: "[0-9]{1,9}",
+    FieldKind.BIGINT: "[0-9]{1,18}",
+    FieldKind.EPOCH_SECONDS: "[0-9]{1,10}",
+    FieldKind.LOG_TIME: f"(0[1-9]|1[0-9]|2[0-8])/(0[1-9]|1[0-2])/[12][0-9]{{3}}:{_CLOCK}",
+}
+
+
 @dataclass(frozen=True)
 class LineLayout:
     """The position and kind of each field of a line. The time field is named ``epoch_s``."""
@@ -75,6 +85,14 @@ def parse_lines(lines: DataFrame, layout: LineLayout, time_zone: str = "UTC") ->
     return parsed.withColumn("reason", F.explode(F.array(reason))).drop("_tokens")
 
 
+def doubtful_lines(lines: DataFrame, layout: LineLayout) -> DataFrame:
+    """Drop the lines that one match shows to be valid, so that looking for bad lines costs far less than parsing."""
+    separator = re.escape(layout.separator)
+    kinds = dict(layout.fields.values())
+    fields = (_PLAINLY_VALID.get(kinds.get(position), f"[^{separator}]*") for position in range(layout.width))
+    return lines.where(F.isnull("line") | ~F.col("line").rlike(rf"\A{separator.join(fields)}({separator}|\z)"))
+
+
 def valid_events(parsed: DataFrame) -> DataFrame:
     """The events on the valid lines of :func:`parse_lines`."""
     return parsed.where("reason IS NULL").drop("line", "reason")

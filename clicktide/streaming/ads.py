@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class ClickBlacklistJob(BatchwiseJob):
 
     cap: int = CLICK_CAP
     time_zone: str = SHOP_ZONE
-    blacklist_output: str | None = None
+    blacklist_output: str | None = field(default=None, compare=False)
 
     log = AD_CLICKS
 
@@ -146,7 +146,7 @@ class ClickPurchaseJob(BatchwiseJob):
     checkpoint. A pair is found in the micro-batch that brings its second half, however far one feed runs ahead.
     """
 
-    behavior_feed: Feed
+    behavior_feed: Feed = field(compare=False)
     within_s: int = PURCHASE_WITHIN_S
 
     log = AD_CLICKS

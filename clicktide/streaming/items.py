@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from clicktide.analytics.items import ITEM_LABELS, TOP_ITEMS, item_views, rank_spans_sql, view_spans_sql
 from clicktide.operators.changelog import retract_changelog
@@ -22,7 +22,7 @@ from clicktide.session import cached
 from clicktide.sources.feeds import TableFeed
 from clicktide.sources.logs import BEHAVIOR
 from clicktide.sources.views import register_events
-from clicktide.streaming.job import BACKFILL_BATCH, BatchwiseJob, EventClock, StreamJob
+from clicktide.streaming.job import BatchwiseJob, EventClock, StreamJob
 from clicktide.streaming.tables import BatchTable, ChangelogTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows, SpanHistory
 
@@ -41,7 +41,7 @@ class HotItemsJob(BatchwiseJob):
     window_s: int = LAST_HOUR_EVERY_5_MINUTES.size_s
     slide_s: int = LAST_HOUR_EVERY_5_MINUTES.slide_s
     top_n: int = TOP_ITEMS
-    archive: str | None = None
+    archive: str | None = field(default=None, compare=False)
 
     log = BEHAVIOR
 
@@ -49,13 +49,12 @@ class HotItemsJob(BatchwiseJob):
         self.leaderboard = Leaderboard(self.spark, self.output, "item_id", "bigint", ITEM_LABELS)
         self.views = SpanHistory(self.spark, self.path("_state/views"), "item_id bigint")
 
-    def start(self, every_s: int | None = None) -> list[StreamingQuery]:
-        if self.archive:
-            stored = self.views.batch_ids()
-            if stored and BACKFILL_BATCH not in stored:
-                raise RuntimeError("An archive can only be loaded before the first micro-batch.")
-            self.process(self.prepare(TableFeed(self.archive, self.log.schema).read(self.spark)), BACKFILL_BATCH)
-        return super().start(every_s)
+    def backfill(self, batch_id: int) -> None:
+        if not self.archive:
+            return
+        if self.views.batch_ids() and not self.views.has_batch(batch_id):
+            raise RuntimeError("An archive can only be loaded before the first micro-batch.")
+        self.process(self.prepare(TableFeed(self.archive, self.log.schema).read(self.spark)), batch_id)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return item_views(events).select("item_id", "epoch_s")
@@ -78,7 +77,7 @@ class HotItemsSqlJob(StreamJob):
     views, and one ranks the windows that they touch. What differs from the published boards goes to the changelog.
     """
 
-    view: str = "item_events"
+    view: str = field(default="item_events", compare=False)
     window_s: int = LAST_HOUR_EVERY_5_MINUTES.size_s
     slide_s: int = LAST_HOUR_EVERY_5_MINUTES.slide_s
     top_n: int = TOP_ITEMS
@@ -138,15 +137,17 @@ class HotItemsOnCloseJob(BatchwiseJob):
         if now_s is None:
             return
         windows = Sliding(self.window_s, self.slide_s)
-        views = item_views(with_high_mark(events, self.clock.before(batch_id)))
-        in_time = clip_spans(event_spans(views, windows), first=windows.first_after("high_mark_s"))
+        marked = item_views(with_high_mark(events, self.clock.before(batch_id)))
+        in_time = clip_spans(event_spans(marked, windows), first=windows.first_after("high_mark_s"))
         last_closed = now_s // self.slide_s
-        with cached(compact_spans(self.open_windows.extended_by(in_time, batch_id), ["item_id"])) as spans:
-            outputs = {
-                self.ranks: self._boards(clip_spans(spans, last=last_closed)),
-                self.open_windows: self.open_windows.still_open(spans, last_closed + 1),
-            }
-            append_all(outputs, batch_id)
+        closing = clip_spans(self.open_windows.extended_by(in_time, batch_id), last=last_closed)
+        # No view was late for a window that is still open, so these spans need no marks.
+        staying = self.open_windows.extended_by(event_spans(item_views(events), windows), batch_id)
+        outputs = {
+            self.ranks: self._boards(closing),
+            self.open_windows: self.open_windows.still_open(staying, last_closed + 1),
+        }
+        append_all(outputs, batch_id)
 
     def flush(self, batch_id: int) -> None:
         self.ranks.append(self._boards(self.open_windows.before(batch_id)), batch_id)

@@ -9,18 +9,20 @@ correction for an event of any age, or a hot key spread over many tasks.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import Field, dataclass, field, fields
 from typing import ClassVar, Self
+from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.session import cached, concurrently, session_defaults
-from clicktide.sources.feeds import Feed, number_lines
+from clicktide.sources.feeds import Feed, number_lines, split_offsets, with_scan_order
 from clicktide.sources.files import SharedPath
-from clicktide.sources.lines import parse_lines, rejected_lines, valid_events
+from clicktide.sources.lines import doubtful_lines, parse_lines, rejected_lines, valid_events
 from clicktide.sources.logs import EventLog
 from clicktide.streaming.tables import BatchTable, Marks
 from clicktide.streaming.watermarks import watermark_bounded
@@ -77,6 +79,12 @@ class StreamJob(ABC):
         self._lines_read = Marks(self.spark, self.path("_state/lines_read"))
         self.declare_tables()
 
+    @classmethod
+    def options(cls) -> list[Field]:
+        """The job's own parameters. Those with ``compare=False`` may change between runs; the rest shape its state."""
+        shared = {option.name for option in fields(StreamJob)}
+        return [option for option in fields(cls) if option.init and option.name not in shared]
+
     @abstractmethod
     def declare_tables(self) -> None:
         """Set the job's output and state tables as attributes."""
@@ -89,13 +97,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The present content of the main output."""
 
+    def backfill(self, batch_id: int) -> None:
+        """Load what precedes the feed. Called at every start; most jobs have nothing to load."""
+
     def flush(self, batch_id: int) -> None:
         """Publish what is still waiting for event time to pass. Most jobs hold nothing back."""
 
     def start(self, every_s: int | None = None) -> list[StreamingQuery]:
         """Start a micro-batch every ``every_s`` seconds, or without it just work off the input that is there."""
-        if self.is_finished():
-            raise RuntimeError(f"The job in {self.output} was finished and cannot take more input.")
+        self._check_can_resume()
+        self.backfill(BACKFILL_BATCH)
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
         with session_defaults(self.spark, _STATE_STORE_DEFAULTS):
             return [
@@ -135,13 +146,20 @@ class StreamJob(ABC):
         """Parse lines by the layout of the job's log."""
         return parse_lines(lines, self.log.layout)
 
-    def numbered(self, lines: DataFrame, batch_id: int) -> DataFrame:
+    def set_aside(self, lines: DataFrame, batch_id: int) -> None:
+        """Write the bad ones among a micro-batch of numbered lines to ``rejected``."""
+        self.rejected.append(rejected_lines(self.parse(doubtful_lines(lines, self.log.layout))), batch_id)
+
+    @contextmanager
+    def numbered(self, lines: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """A micro-batch of lines with ``seq``. Lines from text files continue the numbering of the batch before."""
         if "seq" in lines.columns:
-            return lines
-        first_seq = self._lines_read.before(batch_id) or 0
-        self._lines_read.put(batch_id, first_seq + lines.count())
-        return number_lines(lines, first_seq)
+            yield lines
+            return
+        first_seq, scanned = self._lines_read.before(batch_id) or 0, with_scan_order(lines)
+        with cached(split_offsets(scanned, first_seq)) as offsets:
+            self._lines_read.put(batch_id, first_seq + offsets.agg(F.zeroifnull(F.sum("lines"))).first()[0])
+            yield number_lines(scanned, offsets)
 
     def typed_stream(self) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
         """The feed as a stream of typed events and, for a feed of lines, the query that sets the bad ones aside."""
@@ -150,10 +168,20 @@ class StreamJob(ABC):
             return source, {}
 
         def reject(lines: DataFrame, batch_id: int) -> None:
-            self.rejected.append(rejected_lines(self.parse(self.numbered(lines, batch_id))), batch_id)
+            with self.numbered(lines, batch_id) as numbered:
+                self.set_aside(numbered, batch_id)
 
         return valid_events(self.parse(source)), {"rejected": source.writeStream.foreachBatch(reject)}
 
+    def _check_can_resume(self) -> None:
+        if self.is_finished():
+            raise RuntimeError(f"The job in {self.output} was finished and cannot take more input.")
+        fixed = {option.name: getattr(self, option.name) for option in self.options() if option.compare}
+        identity, folder = urlencode({"job": type(self).__name__, **fixed}), SharedPath(self.spark, self.path("_job"))
+        if others := set(folder.names()) - {identity}:
+            raise RuntimeError(f"{self.output} holds the state of {others.pop()}, which {identity} cannot continue.")
+        folder.touch(identity)
+
 
 @dataclass
 class BatchwiseJob(StreamJob):
@@ -176,15 +204,12 @@ class BatchwiseJob(StreamJob):
             return {"main": source.writeStream.foreachBatch(self._process_lines)}
         return {"main": self.prepare(source).writeStream.foreachBatch(self.process)}
 
-    def _process_lines(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = self.parse(self.numbered(lines, batch_id))
-        events = self.prepare(valid_events(parsed))
-        with cached(events) if self.rereads_events else nullcontext():
-            concurrently(
-                self.spark,
-                lambda: self.rejected.append(rejected_lines(parsed), batch_id),
-                lambda: self.process(events, batch_id),
-            )
+    def _process_lines(self, batch: DataFrame, batch_id: int) -> None:
+        with self.numbered(batch, batch_id) as lines:
+            events = self.prepare(valid_events(self.parse(lines)))
+            steps = (lambda: self.set_aside(lines, batch_id), lambda: self.process(events, batch_id))
+            with cached(events) if self.rereads_events else nullcontext():
+                concurrently(self.spark, *steps)
 
 
 @dataclass
@@ -195,7 +220,7 @@ class AggregationJob(StreamJob):
     With it, windows that far behind the latest event are dropped from the state and take no more events.
     """
 
-    forget_after_s: int | None = None
+    forget_after_s: int | None = field(default=None, compare=False)
     table: BatchTable = field(init=False, repr=False)
 
     @abstractmethod

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,8 +25,8 @@ class IngestJob(BatchwiseJob):
     the zone in which an access log writes its times.
     """
 
-    log: EventLog
-    strict: bool = False
+    log: EventLog = field(compare=False)
+    strict: bool = field(default=False, compare=False)
     time_zone: str = "UTC"
 
     formats = ("text", "lines")
@@ -54,7 +54,7 @@ class PublishBehaviorJob(BatchwiseJob):
     ``messages``, which a ``TextFeed`` can read in place of the topic.
     """
 
-    destination: KafkaTopic | None = None
+    destination: KafkaTopic | None = field(default=None, compare=False)
 
     log = BEHAVIOR
     formats = ("events", "text", "lines")
@@ -91,7 +91,8 @@ class LandMessagesJob(StreamJob):
 
     def land(self, lines: DataFrame, batch_id: int) -> None:
         """Store the messages of a micro-batch whose position is new. Safe to repeat."""
-        self.messages.append_unseen(self.numbered(lines, batch_id), batch_id, ["seq"])
+        with self.numbered(lines, batch_id) as messages:
+            self.messages.append_unseen(messages, batch_id, ["seq"])
 
     def result(self) -> DataFrame:
         return self.messages.read()

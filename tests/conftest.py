@@ -9,9 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from clicktide.operators import ordered
 from clicktide.session import build_session
 from tests.awkward_logs import write_awkward_logs, write_empty_logs
+from tests.support import use_tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +52,8 @@ def empty_logs(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_slices(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat every key with a few rows as hot, so that small inputs take the path meant for huge keys."""
-    monkeypatch.setattr(ordered, "_SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(ordered, "_SAMPLES_PER_SLICE", 3)
+    """Slice even small keys for one test."""
+    use_tiny_slices(monkeypatch)
 
 
 @pytest.fixture

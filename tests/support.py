@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clicktide.operators import ordered
+
+
+def check_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run a check for the ``name`` parameter of every selected test that uses the requesting fixture.
+
+    On small data Spark spends its time planning rather than running, so the checks share several threads.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+def use_tiny_slices(patch: pytest.MonkeyPatch) -> None:
+    """Treat every key with a few rows as hot, so that small inputs take the path meant for huge keys."""
+    patch.setattr(ordered, "_SAMPLE_FRACTION", 1.0)
+    patch.setattr(ordered, "_SAMPLES_PER_SLICE", 3)
+
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table with a Spark schema."""

@@ -36,6 +36,14 @@ def test_a_query_is_written_in_the_chosen_format(spark, awkward_logs, tmp_path):
     assert set(spark.read.json(f"{tmp_path}/out").columns) == {"window_end_ms", "cnt"}
 
 
+def test_a_query_keeps_its_table_in_the_store(spark, awkward_logs, tmp_path):
+    for _ in range(2):
+        run(spark, "query", "hourly_traffic_summary", "--data", awkward_logs, "--store", tmp_path)
+    assert bag(spark.read.parquet(str(tmp_path)).select("batch").distinct()) == bag([(0,), (1,)])
+    with pytest.raises(SystemExit, match="takes no --store"):
+        run(spark, "query", "page_views", "--data", awkward_logs, "--store", tmp_path)
+
+
 def test_own_sql_is_shown(spark, awkward_logs, capsys):
     run(spark, "sql", "SELECT max(login_state) FROM timed_login_events", "--data", awkward_logs, "--label", "mine")
     assert "|mine |success" in capsys.readouterr().out
@@ -43,6 +51,7 @@ def test_own_sql_is_shown(spark, awkward_logs, capsys):
 
 def test_topic_addresses():
     command = ["publish-behavior", "--input", "in", "--output", "out", "--destination"]
-    assert build_parser().parse_args([*command, "kafka://a:1,b:2/views"]).destination == KafkaTopic("a:1,b:2", "views")
+    arguments = build_parser().parse_args([*command, "kafka://a:1,b:2/views?kafka.acks=all"])
+    assert arguments.destination == KafkaTopic("a:1,b:2", "views", {"kafka.acks": "all"})
     with pytest.raises(SystemExit, match="2"):
         build_parser().parse_args([*command, "a:1"])

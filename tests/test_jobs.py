@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import threading
 from collections import defaultdict
+from contextlib import suppress
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -20,7 +22,7 @@ from clicktide.sources.feeds import TableFeed, TextFeed
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS
 from clicktide.streaming.tables import BatchTable
 from clicktide.streaming.watermarks import watermark_ascending, window_counts
-from tests.support import bag, write_parquet
+from tests.support import bag, check_selected, write_parquet
 
 
 class Rig:
@@ -33,9 +35,10 @@ class Rig:
 
     def drop(self, *lines: str) -> None:
         number = len(list(self.inbox.iterdir()))
-        path = self.inbox / f"{number}.log"
+        path = self.inbox / f".{number}.log"
         path.write_text("".join(f"{line}\n" for line in lines))
         os.utime(path, (1000 + number, 1000 + number))
+        path.rename(self.inbox / f"{number}.log")
 
     def deliver(self, *lines: str):
         self.drop(*lines)
@@ -70,48 +73,58 @@ DELIVERIES = {
 }
 
 
+@pytest.fixture(scope="module")
+def calm_and_crashed_runs(request, spark, tmp_path_factory):
+    """Each job run twice over the deliveries: undisturbed, and crashing after every write of the second delivery."""
+    folder, append = tmp_path_factory.mktemp("crashes"), BatchTable.append
+    writes_left: dict[Path, threading.Semaphore] = {}
+
+    def append_or_crash(table, rows, batch_id):
+        allowance = next((writes_left[parent] for parent in Path(table.path).parents if parent in writes_left), None)
+        if allowance is None or table.has_batch(batch_id):
+            return append(table, rows, batch_id)
+        if allowance.acquire(blocking=False):
+            append(table, rows, batch_id)
+        raise OSError("simulated crash")
+
+    def run_both(name):
+        first, second = DELIVERIES[JOBS[name].log.table]
+        calm, crashing = Rig(spark, folder / "calm" / name, name), Rig(spark, folder / name, name)
+        for rig in (calm, crashing):
+            rig.deliver(*first)
+            rig.drop(*second)
+        for crashes in range(20):
+            writes_left[folder / name] = threading.Semaphore(1)
+            with suppress(StreamingQueryException):
+                crashing.new_job().run()
+                del writes_left[folder / name]
+                return calm.new_job().finish(), crashing.new_job().finish(), crashes
+        raise AssertionError("the job never got past its batch")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "append", append_or_crash)
+        return check_selected(request, run_both)
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "hot-pages",
         "hot-items",
         "hot-items-sql",
-        "hot-pages",
+        "hot-items-on-close",
         "page-views",
+        "unique-visitors",
         "bitmap-visitors",
         "ad-clicks-by-province",
         "login-fail-pairs",
+        "prompt-login-streaks",
         "order-pay-timeout",
         "visitor-sessions",
     ],
 )
-def test_a_crash_after_any_write_changes_no_table(spark, tmp_path, monkeypatch, name):
-    first, second = DELIVERIES[JOBS[name].log.table]
-    calm, crashing = Rig(spark, tmp_path / "calm", name), Rig(spark, tmp_path / "crashing", name)
-    for rig in (calm, crashing):
-        rig.deliver(*first)
-        rig.drop(*second)
-    expected = calm.new_job().finish()
-
-    append, one_write_per_run = BatchTable.append, threading.Semaphore()
-
-    def append_once_and_crash(table, rows, batch_id):
-        if not table.has_batch(batch_id):
-            if one_write_per_run.acquire(blocking=False):
-                append(table, rows, batch_id)
-            raise OSError("simulated crash")
-
-    crashes = 0
-    with monkeypatch.context() as patch:
-        patch.setattr(BatchTable, "append", append_once_and_crash)
-        while crashes < 20:
-            try:
-                crashing.new_job().run()
-                break
-            except StreamingQueryException:
-                crashes += 1
-                one_write_per_run.release()
-    recovered = crashing.new_job().finish()
-
+def test_a_crash_after_any_write_changes_no_table(calm_and_crashed_runs, name):
+    expected, recovered, crashes = calm_and_crashed_runs[name].result()
     assert crashes >= 2
     for attribute, table in vars(expected).items():
         if isinstance(table, BatchTable):
@@ -120,6 +133,36 @@ def test_a_crash_after_any_write_changes_no_table(spark, tmp_path, monkeypatch,
     assert not recovered.result().isEmpty()
 
 
+def test_a_repeated_batch_numbers_its_lines_alike_however_the_files_are_split(spark, tmp_path, monkeypatch, configure):
+    rig = Rig(spark, tmp_path, "land-messages")
+    rig.deliver(*map(str, range(50)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchTable, "append", None)
+        rig.deliver(*map(str, range(50, 200)))
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    assert bag(rig.deliver("200").result()) == bag((number, str(number)) for number in range(201))
+
+
+def test_state_is_not_continued_with_other_parameters_or_by_another_job(spark, tmp_path):
+    job = Rig(spark, tmp_path, "click-blacklist").new_job().run()
+    for other in (replace(job, time_zone="Asia/Tokyo"), JOBS["ad-reach"](spark, job.feed, job.output)):
+        with pytest.raises(RuntimeError, match="cannot continue"):
+            other.run()
+    replace(job, blacklist_output=str(tmp_path / "elsewhere")).run()
+
+
+def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "login-fail-pairs")
+    job = rig.new_job()
+    (query,) = job.start(every_s=0)
+    for second in range(4):
+        rig.drop(f"1,a,fail,{second}")
+        query.processAllAvailable()
+        assert job.result().count() == second
+    query.stop()
+    assert job.last_failures.batch_ids() == [2, 3]
+
+
 def test_a_late_view_revises_the_board_and_its_report(spark, tmp_path):
     rig = Rig(spark, tmp_path, "hot-items", window_s=60, slide_s=60, top_n=1)
     rig.deliver("1,10,1,pv,0", "1,20,1,pv,1", "1,30,1,pv,900000")

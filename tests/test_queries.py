@@ -8,7 +8,7 @@ import pytest
 
 from clicktide.catalog import query_functions
 from clicktide.streaming.replay import DELIVERIES_SETTING
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, check_selected, use_tiny_slices
 
 QUERIES = query_functions()
 DEFINITIONS = {
@@ -18,19 +18,41 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def rows_on_shop_logs(request, spark, shop_logs):
+    return check_selected(
+        request, lambda name: assert_matches_sql(QUERIES[name](spark, shop_logs), DEFINITIONS[name], shop_logs)
+    )
+
+
+@pytest.fixture(scope="module")
+def rows_on_awkward_logs(request, spark, awkward_logs):
+    session = spark.newSession()
+    session.conf.set(DELIVERIES_SETTING, "3")
+
+    def check(name):
+        return assert_matches_sql(QUERIES[name](session, awkward_logs), DEFINITIONS[name], awkward_logs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        use_tiny_slices(patch)
+        return check_selected(request, check)
+
+
+@pytest.fixture(scope="module")
+def rows_on_empty_logs(request, spark, empty_logs):
+    return check_selected(request, lambda name: QUERIES[name](spark, empty_logs).collect())
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_its_definition_on_shop_logs(spark, shop_logs, name):
-    assert assert_matches_sql(QUERIES[name](spark, shop_logs), DEFINITIONS[name], shop_logs) > 0
+def test_matches_its_definition_on_shop_logs(rows_on_shop_logs, name):
+    assert rows_on_shop_logs[name].result() > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_its_definition_on_awkward_logs_despite_slices_and_restarts(
-    spark, awkward_logs, tiny_slices, configure, name
-):
-    configure(DELIVERIES_SETTING, 3)
-    assert assert_matches_sql(QUERIES[name](spark, awkward_logs), DEFINITIONS[name], awkward_logs) > 0
+def test_matches_its_definition_on_awkward_logs_despite_slices_and_restarts(rows_on_awkward_logs, name):
+    assert rows_on_awkward_logs[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_logs_give_no_rows(spark, empty_logs, name):
-    assert QUERIES[name](spark, empty_logs).collect() == []
+def test_empty_logs_give_no_rows(rows_on_empty_logs, name):
+    assert rows_on_empty_logs[name].result() == []

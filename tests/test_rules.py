@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 import pytest
 
@@ -37,6 +38,14 @@ def test_visitor_bits(spark):
     assert dict(users.select("user_id", visitor_bit()).collect()) == bits
 
 
+@pytest.mark.parametrize(("bits", "seed"), [(1 << 29, 61), (1000, 31), (1 << 52, 2**40 + 1)])
+def test_visitor_bits_of_every_length_and_sign_equal_a_fold_over_the_characters(spark, bits, seed):
+    ids = [sign * n for digits in range(19) for n in (10**digits, 2**63 // 10**digits - 1) for sign in (1, -1)]
+    expected = {user: reduce(lambda bit, char: (bit * seed + ord(char)) % bits, str(user), 0) for user in ids}
+    users = frame(spark, "user_id bigint", [(user,) for user in ids])
+    assert dict(users.select("user_id", visitor_bit("user_id", bits, seed)).collect()) == expected
+
+
 def test_a_full_bitmap_counts_its_size(spark):
     views = frame(spark, BEHAVIOR.schema, [(user, user, 1, 1, "pv", 0) for user in range(20_000)])
     assert visitors.unique_visitors_bitmap(views, bits=128).first().cnt == 128

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from clicktide import reports
 from clicktide.plans.dashboards import adhoc_event_sql
 from clicktide.sources.feeds import LINES_SCHEMA, KafkaTopic, TextFeed, decode_records
-from clicktide.sources.lines import can_encode, encoded_line, ingest, parse_lines, valid_events
-from clicktide.sources.logs import ACCESS, BEHAVIOR, LOGINS, ORDERS
+from clicktide.sources.lines import (
+    can_encode,
+    doubtful_lines,
+    encoded_line,
+    ingest,
+    parse_lines,
+    rejected_lines,
+    valid_events,
+)
+from clicktide.sources.logs import ACCESS, BEHAVIOR, LOGINS, ORDERS, SEQUENCED_LOGS
 from clicktide.sources.sinks import write_results
 from tests.support import bag, frame, query
 
@@ -62,6 +70,14 @@ def test_access_times_are_read_in_the_given_zone(spark):
     assert requests.select(F.unix_seconds("ts")).first()[0] == 7
 
 
+@pytest.mark.parametrize("log", SEQUENCED_LOGS, ids=lambda log: log.lines_table)
+def test_every_bad_line_is_doubtful_and_most_good_ones_are_not(spark, awkward_logs, shop_logs, log):
+    feed = log.lines_feed(awkward_logs).read(spark).union(log.lines_feed(shop_logs).read(spark))
+    doubtful = doubtful_lines(feed, log.layout)
+    assert bag(rejected_lines(parse_lines(doubtful, log.layout))) == bag(rejected_lines(parse_lines(feed, log.layout)))
+    assert doubtful.count() < feed.count() / 4
+
+
 def test_strict_ingestion_fails_on_the_first_bad_line_only(spark):
     assert ingest(lines(spark, "5,create,,9"), ORDERS.layout, strict=True).first().tx_id == ""
     with pytest.raises(SparkRuntimeException, match=r"Bad line \(short\): 5,pay"):

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import wall_clock_text
 from clicktide.operators import windows as windows_module
 from clicktide.operators.ranking import ReportLabels, first_n, leaderboard_report
 from clicktide.operators.windows import (
@@ -81,6 +82,11 @@ def test_first_rows_beyond_the_limit_that_spark_trims_by_itself(spark):
     assert bag(kept) == bag((number % 2, number, (8999 - number) // 2 + 1) for number in range(6000, 9000))
 
 
+def test_a_time_that_the_sessions_zone_skips_is_printed_unchanged(spark, configure):
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
+    assert spark.range(1_743_301_800, 1_743_301_801).select(wall_clock_text("id")).first()[0] == "2025-03-30 02:30:00"
+
+
 def test_report_uses_the_given_labels_and_zone_and_keeps_rank_order(spark):
     entries = [(0, place, f"/{place}%s", 20 - place) for place in range(11, 0, -1)]
     ranked = frame(spark, "window_end_ms bigint, row_num bigint, url string, cnt bigint", entries)
