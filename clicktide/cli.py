@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicktide.catalog import JOBS, query_functions
 from clicktide.plans.dashboards import adhoc_event_sql
@@ -17,6 +18,7 @@ from clicktide.sources.feeds import LINES_SCHEMA, Feed, KafkaTopic, TableFeed, T
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, EventLog
 from clicktide.sources.sinks import write_results
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.options import MEANINGS
 
 _KAFKA_SCHEME = "kafka://"
 _TOPIC_ADDRESS = f"{_KAFKA_SCHEME}HOST:PORT/TOPIC[?OPTION=VALUE]"
@@ -59,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--label", help="value of a leading label column")
 
     for name, job_type in JOBS.items():
-        _add_job_options(commands.add_parser(name, help=_summary(job_type), description=job_type.__doc__), job_type)
+        description = inspect.getdoc(job_type).replace("``", "'")
+        _add_job_options(commands.add_parser(name, help=_summary(job_type), description=description), job_type)
     return parser
 
 
@@ -79,12 +82,14 @@ def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]
     converters = {"int": int, "str": str, "KafkaTopic": _topic, "EventLog": _log, "Feed": _behavior_table}
     for option in job_type.options():
         flag, kind = f"--{option.name.replace('_', '-')}", option.type.removesuffix(" | None")
+        meaning = MEANINGS[option.name]
         if kind == "bool":
-            command.add_argument(flag, action="store_true")
-        elif option.default is dataclasses.MISSING:
-            command.add_argument(flag, type=converters[kind], required=True)
+            command.add_argument(flag, action="store_true", help=meaning)
+        elif option.default in (dataclasses.MISSING, None):
+            command.add_argument(flag, type=converters[kind], required=option.default is not None, help=meaning)
         else:
-            command.add_argument(flag, type=converters[kind], default=option.default, help="default: %(default)s")
+            meaning += " (default: %(default)s)"
+            command.add_argument(flag, type=converters[kind], default=option.default, help=meaning)
     command.set_defaults(run=_run_job)
 
 
@@ -92,10 +97,13 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type = JOBS[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in job_type.options()}
     job = job_type(spark, _feed(arguments, job_type), arguments.output, **options)
+    last_batch = max(job.rejected.batch_ids(), default=-1)
     if arguments.finish:
         job.finish()
     else:
         job.run(arguments.every_s)
+    newly_rejected = job.rejected.entries().where(F.col("batch") > last_batch).count()
+    print(f"Caught up with {arguments.input}; {newly_rejected} lines went to {job.rejected.path}.")
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -144,4 +152,4 @@ def _behavior_table(path: str) -> TableFeed:
 
 
 def _summary(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "'")

@@ -24,6 +24,7 @@ from clicktide.sources.feeds import Feed, number_lines, split_offsets, with_scan
 from clicktide.sources.files import SharedPath
 from clicktide.sources.lines import doubtful_lines, parse_lines, rejected_lines, valid_events
 from clicktide.sources.logs import EventLog
+from clicktide.streaming.options import check_options
 from clicktide.streaming.tables import BatchTable, Marks
 from clicktide.streaming.watermarks import watermark_bounded
 
@@ -75,6 +76,7 @@ class StreamJob(ABC):
     formats: ClassVar[tuple[str, ...]] = ("text", "lines", "events")
 
     def __post_init__(self) -> None:
+        check_options(self.spark, {option.name: getattr(self, option.name) for option in self.options()})
         self.rejected = BatchTable(self.spark, self.path("rejected"), "seq bigint, line string, reason string")
         self._lines_read = Marks(self.spark, self.path("_state/lines_read"))
         self.declare_tables()

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from clicktide.catalog import JOBS
 from clicktide.operators.windows import Sliding
@@ -151,6 +151,13 @@ def test_state_is_not_continued_with_other_parameters_or_by_another_job(spark, t
     replace(job, blacklist_output=str(tmp_path / "elsewhere")).run()
 
 
+@pytest.mark.parametrize("options", [{"slide_s": 0}, {"window_s": 60}, {"cap": -1}, {"time_zone": "Mars/Base"}])
+def test_impossible_options_are_refused_before_anything_is_written(spark, tmp_path, options):
+    with pytest.raises((ValueError, PySparkException)):
+        Rig(spark, tmp_path, "ad-clicks-by-province", **options).new_job()
+    assert not (tmp_path / "output").exists()
+
+
 def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
     rig = Rig(spark, tmp_path, "login-fail-pairs")
     job = rig.new_job()
