@@ -32,10 +32,12 @@ JOBS: dict[str, type[StreamJob]] = {
     "marketing-total": marketing.MarketingTotalJob,
     "ad-clicks-by-province": ads.AdClicksByProvinceJob,
     "click-blacklist": ads.ClickBlacklistJob,
+    "billable-clicks": ads.BillableClicksJob,
     "ad-reach": ads.AdReachJob,
     "click-purchases": ads.ClickPurchaseJob,
     "login-fail-pairs": logins.LoginFailPairsJob,
     "login-fail-streaks": logins.LoginFailStreaksJob,
+    "login-fail-sequence": logins.LoginFailSequenceJob,
     "login-fail-bursts": logins.LoginFailBurstsJob,
     "prompt-login-streaks": logins.PromptLoginStreaksJob,
     "order-pay-timeout": orders.OrderPayTimeoutJob,

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktide.analytics import ads
 from clicktide.plans.sql_parts import HOUR_END_MS, PARSED_AD_CLICKS, SHOP_DAY, in_windows, valid
 from clicktide.sources.logs import AD_CLICKS, BEHAVIOR
-from clicktide.streaming.ads import AdClicksByProvinceJob, AdReachJob, ClickBlacklistJob, ClickPurchaseJob
+from clicktide.streaming.ads import (
+    AdClicksByProvinceJob,
+    AdReachJob,
+    BillableClicksJob,
+    ClickBlacklistJob,
+    ClickPurchaseJob,
+)
 from clicktide.streaming.replay import replay
 
 
@@ -35,6 +41,14 @@ def cap_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 CAP_AD_CLICKS_SQL = f"SELECT * EXCLUDE (nth) FROM ({_NUMBERED}) WHERE nth <= 100"
 
 
+def cap_ad_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billable clicks that the live job passes on from the raw click feed."""
+    return replay(BillableClicksJob, spark, AD_CLICKS.lines_feed(data_dir)).result()
+
+
+CAP_AD_CLICKS_JOB_SQL = f"SELECT * EXCLUDE (nth) FROM ({_numbered(valid(PARSED_AD_CLICKS))}) WHERE nth <= 100"
+
+
 def click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings of the live job about users who click one ad more than 100 times in a day."""
     return replay(ClickBlacklistJob, spark, AD_CLICKS.feed(data_dir)).result()

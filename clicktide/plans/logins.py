@@ -9,7 +9,13 @@ from clicktide.operators.ordered import EVENT_TIME_ORDER
 from clicktide.plans.ads import CLICK_BLACKLIST_SQL
 from clicktide.plans.sql_parts import HIGH_MARK, PARSED_LOGINS, in_windows, valid
 from clicktide.sources.logs import AD_CLICKS, LOGINS
-from clicktide.streaming.logins import LoginFailBurstsJob, LoginFailPairsJob, LoginFailStreaksJob, PromptLoginStreaksJob
+from clicktide.streaming.logins import (
+    LoginFailBurstsJob,
+    LoginFailPairsJob,
+    LoginFailSequenceJob,
+    LoginFailStreaksJob,
+    PromptLoginStreaksJob,
+)
 from clicktide.streaming.replay import replay
 
 
@@ -108,6 +114,14 @@ LOGIN_FAIL_SEQUENCE_SQL = f"""
 """
 
 
+def login_fail_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job's warnings about three adjacent failures within three seconds."""
+    return replay(LoginFailSequenceJob, spark, LOGINS.feed(data_dir)).result()
+
+
+LOGIN_FAIL_SEQUENCE_JOB_SQL = LOGIN_FAIL_SEQUENCE_SQL
+
+
 def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's warnings about two or more failures in the two seconds from a first one."""
     return replay(LoginFailBurstsJob, spark, LOGINS.feed(data_dir)).result()

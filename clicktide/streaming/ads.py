@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ class ClickBlacklistJob(BatchwiseJob):
     blacklist_output: str | None = field(default=None, compare=False)
 
     log = AD_CLICKS
+    # The columns about a click's place that the outputs need.
+    places: ClassVar[tuple[str, ...]] = ()
 
     def declare_tables(self) -> None:
         group = "user_id bigint, ad_id bigint, click_day date"
@@ -56,7 +59,8 @@ class ClickBlacklistJob(BatchwiseJob):
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return dated_clicks(events, self.time_zone).drop("city").withColumn("day", F.unix_date("click_day"))
+        clicks = dated_clicks(events, self.time_zone)
+        return clicks.select(*CAP_GROUP, "seq", "epoch_s", *self.places, F.unix_date("click_day").alias("day"))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         increments = self.tallies.near(events, batch_id, CAP_GROUP)
@@ -75,6 +79,23 @@ class ClickBlacklistJob(BatchwiseJob):
         return self.blacklist.read()
 
 
+@dataclass
+class BillableClicksJob(ClickBlacklistJob):
+    """Append the clicks within the daily cap to ``clicks``, and warn about the rest."""
+
+    places = ("province", "city")
+
+    def declare_tables(self) -> None:
+        super().declare_tables()
+        self.clicks = BatchTable(self.spark, self.path("clicks"), f"{self.log.schema}, click_day date")
+
+    def outputs(self, clicks: DataFrame, batch_id: int) -> dict[BatchTable, DataFrame]:
+        return super().outputs(clicks, batch_id) | {self.clicks: clicks.where(F.col("row_num") <= self.cap)}
+
+    def result(self) -> DataFrame:
+        return self.clicks.read()
+
+
 @dataclass
 class AdClicksByProvinceJob(ClickBlacklistJob):
     """Keep the clicks within the daily cap per province and sliding window in ``counts``, and warn about the rest."""
@@ -82,6 +103,8 @@ class AdClicksByProvinceJob(ClickBlacklistJob):
     window_s: int = LAST_HOUR_EVERY_5_MINUTES.size_s
     slide_s: int = LAST_HOUR_EVERY_5_MINUTES.slide_s
 
+    places = ("province",)
+
     def declare_tables(self) -> None:
         super().declare_tables()
         schema = "province string, window_end_ms bigint, cnt bigint"

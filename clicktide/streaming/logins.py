@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from clicktide.analytics.logins import (
     BURST_WITHIN_S,
     PAIR_WITHIN_S,
+    SEQUENCE_WITHIN_S,
     STREAK_FAILS,
     STREAK_WITHIN_S,
     login_fail_bursts,
     login_fail_pairs,
+    login_fail_sequence,
     login_fail_streaks,
     user_attempts,
 )
@@ -65,44 +67,59 @@ class LoginFailPairsJob(BatchwiseJob):
 
 
 @dataclass
-class LoginFailStreaksJob(DetectorJob):
-    """Warn about ``fails`` consecutive failures within ``within_s`` in event time, however late they arrive."""
-
-    fails: int = STREAK_FAILS
-    within_s: int = STREAK_WITHIN_S
+class _LoginDetectorJob(DetectorJob):
+    """A detector over each user's attempts in event time."""
 
     log = LOGINS
     keys = ("user_id",)
     event_schema = _ATTEMPT_SCHEMA
-    result_schema = _WARNING_SCHEMA
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return user_attempts(events).select(*_ATTEMPT)
 
-    def detect(self, events: DataFrame) -> DataFrame:
-        return login_fail_streaks(events, self.fails, self.within_s)
-
     def decided_s(self) -> Column:
         return F.col("last_fail_s")
 
 
 @dataclass
-class LoginFailBurstsJob(DetectorJob):
+class LoginFailSequenceJob(_LoginDetectorJob):
+    """Warn about three adjacent failures within ``within_s`` in event time, naming all three."""
+
+    within_s: int = SEQUENCE_WITHIN_S
+
+    result_schema = (
+        "first_seq bigint, second_seq bigint, third_seq bigint, user_id bigint, "
+        "first_fail_s bigint, last_fail_s bigint, warning_msg string"
+    )
+
+    def detect(self, events: DataFrame) -> DataFrame:
+        return login_fail_sequence(events, self.within_s)
+
+
+@dataclass
+class LoginFailStreaksJob(_LoginDetectorJob):
+    """Warn about ``fails`` consecutive failures within ``within_s`` in event time, however late they arrive."""
+
+    fails: int = STREAK_FAILS
+    within_s: int = STREAK_WITHIN_S
+
+    result_schema = _WARNING_SCHEMA
+
+    def detect(self, events: DataFrame) -> DataFrame:
+        return login_fail_streaks(events, self.fails, self.within_s)
+
+
+@dataclass
+class LoginFailBurstsJob(_LoginDetectorJob):
     """Warn about ``min_fails`` failures in the ``within_s`` seconds from a first one, unless they are cancelled."""
 
     min_fails: int = 2
     within_s: int = BURST_WITHIN_S
 
-    log = LOGINS
-    keys = ("user_id",)
-    event_schema = _ATTEMPT_SCHEMA
     result_schema = (
         "seq bigint, user_id bigint, first_fail_s bigint, last_fail_s bigint, fails bigint, warning_msg string"
     )
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return user_attempts(events).select(*_ATTEMPT)
-
     def detect(self, events: DataFrame) -> DataFrame:
         return login_fail_bursts(events, self.min_fails, self.within_s)
 

@@ -148,8 +148,8 @@ class BatchTable:
     ) -> DataFrame:
         """The content before a batch that lies within ``reach`` of an extent and matches a row of ``keys``."""
         wanted = [extent.widened(reach) for extent in extents]
-        earlier = {batch_id: own for batch_id, own in self.extents().items() if batch_id < before}
-        batch_ids = [batch_id for batch_id, own in earlier.items() if any(map(own.overlaps, wanted))]
+        relevant = {batch_id for batch_id, own in self.extents().items() if any(map(own.overlaps, wanted))}
+        batch_ids = [batch_id for batch_id in self.batch_ids() if batch_id < before and batch_id in relevant]
         rows = self._scan(batch_ids)
         if batch_ids:
             start, end = self._extent

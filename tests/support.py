@@ -56,6 +56,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark ran, or would run, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     database = duckdb.connect()

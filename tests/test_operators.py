@@ -15,7 +15,7 @@ from clicktide.operators.graph import connected_components, hops_from_sources, p
 from clicktide.operators.intervals import with_episode_start
 from clicktide.operators.joins import interval_join, lookup
 from clicktide.operators.patterns import match_sequence
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def test_dropping_a_value_keeps_nulls_and_other_spellings(spark):
@@ -59,7 +59,7 @@ def test_interval_join_finds_each_pair_once(spark):
     assert bag(interval_join(causes, effects, ["key"], "a", "b", 5)) == bag(expected)
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, configure, capsys):
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
@@ -69,8 +69,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, confi
     totals = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
 
     assert max(row[2] for row in totals.collect()) == 180_000
-    totals.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in physical_plan(totals)
 
 
 def test_a_changelog_leads_from_the_previous_rows_to_the_current_ones(spark):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pytest
 
 from clicktide.catalog import query_functions
 from clicktide.streaming.replay import DELIVERIES_SETTING
-from tests.support import assert_matches_sql, check_selected, use_tiny_slices
+from tests.support import assert_matches_sql, check_selected, physical_plan, use_tiny_slices
 
 QUERIES = query_functions()
 DEFINITIONS = {
@@ -19,10 +20,12 @@ DEFINITIONS = {
 
 
 @pytest.fixture(scope="module")
-def rows_on_shop_logs(request, spark, shop_logs):
-    return check_selected(
-        request, lambda name: assert_matches_sql(QUERIES[name](spark, shop_logs), DEFINITIONS[name], shop_logs)
-    )
+def rows_and_plan_on_shop_logs(request, spark, shop_logs):
+    def check(name):
+        result = QUERIES[name](spark, shop_logs)
+        return assert_matches_sql(result, DEFINITIONS[name], shop_logs), physical_plan(result)
+
+    return check_selected(request, check)
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +47,23 @@ def rows_on_empty_logs(request, spark, empty_logs):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_its_definition_on_shop_logs(rows_on_shop_logs, name):
-    assert rows_on_shop_logs[name].result() > 0
+def test_matches_its_definition_on_shop_logs(rows_and_plan_on_shop_logs, name):
+    rows, _ = rows_and_plan_on_shop_logs[name].result()
+    assert rows > 0
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_plan_has_no_python_no_cross_join_and_no_single_partition(rows_and_plan_on_shop_logs, name):
+    _, plan = rows_and_plan_on_shop_logs[name].result()
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin|SinglePartition", plan)
+
+
+def test_the_leaderboard_scans_three_columns_once_and_trims_before_the_shuffle(spark, shop_logs):
+    board = QUERIES["hot_items"](spark, shop_logs)
+    board.collect()
+    plan = physical_plan(board)
+    assert "EqualTo(behavior,pv)" in plan and "struct<item_id:bigint,behavior:string,epoch_s:bigint>" in plan
+    assert "ReusedExchange" in plan and "row_number(), 5, Partial" in plan
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
