@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from clicktide.operators.joins import lookup, union_all
 from clicktide.session import materialize, materialize_and_measure
 
 _WALK_STEPS_PER_PASS = 6
+_RESCALED_PASSES = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,13 +99,15 @@ def _walk(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float)
         return scores
 
     progress = F.expr("struct(avg(score * jumps) AS jump, sum(score) AS total, max(abs(score - previous)) AS moved)")
-    while True:
+    for passes in itertools.count(1):
         for _ in range(_WALK_STEPS_PER_PASS):
             scores = _walk_step(links, scores, jump, damping)
         scores, measured = materialize_and_measure(scores, "walk", progress)
         if measured["moved"] <= jump * tolerance / (2 + tolerance):
             return scores.select("node", (F.col("score") / measured["total"]).alias("score"))
-        jump = measured["jump"]
+        # Matching the jump to the scores saves steps early on. Holding it fixed later guarantees convergence.
+        if passes <= _RESCALED_PASSES:
+            jump = measured["jump"]
 
 
 def _walk_step(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:

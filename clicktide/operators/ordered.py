@@ -117,17 +117,18 @@ class RowOrder:
         return Window.partitionBy(*partition).orderBy(*self._sort_order())
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slice of each hot key's row by binary search among the cuts. Other keys have one slice."""
+        """Number the slice of each hot key's row by binary search among the cuts. Other keys have one slice.
+
+        Each step finds one bit of the number and holds only the cuts that it can probe, so the plan has each cut once.
+        """
         if not self.cuts:
             return rows
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        position = F.when(self._is_hot(), self._position())
-        rows = rows.withColumns({"_cuts": cuts, "_position": position, "_slice": F.lit(0)})
+        rows = rows.withColumns({"_position": F.when(self._is_hot(), self._position()), "_slice": F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
             stride = 1 << power
-            advance = f"if(get(_cuts, _slice + {stride - 1}) < _position, {stride}, 0)"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + {advance}"))
-        return rows.drop("_cuts", "_position")
+            probes = f"from_json('{json.dumps(self.cuts[stride - 1 :: 2 * stride])}', 'array<array<bigint>>')"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(get({probes}, _slice) < _position, 1, 0)"))
+        return rows.drop("_position")
 
     def _is_hot(self) -> Column:
         return self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
@@ -154,7 +155,10 @@ class RowOrder:
         return tails.withColumn("_slice", borrowers).withColumn("_slice", F.explode("_slice"))
 
     def _across_slices(self) -> WindowSpec:
-        """A window over all slices of a hot key, for tables that hold a fixed number of rows per slice."""
+        """A window over all slices of a hot key, for tables that hold a fixed number of rows per slice.
+
+        The last term is always true. Without keys it spares these small tables Spark's unpartitioned-window warning.
+        """
         return Window.partitionBy(*self.keys, F.col("_slice") >= 0)
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import threading
-from collections import defaultdict
 from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
@@ -18,11 +17,13 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from clicktide.catalog import JOBS
 from clicktide.operators.windows import Sliding
 from clicktide.plans import dashboards
+from clicktide.plans.items import HOT_ITEMS_SQL
+from clicktide.plans.pages import HOT_PAGES_SQL
 from clicktide.sources.feeds import TableFeed, TextFeed
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS
 from clicktide.streaming.tables import BatchTable
 from clicktide.streaming.watermarks import watermark_ascending, window_counts
-from tests.support import bag, check_selected, write_parquet
+from tests.support import bag, check_selected, query, write_parquet
 
 
 class Rig:
@@ -161,12 +162,12 @@ def test_impossible_options_are_refused_before_anything_is_written(spark, tmp_pa
 def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
     rig = Rig(spark, tmp_path, "login-fail-pairs")
     job = rig.new_job()
-    (query,) = job.start(every_s=0)
+    (running,) = job.start(every_s=0)
     for second in range(4):
         rig.drop(f"1,a,fail,{second}")
-        query.processAllAvailable()
+        running.processAllAvailable()
         assert job.result().count() == second
-    query.stop()
+    running.stop()
     assert job.last_failures.batch_ids() == [2, 3]
 
 
@@ -233,13 +234,13 @@ def test_live_boards_show_open_windows_only(spark, tmp_path):
     assert bag(job.latest()) == bag([(12, 20_000, 1, 7, 2), (12, 30_000, 1, 8, 1)])
 
 
-def test_live_boards_of_items_and_pages_are_refreshed_with_each_delivery(spark, shop_logs):
-    boards = defaultdict(list)
-    for row in dashboards.live_leaderboard_updates(spark, shop_logs).orderBy("row_num").collect():
-        assert row.window_end_ms > row.as_of_s * 1000
-        boards[row.board, row.refresh, row.window_end_ms].append(row.cnt)
-    assert len(boards) == 3 * (12 + 120)
-    assert all(counts == sorted(counts, reverse=True) for counts in boards.values())
+def test_live_boards_are_refreshed_with_each_delivery_and_end_up_as_the_stored_logs_give(spark, shop_logs):
+    updates = dashboards.live_leaderboard_updates(spark, shop_logs).collect()
+    assert len({(row.board, row.refresh, row.window_end_ms) for row in updates}) == 3 * (12 + 120)
+    for board, definition in (("items", HOT_ITEMS_SQL), ("pages", HOT_PAGES_SQL)):
+        last = [row for row in updates if (row.board, row.refresh) == (board, 2)]
+        still_open = query(shop_logs, f"FROM ({definition}) WHERE window_end_ms > {last[0].as_of_s * 1000}")
+        assert bag(row[3:] for row in last) == bag((end, place, str(key), cnt) for end, place, key, cnt in still_open)
 
 
 def test_a_watermark_bounds_the_state_of_an_aggregation(spark, tmp_path):
