@@ -16,7 +16,14 @@ from clicktide.operators.intervals import with_episode_start
 from clicktide.operators.joins import lookup, union_all
 from clicktide.operators.ordered import ARRIVAL_ORDER, EVENT_TIME_ORDER, RowOrder, earlier_max, earlier_sum
 from clicktide.operators.patterns import match_sequence, with_next_match
-from clicktide.operators.windows import LAST_HOUR_EVERY_5_MINUTES, Sliding, distinct_spans, event_spans, window_totals
+from clicktide.operators.windows import (
+    LAST_HOUR_EVERY_5_MINUTES,
+    Sliding,
+    compact_spans,
+    distinct_spans,
+    event_spans,
+    window_totals,
+)
 from clicktide.session import materialize
 
 # The limits of the four fixed rules, and the texts of their warnings.
@@ -154,20 +161,18 @@ def spraying_addresses(
 ) -> DataFrame:
     """The addresses that fail against at least ``min_users`` accounts in a window, which per-user rules miss."""
     known = user_attempts(attempts).where(present("ip"))
-    targets = known.where(is_failed_login()).groupBy("ip").agg(F.count_distinct("user_id").alias("users"))
-    suspects = lookup(known, targets.where(F.col("users") >= min_users).select("ip"), ["ip"], "left_semi")
-
-    users = distinct_spans(suspects.where(is_failed_login()), ["ip"], "user_id", windows)
-    outcomes = event_spans(suspects, windows).select(
-        "ip",
-        "first_window",
-        "last_window",
-        is_failed_login().cast("long").alias("fails"),
-        is_successful_login().cast("long").alias("successes"),
+    failures = known.where(is_failed_login())
+    users = distinct_spans(failures, ["ip"], "user_id", windows).withColumnRenamed("cnt", "failed_users")
+    outcomes = event_spans(known, windows).withColumns(
+        {"fails": is_failed_login().cast("long"), "successes": is_successful_login().cast("long")}
     )
     weights = ["failed_users", "fails", "successes"]
-    spans = union_all([users.withColumnRenamed("cnt", "failed_users"), outcomes]).fillna(0, weights)
-    return window_totals(spans, ["ip"], windows, weights).where(F.col("failed_users") >= min_users)
+    spans = compact_spans(union_all([users, outcomes]).fillna(0, weights), ["ip"], weights)
+
+    # Few addresses fail against enough accounts in the whole log, and only theirs are worth adding up.
+    suspects = failures.groupBy("ip").agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users)
+    totals = window_totals(lookup(spans, suspects, ["ip"], "left_semi"), ["ip"], windows, weights)
+    return totals.where(F.col("failed_users") >= min_users)
 
 
 def _step_names(count: int) -> list[str]:

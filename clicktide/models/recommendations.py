@@ -29,7 +29,7 @@ _PAIR = ["user_id", "item_id"]
 
 @dataclass(frozen=True)
 class Recommender:
-    """The items that each user has ``seen``, and the ranking of items ``overall`` and ``by_audience``."""
+    """The ranking of items ``overall`` and ``by_audience``, and the items that each user has ``seen`` in them."""
 
     seen: DataFrame
     overall: DataFrame
@@ -41,18 +41,18 @@ class Recommender:
         spark = views.sparkSession
         pairs = views.groupBy(*_PAIR).agg(F.min("category_id").alias("category_id"))
         pairs, size = materialize_and_measure(pairs, "seen", F.count("*"))
-        seen = lookup(pairs.select(*_PAIR), _audiences(pairs, size), ["user_id"])
-        overall = _ranked(pairs.groupBy("item_id").agg(F.count("*").alias("viewers")), [], "item_id")
-        concurrently(
+        members = lookup(pairs.select(*_PAIR), _audiences(pairs, size), ["user_id"])
+        items = pairs.groupBy("item_id").agg(F.count("*").alias("viewers"), (F.count("*") / (size + 1)).alias("score"))
+        members, overall = concurrently(
             spark,
-            lambda: seen.write.parquet(f"{path}/seen"),
-            lambda: overall.withColumn("score", F.col("viewers") / (size + 1)).write.parquet(f"{path}/overall"),
+            lambda: materialize(members, "members"),
+            lambda: _save_ranking(items, [], "item_id", "overall_rank", f"{path}/overall"),
         )
 
-        counts = spark.read.parquet(f"{path}/seen").groupBy("audience", "item_id").agg(F.count("*").alias("viewers"))
-        popularity = spark.read.parquet(f"{path}/overall").selectExpr("item_id", "rank AS overall_rank", "score")
-        scored = lookup(counts, popularity, ["item_id"]).withColumn("score", F.expr("viewers + score"))
-        _ranked(scored, ["audience"], "overall_rank").write.parquet(f"{path}/by_audience")
+        counts = members.groupBy("audience", "item_id").agg(F.count("*").alias("viewers"))
+        scored = lookup(counts, overall.drop("viewers"), ["item_id"]).withColumn("score", F.expr("viewers + score"))
+        by_audience = _save_ranking(scored, ["audience"], "overall_rank", "audience_rank", f"{path}/by_audience")
+        lookup(members, by_audience.drop("viewers", "score"), ["audience", "item_id"]).write.parquet(f"{path}/seen")
         return cls.load(spark, path)
 
     @classmethod
@@ -62,7 +62,7 @@ class Recommender:
 
     def popular(self, n: int = LIST_LENGTH) -> DataFrame:
         """Each user's ``n`` unseen items with the most viewers overall: the baseline to beat."""
-        return self._best_unseen(self.overall, [], n)
+        return self._best_unseen(self.overall, [], "overall_rank", n)
 
     def recommend(self, n: int = LIST_LENGTH, popular: DataFrame | None = None) -> DataFrame:
         """Each user's ``n`` best unseen items: ``user_id``, ``row_num``, ``item_id``, ``score``.
@@ -70,22 +70,22 @@ class Recommender:
         The score is the item's viewers in the user's audience, plus its overall share of views, which is below 1.
         Pass the result of :meth:`popular` if it is at hand.
         """
-        lists = [self._best_unseen(self.by_audience, ["audience"], n), self.popular(n) if popular is None else popular]
+        of_audience = self._best_unseen(self.by_audience, ["audience"], "audience_rank", n)
+        lists = [of_audience, self.popular(n) if popular is None else popular]
         scored = union_all(lists).repartition("user_id").groupBy(*_PAIR).agg(F.max("score").alias("score"))
         best = first_n(scored, ["user_id"], [F.desc("score"), "item_id"], n)
         return best.select("user_id", "row_num", "item_id", "score")
 
-    def _best_unseen(self, ranking: DataFrame, groups: Sequence[str], n: int) -> DataFrame:
+    def _best_unseen(self, ranking: DataFrame, groups: Sequence[str], rank: str, n: int) -> DataFrame:
         """The first ``n`` items of a ranking that each user has not seen.
 
         The k-th unseen item has rank k plus the number of seen items that have fewer than k unseen ones before them.
         """
         keys = ["user_id", *groups]
-        seen = lookup(self.seen, ranking.select(*groups, "item_id", "rank"), [*groups, "item_id"])
-        places = ", ".join(f"{k} + count_if(rank - nth_seen < {k})" for k in range(1, n + 1))
-        users = with_row_number(seen, keys, ["rank"], "nth_seen").groupBy(*keys)
-        wanted = users.agg(F.expr(f"array({places}) AS ranks")).select(*keys, F.explode("ranks").alias("rank"))
-        return lookup(wanted, ranking, [*groups, "rank"]).select(*_PAIR, "score")
+        places = ", ".join(f"{k} + count_if({rank} - nth_seen < {k})" for k in range(1, n + 1))
+        users = with_row_number(self.seen, ["user_id"], [rank], "nth_seen").groupBy(*keys)
+        wanted = users.agg(F.expr(f"array({places}) AS ranks")).select(*keys, F.explode("ranks").alias(rank))
+        return lookup(wanted, ranking, [*groups, rank]).select(*_PAIR, "score")
 
 
 def recommend_items(
@@ -118,7 +118,8 @@ def _audiences(pairs: DataFrame, size: int) -> DataFrame:
     return favorites.selectExpr("user_id", "category_id AS audience")
 
 
-def _ranked(items: DataFrame, groups: Sequence[str], tie_break: str) -> DataFrame:
-    """Add each item's ``rank`` in its group, from 1 for the most viewers."""
-    ordered = items.withColumn("_rarity", -F.col("viewers"))
-    return with_row_number(ordered, groups, ["_rarity", tie_break], "rank").drop("_rarity")
+def _save_ranking(items: DataFrame, groups: Sequence[str], tie_break: str, rank: str, path: str) -> DataFrame:
+    """Store the items with their ``rank`` in their group, from 1 for the most viewers, and return the table."""
+    ordered = materialize(items, "items").withColumn("_rarity", -F.col("viewers"))
+    with_row_number(ordered, groups, ["_rarity", tie_break], rank).drop("_rarity").write.parquet(path)
+    return items.sparkSession.read.parquet(path)
