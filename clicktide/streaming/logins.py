@@ -53,12 +53,14 @@ class LoginFailPairsJob(BatchwiseJob):
         return user_attempts(events).select(*_ATTEMPT)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        carried = self.last_failures.before(batch_id).selectExpr("*", "0 AS fresh")
-        attempts = events.selectExpr("*", "1 AS fresh").unionByName(carried)
+        carried, active = self.last_failures.before(batch_id), events.select("user_id").distinct()
+        earlier, idle = (carried.join(active, "user_id", how) for how in ("left_semi", "left_anti"))
+        attempts = events.selectExpr("*", "1 AS fresh").unionByName(earlier.selectExpr("*", "0 AS fresh"))
         latest = attempts.groupBy("user_id").agg(F.expr("max(struct(fresh, seq, login_state, epoch_s)) AS latest"))
+        failing = latest.select("user_id", "latest.*").where(is_failed_login()).drop("fresh")
         outputs = {
             self.warnings: login_fail_pairs(attempts, self.within_s, order=("fresh", "seq")),
-            self.last_failures: latest.select("user_id", "latest.*").where(is_failed_login()),
+            self.last_failures: failing.unionByName(idle),
         }
         append_all(outputs, batch_id)
 
