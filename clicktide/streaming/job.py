@@ -32,6 +32,7 @@ from clicktide.streaming.watermarks import watermark_bounded
 BACKFILL_BATCH = -1
 FINAL_BATCH = 1 << 62
 
+_CHECKPOINTS = "_checkpoints"
 _FINISHED = "_FINISHED"
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -112,7 +113,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
         with session_defaults(self.spark, _STATE_STORE_DEFAULTS):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=self.path(f"_checkpoints/{name}"))
+                writer.trigger(**trigger).start(checkpointLocation=self.path(f"{_CHECKPOINTS}/{name}"))
                 for name, writer in self.writers().items()
             ]
 
@@ -182,6 +183,11 @@ class StreamJob(ABC):
         identity, folder = urlencode({"job": type(self).__name__, **fixed}), SharedPath(self.spark, self.path("_job"))
         if others := set(folder.names()) - {identity}:
             raise RuntimeError(f"{self.output} holds the state of {others.pop()}, which {identity} cannot continue.")
+        # Without its checkpoint Spark numbers batches from 0 again, and each would be skipped as already published.
+        if not SharedPath(self.spark, self.output).holds(_CHECKPOINTS):
+            for table in vars(self).values():
+                if isinstance(table, BatchTable) and set(table.batch_ids()) - {BACKFILL_BATCH}:
+                    raise RuntimeError(f"{table.path} has batches, but {self.output} has no checkpoint for them.")
         folder.touch(identity)
 
 
@@ -229,10 +235,6 @@ class AggregationJob(StreamJob):
     def aggregate(self, events: DataFrame) -> DataFrame:
         """The aggregation over the stream of timed events, which have the event time ``ts``."""
 
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        """Write the result rows that one micro-batch changed, reading them once."""
-        self.table.append(updates, batch_id)
-
     def writers(self) -> dict[str, DataStreamWriter]:
         events, writers = self.typed_stream()
         updates = self.aggregate(watermark_bounded(events, self.forget_after_s))
@@ -246,4 +248,4 @@ class AggregationJob(StreamJob):
             # The state store commits while a batch is read, so a repeated batch is read although it is published.
             updates.write.format("noop").mode("append").save()
         else:
-            self.publish(updates, batch_id)
+            self.table.append(updates, batch_id)

@@ -152,6 +152,13 @@ def test_state_is_not_continued_with_other_parameters_or_by_another_job(spark, t
     replace(job, blacklist_output=str(tmp_path / "elsewhere")).run()
 
 
+def test_a_new_job_does_not_take_another_jobs_batches_for_its_own(spark, tmp_path):
+    warnings = str(tmp_path / "warnings")
+    Rig(spark, tmp_path / "first", "click-blacklist", blacklist_output=warnings).deliver("1,1,p,c,0")
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        Rig(spark, tmp_path / "second", "click-blacklist", blacklist_output=warnings).deliver("2,2,p,c,0")
+
+
 @pytest.mark.parametrize("options", [{"slide_s": 0}, {"window_s": 60}, {"cap": -1}, {"time_zone": "Mars/Base"}])
 def test_impossible_options_are_refused_before_anything_is_written(spark, tmp_path, options):
     with pytest.raises((ValueError, PySparkException)):
