@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import lookup, union_all
-from clicktide.session import materialize, materialize_and_measure
+from clicktide.operators.joins import lookup, salted_lookup, salts_needed, union_all
+from clicktide.session import Scratch, materialize, materialize_and_measure
 
 _WALK_STEPS_PER_PASS = 6
 _RESCALED_PASSES = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map each node of the edges ``(a, b)`` to the smallest node connected to it: ``node``, ``component``.
 
     A component's smallest node has no row of its own. This is the alternating large-star and small-star algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and long
-    chains are halved in every pass.
+    chains are halved in every pass. Each pass replaces the one before; the last belongs to ``scratch``, if given.
     """
+    scratch = scratch or Scratch(edges.sparkSession)
     links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    links, changed = materialize_and_measure(links, "components", F.count("*") > 0)
+    links, changed = scratch.store_and_measure(links, "components", F.count("*") > 0)
     while changed:
-        links, changed = materialize_and_measure(_small_star(_large_star(links)), "components", F.max("changed"))
+        hubs = salts_needed(links.selectExpr("explode(array(high, low)) AS node"), ["node"])
+        stars = _small_star(_large_star(links, hubs), hubs)
+        links, changed = scratch.store_and_measure(stars, "components", F.max("changed"), superseding=links)
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -32,15 +36,15 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Hand every node's higher neighbors to its lowest neighbor."""
-    joined = lookup(links, _lowest_neighbors(links).withColumnRenamed("high", "low"), ["low"], "left")
+    joined = salted_lookup(links, _lowest_neighbors(links).withColumnRenamed("high", "low"), ["low"], "left", hubs)
     return joined.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS changed")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Hand every node's other lower neighbors to its lowest neighbor."""
-    moved = lookup(links, _lowest_neighbors(links), ["high"]).selectExpr(
+    moved = salted_lookup(links, _lowest_neighbors(links), ["high"], salts=hubs).selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "changed OR low != lowest AS changed"
     )
     return moved.groupBy("high", "low").agg(F.max("changed").alias("changed"))
@@ -52,20 +56,25 @@ def hops_from_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Two nodes are one hop apart if ``memberships`` (distinct ``node``, ``hub``) puts them in the same hub. The search
     goes through the hubs, so the pairs within a hub are never formed. Equally near sources tie to the smallest.
     """
-    shared_hubs = memberships.groupBy("hub").count().where("count > 1").select("hub")
-    memberships = materialize(lookup(memberships, shared_hubs, ["hub"], "left_semi"), "memberships")
     levels = [materialize(sources.selectExpr("node", "0 AS hops", "node AS source"), "search")]
-    while True:
-        entered = lookup(memberships, levels[-1], ["node"]).groupBy("hub").agg(F.min("source").alias("source"))
-        reached = lookup(memberships, entered, ["hub"]).groupBy("node").agg(F.min("source").alias("source"))
-        # Links go both ways, so a neighbor that was seen before is in one of the last two levels.
-        unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        level, size = materialize_and_measure(
-            unseen.select("node", F.lit(len(levels)).alias("hops"), "source"), "search", F.count("*")
-        )
-        if not size:
-            return union_all(levels)
-        levels.append(level)
+    with Scratch(memberships.sparkSession) as scratch:
+        stored = scratch.store(memberships, "memberships")
+        crowded, shared_hubs = salts_needed(stored, ["hub"]), stored.groupBy("hub").count().where("count > 1")
+        unvisited = salted_lookup(stored, shared_hubs.select("hub"), ["hub"], "left_semi", crowded)
+        while True:
+            entered = lookup(unvisited, levels[-1], ["node"]).groupBy("hub").agg(F.min("source").alias("source"))
+            # A hub gives up all its members at once, so later hops need not read it again.
+            stored = scratch.store(salted_lookup(unvisited, entered, ["hub"], "left", crowded), "memberships", stored)
+            unvisited = stored.where("source IS NULL").drop("source")
+            reached = stored.where("source IS NOT NULL").groupBy("node").agg(F.min("source").alias("source"))
+            # Members of the level before the last were only in hubs that are gone by now.
+            unseen = reached.join(levels[-1], "node", "left_anti")
+            level, size = materialize_and_measure(
+                unseen.select("node", F.lit(len(levels)).alias("hops"), "source"), "search", F.count("*")
+            )
+            if not size:
+                return union_all(levels)
+            levels.append(level)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -93,17 +102,20 @@ def _walk(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float)
         "node", "node AS target", "0D AS probability", "1 - zeroifnull(walks) AS jumps"
     )
     links = union_all([edges.selectExpr("source AS node", "target", "probability"), anchors])
-    links, jump = materialize_and_measure(links, "walk-edges", F.avg("jumps"))
+    scratch = Scratch(nodes.sparkSession)
+    links, jump = scratch.store_and_measure(links, "walk-edges", F.avg("jumps"))
     scores = links.where("jumps IS NOT NULL").selectExpr("node", "1D AS score")
     if jump is None:
         return scores
 
     progress = F.expr("struct(avg(score * jumps) AS jump, sum(score) AS total, max(abs(score - previous)) AS moved)")
     for passes in itertools.count(1):
+        walked = scores
         for _ in range(_WALK_STEPS_PER_PASS):
-            scores = _walk_step(links, scores, jump, damping)
-        scores, measured = materialize_and_measure(scores, "walk", progress)
+            walked = _walk_step(links, walked, jump, damping)
+        scores, measured = scratch.store_and_measure(walked, "walk", progress, superseding=scores)
         if measured["moved"] <= jump * tolerance / (2 + tolerance):
+            scratch.discard(links)
             return scores.select("node", (F.col("score") / measured["total"]).alias("score"))
         # Matching the jump to the scores saves steps early on. Holding it fixed later guarantees convergence.
         if passes <= _RESCALED_PASSES:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import floor_div
+from clicktide.session import shuffle_partitions
+
+_SAMPLE_FRACTION = 0.02
+_MIN_SAMPLES_PER_SALT = 8
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +29,47 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By the hash of each hot key, the number of tasks to spread its rows over, judged by a sample.
+
+    A key is hot if it has more rows than half a task's share, so there are at most two per shuffle partition.
+    """
+    shares = 2 * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(shares + 1))
+    per_salt = max(counts.pop(None, 0) / shares, _MIN_SAMPLES_PER_SALT)
+    return {key: math.ceil(count / per_salt) for key, count in counts.items() if count > per_salt}
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", salts: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Like :func:`lookup`, but balanced without adaptive execution. ``how`` is an inner or any left join.
+
+    The rows of a hot key are dealt out by their content, and the table's rows of that key are copied to each part. The
+    keys must have the same types on both sides. Finding the ``salts`` reads ``rows`` once more, unless they are given.
+    """
+    salts = salts_needed(rows, keys) if salts is None else salts
+    if not salts:
+        return lookup(rows, table, keys, how)
+    n_salts = _salts_of(keys, salts)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), n_salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of(keys: Sequence[str], salts: Mapping[int, int]) -> Column:
+    # A map is searched entry by entry, so a set test keeps ordinary rows away from it.
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    hot, entries = ", ".join(f"{own}L" for own in salts), ", ".join(f"{own}L, {n}" for own, n in salts.items())
+    return F.expr(f"if({key} IN ({hot}), map({entries})[{key}], 1)")
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a table of a few fixed-width columns if its counted rows allow it. A larger one is shuffled."""
+    return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
+
+
 def interval_join(
     causes: DataFrame, effects: DataFrame, keys: Sequence[str], cause_time: str, effect_time: str, within_s: int
 ) -> DataFrame:

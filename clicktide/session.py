@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from pathlib import Path
+from typing import Self, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from clicktide.sources.files import SharedPath
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -64,16 +66,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-process session may leave the setting out. It then uses the folder that Spark removes when it stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clicktide-"))
-    return context.getCheckpointDir()
+    return Path(SparkFiles.getRootDirectory()).as_uri()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
@@ -81,19 +87,55 @@ def new_work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/clicktide/{name}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Intermediate tables in the shared folder, where the loss of an executor cannot undo the work.
+
+    A ``with`` block removes at its end the tables that were stored in it, so its results must not read them lazily.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: dict[str, DataFrame] = {}
+
+    def store(self, rows: DataFrame, name: str, superseding: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as read back. Then discard the table that they are ``superseding``."""
+        path = new_work_folder(self._spark, name)
+        rows.write.parquet(path)
+        stored = self._tables[path] = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self.discard(superseding)
+        return stored
+
+    def store_and_measure(
+        self, rows: DataFrame, name: str, measure: Column, superseding: DataFrame | None = None
+    ) -> tuple[DataFrame, object]:
+        """Like :meth:`store`, and also return one aggregate of the rows, taken while they are written."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("value")), name, superseding)
+        return stored, observation.get["value"]
+
+    def discard(self, table: DataFrame | None) -> None:
+        """Remove a table that this object stored. Any other table is left alone."""
+        for path in [path for path, stored in self._tables.items() if stored is table]:
+            folder, _, name = path.rpartition("/")
+            SharedPath(self._spark, folder).remove(name)
+            del self._tables[path]
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for table in list(self._tables.values()):
+            self.discard(table)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot undo the work."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a table in the shared folder that outlives the call."""
+    return Scratch(rows.sparkSession).store(rows, name)
 
 
 def materialize_and_measure(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, object]:
     """Like :func:`materialize`, and also return one aggregate of the rows, taken while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), name)
-    return stored, observation.get["value"]
+    return Scratch(rows.sparkSession).store_and_measure(rows, name, measure)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
