@@ -66,7 +66,7 @@ def _tiles(members: DataFrame, cores: DataFrame, scratch: Scratch) -> DataFrame:
     n_rows = outside.agg(F.expr("ceil(count(*) / max(size) * max(blocks)) AS n_rows"))
     own_block = F.expr(f"if(in_core, n_rows + {_block_of('blocks')}, {_block_of('n_rows')})")
     placed = salted_lookup(marked, n_rows, ["group"]).withColumn("own", own_block)
-    return placed.selectExpr("*", "explode(sequence(0L, n_rows - 1)) AS other").selectExpr(
+    return placed.selectExpr("*", "explode(sequence(0L, n_rows - 1 + if(in_core, 0, blocks))) AS other").selectExpr(
         "group", "id", "payload", "least(own, other) AS row", "greatest(own, other) AS column", "false AS anchor"
     )
 
