@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
 # Takes a block of values and returns one sequence of the same length for each new column.
 Worker = Callable[[pa.Array], Sequence]
 
@@ -51,6 +53,19 @@ def annotate(
     return rows.withColumn(derived, once(source)).withColumns(unpacked).drop(derived)
 
 
+def once_per_worker(spark: SparkSession, start: Callable[[], T]) -> Callable[[], T]:
+    """Let the tasks that follow each other in a Python process share one result of ``start``, such as a warm cache."""
+    # A process keeps its own copy of a broadcast value for as long as its tasks use it.
+    slot = spark.sparkContext.broadcast([])
+
+    def shared() -> T:
+        if not slot.value:
+            slot.value.append(start())
+        return slot.value[0]
+
+    return shared
+
+
 def blocks(values: pa.Array | pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator:
     """Cut values into non-empty runs of at most ``limit`` bytes. A larger value is a run of its own."""
     if len(values) > 1 and values.nbytes > limit:

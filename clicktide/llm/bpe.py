@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import annotate, flat_bytes, join_runs, text_of
+from clicktide.llm.batches import annotate, flat_bytes, join_runs, once_per_worker, text_of
 from clicktide.llm.perfect_hash import PerfectHashMap
 from clicktide.llm.tokenizing import ID_TYPE, TOKENIZER_BLOCK_BYTES, CachingEncoder
 
@@ -44,7 +44,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encoder(self) -> CachingEncoder:
-        """A function from a block of texts to their ids, for one task."""
+        """A function from a block of texts to their ids, with a cache of its own."""
         return CachingEncoder(self._encode_chunks)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -92,9 +92,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", round_tr
     With ``round_trip``, also add ``decoded`` as :func:`decode` would, without a second trip out of the JVM. Every row
     is kept and encoded whole; a null or empty text has no ids. Input columns named like the new ones are replaced.
     """
+    start_encoder = once_per_worker(docs.sparkSession, vocabulary.encoder)
 
     def start():
-        encoder = vocabulary.encoder()
+        encoder = start_encoder()
 
         def work(texts: pa.Array) -> list[pa.Array]:
             token_ids = encoder(texts)

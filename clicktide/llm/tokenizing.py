@@ -23,7 +23,7 @@ TOKENIZER_BLOCK_BYTES = 4 << 20
 
 # False for the first bytes of all UTF-8 sequences that may be white space.
 _NO_SPACE_LEAD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 160 << 20
 _CACHE_BYTES_PER_ENTRY = 130
 
 
@@ -43,7 +43,9 @@ class CachingEncoder:
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
+            # Frequent words tend to come first, so the older half is the one worth keeping.
+            for _ in range((len(self._cache) + 1) // 2):
+                self._cached_bytes -= _CACHE_BYTES_PER_ENTRY + sum(map(len, self._cache.popitem()))
         data, offsets = flat_bytes(texts)
         cuts = _chunk_cuts(data, offsets)
         chunks = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
