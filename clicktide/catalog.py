@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import plans
 from clicktide.streaming import ads, items, live, logins, marketing, orders, pages, shopping, transport, visitors
+from clicktide.streaming.archive import BehaviorArchiveJob
 from clicktide.streaming.job import StreamJob
+from clicktide.streaming.ranking_sql import RankingSqlJob
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -19,6 +21,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "hot-items": items.HotItemsJob,
     "hot-items-sql": items.HotItemsSqlJob,
     "hot-items-on-close": items.HotItemsOnCloseJob,
+    "ranking-sql": RankingSqlJob,
     "live-items": live.LiveItemsJob,
     "hot-pages": pages.HotPagesJob,
     "url-counts": pages.UrlCountsJob,
@@ -48,6 +51,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "publish-behavior": transport.PublishBehaviorJob,
     "land-messages": transport.LandMessagesJob,
     "dedupe-events": transport.DedupeEventsJob,
+    "behavior-archive": BehaviorArchiveJob,
 }
 
 

@@ -17,6 +17,7 @@ from clicktide.session import build_session
 from clicktide.sources.feeds import LINES_SCHEMA, Feed, KafkaTopic, TableFeed, TextFeed
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, EventLog
 from clicktide.sources.sinks import write_results
+from clicktide.streaming.file_drop import export_and_ingest
 from clicktide.streaming.job import StreamJob
 from clicktide.streaming.options import MEANINGS
 
@@ -56,10 +57,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (query, sql):
         command.add_argument("--data", required=True, help="folder with a <table>.parquet for each log")
-        command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+        command.add_argument("--output", help="new folder for the result; without it the rows are printed")
+        command.add_argument("--preview", type=int, metavar="ROWS", help="print only so many rows, as a table")
         command.add_argument("--output-format", default="parquet")
         command.add_argument("--label", help="value of a leading label column")
 
+    export = commands.add_parser("export-and-ingest", help="Export behavior events as text files, and ingest those.")
+    export.add_argument("--input", required=True, type=_behavior_table, help="typed behavior events")
+    export.add_argument("--folder", required=True, help="the watched folder for the text files")
+    export.add_argument("--output", required=True, help="folder for the typed table; reuse it to resume")
+    export.add_argument("--deliveries", type=int, default=1, help="in how many parts the files are delivered")
+    export.set_defaults(run=_run_export)
+
     for name, job_type in JOBS.items():
         description = inspect.getdoc(job_type).replace("``", "'")
         _add_job_options(commands.add_parser(name, help=_summary(job_type), description=description), job_type)
@@ -76,6 +85,8 @@ def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]
     )
     command.add_argument("--output", required=True, help="folder for tables, state and checkpoints; reuse it to resume")
     command.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
+    command.add_argument("--console", action="store_true", help="also print each output's rows under its name")
+    command.add_argument("--preview", type=int, metavar="ROWS", help="print only so many rows of each batch")
     mode = command.add_mutually_exclusive_group()
     mode.add_argument("--every-s", type=int, help="keep running with this trigger interval instead of catching up once")
     mode.add_argument("--finish", action="store_true", help="the input is complete: close all windows and patterns")
@@ -96,6 +107,7 @@ def _add_job_options(command: argparse.ArgumentParser, job_type: type[StreamJob]
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job_type = JOBS[arguments.command]
     options = {option.name: getattr(arguments, option.name) for option in job_type.options()}
+    options |= {"console": arguments.console or arguments.preview is not None, "preview": arguments.preview}
     job = job_type(spark, _feed(arguments, job_type), arguments.output, **options)
     last_batch = max(job.rejected.batch_ids(), default=-1)
     if arguments.finish:
@@ -104,6 +116,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         job.run(arguments.every_s)
     newly_rejected = job.rejected.entries().where(F.col("batch") > last_batch).count()
     print(f"Caught up with {arguments.input}; {newly_rejected} lines went to {job.rejected.path}.")
+    for folder in job.superseded_folders():
+        print(f"No longer needed: {folder}")
+
+
+def _run_export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    export_and_ingest(arguments.input.read(spark), arguments.folder, arguments.output, [0] * arguments.deliveries)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -120,7 +138,7 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _write(results: DataFrame, arguments: argparse.Namespace) -> None:
-    running = write_results(results, arguments.output, arguments.label, arguments.output_format)
+    running = write_results(results, arguments.output, arguments.label, arguments.output_format, arguments.preview)
     if running:
         running.awaitTermination()
 

@@ -70,21 +70,31 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(table) if n_rows <= _MAX_BROADCAST_ROWS else table
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in its columns. If the keys are few, no other row is shuffled.
+
+    The keys are counted first, and a long text in them counts as several.
+    """
+    keys = keys.distinct()
+    weight = " + ".join(["1", *(f"zeroifnull(octet_length({name})) DIV 32" for name, kind in keys.dtypes if kind == "string")])
+    return lookup(rows, broadcast_if_small(keys, keys.agg(F.expr(f"sum({weight})")).first()[0] or 0), keys.columns, "left_semi")
+
+
 def interval_join(
     causes: DataFrame, effects: DataFrame, keys: Sequence[str], cause_time: str, effect_time: str, within_s: int
 ) -> DataFrame:
     """Pair each cause with the effects of its key that come at the same time or less than ``within_s`` later.
 
-    The time bucket is part of the join key, so a busy key is spread over many tasks and a row is compared only with
-    its neighbours in time. Effects are sent to two buckets; apart from the keys, the sides share no column names.
+    The time bucket is part of the join key, so a row is compared only with its neighbours in time, and a bucket with
+    many causes is salted. Effects are sent to two buckets; apart from the keys, the sides share no column names.
     """
     if within_s < 1:
         raise ValueError("within_s must be positive")
     own_bucket = floor_div(effect_time, within_s)
-    bucketed_causes = causes.withColumn("_bucket", floor_div(cause_time, within_s))
+    bucketed_causes = causes.dropna(subset=list(keys)).withColumn("_bucket", floor_div(cause_time, within_s))
     bucketed_effects = effects.withColumn("_bucket", F.explode(F.array(own_bucket - 1, own_bucket)))
     in_time = (F.col(effect_time) - F.col(cause_time)).between(0, within_s - 1)
-    return bucketed_causes.join(bucketed_effects, [*keys, "_bucket"]).where(in_time).drop("_bucket")
+    return salted_lookup(bucketed_causes, bucketed_effects, [*keys, "_bucket"]).where(in_time).drop("_bucket")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktide.functions.time import HOUR_S
 from clicktide.operators.joins import union_all
-from clicktide.plans.sql_parts import HOUR_END_MS
+from clicktide.plans.sql_parts import HOUR_END_MS, in_windows
 from clicktide.session import concurrently
-from clicktide.sources.logs import ACCESS, BEHAVIOR
+from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR
+from clicktide.sources.sinks import as_json
 from clicktide.sources.views import register_logs
+from clicktide.streaming.ads import AdClicksByProvinceJob
 from clicktide.streaming.live import LiveItemsJob, LivePagesJob
+from clicktide.streaming.pages import HotPagesJob
+from clicktide.streaming.ranking_sql import RankingSqlJob
 from clicktide.streaming.replay import replay
 
 VIEW_PREFIX = "timed_"
@@ -22,9 +28,11 @@ HOURLY_ACTIVITY_STATEMENT = """
         UNION ALL SELECT 'login', login_state, CAST(user_id AS STRING), ts FROM timed_login_events
         UNION ALL SELECT 'order', event_type, CAST(order_id AS STRING), ts FROM timed_order_events
         UNION ALL SELECT 'marketing', behavior, CAST(user_id AS STRING), ts FROM timed_marketing_events
+    ), actors AS (
+        SELECT feed, kind, actor, window, count(*) AS events FROM activity GROUP BY feed, kind, actor, window(ts, '1 hour')
     )
-    SELECT feed, kind, unix_millis(window.end) AS window_end_ms, count(*) AS events, count(DISTINCT actor) AS actors
-    FROM activity GROUP BY feed, kind, window(ts, '1 hour')
+    SELECT feed, kind, unix_millis(window.end) AS window_end_ms, sum(events) AS events, count(actor) AS actors
+    FROM actors GROUP BY feed, kind, window
 """
 
 
@@ -70,3 +78,49 @@ def live_leaderboard_updates(spark: SparkSession, data_dir: str, refreshes: int
             pages.result().selectExpr("'pages' AS board", *place, "url AS entry", "cnt"),
         ]
     )
+
+
+UNBOUGHT_CARTS_STATEMENT = """
+    WITH counts AS (
+        SELECT unix_millis(window.end) AS window_end_ms, item_id,
+               count_if(behavior = 'cart') AS carts, count_if(behavior = 'buy') AS purchases
+        FROM behavior_stream WHERE behavior IN ('cart', 'buy') AND item_id IS NOT NULL
+        GROUP BY window(ts, '1 hour', '5 minutes'), item_id
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY window_end_ms ORDER BY carts - purchases DESC, item_id) AS row_num
+        FROM counts
+    )
+    SELECT window_end_ms, CAST(row_num AS BIGINT) AS row_num, item_id, carts, purchases FROM ranked WHERE row_num <= 5
+"""
+
+
+def ranking_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An analyst's ranking kept as a changelog: per sliding hour, the five items most carted and least bought."""
+    options = {"statement": UNBOUGHT_CARTS_STATEMENT, "longest_window_s": HOUR_S}
+    return replay(RankingSqlJob, spark, BEHAVIOR.feed(data_dir), deliveries=3, **options).result()
+
+
+RANKING_SQL_JOB_SQL = f"""
+    SELECT window_end_ms, row_number() OVER (PARTITION BY window_end_ms ORDER BY purchases - carts, item_id) AS row_num,
+           item_id, carts, purchases
+    FROM (SELECT window_end_ms, item_id, count(*) FILTER (behavior = 'cart') AS carts,
+                 count(*) FILTER (behavior = 'buy') AS purchases
+          FROM ({in_windows("FROM behavior_events WHERE item_id IS NOT NULL", 3600, 300)}) GROUP BY ALL)
+    WHERE carts + purchases > 0 QUALIFY row_num <= 5
+"""
+
+
+def console_results_job(spark: SparkSession, data_dir: str, preview: int | None = 3) -> DataFrame:
+    """The page and ad jobs run with their outputs on the console, and every row that they published as text.
+
+    The console shows a ``preview`` of each batch, or with ``None`` all rows. The result always has all of them.
+    """
+    jobs = {"hot-pages": (HotPagesJob, ACCESS), "ad-clicks-by-province": (AdClicksByProvinceJob, AD_CLICKS)}
+    printed = []
+    for name, (job_type, log) in jobs.items():
+        job = replay(job_type, spark, log.lines_feed(data_dir), console=True, preview=preview)
+        for label, table in job.outputs_by_label().items():
+            entries = table.entries()
+            text = as_json(*entries.drop("batch").columns).alias("text")
+            printed.append(entries.select(F.lit(name).alias("job"), F.lit(label).alias("label"), "batch", text))
+    return union_all(printed)

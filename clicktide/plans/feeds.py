@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktide import reports
 from clicktide.analytics import quality
+from clicktide.functions.time import DAY_S
 from clicktide.plans.sql_parts import (
     HIGH_MARK,
     PARSED_ACCESS,
@@ -17,6 +18,8 @@ from clicktide.plans.sql_parts import (
 )
 from clicktide.session import new_work_folder
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, SEQUENCED_LOGS, EventLog
+from clicktide.streaming.archive import BehaviorArchiveJob
+from clicktide.streaming.file_drop import export_and_ingest
 from clicktide.streaming.replay import replay
 from clicktide.streaming.transport import DedupeEventsJob, IngestJob, LandMessagesJob, PublishBehaviorJob
 
@@ -97,6 +100,33 @@ PUBLISH_BEHAVIOR_JOB_SQL = r"""
 """
 
 
+def text_files_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The behavior events exported to text files in three deliveries, the last a year old, and ingested again."""
+    store = store or new_work_folder(spark, "text-files")
+    job = export_and_ingest(BEHAVIOR.read(spark, data_dir), f"{store}/files", f"{store}/tables", (0, 0, 366 * DAY_S))
+    return job.result().selectExpr("user_id", "item_id", "category_id", "behavior", "unix_seconds(ts) AS epoch_s")
+
+
+TEXT_FILES_JOB_SQL = r"""
+    SELECT user_id, item_id, category_id, coalesce(behavior, '') AS behavior, epoch_s FROM behavior_events
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND epoch_s BETWEEN 0 AND 9999999999
+      AND NOT regexp_matches(coalesce(behavior, ''), '[,\r\n]')
+"""
+
+
+def behavior_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive by day of the stored behavior events and the streamed lines, after merging its small files."""
+    options = {"archive": BEHAVIOR.feed(data_dir).path, "merge_every": 2}
+    return replay(BehaviorArchiveJob, spark, BEHAVIOR.lines_feed(data_dir), deliveries=3, **options).result()
+
+
+BEHAVIOR_ARCHIVE_JOB_SQL = f"""
+    SELECT *, CASE WHEN epoch_s BETWEEN 0 AND 9999999999 THEN DATE '1970-01-01' + (epoch_s // 86400)::INTEGER END AS event_day
+    FROM (SELECT 'behavior_events' AS source, seq, user_id, item_id, category_id, behavior, epoch_s FROM behavior_events
+          UNION ALL SELECT DISTINCT 'behavior_lines', * FROM ({valid(PARSED_BEHAVIOR)}))
+"""
+
+
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the behavior topic landed once, despite redelivery."""
     return replay(LandMessagesJob, spark, BEHAVIOR.lines_feed(data_dir)).result()

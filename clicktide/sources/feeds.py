@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from clicktide.operators.ordered import RowOrder, earlier_sum
 from clicktide.session import materialize
 from clicktide.sources.files import SharedPath
 
@@ -93,7 +94,7 @@ class KafkaTopic:
         return {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.topic}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as ``seq`` and ``line``."""
+        """The messages, as :func:`decode_records` gives them."""
         return decode_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
@@ -102,13 +103,22 @@ class KafkaTopic:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Turn Kafka records into lines.
+    """Turn Kafka records into a ``line``, the ``arrival_us`` of its timestamp, and a ``record_id``.
 
-    ``seq`` is unique, the same on every delivery and rises with the offset. Partitions interleave by offset, which
-    is the arrival order as far as they fill evenly.
+    The id is unique and the same on every delivery. It says nothing about the order between partitions, whose offsets
+    cannot be compared, so the lines have no ``seq`` until :func:`number_records` is applied to a batch.
     """
-    seq = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
-    return records.select(seq.alias("seq"), F.col("value").cast("string").alias("line"))
+    return records.select(
+        F.col("value").cast("string").alias("line"),
+        F.unix_micros("timestamp").alias("arrival_us"),
+        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")).alias("record_id"),
+    )
+
+
+def number_records(records: DataFrame, first_seq: int = 0) -> DataFrame:
+    """Give decoded records consecutive ``seq`` values in the order of their timestamps, and then of their ids."""
+    numbered = RowOrder.of(records, (), ("arrival_us", "record_id")).running(records, seq=earlier_sum(F.lit(1)))
+    return numbered.select((F.col("seq") + first_seq).alias("seq"), "line")
 
 
 def with_scan_order(lines: DataFrame) -> DataFrame:
@@ -124,13 +134,11 @@ def split_offsets(scanned: DataFrame, first_seq: int = 0) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Give text lines consecutive ``seq`` values without shuffling them.
-
-    The offsets are no larger than the list of splits, which Spark holds in memory to plan the scan.
-    """
-    return scanned.join(F.broadcast(offsets), list(_SPLIT)).selectExpr("scan_order + shift AS seq", "line")
+    """Give text lines consecutive ``seq`` values. They are not shuffled if Spark finds the offsets small."""
+    return scanned.join(offsets, list(_SPLIT)).selectExpr("scan_order + shift AS seq", "line")
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark passes over any file that is a week older than the newest that it has seen.
+    reader = spark.readStream.option("maxFileAge", "1000000d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 
@@ -17,12 +19,13 @@ class SharedPath:
         """Whether the path exists and is not a folder."""
         return self._files.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+    def names(self, inside: str | None = None) -> list[str]:
+        """The names in this folder, or in a folder ``inside`` it; none if that does not exist."""
+        folder = self._child(inside) if inside else self._path
+        if not self._files.exists(folder):
             return []
         # Joined in the JVM, because a call per entry would slow a job down as its batches add up.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
         entries = getattr(self._jvm, "org.apache.commons.collections4.IteratorUtils").getIterator(paths)
         listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(entries, "\r\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
@@ -41,6 +44,11 @@ class SharedPath:
         if self._files.exists(target) or not self._files.rename(self._child(name), target):
             raise OSError(f"Cannot publish {target.toString()}. Is another job writing to the same output?")
 
+    def date_back(self, age_s: int) -> None:
+        """Make the entries of this folder look that many seconds old."""
+        for name in self.names():
+            self._files.setTimes(self._child(name), round((time.time() - age_s) * 1000), -1)
+
     def remove(self, name: str) -> None:
         """Remove an entry of this folder with all that it holds."""
         self._files.delete(self._child(name), True)

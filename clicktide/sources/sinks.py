@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
+import sys
+import threading
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.session import new_work_folder
 
+_CONSOLE = threading.Lock()
+
 
 def write_results(
-    results: DataFrame, path: str | None = None, label: str | None = None, file_format: str = "parquet"
+    results: DataFrame,
+    path: str | None = None,
+    label: str | None = None,
+    file_format: str = "parquet",
+    preview: int | None = None,
 ) -> StreamingQuery | None:
-    """Write a table or an append-only stream to ``path``, or show its first rows if there is no path.
+    """Write a table or an append-only stream to ``path``, or without a path print all its rows or a ``preview``.
 
     ``label`` becomes a leading column that tells several outputs of one job apart. An existing table is never
     replaced. A stream keeps its position inside ``path``, resumes from there, and is returned as a running query.
     """
+
+    def show(rows: DataFrame, *_: int) -> None:
+        return print_rows(rows) if preview is None else rows.show(preview, truncate=False)
+
     if label is not None:
         results = results.select(F.lit(label).alias("label"), "*")
-    if results.isStreaming:
-        checkpoint = f"{path}/_checkpoint" if path else new_work_folder(results.sparkSession, "console")
-        return results.writeStream.start(path, file_format if path else "console", checkpointLocation=checkpoint)
+    if not results.isStreaming:
+        return results.write.save(path, file_format) if path else show(results)
     if path:
-        results.write.save(path, file_format)
-    else:
-        results.show(truncate=False)
-    return None
+        return results.writeStream.start(path, file_format, checkpointLocation=f"{path}/_checkpoint")
+    return results.writeStream.foreachBatch(show).start(checkpointLocation=new_work_folder(results.sparkSession, "console"))
+
+
+def as_json(*columns: str) -> Column:
+    """Columns as one line of JSON, nulls included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def print_rows(rows: DataFrame, prefix: str = "", preview: int | None = None) -> None:
+    """Print each row as a line of JSON, one partition at a time. A ``preview`` ends by saying how many it left out."""
+    lines = rows.select(as_json("*"))
+    with _CONSOLE:
+        for (line,) in lines.toLocalIterator() if preview is None else lines.take(preview):
+            print(f"{prefix}{line}")
+        if preview is not None and (left_out := rows.count() - preview) > 0:
+            print(f"{prefix}... and {left_out} more")
+        sys.stdout.flush()
 
 
 def write_record(spark: SparkSession, path: str, values: Mapping[str, object]) -> None:

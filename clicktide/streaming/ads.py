@@ -198,7 +198,7 @@ class ClickPurchaseJob(BatchwiseJob):
     def process(self, events: DataFrame, batch_id: int) -> None:
         self.history.append(events, batch_id)
         fresh = self.history.batch(batch_id)
-        earlier = self.history.near(fresh, batch_id, reach=self.within_s)
+        earlier = self.history.near(fresh, batch_id, ["user_id"], self.within_s)
         of_new_clicks = click_purchase_matches(fresh.where(~is_purchase()), fresh.unionByName(earlier), self.within_s)
         of_old_clicks = click_purchase_matches(earlier.where(~is_purchase()), fresh, self.within_s)
         self.matches.append(of_new_clicks.unionByName(of_old_clicks), batch_id)

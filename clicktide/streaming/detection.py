@@ -10,21 +10,23 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.changelog import as_changes, net_changes
+from clicktide.operators.changelog import apply_changelog, as_changes, net_changes
 from clicktide.operators.joins import union_all
 from clicktide.session import cached
-from clicktide.streaming.job import BatchwiseJob
-from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, Extent, append_all
+from clicktide.streaming.clocks import ConfirmedClock
+from clicktide.streaming.extents import Extent
+from clicktide.streaming.job import FINAL_BATCH, BatchwiseJob
+from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, append_all
 
 
 @dataclass
 class DetectorJob(BatchwiseJob):
-    """Keeps the changelog ``results`` equal to what a batch detector finds in all events so far.
+    """Appends each finding of a batch detector to ``results`` once, and what later overturns it to ``corrections``.
 
     A micro-batch can only change findings of its own keys, close to its own times. The detector runs on that stretch
     of the stored events with and without the batch, and the difference is the change. A finding waits until event
-    time is ``delay_s`` past the moment that decides it, so ordinary disorder never shows in the output. If an event
-    comes later still and overturns a published finding, that finding is retracted.
+    time is ``delay_s`` past the moment that decides it, so ordinary disorder never shows in the output. An event that
+    comes later still counts too: the changelog ``corrections`` then retracts or replaces the published finding.
     """
 
     within_s: int
@@ -33,6 +35,8 @@ class DetectorJob(BatchwiseJob):
     keys: ClassVar[tuple[str, ...]]
     event_schema: ClassVar[str]
     result_schema: ClassVar[str]
+    # The arrival position that names a finding.
+    finding_id: ClassVar[str] = "seq"
 
     @abstractmethod
     def detect(self, events: DataFrame) -> DataFrame:
@@ -47,31 +51,45 @@ class DetectorJob(BatchwiseJob):
         return self.within_s
 
     def declare_tables(self) -> None:
-        self.results = ChangelogTable(self.spark, self.path("results"), self.result_schema)
-        self.waiting = CarriedTable(self.spark, self.path("_state/waiting"), self.results.schema)
+        self.results = BatchTable(self.spark, self.path("results"), self.result_schema, extent=self.finding_id)
+        self.corrections = ChangelogTable(self.spark, self.path("corrections"), self.result_schema, self.finding_id)
+        self.waiting = CarriedTable(self.spark, self.path("_state/waiting"), self.corrections.schema)
         self.history = BatchTable(self.spark, self.path("_state/events"), self.event_schema, extent="epoch_s")
+        self.clock = ConfirmedClock(self.spark, self.path("_state/clock"))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         self.history.append(events, batch_id)
-        extents = self.history.extents()
-        if batch_id not in extents:
+        now_s = self.clock.advance(self.history.batch(batch_id), batch_id)
+        if now_s is None:
             return
-        now_s = max(extent.high for other, extent in extents.items() if other <= batch_id)
         is_due = self.decided_s() < F.lit(now_s - self.delay_s)
         with cached(self._unpublished_changes(batch_id)) as changes:
-            append_all({self.results: changes.where(is_due), self.waiting: changes.where(~is_due)}, batch_id)
+            append_all(self._sorted_out(changes.where(is_due), batch_id) | {self.waiting: changes.where(~is_due)}, batch_id)
 
     def flush(self, batch_id: int) -> None:
-        self.results.append(self.waiting.before(batch_id), batch_id)
+        append_all(self._sorted_out(self.waiting.before(batch_id), batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.results.read()
+        """The published findings with all corrections applied."""
+        if not self.corrections.has_rows_before(FINAL_BATCH + 1):
+            return self.results.read()
+        return apply_changelog(as_changes(self.results.read(), True).union(self.corrections.entries().drop("batch")))
+
+    def _sorted_out(self, changes: DataFrame, batch_id: int) -> dict[BatchTable, DataFrame]:
+        """The changes by their table: those to a finding that was published before are corrections."""
+        if not self.results.has_rows_before(batch_id):
+            return {self.results: changes}
+        published = self.results.near(changes, batch_id, [self.finding_id])
+        return {
+            self.results: changes.join(published, self.finding_id, "left_anti"),
+            self.corrections: changes.join(published, self.finding_id, "left_semi"),
+        }
 
     def _unpublished_changes(self, batch_id: int) -> DataFrame:
         fresh = self.history.batch(batch_id)
         if not self.history.has_rows_before(batch_id):
             return as_changes(self.detect(fresh), True)
-        keys, times = fresh.select(*self.keys), self.history.touched_by(fresh)
+        keys, times = fresh.select(*self.keys), self.history.extents_of(batch_id)
         context = self.history.overlapping(times, batch_id, keys, self.reach_s(keys, times, batch_id))
         # Findings at the edge of the context may be wrong, but in the same way with and without the batch.
         before = as_changes(self.detect(context), False)

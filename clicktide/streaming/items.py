@@ -22,9 +22,10 @@ from clicktide.session import cached
 from clicktide.sources.feeds import TableFeed
 from clicktide.sources.logs import BEHAVIOR
 from clicktide.sources.views import register_events
-from clicktide.streaming.job import BatchwiseJob, EventClock, StreamJob
+from clicktide.streaming.clocks import EventClock
+from clicktide.streaming.job import BatchwiseJob, StreamJob
 from clicktide.streaming.tables import BatchTable, ChangelogTable, append_all
-from clicktide.streaming.windowing import Leaderboard, OpenWindows, SpanHistory
+from clicktide.streaming.windowing import Leaderboard, OpenWindows, SpanHistory, ranked_keys
 
 _BOARD_SCHEMA = "window_end_ms bigint, row_num bigint, item_id bigint, cnt bigint"
 
@@ -47,6 +48,7 @@ class HotItemsJob(BatchwiseJob):
 
     def declare_tables(self) -> None:
         self.leaderboard = Leaderboard(self.spark, self.output, "item_id", "bigint", ITEM_LABELS)
+        self.reports = self.leaderboard.reports
         self.views = SpanHistory(self.spark, self.path("_state/views"), "item_id bigint")
 
     def backfill(self, batch_id: int) -> None:
@@ -61,7 +63,8 @@ class HotItemsJob(BatchwiseJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         windows = Sliding(self.window_s, self.slide_s)
-        spans = self.views.revise(compact_spans(event_spans(events, windows), ["item_id"]), batch_id)
+        rivals = ranked_keys(self.leaderboard, "item_id", windows, batch_id)
+        spans = self.views.revise(compact_spans(event_spans(events, windows), ["item_id"]), batch_id, rivals)
         self.leaderboard.append(top_n_of_spans(spans, "item_id", windows, self.top_n), batch_id)
 
     def result(self) -> DataFrame:
@@ -96,7 +99,8 @@ class HotItemsSqlJob(StreamJob):
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Publish the changes that one micro-batch of the view causes. Safe to repeat."""
         windows = Sliding(self.window_s, self.slide_s)
-        spans = self.views.revise(view_spans_sql(events, windows), batch_id)
+        rivals = ranked_keys(self.changes, "item_id", windows, batch_id)
+        spans = self.views.revise(view_spans_sql(events, windows), batch_id, rivals)
         with cached(rank_spans_sql(spans, windows, self.top_n)) as boards:
             changes = retract_changelog(self.changes.near(boards, batch_id, ["window_end_ms"]), boards)
             self.changes.append(changes.sortWithinPartitions("is_add", "window_end_ms", "row_num"), batch_id)

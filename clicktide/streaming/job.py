@@ -8,11 +8,12 @@ correction for an event of any age, or a hot key spread over many tasks.
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import Field, dataclass, field, fields
-from typing import ClassVar, Self
+from typing import ClassVar, Self, TypeVar
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicktide.session import cached, concurrently, session_defaults
-from clicktide.sources.feeds import Feed, number_lines, split_offsets, with_scan_order
+from clicktide.sources.feeds import Feed, number_lines, number_records, split_offsets, with_scan_order
 from clicktide.sources.files import SharedPath
 from clicktide.sources.lines import doubtful_lines, parse_lines, rejected_lines, valid_events
 from clicktide.sources.logs import EventLog
+from clicktide.sources.sinks import print_rows
 from clicktide.streaming.options import check_options
-from clicktide.streaming.tables import BatchTable, Marks
+from clicktide.streaming.tables import BatchTable, CarriedTable, Marks, UpsertTable
 from clicktide.streaming.watermarks import watermark_bounded
 
 # Batch ids for work before the first micro-batch and after the last.
 BACKFILL_BATCH = -1
 FINAL_BATCH = 1 << 62
 
+Table = TypeVar("Table", bound=BatchTable)
+
 _CHECKPOINTS = "_checkpoints"
 _FINISHED = "_FINISHED"
 _STATE_STORE_DEFAULTS = {
@@ -42,35 +46,20 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-class EventClock:
-    """The greatest event time that a job has seen, batch by batch."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._marks = Marks(spark, path)
-
-    def before(self, batch_id: int) -> int | None:
-        """The clock at the start of a batch; ``None`` until a timed event has come."""
-        return self._marks.before(batch_id)
-
-    def advance(self, events: DataFrame, batch_id: int) -> int | None:
-        """Record and return the clock after a batch."""
-        now_s = events.agg(F.greatest(F.max("epoch_s"), F.lit(self.before(batch_id)))).first()[0]
-        if now_s is not None:
-            self._marks.put(batch_id, now_s)
-        return now_s
-
-
 @dataclass
 class StreamJob(ABC):
     """A job from a ``feed`` of lines or typed events to tables under ``output``.
 
     Checkpoints and state live under ``output`` too, so a new job object with the same arguments resumes where the
-    last one stopped, without lost or doubled output. Bad lines go to the table ``rejected``.
+    last one stopped, without lost or doubled output. Bad lines go to the table ``rejected``. With ``console``, the rows
+    of each output are also printed under its name as they are published: all of them, or a ``preview`` of each batch.
     """
 
     spark: SparkSession
     feed: Feed
     output: str
+    console: bool = field(default=False, kw_only=True)
+    preview: int | None = field(default=None, kw_only=True)
 
     log: ClassVar[EventLog]
     # The inputs that the job can read: text files, tables or topics of lines, and tables of typed events.
@@ -81,6 +70,8 @@ class StreamJob(ABC):
         self.rejected = BatchTable(self.spark, self.path("rejected"), "seq bigint, line string, reason string")
         self._lines_read = Marks(self.spark, self.path("_state/lines_read"))
         self.declare_tables()
+        for table in self.outputs_by_label().values() if self.console else ():
+            table.on_publish = self._print_batch
 
     @classmethod
     def options(cls) -> list[Field]:
@@ -127,6 +118,9 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        if every_s is None:
+            # Spark has committed the last batch, so no retry needs the state from before it.
+            self._release_state(keep=1)
         return self
 
     def finish(self) -> Self:
@@ -135,8 +129,20 @@ class StreamJob(ABC):
             self.run()
             SharedPath(self.spark, self.output).touch(_FINISHED)
         self.flush(FINAL_BATCH)
+        self._release_state(keep=0)
         return self
 
+    def outputs_by_label(self) -> dict[str, BatchTable]:
+        """The tables that are meant for readers, by the name of their folder."""
+        tables = (table for table in self._tables(BatchTable) if not table.path.startswith(self.path("_state")))
+        return {_label(table): table for table in tables}
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that earlier runs left and that nothing will read again. A job deletes only what its own run wrote."""
+        keep = 0 if self.is_finished() else 2
+        state = [folder for table in self._tables(CarriedTable) for folder in table.superseded(keep)]
+        return state + [folder for table in self._tables(UpsertTable) for folder in table.snapshots.superseded()]
+
     def is_finished(self) -> bool:
         """Whether the input was declared ended."""
         return SharedPath(self.spark, self.output).holds(_FINISHED)
@@ -155,11 +161,17 @@ class StreamJob(ABC):
 
     @contextmanager
     def numbered(self, lines: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """A micro-batch of lines with ``seq``. Lines from text files continue the numbering of the batch before."""
+        """A micro-batch of lines with ``seq``. Those from files or topics continue the numbering of the batch before."""
         if "seq" in lines.columns:
             yield lines
             return
-        first_seq, scanned = self._lines_read.before(batch_id) or 0, with_scan_order(lines)
+        (first_seq,) = self._lines_read.before(batch_id) or (0,)
+        if "record_id" in lines.columns:
+            with cached(lines) as records:
+                self._lines_read.put(batch_id, first_seq + records.count())
+                yield number_records(records, first_seq)
+            return
+        scanned = with_scan_order(lines)
         with cached(split_offsets(scanned, first_seq)) as offsets:
             self._lines_read.put(batch_id, first_seq + offsets.agg(F.zeroifnull(F.sum("lines"))).first()[0])
             yield number_lines(scanned, offsets)
@@ -176,17 +188,27 @@ class StreamJob(ABC):
 
         return valid_events(self.parse(source)), {"rejected": source.writeStream.foreachBatch(reject)}
 
+    def _tables(self, kind: type[Table]) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, kind)]
+
+    def _release_state(self, keep: int) -> None:
+        for table in self._tables(CarriedTable):
+            table.release(keep)
+
+    def _print_batch(self, table: BatchTable, batch_id: int) -> None:
+        print_rows(table.batch(batch_id), f"{_label(table)}> ", self.preview)
+
     def _check_can_resume(self) -> None:
         if self.is_finished():
             raise RuntimeError(f"The job in {self.output} was finished and cannot take more input.")
-        fixed = {option.name: getattr(self, option.name) for option in self.options() if option.compare}
+        fixed = {option.name: _short(getattr(self, option.name)) for option in self.options() if option.compare}
         identity, folder = urlencode({"job": type(self).__name__, **fixed}), SharedPath(self.spark, self.path("_job"))
         if others := set(folder.names()) - {identity}:
             raise RuntimeError(f"{self.output} holds the state of {others.pop()}, which {identity} cannot continue.")
         # Without its checkpoint Spark numbers batches from 0 again, and each would be skipped as already published.
         if not SharedPath(self.spark, self.output).holds(_CHECKPOINTS):
-            for table in vars(self).values():
-                if isinstance(table, BatchTable) and set(table.batch_ids()) - {BACKFILL_BATCH}:
+            for table in self._tables(BatchTable):
+                if set(table.batch_ids()) - {BACKFILL_BATCH}:
                     raise RuntimeError(f"{table.path} has batches, but {self.output} has no checkpoint for them.")
         folder.touch(identity)
 
@@ -224,11 +246,9 @@ class BatchwiseJob(StreamJob):
 class AggregationJob(StreamJob):
     """A streaming aggregation whose changed rows go to the job's ``table`` after each micro-batch.
 
-    Without ``forget_after_s`` an event counts however late it is, and the state keeps a row for every result row.
-    With it, windows that far behind the latest event are dropped from the state and take no more events.
+    An event counts however late it is, so the state keeps a row for every result row.
     """
 
-    forget_after_s: int | None = field(default=None, compare=False)
     table: BatchTable = field(init=False, repr=False)
 
     @abstractmethod
@@ -237,7 +257,7 @@ class AggregationJob(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         events, writers = self.typed_stream()
-        updates = self.aggregate(watermark_bounded(events, self.forget_after_s))
+        updates = self.aggregate(watermark_bounded(events, None))
         return {"main": updates.writeStream.outputMode("update").foreachBatch(self._consume), **writers}
 
     def result(self) -> DataFrame:
@@ -249,3 +269,13 @@ class AggregationJob(StreamJob):
             updates.write.format("noop").mode("append").save()
         else:
             self.table.append(updates, batch_id)
+
+
+def _label(table: BatchTable) -> str:
+    return table.path.rstrip("/").rpartition("/")[2]
+
+
+def _short(value: object) -> str:
+    """An option's value for a file name: as it is, or as a digest if it is long, like a statement or a log's layout."""
+    text = str(value)
+    return text if len(text) <= 32 else hashlib.sha256(text.encode()).hexdigest()[:32]

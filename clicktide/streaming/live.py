@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from clicktide.analytics.items import TOP_ITEMS, item_views
 from clicktide.analytics.pages import PAGE_WINDOWS, TOP_PAGES, page_requests
-from clicktide.operators.windows import LAST_HOUR_EVERY_5_MINUTES, Sliding, event_spans, top_n_of_spans
+from clicktide.operators.windows import LAST_HOUR_EVERY_5_MINUTES, Sliding, clip_spans, event_spans, top_n_of_spans
 from clicktide.sources.logs import ACCESS, BEHAVIOR
-from clicktide.streaming.job import BatchwiseJob, EventClock
+from clicktide.streaming.clocks import ConfirmedClock
+from clicktide.streaming.job import BatchwiseJob
 from clicktide.streaming.tables import BatchTable
 from clicktide.streaming.windowing import OpenWindows
 
@@ -32,7 +33,7 @@ class _LiveLeaderboardJob(BatchwiseJob):
         schema = f"as_of_s bigint, window_end_ms bigint, row_num bigint, {self.key} {self.key_type}, cnt bigint"
         self.refreshes = BatchTable(self.spark, self.path("refreshes"), schema)
         self.open_windows = OpenWindows(self.spark, self.path("_state/open_windows"), self.key, self.key_type)
-        self.clock = EventClock(self.spark, self.path("_state/clock"))
+        self.clock = ConfirmedClock(self.spark, self.path("_state/clock"))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         now_s = self.clock.advance(events, batch_id)
@@ -41,7 +42,9 @@ class _LiveLeaderboardJob(BatchwiseJob):
         windows = Sliding(self.window_s, self.slide_s)
         spans = self.open_windows.extended_by(event_spans(events, windows), batch_id)
         self.open_windows.append(self.open_windows.still_open(spans, now_s // self.slide_s + 1), batch_id)
-        boards = top_n_of_spans(self.open_windows.batch(batch_id), self.key, windows, self.top_n)
+        # An event from far ahead of the clock stays in the state, and counts when its windows begin.
+        begun = clip_spans(self.open_windows.batch(batch_id), last=(now_s + self.window_s) // self.slide_s)
+        boards = top_n_of_spans(begun, self.key, windows, self.top_n)
         self.refreshes.append(boards.withColumn("as_of_s", F.lit(now_s)), batch_id)
 
     def latest(self) -> DataFrame:

@@ -24,9 +24,11 @@ from clicktide.functions.predicates import any_of, is_failed_login
 from clicktide.operators.lateness import with_high_mark
 from clicktide.session import cached
 from clicktide.sources.logs import LOGINS
+from clicktide.streaming.clocks import EventClock
 from clicktide.streaming.detection import DetectorJob
-from clicktide.streaming.job import BatchwiseJob, EventClock
-from clicktide.streaming.tables import BatchTable, CarriedTable, Extent, append_all
+from clicktide.streaming.extents import Extent
+from clicktide.streaming.job import BatchwiseJob
+from clicktide.streaming.tables import BatchTable, CarriedTable, UpsertTable, append_all
 
 _ATTEMPT = ("seq", "user_id", "login_state", "epoch_s")
 _ATTEMPT_SCHEMA = "seq bigint, user_id bigint, login_state string, epoch_s bigint"
@@ -37,7 +39,7 @@ _WARNING_SCHEMA = "seq bigint, user_id bigint, first_fail_s bigint, last_fail_s
 class LoginFailPairsJob(BatchwiseJob):
     """Append a warning to ``warnings`` as soon as a failure directly follows another in arrival order.
 
-    The state is one row for each user whose latest attempt failed.
+    The state is the latest attempt of each user who has failed. A batch writes only those of its own users.
     """
 
     within_s: int = PAIR_WITHIN_S
@@ -47,20 +49,21 @@ class LoginFailPairsJob(BatchwiseJob):
 
     def declare_tables(self) -> None:
         self.warnings = BatchTable(self.spark, self.path("warnings"), _WARNING_SCHEMA)
-        self.last_failures = CarriedTable(self.spark, self.path("_state/last_failures"), _ATTEMPT_SCHEMA)
+        self.last_attempts = UpsertTable(self.spark, self.path("_state/last_attempts"), _ATTEMPT_SCHEMA, ["user_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return user_attempts(events).select(*_ATTEMPT)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        carried, active = self.last_failures.before(batch_id), events.select("user_id").distinct()
-        earlier, idle = (carried.join(active, "user_id", how) for how in ("left_semi", "left_anti"))
+        earlier = self.last_attempts.before(batch_id, events.select("user_id")).where(is_failed_login())
         attempts = events.selectExpr("*", "1 AS fresh").unionByName(earlier.selectExpr("*", "0 AS fresh"))
-        latest = attempts.groupBy("user_id").agg(F.expr("max(struct(fresh, seq, login_state, epoch_s)) AS latest"))
-        failing = latest.select("user_id", "latest.*").where(is_failed_login()).drop("fresh")
+        users = attempts.groupBy("user_id").agg(
+            F.expr("max(struct(fresh, seq, login_state, epoch_s)) AS latest"), F.expr("min(fresh) = 0 AS was_failing")
+        )
+        changed = users.select("user_id", "was_failing", "latest.*").where(is_failed_login() | F.col("was_failing"))
         outputs = {
             self.warnings: login_fail_pairs(attempts, self.within_s, order=("fresh", "seq")),
-            self.last_failures: failing.unionByName(idle),
+            self.last_attempts: changed,
         }
         append_all(outputs, batch_id)
 
@@ -89,6 +92,7 @@ class LoginFailSequenceJob(_LoginDetectorJob):
 
     within_s: int = SEQUENCE_WITHIN_S
 
+    finding_id = "first_seq"
     result_schema = (
         "first_seq bigint, second_seq bigint, third_seq bigint, user_id bigint, "
         "first_fail_s bigint, last_fail_s bigint, warning_msg string"

@@ -17,14 +17,17 @@ MEANINGS = {
     "delay_s": "seconds to wait for events that are out of order",
     "destination": "topic to publish to instead of the folder of messages",
     "fails": "consecutive failures that make a streak",
-    "forget_after_s": "seconds after which a window is dropped from the state and takes no more events",
     "gap_s": "most idle seconds within a session",
     "lateness_s": "seconds for which a window that has fired still takes events",
     "log": "the log that the lines belong to",
+    "longest_window_s": "most seconds that a window of the statement spans",
+    "merge_every": "micro-batches between two merges of small files",
     "min_fails": "fewest failures that make a burst",
     "sketch_lg_size": "binary logarithm of a sketch's size in bytes",
     "slide_s": "seconds between the ends of windows",
+    "statement": "Spark SQL that ranks within time windows and returns window_end_ms",
     "strict": "fail on a bad line instead of setting it aside",
+    "target_file_bytes": "size of the files that a merge writes",
     "time_zone": "zone of calendar days, and of times that are written as text",
     "top_n": "ranks per window",
     "view": "name of the SQL view of the feed",
@@ -32,7 +35,7 @@ MEANINGS = {
     "within_s": "the pattern's time limit in seconds",
 }
 
-_POSITIVE = ("bits", "fails", "min_fails", "top_n", "window_s")
+_POSITIVE = ("bits", "fails", "longest_window_s", "merge_every", "min_fails", "target_file_bytes", "top_n", "window_s")
 
 
 def check_options(spark: SparkSession, values: Mapping[str, object]) -> None:

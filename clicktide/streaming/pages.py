@@ -19,7 +19,8 @@ from clicktide.operators.windows import Sliding, compact_spans, top_n_of_spans,
 from clicktide.session import cached
 from clicktide.sources.lines import parse_lines
 from clicktide.sources.logs import ACCESS
-from clicktide.streaming.job import BatchwiseJob, EventClock
+from clicktide.streaming.clocks import EventClock
+from clicktide.streaming.job import BatchwiseJob
 from clicktide.streaming.tables import BatchTable, UpsertTable, append_all
 from clicktide.streaming.windowing import Leaderboard, OpenWindows
 
@@ -106,6 +107,7 @@ class HotPagesJob(UrlCountsJob):
         super().declare_tables()
         self.requests = BatchTable(self.spark, self.path("data"), self.log.schema)
         self.leaderboard = Leaderboard(self.spark, self.output, "url", "string", PAGE_LABELS)
+        self.reports = self.leaderboard.reports
 
     def further_outputs(self, events: DataFrame, spans: DataFrame) -> dict[BatchTable, DataFrame]:
         return {self.requests: events, self.leaderboard: top_n_of_spans(spans, "url", self.rule.windows, self.top_n)}

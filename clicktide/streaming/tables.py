@@ -1,8 +1,8 @@
 """Idempotent ``foreachBatch`` sinks: Parquet tables with one folder, ``batch=<id>``, per micro-batch.
 
-A batch is written under a hidden name and then renamed, so readers see all of it or nothing, and a batch that Spark
-repeats after a failure finds its folder and is skipped. Nothing is ever overwritten. Like Spark's own streaming
-checkpoints, this needs a file system with atomic renames.
+A batch is written under a hidden name, renamed, and last of all marked as published. A batch that Spark repeats after
+a failure is skipped if it has the mark, and written again if not, so a rename that an object store left half done
+loses nothing. Nothing is ever overwritten.
 
 Jobs keep their state in such tables too. They read only batches *before* the current one, so a repeated batch
 starts from the same state and computes the same output.
@@ -11,65 +11,50 @@ starts from the same state and computes the same output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide.operators.changelog import apply_changelog
-from clicktide.operators.joins import lookup
+from clicktide.operators.joins import lookup, matching
 from clicktide.session import concurrently
 from clicktide.sources.files import SharedPath
+from clicktide.streaming.extents import Extent, ExtentIndex
 
 ExtentColumns = str | tuple[str, str] | None
 
+_PUBLISHED = "_PUBLISHED"
 _EXTENT_CELLS = 64
-
-
-class Extent(NamedTuple):
-    """The least and the greatest value, usually a time, that some rows are about."""
-
-    low: int
-    high: int
-
-    def widened(self, reach: int) -> Extent:
-        """This extent and ``reach`` more on either side."""
-        return Extent(self.low - reach, self.high + reach)
-
-    def overlaps(self, other: Extent) -> bool:
-        """Whether the two have a value in common."""
-        return self.low <= other.high and other.low <= self.high
+_BATCHES_PER_SNAPSHOT = 64
 
 
 class Marks:
-    """A few integers per batch, kept in the names of empty files so that one listing reads them all."""
+    """A few integers per batch, kept in the name of an empty file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = SharedPath(spark, path)
 
     def put(self, batch_id: int, *values: int) -> None:
         """Record a batch's values."""
-        self._folder.touch("_".join(map(str, (batch_id, *values))))
-
-    def all(self) -> dict[int, tuple[int, ...]]:
-        """The values of every batch that has some."""
-        parsed = (tuple(map(int, name.split("_"))) for name in self._folder.names())
-        return {batch_id: tuple(values) for batch_id, *values in parsed}
+        self._folder.touch(f"{batch_id}/{'_'.join(map(str, values))}")
 
-    def before(self, batch_id: int) -> int | None:
-        """The first value of the latest earlier batch, if any."""
-        earlier = {other: values for other, values in self.all().items() if other < batch_id}
-        return earlier[max(earlier)][0] if earlier else None
+    def before(self, batch_id: int) -> tuple[int, ...]:
+        """The values of the latest earlier batch that has some. History is listed only if that is not the last one."""
+        names = self._folder.names(str(batch_id - 1))
+        if not names and (earlier := [other for other in map(int, self._folder.names()) if other < batch_id]):
+            names = self._folder.names(str(max(earlier)))
+        return tuple(map(int, names[0].split("_"))) if names else ()
 
 
 class BatchTable:
     """An append-only table.
 
     ``extent`` names the integer column with a row's time, or the two in which its time range starts and ends. The table
-    then remembers each batch's range, and :meth:`near` opens only the folders that matter, not the whole history.
+    then indexes each batch's ranges, and :meth:`near` opens only the folders that matter, not the whole history.
+    ``partition_by`` gives each batch a folder per value of that column.
     """
 
     def __init__(
@@ -79,38 +64,43 @@ class BatchTable:
         schema: str,
         extent: ExtentColumns = None,
         file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self.on_publish: Callable[[BatchTable, int], None] | None = None
         self._fields = StructType.fromDDL(schema).fields
         self._extent = (extent, extent) if isinstance(extent, str) else extent
-        self._format = file_format
+        self._format, self._partition_by = file_format, partition_by
         self._folder = SharedPath(spark, path)
-        self._extents = Marks(spark, f"{path}/_extents")
+        self._index = ExtentIndex(spark, f"{path}/_extents")
+        self._latest_extents: dict[int, list[Extent]] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Publish the rows as a batch, unless that batch is there already."""
         if self.has_batch(batch_id):
             return
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._fields))
-        observation, hidden = Observation(), f"_writing-{uuid.uuid4().hex}"
+        observation, name, attempt = Observation(), f"batch={batch_id}", uuid.uuid4().hex
         if self._extent:
             rows = rows.observe(observation, *self._extent_bounds())
-        rows.write.save(f"{self.path}/{hidden}", self._format)
+        rows.write.save(f"{self.path}/_writing-{attempt}", self._format, partitionBy=self._partition_by)
+        if self._folder.holds(name):
+            self._folder.rename(name, f"_unfinished-{attempt}")
+        self._folder.rename(f"_writing-{attempt}", name)
         if self._extent and observation.get["low"] is not None:
-            self._extents.put(batch_id, *Extent(**observation.get))
-        self._folder.rename(hidden, f"batch={batch_id}")
+            self._index_batch(batch_id, Extent(**observation.get))
+        self._folder.touch(f"{name}/{_PUBLISHED}")
+        if self.on_publish:
+            self.on_publish(self, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch is published."""
-        return self._folder.holds(f"batch={batch_id}")
+        return self._folder.holds(f"batch={batch_id}/{_PUBLISHED}")
 
     def batch_ids(self) -> list[int]:
-        """The published batches, in order."""
-        return sorted(int(name.removeprefix("batch=")) for name in self._folder.names() if name.startswith("batch="))
-
-    def extents(self) -> dict[int, Extent]:
-        """The extent of every batch that has rows."""
-        return {batch_id: Extent(*bounds) for batch_id, bounds in self._extents.all().items()}
+        """The published batches, in order. Only the newest folder can be one that is not."""
+        ids = sorted(int(name.removeprefix("batch=")) for name in self._folder.names() if name.startswith("batch="))
+        return ids if not ids or self.has_batch(ids[-1]) else ids[:-1]
 
     def entries(self) -> DataFrame:
         """Every row as it was written, with its ``batch``."""
@@ -125,13 +115,17 @@ class BatchTable:
         batch_ids = self.batch_ids()
         return self._content(self._scan(batch_ids), len(batch_ids))
 
-    def touched_by(self, rows: DataFrame) -> list[Extent]:
-        """A few disjoint extents that cover ``rows``.
+    def extents_of(self, batch_id: int) -> list[Extent]:
+        """A few disjoint extents that cover a published batch."""
+        return self._latest_extents.get(batch_id) or self.touched_by(self.batch(batch_id))
+
+    def touched_by(self, rows: DataFrame, whole: Extent | None = None) -> list[Extent]:
+        """A few disjoint extents that cover ``rows``, whose ``whole`` extent may be known.
 
         One event with a wrong clock would stretch a single extent over the whole history, so the rows are bounded
         separately in each of a fixed number of cells.
         """
-        whole = Extent(*rows.agg(*self._extent_bounds()).first())
+        whole = whole or Extent(*rows.agg(*self._extent_bounds()).first())
         if whole.low is None:
             return []
         width = (whole.high - whole.low) // _EXTENT_CELLS + 1
@@ -148,14 +142,13 @@ class BatchTable:
     ) -> DataFrame:
         """The content before a batch that lies within ``reach`` of an extent and matches a row of ``keys``."""
         wanted = [extent.widened(reach) for extent in extents]
-        relevant = {batch_id for batch_id, own in self.extents().items() if any(map(own.overlaps, wanted))}
-        batch_ids = [batch_id for batch_id in self.batch_ids() if batch_id < before and batch_id in relevant]
+        batch_ids = sorted(batch_id for batch_id in self._index.batches(wanted) if batch_id < before)
         rows = self._scan(batch_ids)
         if batch_ids:
             start, end = self._extent
             rows = rows.where(" OR ".join(f"{start} <= {high} AND {end} >= {low}" for low, high in wanted))
             if keys is not None:
-                rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+                rows = matching(rows, keys)
         return self._content(rows, len(batch_ids))
 
     def near(self, rows: DataFrame, before: int, keys: Sequence[str] = (), reach: int = 0) -> DataFrame:
@@ -165,11 +158,18 @@ class BatchTable:
 
     def has_rows_before(self, batch_id: int) -> bool:
         """Whether an earlier batch of a table with an extent has rows."""
-        return any(other < batch_id for other in self.extents())
+        return self._index.has_batch_before(batch_id)
 
     def append_unseen(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Append one row for each combination of ``keys`` that no earlier batch has. The keys include the extent."""
-        self.append(lookup(rows.dropDuplicates(list(keys)), self.near(rows, batch_id), keys, "left_anti"), batch_id)
+        seen = self.near(rows, batch_id, keys)
+        self.append(lookup(rows.dropDuplicates(list(keys)), seen, keys, "left_anti"), batch_id)
+
+    def _index_batch(self, batch_id: int, whole: Extent) -> None:
+        # A coarse entry for the first batch spares a job, and costs any later search one folder at most.
+        if self.has_rows_before(batch_id):
+            self._latest_extents = {batch_id: self.touched_by(self.batch(batch_id), whole)}
+        self._index.put(batch_id, self._latest_extents.get(batch_id, [whole]))
 
     def _content(self, entries: DataFrame, batches: int) -> DataFrame:
         """What the entries of that many batches amount to."""
@@ -187,14 +187,76 @@ class BatchTable:
         return self.spark.read.load(folders, self._format, f"{self.schema}, batch bigint", basePath=self.path)
 
 
+class CarriedTable(BatchTable):
+    """State that each batch writes in full for the next one, so that what it leaves out is forgotten.
+
+    An object removes the versions that it wrote itself once they are superseded. It never removes another run's files,
+    so the last version of each earlier run stays on disk, unread, until its owner clears :meth:`superseded` away.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema)
+        self._written_here: list[int] = []
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The state that a batch starts from."""
+        earlier = [batch_id - 1] if self.has_batch(batch_id - 1) else self.batch_ids()
+        return self._scan([other for other in earlier if other < batch_id][-1:]).drop("batch")
+
+    def read(self) -> DataFrame:
+        """The latest state."""
+        return self._scan(self.batch_ids()[-1:]).drop("batch")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish the state after a batch. The version before it stays, since a retry of the batch starts from it."""
+        if not self.has_batch(batch_id):
+            super().append(rows, batch_id)
+            self._written_here.append(batch_id)
+            self.release(keep=2)
+
+    def release(self, keep: int) -> None:
+        """Remove the versions that this object wrote, except for the newest ``keep``."""
+        while len(self._written_here) > keep:
+            self._folder.remove(f"batch={self._written_here.pop(0)}")
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders of all versions but the newest ``keep``."""
+        batch_ids = self.batch_ids()
+        return [f"{self.path}/batch={batch_id}" for batch_id in batch_ids[: max(len(batch_ids) - keep, 0)]]
+
+
 class UpsertTable(BatchTable):
-    """A table in which a row replaces the earlier rows with its ``keys``. A batch holds each key at most once."""
+    """A table in which a row replaces the earlier rows with its ``keys``. A batch holds each key at most once.
+
+    At regular intervals the content is written to ``snapshots``, so a read merges a bounded number of batches.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], extent: ExtentColumns = None
     ) -> None:
         super().__init__(spark, path, schema, extent)
         self.keys = list(keys)
+        self.snapshots = CarriedTable(spark, f"{path}/_snapshots", schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish the rows as a batch, and take a snapshot of the batches before it if one is due."""
+        if batch_id > 0 and batch_id % _BATCHES_PER_SNAPSHOT == 0:
+            self.snapshots.append(self.before(batch_id), batch_id - 1)
+        super().append(rows, batch_id)
+
+    def read(self) -> DataFrame:
+        """Each key's latest row."""
+        return self.before(max(self.batch_ids(), default=0) + 1)
+
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The content that a batch starts from, or its rows that match a row of ``keys``."""
+        snapshot = [other for other in self.snapshots.batch_ids() if other < batch_id][-1:]
+        recent = snapshot and batch_id - snapshot[0] <= 2 * _BATCHES_PER_SNAPSHOT
+        published = filter(self.has_batch, range(snapshot[0], batch_id)) if recent else self.batch_ids()
+        later = [other for other in published if max(snapshot, default=other - 1) < other < batch_id]
+        entries = self._scan(later).unionByName(self.snapshots._scan(snapshot)) if snapshot else self._scan(later)
+        n_batches = len(snapshot) + len(later)
+        return self._content(matching(entries, keys) if n_batches and keys is not None else entries, n_batches)
 
     def add_counts(self, increments: DataFrame, batch_id: int) -> None:
         """Raise ``cnt`` of the keys in ``increments``, and publish their new totals."""
@@ -221,31 +283,6 @@ class ChangelogTable(BatchTable):
         return apply_changelog(changes) if batches > 1 else changes.where("is_add").drop("is_add")
 
 
-class CarriedTable(BatchTable):
-    """State that each batch writes in full for the next one, so that what it leaves out is forgotten."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema)
-        self._written_here: list[int] = []
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The state that a batch starts from."""
-        return self._scan([other for other in self.batch_ids() if other < batch_id][-1:]).drop("batch")
-
-    def read(self) -> DataFrame:
-        """The latest state."""
-        return self._scan(self.batch_ids()[-1:]).drop("batch")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Publish the state after a batch. Of the versions that this object wrote, keep only what a retry needs."""
-        if self.has_batch(batch_id):
-            return
-        super().append(rows, batch_id)
-        self._written_here.append(batch_id)
-        while len(self._written_here) > 2:
-            self._folder.remove(f"batch={self._written_here.pop(0)}")
-
-
 def append_all(outputs: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
     """Publish a batch in several tables at the same time."""
     spark = next(iter(outputs)).spark

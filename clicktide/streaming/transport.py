@@ -25,7 +25,7 @@ class IngestJob(BatchwiseJob):
     the zone in which an access log writes its times.
     """
 
-    log: EventLog = field(compare=False)
+    log: EventLog = field()
     strict: bool = field(default=False, compare=False)
     time_zone: str = "UTC"
 
@@ -91,7 +91,7 @@ class LandMessagesJob(StreamJob):
 
     def land(self, lines: DataFrame, batch_id: int) -> None:
         """Store the messages of a micro-batch whose position is new. Safe to repeat."""
-        with self.numbered(lines, batch_id) as messages:
+        with self.numbered(lines.withColumnRenamed("record_id", "seq"), batch_id) as messages:
             self.messages.append_unseen(messages, batch_id, ["seq"])
 
     def result(self) -> DataFrame:

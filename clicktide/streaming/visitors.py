@@ -98,9 +98,10 @@ class BitmapVisitorsJob(BatchwiseJob):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         word = ["window_end_ms", "word"]
-        stored = self.bitmaps.near(events.select(tumbling_end_ms(self.window_s)), batch_id)
+        touched = visitor_bitmaps(events, self.window_s, self.bits)
+        stored = self.bitmaps.near(touched, batch_id, word)
         already_set = stored.groupBy(*word).agg(F.bit_or("mask").alias("already_set"))
-        compared = visitor_bitmaps(events, self.window_s, self.bits).join(already_set, word, "left")
+        compared = touched.join(already_set, word, "left")
         new_bits = compared.withColumn("mask", F.expr("mask & ~zeroifnull(already_set)")).where("mask != 0")
         self.bitmaps.append(new_bits, batch_id)
         gained = self.bitmaps.batch(batch_id).groupBy("window_end_ms").agg(F.sum(F.bit_count("mask")).alias("cnt"))

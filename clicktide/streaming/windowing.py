@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import union_all
 from clicktide.operators.ranking import ReportLabels, leaderboard_report
 from clicktide.operators.windows import SPAN_SCHEMA, Sliding, clip_spans, compact_spans, event_spans, window_totals
+from clicktide.streaming.extents import Extent
 from clicktide.streaming.tables import BatchTable, CarriedTable, UpsertTable
 
+Rivals = Callable[[Sequence[Extent]], DataFrame]
+
+
+def ranked_keys(boards: BatchTable, key: str, windows: Sliding, batch_id: int) -> Rivals:
+    """For runs of windows, the keys that a table of boards ranks there before a batch."""
+    slide_ms = windows.slide_s * 1000
+    return lambda runs: boards.overlapping([Extent(a * slide_ms, b * slide_ms) for a, b in runs], batch_id).select(key)
+
 
 class SpanHistory(BatchTable):
     """The pre-aggregated spans of all batches, for windows that take events of any age. None of it is in memory."""
@@ -19,13 +27,23 @@ class SpanHistory(BatchTable):
     def __init__(self, spark: SparkSession, path: str, other_columns: str) -> None:
         super().__init__(spark, path, f"{other_columns}, {SPAN_SCHEMA}", extent=("first_window", "last_window"))
 
-    def revise(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's spans, and return all spans in the runs of windows they touch. ``fresh`` is 1 on its own."""
+    def revise(self, spans: DataFrame, batch_id: int, rivals: Rivals | None = None) -> DataFrame:
+        """Store a batch's spans, and return all spans in the runs of windows they touch. ``fresh`` is 1 on its own.
+
+        Counts only grow, so a ranking needs no keys but the batch's own and those that were on the boards. ``rivals``
+        gives the latter for the runs, and all other keys are then left out.
+        """
         self.append(spans, batch_id)
         fresh = self.batch(batch_id).withColumn("fresh", F.lit(1))
-        touched = self.touched_by(fresh) if self.has_rows_before(batch_id) else []
-        earlier = [clip_spans(self.overlapping([run], batch_id), *run).withColumn("fresh", F.lit(0)) for run in touched]
-        return union_all([fresh, *earlier])
+        if not (runs := self.extents_of(batch_id) if self.has_rows_before(batch_id) else []):
+            return fresh
+        keys = None
+        if rivals:
+            ranked = rivals(runs)
+            keys = ranked.union(fresh.select(*ranked.columns))
+        nearby = self.overlapping(runs, batch_id, keys).withColumn("run", F.explode(F.lit(list(map(list, runs)))))
+        earlier = clip_spans(nearby, F.col("run")[0], F.col("run")[1]).drop("run")
+        return fresh.unionByName(earlier.withColumn("fresh", F.lit(0)))
 
     def revised_counts(self, events: DataFrame, keys: Sequence[str], windows: Sliding, batch_id: int) -> DataFrame:
         """Add a batch of events, and return the new total of each key and window that it changes."""
@@ -58,7 +76,7 @@ class Leaderboard(UpsertTable):
 
     def __init__(self, spark: SparkSession, output: str, key: str, key_type: str, labels: ReportLabels) -> None:
         schema = f"window_end_ms bigint, row_num bigint, {key} {key_type}, cnt bigint"
-        super().__init__(spark, f"{output}/ranks", schema, ["window_end_ms", "row_num"])
+        super().__init__(spark, f"{output}/ranks", schema, ["window_end_ms", "row_num"], extent="window_end_ms")
         self.reports = UpsertTable(spark, f"{output}/reports", "window_end_ms bigint, report string", ["window_end_ms"])
         self._key, self._labels = key, labels
 

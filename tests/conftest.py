@@ -35,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_logs() -> str:
     """A data folder of realistic logs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

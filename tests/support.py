@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -96,3 +97,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int
         unexpected, missing = only_in("actual", "expected"), only_in("expected", "actual")
         assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
     return rows.num_rows
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """Fill a list, at the end of a block, with the shuffle rows that each task of each of its stages read."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextJobId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = (spark.sparkContext.statusTracker().getJobInfo(job) for job in range(first, context.dagScheduler().nextJobId()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 1000)
+        metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))
+        stages.append([own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined()])

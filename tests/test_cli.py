@@ -44,9 +44,32 @@ def test_a_query_keeps_its_table_in_the_store(spark, awkward_logs, tmp_path):
         run(spark, "query", "page_views", "--data", awkward_logs, "--store", tmp_path)
 
 
-def test_own_sql_is_shown(spark, awkward_logs, capsys):
-    run(spark, "sql", "SELECT max(login_state) FROM timed_login_events", "--data", awkward_logs, "--label", "mine")
+def test_own_sql_is_printed_whole_unless_a_preview_is_asked_for(spark, awkward_logs, capsys):
+    statement = "SELECT max(login_state) FROM timed_login_events"
+    run(spark, "sql", statement, "--data", awkward_logs, "--label", "mine", "--preview", 5)
     assert "|mine |success" in capsys.readouterr().out
+    run(spark, "sql", "SELECT * FROM range(30)", "--data", awkward_logs)
+    assert capsys.readouterr().out.split() == [f'{{"id":{number}}}' for number in range(30)]
+
+
+def test_a_job_prints_its_outputs_under_their_labels(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "clicks.csv").write_text("1,2,north,a,10\n1,2,south,b,11\nbad\nworse\n")
+    paths = ["--input", tmp_path / "in", "--output", tmp_path / "out"]
+    run(spark, "ad-clicks-by-province", *paths, "--cap", 1, "--slide-s", 3600, "--console", "--preview", 1)
+    printed = capsys.readouterr().out.splitlines()
+    assert 'counts> {"province":"north","window_end_ms":3600000,"cnt":1}' in printed
+    assert "rejected> ... and 1 more" in printed
+    assert {line.partition("> ")[0] for line in printed if "> " in line} == {"counts", "blacklist", "rejected"}
+
+
+def test_exported_events_are_all_accounted_for_and_a_rerun_adds_none(spark, awkward_logs, tmp_path):
+    events = f"{awkward_logs}/behavior_events.parquet"
+    paths = ["--input", events, "--folder", tmp_path / "files", "--output", tmp_path]
+    for _ in range(2):
+        run(spark, "export-and-ingest", *paths, "--deliveries", 2)
+    counts = [spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("events", "rejected", "unwritten")]
+    assert sum(counts) == spark.read.parquet(events).count()
 
 
 def test_topic_addresses():

@@ -5,7 +5,7 @@ All lines here are made up for the tests.
 
 from __future__ import annotations
 
-import os
+import re
 import threading
 from contextlib import suppress
 from dataclasses import replace
@@ -23,33 +23,9 @@ from clicktide.sources.feeds import TableFeed, TextFeed
 from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS
 from clicktide.streaming.tables import BatchTable
 from clicktide.streaming.watermarks import watermark_ascending, window_counts
+from tests.rig import Rig, request
 from tests.support import bag, check_selected, query, write_parquet
 
-
-class Rig:
-    """An inbox of text files and a job on it that is started anew for every delivery."""
-
-    def __init__(self, spark, folder: Path, name: str, **options):
-        self.inbox = folder / "inbox"
-        self.inbox.mkdir(parents=True)
-        self.new_job = lambda: JOBS[name](spark, TextFeed(str(self.inbox), 1), str(folder / "output"), **options)
-
-    def drop(self, *lines: str) -> None:
-        number = len(list(self.inbox.iterdir()))
-        path = self.inbox / f".{number}.log"
-        path.write_text("".join(f"{line}\n" for line in lines))
-        os.utime(path, (1000 + number, 1000 + number))
-        path.rename(self.inbox / f"{number}.log")
-
-    def deliver(self, *lines: str):
-        self.drop(*lines)
-        return self.new_job().run()
-
-
-def request(second: int, url: str) -> str:
-    return f"192.0.2.1 - - 01/01/1970:00:{second // 60:02}:{second % 60:02} +0000 GET {url}"
-
-
 # Two deliveries per log. The second has late events, and each has a bad line.
 DELIVERIES = {
     BEHAVIOR.table: (
@@ -72,15 +48,27 @@ DELIVERIES = {
     ),
     ORDERS.table: (["1,create,,0", "bad", "2,create,,1000"], ["1,pay,t1,5", "2,pay,t2,1001", "3,create,,1002", ""]),
 }
+OPTIONS = {
+    "ranking-sql": {"statement": dashboards.UNBOUGHT_CARTS_STATEMENT, "longest_window_s": 3600},
+    "behavior-archive": {"merge_every": 1},
+}
 
 
 @pytest.fixture(scope="module")
 def calm_and_crashed_runs(request, spark, tmp_path_factory):
-    """Each job run twice over the deliveries: undisturbed, and crashing after every write of the second delivery."""
+    """Each job run twice over the deliveries: undisturbed, and crashing after every write of the second delivery.
+
+    The undisturbed run also checks the plan of everything that the job writes.
+    """
     folder, append = tmp_path_factory.mktemp("crashes"), BatchTable.append
     writes_left: dict[Path, threading.Semaphore] = {}
 
     def append_or_crash(table, rows, batch_id):
+        if "calm" in Path(table.path).parts:
+            plan = physical_plan(rows)
+            # Numbering the lines of text files sorts one row per file in a single task, and nothing else may.
+            assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan), table.path
+            assert all("file_block_start" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan)), table.path
         allowance = next((writes_left[parent] for parent in Path(table.path).parents if parent in writes_left), None)
         if allowance is None or table.has_batch(batch_id):
             return append(table, rows, batch_id)
@@ -90,7 +78,7 @@ def calm_and_crashed_runs(request, spark, tmp_path_factory):
 
     def run_both(name):
         first, second = DELIVERIES[JOBS[name].log.table]
-        calm, crashing = Rig(spark, folder / "calm" / name, name), Rig(spark, folder / name, name)
+        calm, crashing = (Rig(spark, at / name, name, **OPTIONS.get(name, {})) for at in (folder / "calm", folder))
         for rig in (calm, crashing):
             rig.deliver(*first)
             rig.drop(*second)
@@ -122,6 +110,13 @@ def calm_and_crashed_runs(request, spark, tmp_path_factory):
         "prompt-login-streaks",
         "order-pay-timeout",
         "visitor-sessions",
+        "category-counts",
+        "order-state",
+        "dedupe-events",
+        "login-fail-streaks",
+        "login-fail-bursts",
+        "ranking-sql",
+        "behavior-archive",
     ],
 )
 def test_a_crash_after_any_write_changes_no_table(calm_and_crashed_runs, name):
@@ -134,6 +129,19 @@ def test_a_crash_after_any_write_changes_no_table(calm_and_crashed_runs, name):
     assert not recovered.result().isEmpty()
 
 
+def test_a_crash_between_the_writes_of_the_click_join_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    clicks, events = TableFeed(f"{tmp_path}/clicks", AD_CLICKS.schema), TableFeed(f"{tmp_path}/events", BEHAVIOR.schema)
+    write_parquet(tmp_path / "clicks" / "0.parquet", clicks.schema, [(1, 7, 5, "p", "c", 100)])
+    write_parquet(tmp_path / "events" / "0.parquet", events.schema, [(1, 7, 8, 1, "buy", 110)])
+    job = JOBS["click-purchases"](spark, clicks, f"{tmp_path}/out", events).run()
+    write_parquet(tmp_path / "clicks" / "1.parquet", clicks.schema, [(2, 7, 5, "p", "c", 105)])
+    write_parquet(tmp_path / "events" / "1.parquet", events.schema, [(2, 7, 8, 1, "buy", 102)])
+    monkeypatch.setattr(job.matches, "append", None)
+    with pytest.raises(StreamingQueryException):
+        job.run()
+    assert bag(replace(job).run().result().select("click_seq", "buy_seq")) == bag([(1, 1), (1, 2), (2, 1)])
+
+
 def test_a_repeated_batch_numbers_its_lines_alike_however_the_files_are_split(spark, tmp_path, monkeypatch, configure):
     rig = Rig(spark, tmp_path, "land-messages")
     rig.deliver(*map(str, range(50)))
@@ -175,7 +183,7 @@ def test_a_running_job_takes_files_as_they_appear(spark, tmp_path):
         running.processAllAvailable()
         assert job.result().count() == second
     running.stop()
-    assert job.last_failures.batch_ids() == [2, 3]
+    assert bag(job.last_attempts.read().select("user_id", "epoch_s")) == bag([(1, 3)])
 
 
 def test_a_late_view_revises_the_board_and_its_report(spark, tmp_path):
@@ -250,11 +258,11 @@ def test_live_boards_are_refreshed_with_each_delivery_and_end_up_as_the_stored_l
         assert bag(row[3:] for row in last) == bag((end, place, str(key), cnt) for end, place, key, cnt in still_open)
 
 
-def test_a_watermark_bounds_the_state_of_an_aggregation(spark, tmp_path):
-    rig = Rig(spark, tmp_path, "page-views", forget_after_s=60)
+def test_an_aggregation_counts_an_event_however_late(spark, tmp_path):
+    rig = Rig(spark, tmp_path, "page-views")
     rig.deliver("1,1,1,pv,10", "1,1,1,pv,9000")
     job = rig.deliver("1,1,1,pv,20", "1,1,1,pv,9001")
-    assert bag(job.result()) == bag([(3_600_000, 1), (10_800_000, 2)])
+    assert bag(job.result()) == bag([(3_600_000, 2), (10_800_000, 2)])
 
 
 def test_an_ascending_watermark_keeps_events_that_share_the_latest_time(spark, tmp_path):
@@ -280,7 +288,9 @@ def test_an_order_waits_for_its_deadline_and_a_very_late_payment_corrects_it(spa
     job = rig.deliver("2,pay,b,899")
     assert states(job) == bag([(1, "paid"), (2, "paid")])
     assert states(job.finish()) == bag([(1, "paid"), (2, "paid"), (3, "timeout")])
-    assert bag(job.results.entries().where("NOT is_add").select("order_id")) == bag([(2,)])
+    assert bag(job.results.read().select("order_id", "result_state")) == bag([(1, "paid"), (2, "timeout"), (3, "timeout")])
+    corrections = job.corrections.entries().select("is_add", "order_id", "result_state")
+    assert bag(corrections) == bag([(False, 2, "timeout"), (True, 2, "paid")])
 
 
 def test_one_late_failure_shifts_every_episode_of_a_long_attack(spark, tmp_path):

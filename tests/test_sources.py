@@ -9,8 +9,8 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clicktide import reports
-from clicktide.plans.dashboards import adhoc_event_sql
-from clicktide.sources.feeds import LINES_SCHEMA, KafkaTopic, TextFeed, decode_records
+from clicktide.plans.dashboards import ADHOC_EVENT_SQL_SQL, adhoc_event_sql
+from clicktide.sources.feeds import LINES_SCHEMA, KafkaTopic, TextFeed, decode_records, number_records
 from clicktide.sources.lines import (
     can_encode,
     doubtful_lines,
@@ -101,9 +101,10 @@ def test_text_lines_are_numbered_in_arrival_order_across_files_and_splits(spark,
 
 
 def test_topic_records_keep_their_order_and_identity(spark):
-    records = [(0, 5, b"a"), (1, 5, "岚".encode()), (0, 6, None), (0, 5, b"a")]
-    decoded = decode_records(frame(spark, "partition int, offset bigint, value binary", records))
-    assert [row.line for row in decoded.dropDuplicates(["seq"]).orderBy("seq").collect()] == ["a", "岚", None]
+    rows = [(0, 900, 1, b"a"), (1, 5, 2, "岚".encode()), (0, 901, 3, None), (0, 902, 3, b"z"), (0, 900, 1, b"a")]
+    records = frame(spark, "partition int, offset bigint, second int, value binary", rows)
+    decoded = decode_records(records.withColumn("timestamp", F.timestamp_seconds("second")))
+    assert bag(number_records(decoded.dropDuplicates(["record_id"]), 10)) == bag(enumerate(["a", "岚", None, "z"], 10))
 
 
 def test_topic_options():
@@ -125,14 +126,15 @@ def test_results_are_labelled_and_never_overwritten(spark, tmp_path):
 
 
 def test_sql_over_a_stream_emits_the_windows_that_have_closed(spark, shop_logs, tmp_path):
-    statement = "SELECT unix_millis(window.end), count(*) FROM timed_marketing_events GROUP BY window(ts, '1 hour')"
-    running = write_results(adhoc_event_sql(spark, shop_logs, statement, streaming=True, watermark_s=0), str(tmp_path))
+    stream = adhoc_event_sql(spark, shop_logs, streaming=True, watermark_s=0)
+    running = write_results(stream, str(tmp_path))
     running.processAllAvailable()
     running.stop()
 
-    hours = query(shop_logs, "SELECT (epoch_ms // 3600000 + 1) * 3600000, count(*) FROM marketing_events GROUP BY 1")
-    closed = sorted(hour for hour in hours if hour[0] is not None)[:-1]
-    assert bag(spark.read.parquet(str(tmp_path))) == bag(closed)
+    # Spark's watermark is that of the log that lags most.
+    hours = query(shop_logs, ADHOC_EVENT_SQL_SQL)
+    first_open = min(max(hour[2] for hour in hours if hour[0] == feed) for feed in {hour[0] for hour in hours})
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(hour for hour in hours if hour[2] < first_open)
 
 
 def test_quarantine_accounts_for_every_line(spark, tmp_path):

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 
-from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, Extent, UpsertTable
-from tests.support import bag, frame
+from clicktide.sources.files import SharedPath
+from clicktide.streaming import tables
+from clicktide.streaming.extents import Extent, ExtentIndex
+from clicktide.streaming.tables import BatchTable, CarriedTable, ChangelogTable, UpsertTable
+from tests.support import bag, frame, write_parquet
 
 SCHEMA = "key string, cnt bigint"
 
@@ -44,7 +49,7 @@ def test_only_earlier_batches_near_the_rows_are_opened(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint", extent="id")
     for batch_id in range(4):
         table.append(spark.range(batch_id * 100 - 150, batch_id * 100 - 50), batch_id)
-    assert table.extents()[0] == Extent(-150, -51)
+    assert table.extents_of(0) == [Extent(-150, -51)]
 
     nearby = table.near(spark.range(149, 150), before=3, reach=2)
     assert bag(nearby) == bag([(147,), (148,), (149,)])
@@ -58,3 +63,44 @@ def test_carried_state_drops_old_versions_of_its_own_run_only(spark, tmp_path):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert table.batch_ids() == [0, 3, 4]
     assert bag(table.before(4)) == bag([(3,)])
+
+
+def test_a_half_renamed_batch_is_invisible_and_written_again(spark, tmp_path):
+    write_parquet(tmp_path / "batch=0" / "half.parquet", "id bigint", [(0,)])
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    assert table.read().collect() == []
+    table.append(spark.range(2), 0)
+    assert bag(table.read()) == bag([(0,), (1,)])
+
+
+def test_a_lookup_costs_the_same_at_batch_30_as_at_batch_5_despite_wrong_clocks(spark, tmp_path, monkeypatch):
+    table, names, listed, costs = BatchTable(spark, str(tmp_path), "id bigint", extent="id"), SharedPath.names, [], {}
+    monkeypatch.setattr(SharedPath, "names", lambda *args: listed.extend(found := names(*args)) or found)
+    for batch_id in range(30):
+        rows = spark.range(100 * batch_id, 100 * batch_id + 101, numPartitions=1)
+        table.append(rows.selectExpr(f"if(id = {100 * batch_id + 100}, 9999999999, id) AS id"), batch_id)
+        if batch_id + 1 in (5, 30):
+            listed.clear()
+            found = table.overlapping([Extent(100 * batch_id, 100 * batch_id)], before=batch_id + 1)
+            costs[batch_id + 1] = (len(found.inputFiles()), len(listed))
+    # The batch that has the value, and the first one, whose entry in the index is coarse.
+    assert costs[5][0] == costs[30][0] == 2 and costs[30][1] <= costs[5][1] + 2
+
+
+def test_the_index_finds_exactly_the_overlapping_batches(spark, tmp_path):
+    draw, index = random.Random(0), ExtentIndex(spark, str(tmp_path))
+    extents = [Extent(low := draw.randint(-5000, 5000), low + draw.randrange(10 ** draw.randint(0, 4))) for _ in range(40)]
+    for batch_id, extent in enumerate(extents[:30]):
+        index.put(batch_id, [extent])
+    for wanted in (*extents[30:], Extent(-(2**63), 2**63)):
+        assert index.batches([wanted]) == {batch_id for batch_id in range(30) if extents[batch_id].overlaps(wanted)}
+
+
+def test_reading_an_upsert_table_starts_from_its_latest_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCHES_PER_SNAPSHOT", 3)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id in range(8):
+        table.append(frame(spark, SCHEMA, [("always", batch_id), (str(batch_id), 0)]).coalesce(1), batch_id)
+    assert bag(table.read()) == bag([("always", 7), *((str(batch_id), 0) for batch_id in range(8))])
+    assert len(table.read().inputFiles()) == 3
+    assert bag(table.before(6, frame(spark, "key string", [("always",)]))) == bag([("always", 5)])
