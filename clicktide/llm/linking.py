@@ -62,11 +62,16 @@ def _tiles(members: DataFrame, cores: DataFrame, scratch: Scratch) -> DataFrame:
     """Deal the members outside the core into rows, and let each row meet the later rows and the core's blocks."""
     marked = members.join(cores.withColumn("in_core", F.lit(True)), ["group", "id"], "left")
     marked = scratch.store(marked, "cores")
-    outside = marked.where("in_core IS NULL").groupBy("group")
-    n_rows = outside.agg(F.expr("ceil(count(*) / max(size) * max(blocks)) AS n_rows"))
-    own_block = F.expr(f"if(in_core, n_rows + {_block_of('blocks')}, {_block_of('n_rows')})")
-    placed = salted_lookup(marked, n_rows, ["group"]).withColumn("own", own_block)
-    return placed.selectExpr("*", "explode(sequence(0L, n_rows - 1 + if(in_core, 0, blocks))) AS other").selectExpr(
+    outside = "count(*) / max(size)"
+    shape = marked.where("in_core IS NULL").groupBy("group").agg(
+        F.expr(f"ceil({outside} * max(blocks)) AS n_rows"), F.expr(f"ceil((1 - {outside}) * max(blocks)) AS n_core")
+    )
+    placed = salted_lookup(marked, shape, ["group"]).selectExpr(
+        "*",
+        f"if(in_core, n_rows + {_block_of('n_core')}, {_block_of('n_rows')}) AS own",
+        "explode(sequence(0L, n_rows - 1 + if(in_core, 0, n_core))) AS other",
+    )
+    return placed.selectExpr(
         "group", "id", "payload", "least(own, other) AS row", "greatest(own, other) AS column", "false AS anchor"
     )
 

@@ -126,13 +126,15 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
         numbered = sketched.withColumns({"id": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
         sketches = scratch.store(numbered.drop("text"), "sketches")
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        firsts = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc"))
-        firsts = scratch.store(firsts, "distinct-sets")
-        originals = scratch.store(linkable.join(firsts.select("id"), "id", "left_semi"), "originals")
+        equal_sets = linkable.groupBy("digest").agg(F.expr("min((id, doc_id)) AS first"), F.expr("count(*) AS size"))
+        matched = salted_lookup(linkable.select("digest", "id", "doc_id"), equal_sets.where("size > 1"), ["digest"])
+        copies = matched.where("id > first.id").selectExpr("id", "doc_id AS a", "first.doc_id AS b")
+        copies, n_copies = scratch.store_and_measure(copies, "copies", F.count("*"))
+        originals = linkable.join(broadcast_if_small(copies.select("id"), n_copies), "id", "left_anti")
+        originals = scratch.store(originals, "originals")
 
-        copies = salted_lookup(linkable.select("digest", "doc_id"), firsts.drop("id"), ["digest"])
         near_copies = _confirmed_links(_suspects(originals, method, scratch), texts, method, scratch)
-        links = copies.selectExpr("doc_id AS a", "first_doc AS b").unionByName(near_copies)
+        links = copies.drop("id").unionByName(near_copies)
         components = connected_components(links, scratch).withColumnRenamed("node", "doc_id")
         groups = sketches.join(components, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
