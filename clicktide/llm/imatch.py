@@ -61,23 +61,33 @@ def build_lexicon(docs: DataFrame, text: str = "text", min_idf: float = 2.0, max
 
 
 def fingerprint(
-    docs: DataFrame, lexicon: TermLexicon, keys: Sequence[str] = ("doc_id",), text: str = "text", families: int = 10
+    docs: DataFrame,
+    lexicon: TermLexicon,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    carry: Sequence[str] = (),
+    families: int = 10,
 ) -> DataFrame:
-    """Return the ``keys`` and ``signatures``: per subset, how many of its ``terms`` the text has, and their ``digest``.
+    """Return the ``keys`` and ``signatures``: per subset, how many of its ``terms`` a text has, and their ``digest``.
 
     Texts with the same terms get the same signatures, whatever their order, case and punctuation. A text without
     lexicon terms stands in with one term, the hash of all that it has, so such texts do not all match; null and empty
-    texts match each other. Rows with equal keys, null ones included, are one document. Other columns are ignored.
+    texts match each other. Rows with equal keys, null ones included, are one document. Of the other columns, only those
+    in ``carry`` are returned, with their greatest value. Input that is partitioned by a key is not shuffled again.
     """
     terms, position, term, listed = map(scratch_name, ("terms", "position", "term", "listed"))
     # Exploding a single array keeps Spark from splitting the text again for each use of its terms.
-    split = docs.select(*keys, F.explode(F.array(terms_of(text))).alias(terms))
-    stand_in_first = F.concat(F.array(F.xxhash64(F.sort_array(terms))), F.col(terms))
-    occurrences = split.select(*keys, F.posexplode(stand_in_first).alias(position, term))
+    split = docs.select(*keys, *carry, F.explode(F.array(terms_of(text))).alias(terms))
+    stand_in_first, is_stand_in = F.concat(F.array(F.xxhash64(F.sort_array(terms))), terms), F.col(position) == 0
+    occurrences = split.select(*keys, *carry, F.posexplode(stand_in_first).alias(position, term))
+    occurrences = occurrences.withColumns({name: F.when(is_stand_in, F.col(name)) for name in carry})
+
     entries = broadcast_if_small(lexicon.terms.toDF(listed), lexicon.size)
-    kept = occurrences.join(entries, F.col(term) == F.col(listed), "left").where(f"{listed} IS NOT NULL OR {position} = 0")
-    found, stand_in = F.sort_array(F.collect_set(listed)), F.expr(f"array(min({term}) FILTER (WHERE {position} = 0))")
-    sorted_terms = kept.groupBy(*keys).agg(F.when(F.size(found) > 0, found).otherwise(stand_in).alias(terms))
+    kept = occurrences.join(entries, F.col(term) == F.col(listed), "left").where(F.isnotnull(listed) | is_stand_in)
+    found, stand_in = F.sort_array(F.collect_set(listed)), F.array(F.min(F.when(is_stand_in, F.col(term))))
+    sorted_terms = kept.groupBy(*keys).agg(
+        F.when(F.count(listed) > 0, found).otherwise(stand_in).alias(terms), *(F.max(name).alias(name) for name in carry)
+    )
 
     def within(hashes: Column, mask: Column) -> Column:
         return F.filter(hashes, lambda hashed: hashed.bitwiseAND(mask) == 0)
@@ -87,7 +97,7 @@ def fingerprint(
     subsets = F.zip_with(largest, masks, lambda own, family: F.transform(family, lambda mask: within(own, mask)))
     members = F.concat(F.array(terms), F.flatten(subsets))
     signatures = F.transform(members, lambda own: F.struct(F.size(own).alias("terms"), F.xxhash64(own).alias("digest")))
-    return sorted_terms.select(*keys, signatures.alias("signatures"))
+    return sorted_terms.select(*keys, *carry, signatures.alias("signatures"))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -72,4 +72,5 @@ def test_an_empty_corpus_gives_no_rows_and_leaves_no_cleaning_stage_behind(spark
     write_parquet(tmp_path / "labels.parquet", LABELS, [])
     monkeypatch.setattr("clicktide.session.shared_folder", lambda _: str(tmp_path))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-    assert sorted(path.name.partition("-")[0] for path in (tmp_path / "clicktide").iterdir()) == ["packing", "pieces"]
+    left = {path.name.partition("-")[0] for path in (tmp_path / "clicktide").iterdir()}
+    assert left & dict(corpus_pipeline.STAGES).keys() == {"packing"}
