@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from clicktide.analytics.visitors import visitor_views
 from clicktide.functions.predicates import is_view, present
 from clicktide.functions.time import HOUR_S, SHOP_ZONE, day_end_ms, floor_div, local_day
 from clicktide.operators.windows import tumbling_end_ms
+from clicktide.session import materialize_and_measure, shuffle_partitions
 
 # 2^14 entries give HyperLogLog and theta sketches a standard error of about 0.8%.
 SKETCH_LG_SIZE = 14
 
-_TILES_PER_SIDE = 8
+_CATEGORIES_PER_TILE = 256
 
 
 def hourly_visitor_sketches(events: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
@@ -34,21 +37,24 @@ def roll_up_visitors(sketches: DataFrame, time_zone: str = SHOP_ZONE) -> DataFra
     )
 
 
-def audience_overlap(events: DataFrame, lg_size: int = SKETCH_LG_SIZE, tiles: int = _TILES_PER_SIDE) -> DataFrame:
+def audience_overlap(events: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
     """The overlap matrix of the item categories: estimated shared and combined visitors for each two of them.
 
     Each category is first reduced to one theta sketch, so the work after the scan does not depend on the number of
-    users. The matrix is cut into ``tiles`` by ``tiles`` parts, and a sketch goes to the parts of its row and column.
+    users. The matrix is cut into square tiles, at least one per shuffle partition and each of bounded size, and a
+    sketch goes to the tiles of its row and column.
     """
     views = events.where(is_view() & present("user_id", "category_id"))
     audiences = views.groupBy("category_id").agg(F.theta_sketch_agg("user_id", lg_size).alias("sketch"))
+    audiences, n_categories = materialize_and_measure(audiences, "audiences", F.count("*"))
+    tiles = math.ceil(max(math.sqrt(shuffle_partitions(events.sparkSession)), n_categories / _CATEGORIES_PER_TILE))
 
     def side(own: str, other: str) -> DataFrame:
         return audiences.select(
             F.col("category_id").alias(f"category_{own}"),
             F.col("sketch").alias(f"sketch_{own}"),
             F.pmod(F.hash("category_id"), tiles).alias(f"tile_{own}"),
-            F.explode(F.lit(list(range(tiles)))).alias(f"tile_{other}"),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(f"tile_{other}"),
         ).repartition(tiles * tiles, "tile_a", "tile_b")
 
     cells = side("a", "b").join(side("b", "a").hint("merge"), ["tile_a", "tile_b"]).where("category_a < category_b")

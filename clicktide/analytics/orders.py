@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.predicates import present
 from clicktide.functions.time import HOUR_S, MINUTE_S, SHOP_ZONE, local_day
 from clicktide.operators.filters import keep_events
-from clicktide.operators.joins import lookup
+from clicktide.operators.joins import salted_lookup
 from clicktide.operators.patterns import with_next_match
 from clicktide.operators.windows import tumbling_end_ms
 
@@ -98,10 +98,10 @@ def payment_exceptions(events: DataFrame, within_s: int = PAY_WITHIN_S) -> DataF
     applicable = F.array(*(F.when(applies, issue) for issue, applies in issues.items()))
     own_issues = orders.select("order_id", F.explode(applicable).alias("issue")).where(present("issue"))
 
-    payments = steps.where(present("tx")).select("order_id", "tx")
+    payments = steps.where(present("tx")).select("order_id", "tx").distinct()
     shared = payments.groupBy("tx").agg(F.expr("min(order_id) < max(order_id) AS shared")).where("shared")
-    sharing = lookup(payments, shared, ["tx"], "left_semi").selectExpr("order_id", "'shared_tx' AS issue").distinct()
-    return own_issues.unionByName(sharing)
+    sharing = salted_lookup(payments, shared, ["tx"], "left_semi").select("order_id").distinct()
+    return own_issues.unionByName(sharing.withColumn("issue", F.lit("shared_tx")))
 
 
 def order_states(events: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from clicktide.analytics.ads import blacklisted_users, click_blacklist
 from clicktide.analytics.logins import login_fail_streaks
 from clicktide.functions.predicates import is_failed_login, is_successful_login, present
 from clicktide.operators.graph import connected_components, hops_from_sources
-from clicktide.operators.joins import lookup, union_all
-from clicktide.session import materialize
+from clicktide.operators.joins import salted_lookup, union_all
+from clicktide.session import Scratch, materialize
 
 
 def user_risk_summary(attempts: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -34,18 +34,20 @@ def abuse_rings(attempts: DataFrame) -> DataFrame:
 
     ``ring_id`` is a ring's smallest user. Each address links its accounts to its smallest one, not to each other.
     """
-    uses = _address_uses(attempts, is_failed_login())
-    anchors = uses.groupBy("ip").agg(F.min("user_id").alias("anchor"))
-    anchored = materialize(lookup(uses, anchors, ["ip"]), "address-anchors")
-    components = connected_components(anchored.selectExpr("user_id AS a", "anchor AS b"))
-
-    # An address is counted with its anchor, and thus once in its ring.
-    users = anchored.groupBy("user_id").agg(F.expr("count_if(user_id = anchor) AS addresses"))
-    members = users.join(components.withColumnRenamed("node", "user_id"), "user_id", "left").selectExpr(
-        "user_id", "coalesce(component, user_id) AS ring_id", "addresses"
-    )
+    with Scratch(attempts.sparkSession) as scratch:
+        uses = scratch.store(_address_uses(attempts, is_failed_login()), "address-uses")
+        anchors = uses.groupBy("ip").agg(F.min("user_id").alias("anchor"))
+        anchored = scratch.store(salted_lookup(uses, anchors, ["ip"]), "address-anchors", superseding=uses)
+        components = connected_components(anchored.selectExpr("user_id AS a", "anchor AS b"), scratch)
+
+        # An address is counted with its anchor, and thus once in its ring.
+        users = anchored.groupBy("user_id").agg(F.expr("count_if(user_id = anchor) AS addresses"))
+        members = users.join(components.withColumnRenamed("node", "user_id"), "user_id", "left").selectExpr(
+            "user_id", "coalesce(component, user_id) AS ring_id", "addresses"
+        )
+        members = materialize(members, "ring-members")
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_users"), F.sum("addresses").alias("ring_addresses"))
-    return lookup(members.drop("addresses"), rings, ["ring_id"])
+    return salted_lookup(members.drop("addresses"), rings, ["ring_id"])
 
 
 def blacklist_neighbors(clicks: DataFrame, attempts: DataFrame) -> DataFrame:

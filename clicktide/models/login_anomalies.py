@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clicktide.analytics.logins import user_attempts
 from clicktide.functions.predicates import is_failed_login
 from clicktide.functions.time import DAY_S, HOUR_S, SHOP_ZONE, floor_div, local_seconds
-from clicktide.operators.joins import lookup
+from clicktide.operators.joins import salted_lookup, salts_needed
+from clicktide.session import materialize
 
 _DAY_PART_S = 4 * HOUR_S
 
@@ -37,16 +38,19 @@ def login_anomaly_scores(attempts: DataFrame, time_zone: str = SHOP_ZONE) -> Dat
             "failed": is_failed_login(),
         }
     )
-    scored = _with_earlier_days(traits, traits, ["user_id"], "known_days")
+    # Attempts that are alike get the same score, so the raw rows are shuffled only for the last join.
+    kind = ["user_id", "day", *_TRAITS.values()]
+    kinds = materialize(traits.select(*kind).distinct(), "kinds-of-attempts")
+    scored = _with_earlier_days(kinds, kinds, ["user_id"], "known_days")
     for surprise, trait in _TRAITS.items():
-        scored = _with_earlier_days(scored, traits, ["user_id", trait], surprise)
+        scored = _with_earlier_days(scored, kinds, ["user_id", trait], surprise)
         scored = scored.withColumn(surprise, F.expr(f"log2((known_days + 1) / ({surprise} + 1))"))
-    attempt = ["seq", "user_id", "ip", "login_state", "epoch_s"]
-    return scored.selectExpr(*attempt, "known_days", *_TRAITS, f"{' + '.join(_TRAITS)} AS score")
+    columns = ["seq", "user_id", "ip", "login_state", "epoch_s", "known_days", *_TRAITS]
+    return salted_lookup(traits, scored, kind).selectExpr(*columns, f"{' + '.join(_TRAITS)} AS score")
 
 
 def _with_earlier_days(rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the number of earlier days on which ``history`` has the row's keys."""
     earlier_days = F.row_number().over(Window.partitionBy(*keys).orderBy("day")) - 1
     days = history.select(*keys, "day").distinct().withColumn(name, earlier_days.cast("long"))
-    return lookup(rows, days, [*keys, "day"])
+    return salted_lookup(rows, days, [*keys, "day"], salts=salts_needed(history, [*keys, "day"]))

@@ -11,6 +11,7 @@ from clicktide.functions.time import floor_div
 from clicktide.operators.joins import lookup
 
 _EPISODE_BLOCK_S = 1_024
+_RUN = 128
 
 
 def merge_intervals(
@@ -73,7 +74,19 @@ def with_episode_start(
 
 
 def _scan(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Every state of a fold over an array, beginning with the initial one."""
+    """Every state of a fold over an array, beginning with the initial one.
+
+    Appending to an array copies it, so the states at the start of each short run are found first, and the runs are then
+    scanned apart.
+    """
+    run_numbers = F.sequence(F.lit(0), F.floor(F.size(values) / _RUN).cast("int"))
+    runs = F.transform(run_numbers, lambda number: F.slice(values, number * _RUN + 1, _RUN))
+    entries = _short_scan(runs, initial, lambda state, run: F.aggregate(run, state, step))
+    scanned = F.zip_with(runs, entries, lambda run, entry: F.slice(_short_scan(run, entry, step), 1, _RUN))
+    return F.flatten(F.array_compact(scanned))
+
+
+def _short_scan(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     return F.aggregate(
         values, F.array(initial), lambda states, value: F.concat(states, F.array(step(F.element_at(states, -1), value)))
     )

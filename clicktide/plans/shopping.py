@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicktide.analytics import shopping
+from clicktide.analytics import baskets, shopping
 from clicktide.sources.logs import BEHAVIOR
 from clicktide.streaming.replay import replay
 from clicktide.streaming.shopping import AbandonedCartsJob, VisitorSessionsJob
@@ -57,3 +57,21 @@ ABANDONED_CARTS_SQL = f"""
         FROM behavior_events b WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
                                  AND b.epoch_s - c.epoch_s BETWEEN 0 AND 899)
 """
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the five others that its buyers most often buy too, with the strength of each link."""
+    return baskets.items_bought_together(BEHAVIOR.read(spark, data_dir))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+    WITH bought AS (
+        SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS buyers FROM behavior_events
+        WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY user_id, item_id
+    )
+    SELECT a.item_id, row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) DESC, b.item_id) AS row_num,
+           b.item_id AS partner_id, count(*) AS shared_buyers, count(*) / a.buyers AS confidence,
+           count(*) * (SELECT count(DISTINCT user_id) FROM bought) / (a.buyers * b.buyers) AS lift
+    FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id != b.item_id
+    GROUP BY a.item_id, a.buyers, b.item_id, b.buyers QUALIFY row_num <= 5
+"""

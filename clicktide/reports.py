@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clicktide.analytics.audiences import hourly_visitor_sketches, roll_up_visitors
 from clicktide.analytics.quality import acceptance_counts, bad_lines
@@ -19,11 +20,14 @@ def refresh_traffic_summary(events: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_visitor_rollup(events: DataFrame, path: str) -> DataFrame:
-    """Store a visitor sketch for each hour of ``events`` at ``path``, and roll up all the hours stored there.
+    """Merge the visitors of ``events`` into the hourly sketches at ``path``, and roll up all the hours stored there.
 
-    The events need only be those of new or corrected hours; earlier hours are never read again.
+    The events may be any increment, also part of an hour. Merging the same events again changes nothing.
     """
-    return roll_up_visitors(_upsert_hours(hourly_visitor_sketches(events), path))
+    sketches = hourly_visitor_sketches(events)
+    stored = _hourly_table(sketches, path).read().join(sketches, "window_end_ms", "left_semi")
+    merged = sketches.union(stored).groupBy("window_end_ms").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return roll_up_visitors(_upsert_hours(merged, path))
 
 
 def quarantine(feeds: Mapping[str, tuple[DataFrame, LineLayout]], output: str) -> tuple[DataFrame, DataFrame]:
@@ -40,8 +44,12 @@ def quarantine(feeds: Mapping[str, tuple[DataFrame, LineLayout]], output: str) -
     return lines.batch(run), counts.batch(run)
 
 
+def _hourly_table(hours: DataFrame, path: str) -> UpsertTable:
+    return UpsertTable(hours.sparkSession, path, hours.schema.toDDL(), ["window_end_ms"])
+
+
 def _upsert_hours(hours: DataFrame, path: str) -> DataFrame:
-    table = UpsertTable(hours.sparkSession, path, hours.schema.toDDL(), ["window_end_ms"])
+    table = _hourly_table(hours, path)
     table.append(hours, _next_run(table))
     return table.read()
 

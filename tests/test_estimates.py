@@ -52,6 +52,14 @@ def test_visitor_rollup_merges_bounded_sketches_of_earlier_runs(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path)).agg(F.max(F.length("sketch"))).first()[0] <= 2**SKETCH_LG_SIZE + 64
 
 
+def test_a_rollup_fed_in_parts_equals_one_fed_whole(spark, tmp_path):
+    views = many_views(spark, user_id="id", epoch_s="id % 2 * 3600").where("user_id < 1000")
+    whole = reports.refresh_visitor_rollup(views, f"{tmp_path}/whole").collect()
+    for part in ("user_id < 999", "user_id >= 998"):
+        in_parts = reports.refresh_visitor_rollup(views.where(part), f"{tmp_path}/parts")
+    assert set(in_parts.collect()) == set(whole)
+
+
 def test_ad_reach_across_restarts(spark, logs, configure):
     configure(DELIVERIES_SETTING, 3)
     windowed = in_windows("FROM ad_click_events WHERE user_id IS NOT NULL", 3600, 300)
