@@ -85,9 +85,8 @@ def fingerprint(
     entries = broadcast_if_small(lexicon.terms.toDF(listed), lexicon.size)
     kept = occurrences.join(entries, F.col(term) == F.col(listed), "left").where(F.isnotnull(listed) | is_stand_in)
     found, stand_in = F.sort_array(F.collect_set(listed)), F.array(F.min(F.when(is_stand_in, F.col(term))))
-    sorted_terms = kept.groupBy(*keys).agg(
-        F.when(F.count(listed) > 0, found).otherwise(stand_in).alias(terms), *(F.max(name).alias(name) for name in carry)
-    )
+    carried = [F.max(name).alias(name) for name in carry]
+    sorted_terms = kept.groupBy(*keys).agg(F.when(F.size(found) > 0, found).otherwise(stand_in).alias(terms), *carried)
 
     def within(hashes: Column, mask: Column) -> Column:
         return F.filter(hashes, lambda hashed: hashed.bitwiseAND(mask) == 0)

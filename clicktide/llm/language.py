@@ -61,7 +61,7 @@ class LanguageModel(NamedTuple):
         return _FULL_MARGIN * sums[1:] / (ngrams[:, None] + _HALF_MARGIN_NGRAMS)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each text's probability of each language, from the weighted logistic loss of its bits against the codeword."""
+        """Each text's probability of each language, from its bits' weighted logistic loss against the codeword."""
         loss = sum(
             np.logaddexp(0, -side * margins) @ (self.reliability * (self.codewords == side)).T for side in (1, -1)
         )
@@ -103,7 +103,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """Add ``lang_pred``, its probability ``score``, and ``ambiguous`` if that leads the next by less than ``min_lead``.
 
     Every row is kept and judged by its whole text alone; ties go to the first language in alphabetical order. A text
-    that is null or has no letter is ``und``, ambiguous, with score 0. Input columns named like the new ones are replaced.
+    that is null or has no letter is ``und``, ambiguous, with score 0. Input columns of the new names are replaced.
     """
 
     def start():

@@ -54,7 +54,8 @@ def _block_of(n_blocks: str) -> str:
 def _cores(forests: DataFrame) -> DataFrame:
     """The ``group`` and ``id`` of the members under their group's most popular anchor."""
     anchored = forests.where("anchored")
-    popular = anchored.groupBy("group", "root").count().groupBy("group").agg(F.expr("max_by(root, (count, root)) AS root"))
+    followers = anchored.groupBy("group", "root").count()
+    popular = followers.groupBy("group").agg(F.expr("max_by(root, (count, root)) AS root"))
     return salted_lookup(anchored, popular, ["group", "root"], "left_semi").select("group", "id").distinct()
 
 
@@ -85,8 +86,9 @@ def _forests(dealt: DataFrame, compare: Comparer) -> DataFrame:
             for first, end in zip(bounds[:-1], bounds[1:], strict=True):
                 if end - first > 1:
                     _mark_roots(matrix_of(slice(first, end)), roots[first:end], first)
-            own, root = (cells.select(["group", "id", "anchor"]).take(at) for at in _linked(roots))
-            yield pa.record_batch([own["group"], own["id"], root["id"], root["anchor"]], ["group", "id", "root", "anchored"])
+            own, root = cells.drop_columns("payload").filter(roots >= 0), roots[roots >= 0]
+            columns = [own["group"], own["id"], cells["id"].take(root), cells["anchor"].take(root)]
+            yield pa.record_batch(columns, ["group", "id", "root", "anchored"])
 
     # A fixed number of tasks, because comparing costs far more than the bytes by which Spark merges partitions.
     tasks = shuffle_partitions(dealt.sparkSession)
@@ -95,11 +97,6 @@ def _forests(dealt: DataFrame, compare: Comparer) -> DataFrame:
     return ordered.mapInArrow(link, "group bigint, id bigint, root bigint, anchored boolean")
 
 
-def _linked(roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    members = np.flatnonzero(roots >= 0)
-    return members, roots[members]
-
-
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """Regroup sorted rows into batches that cut no cell, each with the bounds of its cells."""
     pending = None

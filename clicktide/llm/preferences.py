@@ -43,7 +43,7 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id`` and its array of ``turns``.
 
     Repeated rows are removed before a conversation is gathered, so only its distinct turns must fit in a row. Turns are
-    ordered by number, those without one last, and then by role and text. Rows without a ``conv_id`` are in no conversation.
+    ordered by number, those without one last, and then by role and text. Rows without ``conv_id`` are ignored.
     """
     distinct = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
     ordered = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text)))")

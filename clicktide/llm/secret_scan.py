@@ -32,7 +32,7 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 
 # Words that announce a credential, and the public prefixes by which issuers mark theirs.
-_LABELS = "password|passwd|passphrase|pwd|secret|token|key|credential|bearer|authorization|auth|signature|session|cookie"
+_LABELS = "pass(?:word|wd|phrase)|pwd|secret|token|key|credential|bearer|authorization|auth|signature|session|cookie"
 _ISSUER_PREFIXES = "gh[pousr]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abprs]-|AIza|eyJ|npm_|hf_"
 _URL_USER = r"://[^\s:/@]+:"
 # Words of which stand-ins for credentials are commonly made.
@@ -105,7 +105,8 @@ def redact_secrets(
 
         def redact(texts: pa.Array) -> tuple[list, list]:
             (found,) = scanner.scan(texts)
-            return found, [_masked(texts[row].as_py(), spans, mask) if spans else None for row, spans in enumerate(found)]
+            rows = zip(texts, found, strict=True)
+            return found, [_masked(own.as_py(), spans, mask) if spans else None for own, spans in rows]
 
         return redact
 

@@ -42,7 +42,7 @@ def maximal_segments(scores: Iterable[float]) -> list[Segment]:
 
 
 class ExtremeValueLaw(NamedTuple):
-    """By chance, ``n`` items hold ``n * exp(log_rate - decay * s)`` segments above ``s`` (Karlin and Altschul, 1990)."""
+    """By chance, ``n`` items hold ``n * exp(log_rate - decay * s)`` segments above ``s`` (Karlin and Altschul)."""
 
     decay: float
     log_rate: float

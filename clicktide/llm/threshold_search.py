@@ -88,7 +88,8 @@ class SortedLists:
             if keys.shape[1] < k:
                 continue
             keys = np.partition(keys, -k, axis=1)[:, -k:]
-            threshold = np.maximum(weights * self._components[-depth], weights * self._components[depth - 1]).sum(axis=1)
+            lowest, highest = self._components[depth - 1], self._components[-depth]
+            threshold = np.maximum(weights * lowest, weights * highest).sum(axis=1)
             done = (keys[:, 0] // size > threshold) | (not unseen.any())
             final[active[done]] = keys[done]
             active, keys = active[~done], keys[~done]

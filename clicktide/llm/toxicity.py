@@ -109,13 +109,14 @@ def train_toxicity(
 
     At most ``max_examples`` labels are used, chosen by a hash of their id, and the lexicon holds at most ``max_terms``
     terms. ``prior`` is the Dirichlet pseudo-count of a term, shared between the classes by their size. Null labels and
-    ids are ignored, and a document labelled both ways is toxic. Without examples of both classes the lexicon is empty
-    and every text gets the smoothed share of toxic examples, which is one half if there are none.
+    ids are ignored, and a repeated id is one example, with its greatest text and label. Without examples of both
+    classes the lexicon is empty and every text gets the smoothed share of toxic examples, or one half without any.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    labelled = docs.select("doc_id", text_of("text").alias("text")).join(chosen, "doc_id").drop("doc_id")
+    labelled = docs.select("doc_id", text_of("text").alias("text")).join(chosen, "doc_id")
+    labelled = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(labelled, "toxicity-examples")
         lexicon = _learn_lexicon(scratch.store(_word_counts(examples), "toxicity-counts"), max_terms, prior)
@@ -138,7 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             for segments, n_words in zip(model.lexicon.segments(words), np.diff(words.first), strict=True):
                 surprise, p_values = model.weigh([log_odds for *_, log_odds in segments], n_words)
                 evidence.append(surprise)
-                passages.append([(*own, p) for own, p in zip(segments, p_values, strict=True) if p <= model.significance])
+                significant = np.flatnonzero(p_values <= model.significance)
+                passages.append([(*segments[index], p_values[index]) for index in significant])
             return _logistic(model.intercept + model.slope * np.log1p(evidence)), passages
 
         return score

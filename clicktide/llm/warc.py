@@ -36,6 +36,7 @@ _RECORDS = """
 """
 _DICTIONARY_BYTES = 64 << 10
 _HEADER_BYTES = 512
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
 def write_warc(
@@ -94,7 +95,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 1 << 30) -
                 records = warc_format.read_records(content.as_py(), max_record_bytes)
                 sized = ((record, _HEADER_BYTES + len(record.payload or b"")) for record in records)
                 while some := _take(sized, BLOCK_BYTES):
-                    yield pa.record_batch([[name] * len(some), *map(list, zip(*some, strict=True))], schema=arrow_schema)
+                    columns = [[name] * len(some), *map(list, zip(*some, strict=True))]
+                    yield pa.record_batch(columns, schema=arrow_schema)
 
     files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     return files.select("path", "content").mapInArrow(unpack, schema)
@@ -121,7 +123,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
         "WARC-Payload-Digest": warc_format.labelled_digest(payload),
         "Content-Type": "application/http; msgtype=response",
     }
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     if refers_to is None:
         return warc_format.format_record(headers, http_head + payload)
     headers["WARC-Refers-To"] = f"<urn:page:{refers_to}>"

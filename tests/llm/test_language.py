@@ -29,7 +29,8 @@ def model(spark):
 
 
 def test_held_out_documents_get_their_language(spark, corpus, texts):
-    rows = queries.document_languages(spark, corpus).join(queries.read_table(spark, corpus, "documents"), "doc_id").collect()
+    docs = queries.read_table(spark, corpus, "documents")
+    rows = queries.document_languages(spark, corpus).join(docs, "doc_id").collect()
     hits = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert len(rows) == len(texts) and all(0 <= row.score <= 1 for row in rows)
     assert sum(hits) >= 0.98 * len(hits) > 0

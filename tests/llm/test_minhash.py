@@ -66,10 +66,18 @@ def test_no_link_is_lost_in_groups_that_span_many_blocks(spark):
 
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     dealt_rows, forests = [], linking._forests
-    monkeypatch.setattr(linking, "_forests", lambda dealt, compare: dealt_rows.append(dealt.count()) or forests(dealt, compare))
+
+    def counted_forests(dealt, compare):
+        dealt_rows.append(dealt.count())
+        return forests(dealt, compare)
+
+    def all_alike(_):
+        return lambda rows: np.ones((rows.stop - rows.start,) * 2, bool)
+
+    monkeypatch.setattr(linking, "_forests", counted_forests)
     members = spark.range(20_000).selectExpr("1L AS group", "id", "0 AS payload", "20000L AS size", "100L AS blocks")
     with Scratch(spark) as scratch:
-        links = linking.spanning_links(members, lambda _: lambda rows: np.ones((rows.stop - rows.start,) * 2, bool), scratch)
+        links = linking.spanning_links(members, all_alike, scratch)
         assert links.select("a").distinct().count() == 19_999
     assert sum(dealt_rows) < 24_000
 
@@ -84,8 +92,8 @@ def test_estimates_are_corrected_for_collisions(bits):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, edited("a", 1, 1)), (-2, edited("a", 1, 2)), (7, "again"), (7, "again"), (None, "again"), (8, None), (9, None)]
-    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows)).select("text", "doc_id", "count", "row")
+    rows = [(5, edited("a", 1, 1)), (-2, edited("a", 1, 2)), (7, "x"), (7, "x"), (None, "x"), (8, None), (9, None)]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows).select("text", "doc_id"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == bag([rows[1], *rows[3:]])

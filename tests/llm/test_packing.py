@@ -18,6 +18,8 @@ from clicktide.llm.tokenizing import vocabulary_file
 from tests.llm.odd_rows import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import bag, frame
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 50), st.integers(1, 30) | st.integers(1, 10**11))
+
 
 def count_gapless_sequences(rows, capacity: int) -> int:
     filled = Counter()
@@ -29,7 +31,7 @@ def count_gapless_sequences(rows, capacity: int) -> int:
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 30) | st.integers(1, 10**11)), st.integers(1, 30), st.floats(0, 0.5))
+@given(HISTOGRAMS, st.integers(1, 30), st.floats(0, 0.5))
 def test_a_plan_places_every_item_once_within_the_capacity(histogram, groups, small_share):
     placed = Counter()
     for run in plan_bins(histogram, 50, groups, small_share):
@@ -71,7 +73,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, library_toke
 
 
 def test_repeated_rows_get_places_of_their_own_however_they_are_partitioned(spark):
-    pieces = with_clashing_columns(frame(spark, "length int, offset int", [(6, 0), (4, 0), (3, 0), (None, 0), (0, 0)] * 30))
+    rows = [(length, 0) for length in (6, 4, 3, None, 0)] * 30
+    pieces = with_clashing_columns(frame(spark, "length int, offset int", rows))
     placed = pack_pieces(pieces, 10).collect()
     assert bag(placed) == bag(pack_pieces(pieces.repartition(3), 10)) and {row.rank for row in placed} == {"mine"}
     assert count_gapless_sequences([row for row in placed if row.length], 10) == 40

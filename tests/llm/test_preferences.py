@@ -36,7 +36,8 @@ def formatted(spark, vocabulary):
 @pytest.fixture(scope="module")
 def spell(vocabulary, tiktoken_encoding):
     markers = dict(zip(marker_ids(vocabulary), (TURN_START.encode(), TURN_END.encode()), strict=True))
-    return lambda ids: b"".join(markers.get(one) or tiktoken_encoding.decode_single_token_bytes(one) for one in ids).decode()
+    token_bytes = tiktoken_encoding.decode_single_token_bytes
+    return lambda ids: b"".join(markers.get(one) or token_bytes(one) for one in ids).decode()
 
 
 def test_the_longest_common_prefix_is_the_prompt(formatted):
@@ -49,7 +50,8 @@ def test_the_longest_common_prefix_is_the_prompt(formatted):
 def test_prompt_and_completion_spell_the_conversation_and_only_replies_bear_loss(formatted, spell, name):
     row = formatted[name]
     for side, conversation in zip(("chosen", "rejected"), PAIRS[name], strict=True):
-        turns = [(role or "unknown", text or "") for role, text in (turn or (None, None) for turn in conversation or [])]
+        given = [turn or (None, None) for turn in conversation or []]
+        turns = [(role or "unknown", text or "") for role, text in given]
         whole = "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
         ids, mask = row[f"{side}_ids"], row[f"{side}_mask"]
         assert row["prompt"] + row[f"{side}_completion"] == spell(row["prompt_ids"] + ids) == whole

@@ -27,8 +27,8 @@ def plain_scan(text: str) -> list[tuple[str, int, int]]:
 
 
 def novel_strings(spark, texts, identifiers=()) -> list[list[str]]:
-    found = by_id(scan_secrets(documents(spark, texts), identifiers), "spans")
-    return [[text[s.start : s.end] for s in spans if s.kind == "novel"] for text, spans in zip(texts, found, strict=True)]
+    found = zip(texts, by_id(scan_secrets(documents(spark, texts), identifiers), "spans"), strict=True)
+    return [[text[start:end] for kind, start, end in spans if kind == "novel"] for text, spans in found]
 
 
 def test_the_query_has_the_digest_and_counts_of_a_plain_scan(spark, corpus, texts):
@@ -56,7 +56,8 @@ def test_patterns_at_their_limits_and_on_odd_rows(spark):
 def test_incompressible_strings_in_sensitive_contexts_are_reported(spark):
     frames = ["Authorization: Bearer {}", "signingKey = '{}'", "db://admin:{}@host/db", "the passphrase is {0} ({0})"]
     cases = [(form, random_string(seed)) for seed, form in enumerate(frames * 10)]
-    cases += [("see {}", f"ghp_{random_string(1, 36)}"), ("-----BEGIN PRIVATE KEY-----\n\n" + "\n" * 60 + "{}", random_string(2, 64))]
+    cases += [("see {}", f"ghp_{random_string(1, 36)}")]
+    cases += [("-----BEGIN PRIVATE KEY-----\n\n" + "\n" * 60 + "{}", random_string(2, 64))]
     texts = [f"{PROSE}{form.format(secret)}\n{PROSE}" for form, secret in cases]
     assert list(map(set, novel_strings(spark, texts))) == [{secret} for _, secret in cases]
 

@@ -48,7 +48,7 @@ def test_the_walk_stops_early_when_the_threshold_allows():
 @pytest.mark.parametrize("magnitude", [1, 1 << 29])
 def test_shards_blocks_repeats_and_odd_rows(spark, magnitude):
     draw = random.Random(1)
-    vectors = [(vec_id, [draw.randint(-2, 2) * magnitude for _ in range(draw.randint(0, 4))]) for vec_id in range(-20, 60)]
+    vectors = [(n, [draw.randint(-2, 2) * magnitude for _ in range(draw.randint(0, 4))]) for n in range(-20, 60)]
     vectors += [(0, vectors[20][1])] * 12
     rows = with_clashing_columns(frame(spark, SCHEMA, [*vectors, (None, [9]), (100, None), (105, [1, None])]))
     found = top_k_inner_products(rows.where("vec_id % 5 = 0"), rows, k=7, shard_rows=16, block_rows=5)

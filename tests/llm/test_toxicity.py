@@ -73,4 +73,5 @@ def test_odd_rows_are_clean(spark, model):
 @pytest.mark.parametrize("labels", [[], [(0, 0), (4, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_TEXTS[:8])
-    assert all(0 < score <= 0.5 for score in by_id(score_toxicity(docs, train_toxicity(docs, frame(spark, LABELS, labels))), "score"))
+    scores = by_id(score_toxicity(docs, train_toxicity(docs, frame(spark, LABELS, labels))), "score")
+    assert all(0 < score <= 0.5 for score in scores)

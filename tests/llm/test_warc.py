@@ -40,7 +40,8 @@ def test_the_query_lists_every_page(spark, corpus):
 
 def test_equal_payloads_revisit_the_last_page_on_odd_rows(spark, tmp_path):
     pages = [*enumerate([*ODD_TEXTS, "WARC/1.1\r\n\r\n", *["hot"] * 3000], start=-3), (2, ODD_TEXTS[5])]
-    rows = [(page_id, [None, "http://é.example/a b\r\nWARC-Type: x"][page_id % 2], html, 0, 0) for page_id, html in pages]
+    urls = [None, "http://é.example/a b\r\nWARC-Type: x"]
+    rows = [(page_id, urls[page_id % 2], html, 0, 0) for page_id, html in pages]
     write_parquet(tmp_path / "pages.parquet", PAGES, rows)
     assert bag(queries.archived_pages(spark, str(tmp_path))) == bag(expected_listing(pages))
 
@@ -61,7 +62,7 @@ def test_files_roll_over_and_any_zstandard_reader_can_unpack_them(spark, corpus,
 
 
 def test_small_payloads_and_pages_without_an_id_are_responses(spark, tmp_path):
-    rows = [(1, "u", "a", 0, 0), (2, "u", "a", 0, 0), (3, "u", "bb", 0, 0), (4, "u", "bb", 0, 0), (None, "u", "bb", 0, 0)]
+    rows = [(page_id, "u", html, 0, 0) for page_id, html in {1: "a", 2: "a", 3: "bb", 4: "bb", None: "bb"}.items()]
     write_warc(frame(spark, PAGES, rows), str(tmp_path / "out"), min_revisit_bytes=2)
     kinds = read_warc(spark, str(tmp_path / "out")).selectExpr("headers['warc-type']", "headers['warc-refers-to']")
     assert bag(kinds) == bag([("response", None)] * 4 + [("revisit", "<urn:page:4>")])
@@ -75,7 +76,8 @@ def test_no_pages(spark, tmp_path):
 @pytest.mark.parametrize("compressed", [True, False])
 def test_the_leading_dictionary_is_used(compressed):
     lead = dictionary_frame(RECORD) if compressed else struct.pack("<II", 0x184D2A5D, len(RECORD)) + RECORD
-    frame_of = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(RECORD), write_content_size=False).compress
+    dictionary = zstandard.ZstdCompressionDict(RECORD)
+    frame_of = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress
     assert [record.payload for record in read_records(lead + frame_of(RECORD) * 2, 1000)] == [b"hello"] * 2
     assert errors(frame_of(RECORD)) == ["unreadable frame"]
 
