@@ -84,4 +84,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
-    packing.assemble_sequences(run(build_session("corpus pipeline"), arguments.data_dir)).write.parquet(arguments.output)
+    pieces = run(build_session("corpus pipeline"), arguments.data_dir)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
