@@ -25,27 +25,27 @@ def items_bought_together(events: DataFrame, n: int = 5) -> DataFrame:
     baskets, n_buyers = materialize_and_measure(bought.groupBy("user_id").count(), "baskets", F.count("*"))
     hot_users, hot_items = salts_needed(bought, ["user_id"]), salts_needed(bought, ["item_id"])
     per_item = salted_lookup(bought, baskets, ["user_id"], salts=hot_users).groupBy("item_id")
-    items = materialize(per_item.agg(F.expr("count(*) AS buyers"), F.expr("max((count, user_id)).user_id AS biggest")), "items")
+    summary = [F.expr("count(*) AS buyers"), F.expr("max((count, user_id)).user_id AS user_id")]
+    biggest = materialize(per_item.agg(*summary), "biggest-buyers")
 
     partners = bought.withColumnRenamed("item_id", "partner_id")
-    biggest = items.selectExpr("item_id", "biggest AS user_id")
     others = lookup(bought, biggest, ["item_id", "user_id"], "left_anti")
-    first_of_baskets = first_n(partners, ["user_id"], ["partner_id"], n + 1).select(*partners.columns)
-    through_others = salted_lookup(others, partners, ["user_id"], salts=hot_users).selectExpr(*_PAIR, "1 AS others")
-    through_biggest = salted_lookup(biggest, first_of_baskets, ["user_id"]).selectExpr(*_PAIR, "0 AS others")
-    candidates = through_others.union(through_biggest).where("item_id != partner_id")
-    counted = candidates.groupBy(*_PAIR).agg(F.sum("others").alias("others"))
-
-    in_basket = partners.selectExpr("user_id AS biggest", "partner_id", "1 AS by_biggest")
-    shared = lookup(salted_lookup(counted, items, ["item_id"], salts=hot_items), in_basket, ["biggest", "partner_id"], "left")
-    shared = shared.selectExpr(*_PAIR, "buyers", "-others - zeroifnull(by_biggest) AS rarity")
-    best = first_n(shared, ["item_id"], ["rarity", "partner_id"], n)
-    of_partners = items.selectExpr("item_id AS partner_id", "buyers AS partner_buyers")
-    return salted_lookup(best, of_partners, ["partner_id"], salts=hot_items).selectExpr(
+    through_others = salted_lookup(others, partners, ["user_id"], salts=hot_users)
+    through_biggest = salted_lookup(biggest, first_n(partners, ["user_id"], ["partner_id"], n + 1), ["user_id"])
+    candidates = through_others.selectExpr(*_PAIR, "1 AS others").union(through_biggest.selectExpr(*_PAIR, "0"))
+    counted = candidates.where("item_id != partner_id").groupBy(*_PAIR).agg(F.sum("others").alias("others"))
+
+    counted, purchase = salted_lookup(counted, biggest, ["item_id"], salts=hot_items), ["user_id", "partner_id"]
+    in_basket = partners.withColumn("by_biggest", F.lit(1))
+    completed = salted_lookup(counted, in_basket, purchase, "left", salts_needed(through_biggest, purchase))
+    shared = completed.selectExpr(*_PAIR, "buyers", "others + zeroifnull(by_biggest) AS shared_buyers")
+    best = first_n(shared, ["item_id"], [F.desc("shared_buyers"), "partner_id"], n)
+    of_partners = biggest.selectExpr("item_id AS partner_id", "buyers AS partner_buyers")
+    return salted_lookup(materialize(best, "partners"), of_partners, ["partner_id"]).selectExpr(
         "item_id",
         "row_num",
         "partner_id",
-        "-rarity AS shared_buyers",
-        "-rarity / buyers AS confidence",
-        f"-rarity * {n_buyers}D / (buyers * partner_buyers) AS lift",
+        "shared_buyers",
+        "shared_buyers / buyers AS confidence",
+        f"shared_buyers * {n_buyers}D / (buyers * partner_buyers) AS lift",
     )

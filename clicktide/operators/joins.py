@@ -15,6 +15,7 @@ from clicktide.session import shuffle_partitions
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLES_PER_SALT = 8
 _MAX_BROADCAST_ROWS = 500_000
+_BYTES_PER_ROW = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,9 +76,10 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The keys are counted first, and a long text in them counts as several.
     """
-    keys = keys.distinct()
-    weight = " + ".join(["1", *(f"zeroifnull(octet_length({name})) DIV 32" for name, kind in keys.dtypes if kind == "string")])
-    return lookup(rows, broadcast_if_small(keys, keys.agg(F.expr(f"sum({weight})")).first()[0] or 0), keys.columns, "left_semi")
+    keys, texts = keys.distinct(), [name for name, kind in keys.dtypes if kind == "string"]
+    weight = 1 + F.octet_length(F.concat_ws("", *texts)) / _BYTES_PER_ROW
+    (n_rows,) = keys.agg(F.zeroifnull(F.ceil(F.sum(weight)))).first()
+    return lookup(rows, broadcast_if_small(keys, n_rows), keys.columns, "left_semi")
 
 
 def interval_join(

@@ -29,7 +29,8 @@ HOURLY_ACTIVITY_STATEMENT = """
         UNION ALL SELECT 'order', event_type, CAST(order_id AS STRING), ts FROM timed_order_events
         UNION ALL SELECT 'marketing', behavior, CAST(user_id AS STRING), ts FROM timed_marketing_events
     ), actors AS (
-        SELECT feed, kind, actor, window, count(*) AS events FROM activity GROUP BY feed, kind, actor, window(ts, '1 hour')
+        SELECT feed, kind, actor, window, count(*) AS events
+        FROM activity GROUP BY feed, kind, actor, window(ts, '1 hour')
     )
     SELECT feed, kind, unix_millis(window.end) AS window_end_ms, sum(events) AS events, count(actor) AS actors
     FROM actors GROUP BY feed, kind, window

@@ -121,7 +121,8 @@ def behavior_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEHAVIOR_ARCHIVE_JOB_SQL = f"""
-    SELECT *, CASE WHEN epoch_s BETWEEN 0 AND 9999999999 THEN DATE '1970-01-01' + (epoch_s // 86400)::INTEGER END AS event_day
+    SELECT *, CASE WHEN epoch_s BETWEEN 0 AND 9999999999
+                   THEN DATE '1970-01-01' + (epoch_s // 86400)::INTEGER END AS event_day
     FROM (SELECT 'behavior_events' AS source, seq, user_id, item_id, category_id, behavior, epoch_s FROM behavior_events
           UNION ALL SELECT DISTINCT 'behavior_lines', * FROM ({valid(PARSED_BEHAVIOR)}))
 """

@@ -37,7 +37,8 @@ def write_results(
         return results.write.save(path, file_format) if path else show(results)
     if path:
         return results.writeStream.start(path, file_format, checkpointLocation=f"{path}/_checkpoint")
-    return results.writeStream.foreachBatch(show).start(checkpointLocation=new_work_folder(results.sparkSession, "console"))
+    checkpoint = new_work_folder(results.sparkSession, "console")
+    return results.writeStream.foreachBatch(show).start(checkpointLocation=checkpoint)
 
 
 def as_json(*columns: str) -> Column:

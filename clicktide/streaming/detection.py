@@ -64,7 +64,8 @@ class DetectorJob(BatchwiseJob):
             return
         is_due = self.decided_s() < F.lit(now_s - self.delay_s)
         with cached(self._unpublished_changes(batch_id)) as changes:
-            append_all(self._sorted_out(changes.where(is_due), batch_id) | {self.waiting: changes.where(~is_due)}, batch_id)
+            due = self._sorted_out(changes.where(is_due), batch_id)
+            append_all(due | {self.waiting: changes.where(~is_due)}, batch_id)
 
     def flush(self, batch_id: int) -> None:
         append_all(self._sorted_out(self.waiting.before(batch_id), batch_id), batch_id)

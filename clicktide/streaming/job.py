@@ -120,7 +120,8 @@ class StreamJob(ABC):
                 query.stop()
         if every_s is None:
             # Spark has committed the last batch, so no retry needs the state from before it.
-            self._release_state(keep=1)
+            for table in self._tables(CarriedTable):
+                table.release(keep=1)
         return self
 
     def finish(self) -> Self:
@@ -129,7 +130,8 @@ class StreamJob(ABC):
             self.run()
             SharedPath(self.spark, self.output).touch(_FINISHED)
         self.flush(FINAL_BATCH)
-        self._release_state(keep=0)
+        for table in self._tables(CarriedTable):
+            table.close(FINAL_BATCH)
         return self
 
     def outputs_by_label(self) -> dict[str, BatchTable]:
@@ -138,8 +140,8 @@ class StreamJob(ABC):
         return {_label(table): table for table in tables}
 
     def superseded_folders(self) -> list[str]:
-        """Folders that earlier runs left and that nothing will read again. A job deletes only what its own run wrote."""
-        keep = 0 if self.is_finished() else 2
+        """Folders that earlier runs left and that nothing will read again. A run deletes only what it wrote."""
+        keep = 1 if self.is_finished() else 2
         state = [folder for table in self._tables(CarriedTable) for folder in table.superseded(keep)]
         return state + [folder for table in self._tables(UpsertTable) for folder in table.snapshots.superseded()]
 
@@ -161,7 +163,7 @@ class StreamJob(ABC):
 
     @contextmanager
     def numbered(self, lines: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """A micro-batch of lines with ``seq``. Those from files or topics continue the numbering of the batch before."""
+        """A micro-batch of lines with ``seq``. Those from files or topics continue the last batch's numbering."""
         if "seq" in lines.columns:
             yield lines
             return
@@ -191,10 +193,6 @@ class StreamJob(ABC):
     def _tables(self, kind: type[Table]) -> list[Table]:
         return [table for table in vars(self).values() if isinstance(table, kind)]
 
-    def _release_state(self, keep: int) -> None:
-        for table in self._tables(CarriedTable):
-            table.release(keep)
-
     def _print_batch(self, table: BatchTable, batch_id: int) -> None:
         print_rows(table.batch(batch_id), f"{_label(table)}> ", self.preview)
 

@@ -219,6 +219,11 @@ class CarriedTable(BatchTable):
         while len(self._written_here) > keep:
             self._folder.remove(f"batch={self._written_here.pop(0)}")
 
+    def close(self, batch_id: int) -> None:
+        """Publish an empty last version, and remove all that this object wrote."""
+        self._folder.touch(f"batch={batch_id}/{_PUBLISHED}")
+        self.release(keep=0)
+
     def superseded(self, keep: int = 2) -> list[str]:
         """The folders of all versions but the newest ``keep``."""
         batch_ids = self.batch_ids()

@@ -106,7 +106,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[list[int]]]:
     first = context.dagScheduler().nextJobId()
     yield stages
     context.listenerBus().waitUntilEmpty()
-    jobs = (spark.sparkContext.statusTracker().getJobInfo(job) for job in range(first, context.dagScheduler().nextJobId()))
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
     for stage in {stage for job in jobs if job for stage in job.stageIds}:
         tasks = context.statusStore().taskList(stage, 0, 1000)
         metrics = (tasks.apply(index).taskMetrics() for index in range(tasks.size()))

@@ -16,7 +16,8 @@ HOT_OR_OWN = "if(id % 3 = 0, 0, id)"
 
 
 def table(spark, **columns: str):
-    return spark.range(ROWS, numPartitions=4).selectExpr("id AS seq", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    named = (f"{sql} AS {name}" for name, sql in columns.items())
+    return spark.range(ROWS, numPartitions=4).selectExpr("id AS seq", *named)
 
 
 def logins(spark, user_id: str, ip: str):
@@ -56,7 +57,7 @@ def test_tasks_are_balanced(spark, configure, case):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_row(spark, how):
-    rows = spark.range(6000).selectExpr("id", "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 1 WHEN 2 THEN 2 ELSE id END AS key")
+    rows = spark.range(6000).selectExpr("id", "array(NULL, 1, 2, id)[int(id % 4)] AS key")
     names = spark.sql("SELECT * FROM VALUES (NULL, 'null'), (1L, 'hot'), (3L, 'cold') AS (key, name)")
     assert bag(salted_lookup(rows, names, ["key"], how)) == bag(salted_lookup(rows, names, ["key"], how, salts={}))
 

@@ -105,7 +105,8 @@ def test_a_run_leaves_one_version_of_its_state_and_names_those_of_earlier_runs(s
     assert [path.name for path in state.iterdir()] == ["batch=2"]
     rig.drop("1,7,1,pv,180")
     job = rig.new_job().finish()
-    assert job.superseded_folders() == list(map(str, state.iterdir())) == [f"{state}/batch=2"]
+    assert job.superseded_folders() == [f"{state}/batch=2"]
+    assert {path.parent.name for path in state.rglob("*.parquet")} == {"batch=2"} and job.open_windows.read().isEmpty()
     assert job.finish().result().count() == 4
 
 
@@ -133,7 +134,8 @@ def test_a_small_batch_after_a_large_one_shuffles_and_writes_only_its_own_keys(s
 def test_an_own_statement_is_kept_as_a_changelog(spark, tmp_path, longest_window_s):
     statement = """
         SELECT unix_millis(window.end) AS window_end_ms, max_by(behavior, (users, behavior)) AS top, '{}' AS braces
-        FROM (SELECT window, behavior, count(DISTINCT user_id) AS users FROM shop GROUP BY window(ts, '1 minute'), behavior)
+        FROM (SELECT window, behavior, count(DISTINCT user_id) AS users
+              FROM shop GROUP BY window(ts, '1 minute'), behavior)
         GROUP BY window;
     """
     rig = Rig(spark, tmp_path, "ranking-sql", statement=statement, view="shop", longest_window_s=longest_window_s)
@@ -154,8 +156,8 @@ def test_the_archive_merges_only_days_with_new_files(spark, tmp_path):
     assert bag(job.merges.entries()) == bag([(first, 2, 2, 2, 1, 1), (second, 1, 1, 1, 1, 1), (first, 3, 2, 3, 1, 2)])
     assert job.day(second).inputFiles() == untouched and len(job.day(first).inputFiles()) == 1
     assert bag(job.day(first).select("user_id")) == bag([(1,), (3,), (4,)]) and job.day(None).isEmpty()
-    superseded = job.superseded_folders()
-    assert len(superseded) == 5 and not any(folder in file for folder in superseded for file in job.result().inputFiles())
+    superseded, in_use = job.superseded_folders(), job.result().inputFiles()
+    assert len(superseded) == 5 and not any(folder in file for folder in superseded for file in in_use)
 
 
 def test_a_large_day_is_merged_into_several_files(spark, tmp_path):

@@ -24,7 +24,7 @@ from clicktide.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, MARKETIN
 from clicktide.streaming.tables import BatchTable
 from clicktide.streaming.watermarks import watermark_ascending, window_counts
 from tests.rig import Rig, request
-from tests.support import bag, check_selected, query, write_parquet
+from tests.support import bag, check_selected, physical_plan, query, write_parquet
 
 # Two deliveries per log. The second has late events, and each has a bad line.
 DELIVERIES = {
@@ -54,6 +54,12 @@ OPTIONS = {
 }
 
 
+def assert_scales(plan: str) -> None:
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+    # Numbering the lines of text files sorts one row per file in a single task, and nothing else may.
+    assert all("file_block_start" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
+
+
 @pytest.fixture(scope="module")
 def calm_and_crashed_runs(request, spark, tmp_path_factory):
     """Each job run twice over the deliveries: undisturbed, and crashing after every write of the second delivery.
@@ -65,10 +71,7 @@ def calm_and_crashed_runs(request, spark, tmp_path_factory):
 
     def append_or_crash(table, rows, batch_id):
         if "calm" in Path(table.path).parts:
-            plan = physical_plan(rows)
-            # Numbering the lines of text files sorts one row per file in a single task, and nothing else may.
-            assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan), table.path
-            assert all("file_block_start" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan)), table.path
+            assert_scales(physical_plan(rows))
         allowance = next((writes_left[parent] for parent in Path(table.path).parents if parent in writes_left), None)
         if allowance is None or table.has_batch(batch_id):
             return append(table, rows, batch_id)
@@ -288,7 +291,8 @@ def test_an_order_waits_for_its_deadline_and_a_very_late_payment_corrects_it(spa
     job = rig.deliver("2,pay,b,899")
     assert states(job) == bag([(1, "paid"), (2, "paid")])
     assert states(job.finish()) == bag([(1, "paid"), (2, "paid"), (3, "timeout")])
-    assert bag(job.results.read().select("order_id", "result_state")) == bag([(1, "paid"), (2, "timeout"), (3, "timeout")])
+    published = job.results.read().select("order_id", "result_state")
+    assert bag(published) == bag([(1, "paid"), (2, "timeout"), (3, "timeout")])
     corrections = job.corrections.entries().select("is_add", "order_id", "result_state")
     assert bag(corrections) == bag([(False, 2, "timeout"), (True, 2, "paid")])
 

@@ -89,7 +89,8 @@ def test_a_lookup_costs_the_same_at_batch_30_as_at_batch_5_despite_wrong_clocks(
 
 def test_the_index_finds_exactly_the_overlapping_batches(spark, tmp_path):
     draw, index = random.Random(0), ExtentIndex(spark, str(tmp_path))
-    extents = [Extent(low := draw.randint(-5000, 5000), low + draw.randrange(10 ** draw.randint(0, 4))) for _ in range(40)]
+    lows = [draw.randint(-5000, 5000) for _ in range(40)]
+    extents = [Extent(low, low + draw.randrange(10 ** draw.randint(0, 4))) for low in lows]
     for batch_id, extent in enumerate(extents[:30]):
         index.put(batch_id, [extent])
     for wanted in (*extents[30:], Extent(-(2**63), 2**63)):

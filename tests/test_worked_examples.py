@@ -61,14 +61,17 @@ EXAMPLES = {
     "order_payment_exceptions": (
         log(
             ORDERS,
-            *[(1, "create", "", 0), (1, "pay", "a", 899), (2, "create", "", 0), (2, "pay", "b", 900), (3, "pay", "b", 5)],
-            *[(4, "create", "", 5), (4, "pay", "c", 4), (4, "pay", "d", 6), (5, "create", "", 0)],
+            *[(1, "create", "", 0), (1, "pay", "a", 899), (2, "create", "", 0), (2, "pay", "b", 900)],
+            *[(3, "pay", "b", 5), (4, "create", "", 5), (4, "pay", "c", 4), (4, "pay", "d", 6), (5, "create", "", 0)],
         ),
         [(2, "paid_late"), (2, "shared_tx"), (3, "shared_tx"), (3, "pay_without_create")]
         + [(4, "pay_before_create"), (4, "paid_twice")],
     ),
     "order_state_upsert": (
-        log(ORDERS, (1, "pay", "b", 20), (1, "cancel", "", 30), (1, "pay", "a", 10), (1, "create", "", 5), (2, None, "", 1)),
+        log(
+            ORDERS,
+            *[(1, "pay", "b", 20), (1, "cancel", "", 30), (1, "pay", "a", 10), (1, "create", "", 5), (2, None, "", 1)],
+        ),
         [(1, 5, 10, "a", "cancel", 30, 4), (2, None, None, None, None, 1, 1)],
     ),
     "url_count_corrections": (
@@ -112,7 +115,7 @@ EXAMPLES = {
         [(0, 1, 5, 0), (4, 2, 5, 10)],
     ),
     "items_bought_together": (
-        shop(*((user, item, "buy", None) for user, items in enumerate(["567", "566", "5", "8"]) for item in map(int, items))),
+        shop(*((user, int(item), "buy", None) for user, own in enumerate(["567", "566", "5", "8"]) for item in own)),
         [(5, 1, 6, 2, 2 / 3, 4 / 3), (5, 2, 7, 1, 1 / 3, 4 / 3), (6, 1, 5, 2, 1.0, 4 / 3), (6, 2, 7, 1, 0.5, 2.0)]
         + [(7, 1, 5, 1, 1.0, 4 / 3), (7, 2, 6, 1, 1.0, 2.0)],
     ),
