@@ -104,21 +104,27 @@ def payment_exceptions(events: DataFrame, within_s: int = PAY_WITHIN_S) -> DataF
     return own_issues.unionByName(sharing.withColumn("issue", F.lit("shared_tx")))
 
 
-def order_states(events: DataFrame) -> DataFrame:
-    """Each order's first create, first payment, last event and number of events. Works on a table or a stream."""
-    orders = events.where(present("order_id", "epoch_s")).groupBy("order_id")
-    summary = orders.agg(
-        F.expr("min(if(event_type = 'create', epoch_s, NULL)) AS create_s"),
-        F.expr("min(if(event_type = 'pay', struct(epoch_s, seq, tx_id), NULL)) AS pay"),
-        F.expr("max(struct(epoch_s, seq, event_type)) AS latest"),
-        F.count("*").alias("events"),
-    )
-    return summary.selectExpr(
+def order_states(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each order's first create, first payment, last event and number of events, merged with its ``earlier`` state.
+
+    ``pay_seq`` and ``last_seq`` break ties in time, so events may be merged in any order.
+    """
+    states = events.where(present("order_id", "epoch_s")).selectExpr(
         "order_id",
-        "create_s",
-        "pay.epoch_s AS pay_s",
-        "pay.tx_id",
-        "latest.event_type AS last_event_type",
-        "latest.epoch_s AS last_event_s",
-        "events",
+        "if(event_type = 'create', epoch_s, NULL) AS create_s",
+        "if(event_type = 'pay', epoch_s, NULL) AS pay_s",
+        "tx_id",
+        "event_type AS last_event_type",
+        "epoch_s AS last_event_s",
+        "1L AS events",
+        "seq AS pay_seq",
+        "seq AS last_seq",
+    )
+    orders = (states if earlier is None else states.unionByName(earlier)).groupBy("order_id")
+    merged = orders.agg(
+        F.expr("min(create_s) AS create_s"),
+        F.expr("min(if(pay_s IS NULL, NULL, struct(pay_s, pay_seq, tx_id))) AS pay"),
+        F.expr("max(struct(last_event_s, last_seq, last_event_type)) AS last"),
+        F.expr("sum(events) AS events"),
     )
+    return merged.select("*", "pay.*", "last.*").select(*states.columns)

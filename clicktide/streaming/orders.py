@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.analytics.orders import PAY_WITHIN_S, creates_and_pays, order_pay_status, order_states
 from clicktide.sources.logs import ORDERS
 from clicktide.streaming.detection import DetectorJob
-from clicktide.streaming.job import AggregationJob
+from clicktide.streaming.job import BatchwiseJob
 from clicktide.streaming.tables import UpsertTable
 
 
@@ -36,20 +36,24 @@ class OrderPayTimeoutJob(DetectorJob):
 
 
 @dataclass
-class OrderStateJob(AggregationJob):
+class OrderStateJob(BatchwiseJob):
     """Keep the current state of every order in ``orders``, merging in its events in whatever order they come.
 
-    An order can change at any age, so the state store keeps one row per order and forgets none.
+    An order can change at any age, so the table is also the job's state. A batch rewrites only its own orders.
     """
 
     log = ORDERS
+    rereads_events = True
 
     def declare_tables(self) -> None:
         schema = (
             "order_id bigint, create_s bigint, pay_s bigint, tx_id string, "
-            "last_event_type string, last_event_s bigint, events bigint"
+            "last_event_type string, last_event_s bigint, events bigint, pay_seq bigint, last_seq bigint"
         )
-        self.table = UpsertTable(self.spark, self.path("orders"), schema, ["order_id"])
+        self.orders = UpsertTable(self.spark, self.path("orders"), schema, ["order_id"])
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        return order_states(events)
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        self.orders.append(order_states(events, self.orders.before(batch_id, events.select("order_id"))), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.orders.read().drop("pay_seq", "last_seq")

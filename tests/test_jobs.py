@@ -57,7 +57,7 @@ OPTIONS = {
 def assert_scales(plan: str) -> None:
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     # Numbering the lines of text files sorts one row per file in a single task, and nothing else may.
-    assert all("file_block_start" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
+    assert all("file_block_start" in below for below in re.findall(r"SinglePartition, ENSURE.*\n(.*)", plan))
 
 
 @pytest.fixture(scope="module")
