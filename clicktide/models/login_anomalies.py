@@ -1,7 +1,8 @@
 """How unusual each login attempt is for its account, also when it trips no fixed rule.
 
 An account's habits are the times of day, the addresses and the outcomes of its attempts on *earlier days*. Habits are
-counted in days rather than attempts, so an attack cannot make itself look normal by sheer volume.
+counted in days rather than attempts, so an attack cannot make itself look normal by sheer volume. Most accounts have
+only a few days of history, so the score also asks how other accounts have fared from the same address.
 """
 
 from __future__ import annotations
@@ -19,16 +20,20 @@ from clicktide.session import materialize
 
 _DAY_PART_S = 4 * HOUR_S
 
-# Each surprise in the result, and the trait of an attempt that it is about.
-_TRAITS = {"hour_surprise": "day_part", "address_surprise": "ip", "outcome_surprise": "failed"}
+# Each surprise in the result, the trait that it is about, and the chance of that trait before any history is known.
+_TRAITS = {
+    "hour_surprise": ("day_part", "1D / 6"),
+    "address_surprise": ("ip", "0.1D"),
+    "outcome_surprise": ("failed", "if(failed, 0.2D, 0.8D)"),
+}
 
 
 def login_anomaly_scores(attempts: DataFrame, time_zone: str = SHOP_ZONE) -> DataFrame:
-    """Each attempt with a user and a time, its three surprises in bits, and their sum ``score``.
+    """Each attempt with a user and a time, its three surprises and its ``address_risk`` in bits, and their sum.
 
-    A surprise is ``log2((known_days + 1) / (days with the same trait + 1))``, where ``known_days`` are the earlier
-    days with any attempt. It is 0 for a daily habit and for an account without history, and grows with the length of
-    a history that never showed the trait.
+    A surprise is ``log2((known_days + 1) / (days with the same trait + its prior chance))``, where ``known_days`` are
+    the earlier days with any attempt. It tends to 0 for a daily habit, and grows with the length of a history that
+    never showed the trait. The risk is high if most other accounts that used the address have failed from it.
     """
     clock = local_seconds("epoch_s", time_zone)
     traits = user_attempts(attempts).withColumns(
@@ -39,14 +44,24 @@ def login_anomaly_scores(attempts: DataFrame, time_zone: str = SHOP_ZONE) -> Dat
         }
     )
     # Attempts that are alike get the same score, so the raw rows are shuffled only for the last join.
-    kind = ["user_id", "day", *_TRAITS.values()]
+    kind = ["user_id", "day", *(trait for trait, _ in _TRAITS.values())]
     kinds = materialize(traits.select(*kind).distinct(), "kinds-of-attempts")
-    scored = _with_earlier_days(kinds, kinds, ["user_id"], "known_days")
-    for surprise, trait in _TRAITS.items():
+    scored = _with_earlier_days(_with_address_risk(kinds), kinds, ["user_id"], "known_days")
+    for surprise, (trait, prior) in _TRAITS.items():
         scored = _with_earlier_days(scored, kinds, ["user_id", trait], surprise)
-        scored = scored.withColumn(surprise, F.expr(f"log2((known_days + 1) / ({surprise} + 1))"))
-    columns = ["seq", "user_id", "ip", "login_state", "epoch_s", "known_days", *_TRAITS]
-    return salted_lookup(traits, scored, kind).selectExpr(*columns, f"{' + '.join(_TRAITS)} AS score")
+        scored = scored.withColumn(surprise, F.expr(f"log2((known_days + 1) / ({surprise} + {prior}))"))
+    attempt, parts = ["seq", "user_id", "ip", "login_state", "epoch_s", "known_days"], [*_TRAITS, "address_risk"]
+    return salted_lookup(traits, scored, kind).selectExpr(*attempt, *parts, f"{' + '.join(parts)} AS score")
+
+
+def _with_address_risk(kinds: DataFrame) -> DataFrame:
+    """Add ``log2((other accounts of the address + 1) / (those of them that never failed there + 1))``."""
+    uses = kinds.dropna(subset="ip").groupBy("ip", "user_id").agg(F.expr("int(NOT max(failed)) AS clean"))
+    addresses = uses.groupBy("ip").agg(F.expr("count(*) AS accounts"), F.expr("sum(clean) AS clean_accounts"))
+    risks = salted_lookup(uses, addresses, ["ip"], salts=salts_needed(kinds, ["ip"])).selectExpr(
+        "ip", "user_id", "log2(accounts / (clean_accounts - clean + 1)) AS address_risk"
+    )
+    return kinds.join(risks, ["ip", "user_id"], "left").fillna(0, "address_risk")
 
 
 def _with_earlier_days(rows: DataFrame, history: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

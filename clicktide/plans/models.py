@@ -47,13 +47,25 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOGIN_ANOMALY_SCORES_SQL = f"""
-    SELECT *, hour_surprise + address_surprise + outcome_surprise AS score FROM (
-        SELECT seq, user_id, ip, login_state, epoch_s, nth_day - 1 AS known_days,
-               log2(nth_day / dense_rank() OVER (PARTITION BY user_id, day_part ORDER BY login_day)) AS hour_surprise,
-               log2(nth_day / dense_rank() OVER (PARTITION BY user_id, ip ORDER BY login_day)) AS address_surprise,
-               log2(nth_day / dense_rank() OVER (PARTITION BY user_id, failed ORDER BY login_day)) AS outcome_surprise
-        FROM (SELECT *, {SHOP_DAY} AS login_day, hour(make_timestamp((epoch_s + 8 * 3600) * 1000000)) // 4 AS day_part,
-                     coalesce(login_state = 'fail', false) AS failed,
-                     dense_rank() OVER (PARTITION BY user_id ORDER BY {SHOP_DAY}) AS nth_day
-              FROM login_events WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL))
+    WITH attempts AS (
+        SELECT *, {SHOP_DAY} AS login_day, hour(make_timestamp((epoch_s + 8 * 3600) * 1000000)) // 4 AS day_part,
+               coalesce(login_state = 'fail', false) AS failed
+        FROM login_events WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
+    ), counted AS (
+        SELECT *, dense_rank() OVER (PARTITION BY user_id ORDER BY login_day) - 1 AS known_days,
+               dense_rank() OVER (PARTITION BY user_id, day_part ORDER BY login_day) - 1 AS hour_days,
+               dense_rank() OVER (PARTITION BY user_id, ip ORDER BY login_day) - 1 AS address_days,
+               dense_rank() OVER (PARTITION BY user_id, failed ORDER BY login_day) - 1 AS outcome_days,
+               count(DISTINCT user_id) OVER (PARTITION BY ip) AS accounts,
+               count(DISTINCT user_id) FILTER (failed) OVER (PARTITION BY ip)
+                   - max(failed::INTEGER) OVER (PARTITION BY ip, user_id) AS others_failed
+        FROM attempts
+    )
+    SELECT seq, user_id, ip, login_state, epoch_s, known_days,
+           log2((known_days + 1) / (hour_days + 1 / 6)) AS hour_surprise,
+           log2((known_days + 1) / (address_days + 1 / 10)) AS address_surprise,
+           log2((known_days + 1) / (outcome_days + if(failed, 1, 4) / 5)) AS outcome_surprise,
+           if(ip IS NULL, 0, log2(accounts / (accounts - others_failed))) AS address_risk,
+           hour_surprise + address_surprise + outcome_surprise + address_risk AS score
+    FROM counted
 """

@@ -211,5 +211,13 @@ def test_a_login_that_breaks_the_habits_scores_highest_however_often_it_is_repea
     habit = [(day, 1, "192.0.2.1", "success", day * DAY_S + 3600) for day in range(8)]
     attack = [(100 + n, 1, "203.0.113.9", "fail", 7 * DAY_S + 70_000 + n) for n in range(50)]
     scores = dict(login_anomaly_scores(frame(spark, LOGINS.schema, habit + attack)).select("seq", "score").collect())
-    assert {scores[seq] for seq, *_ in habit} == {0}
-    assert [scores[seq] for seq, *_ in attack] == pytest.approx([3 * math.log2(9)] * 50)
+    usual = [scores[seq] for seq, *_ in habit]
+    assert usual == sorted(usual, reverse=True) and usual[-1] < 0.5
+    assert [scores[seq] for seq, *_ in attack] == pytest.approx([math.log2(9 * 6 * 9 * 10 * 9 * 5)] * 50)
+
+
+def test_login_scores_rank_the_reviewed_takeovers_first(spark, shop_logs):
+    reviews = spark.read.parquet(f"{shop_logs}/login_reviews.parquet")
+    rows = models.login_anomaly_scores(spark, shop_logs).join(reviews, "seq").collect()
+    assert roc_auc(rows, "is_takeover") > 0.85
+    assert roc_auc([row for row in rows if row.login_state == "success"], "is_takeover") > 0.85
