@@ -19,6 +19,8 @@ Worker = Callable[[pa.Array], Sequence]
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_of(column: str) -> Column:
     """A text column as the operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -30,6 +32,12 @@ def scratch_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().hex[:8]}"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, send Python small batches: both sides hold a few, and texts are large."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
+
+
 def annotate(
     rows: DataFrame, source: Column, columns: str, start: Callable[[], Worker], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -37,6 +45,7 @@ def annotate(
 
     Each task calls ``start`` once for its worker. Only ``source`` leaves the JVM, and nothing is shuffled.
     """
+    limit_arrow_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 

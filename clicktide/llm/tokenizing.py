@@ -23,8 +23,8 @@ TOKENIZER_BLOCK_BYTES = 4 << 20
 
 # False for the first bytes of all UTF-8 sequences that may be white space.
 _NO_SPACE_LEAD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
-_CACHE_BYTES = 160 << 20
-_CACHE_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 40 << 20
+_CACHE = pa.schema([("chunk", pa.string()), ("ids", pa.binary())])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -33,32 +33,35 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 class CachingEncoder:
-    """Encodes texts by a function from chunks of text to their ids, which it remembers in a bounded cache."""
+    """Encodes texts by a function from chunks of text to their ids, which it remembers in a bounded cache.
+
+    The cache is an Arrow table, in which a word takes a fifth of the memory that it would in a ``dict``.
+    """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode_chunks = encode_chunks
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _CACHE.empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        if self._cached_bytes > _CACHE_BYTES:
-            # Frequent words tend to come first, so the older half is the one worth keeping.
-            for _ in range((len(self._cache) + 1) // 2):
-                self._cached_bytes -= _CACHE_BYTES_PER_ENTRY + sum(map(len, self._cache.popitem()))
         data, offsets = flat_bytes(texts)
         cuts = _chunk_cuts(data, offsets)
         chunks = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._cache.get, distinct)), pa.large_binary())
-        missed = known.is_null()
-        new_chunks = distinct[missed.to_numpy(zero_copy_only=False)].tolist()
-        new_ids = list(self._encode_chunks(new_chunks))
-        self._cache.update(zip(new_chunks, new_ids, strict=True))
-        self._cached_bytes += _CACHE_BYTES_PER_ENTRY * len(new_ids) + sum(map(len, new_chunks)) + sum(map(len, new_ids))
-        encoded = pc.replace_with_mask(known, missed, pa.array(new_ids, pa.large_binary()))
+        encoded = self._ids_of(chunks.dictionary.cast(pa.string()))
         return join_runs(encoded.take(chunks.indices), np.searchsorted(cuts, offsets))
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._cache.nbytes > _CACHE_BYTES:
+            # Frequent words tend to come first, so the older half is the one worth keeping.
+            self._cache = self._cache[: len(self._cache) // 2]
+        found = pc.index_in(self._cache["chunk"], distinct)
+        known_places, known_ids = found.drop_null().to_numpy(), self._cache["ids"].filter(found.is_valid())
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new_chunks = distinct.take(new_places)
+        new_ids = pa.array(self._encode_chunks(new_chunks.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        self._cache = pa.concat_tables([self._cache, pa.table([new_chunks, new_ids], schema=_CACHE)])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known_places, new_places)))
+
 
 def byte_level_encoder(path: str | Path) -> Callable[[], CachingEncoder]:
     """Read a byte-level BPE file of the ``tokenizers`` library, and return what starts its encoder in a task.
