@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
@@ -38,6 +39,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "7m")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python process serves many tasks, and would keep the peak of them all."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def annotate(
     rows: DataFrame, source: Column, columns: str, start: Callable[[], Worker], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -51,10 +58,9 @@ def annotate(
 
     def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker = start()
-        for batch in batches:
-            for block in blocks(batch, block_bytes):
-                values = [pa.array(column, field.type) for column, field in zip(worker(block), fields, strict=True)]
-                yield pa.StructArray.from_arrays(values, fields=fields)
+        for block in task_blocks(batches, block_bytes):
+            values = [pa.array(column, field.type) for column, field in zip(worker(block), fields, strict=True)]
+            yield pa.StructArray.from_arrays(values, fields=fields)
 
     # Spark would otherwise copy the call into a filter on its result and compute it twice.
     once, derived = F.arrow_udf(derive, schema).asNondeterministic(), scratch_name("derived")
@@ -75,6 +81,15 @@ def once_per_worker(spark: SparkSession, start: Callable[[], T]) -> Callable[[],
     return shared
 
 
+def task_blocks(batches: Iterator[pa.Array | pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator:
+    """The :func:`blocks` of a task's input. What earlier tasks and batches left behind is released on the way."""
+    for number, batch in enumerate(batches):
+        if number == 0 and batch.nbytes > limit:
+            gc.collect()
+        release_memory()
+        yield from blocks(batch, limit)
+
+
 def blocks(values: pa.Array | pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator:
     """Cut values into non-empty runs of at most ``limit`` bytes. A larger value is a run of its own."""
     if len(values) > 1 and values.nbytes > limit:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import blocks
+from clicktide.llm.batches import task_blocks
 from clicktide.operators.joins import salted_lookup
 from clicktide.session import Scratch, shuffle_partitions
 
@@ -100,7 +100,7 @@ def _forests(dealt: DataFrame, compare: Comparer) -> DataFrame:
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """Regroup sorted rows into batches that cut no cell, each with the bounds of its cells."""
     pending = None
-    for block in (block for batch in batches for block in blocks(batch)):
+    for block in task_blocks(batches):
         pending = block if pending is None else pa.concat_batches([pending, block])
         keys = np.stack([pending[name].to_numpy() for name in _CELL])
         starts = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()

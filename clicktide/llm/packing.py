@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import blocks, cut_bytes, flat_bytes, limit_arrow_batches, once_per_worker, text_of
+from clicktide.llm.batches import cut_bytes, flat_bytes, limit_arrow_batches, once_per_worker, task_blocks, text_of
 from clicktide.llm.packing_plan import Slots, plan_bins, slots_of
 from clicktide.llm.tokenizing import ID_TYPE, TOKENIZER_BLOCK_BYTES, byte_level_encoder
 from clicktide.session import materialize
@@ -39,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacit
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = start_encoder()
-        for block in (block for batch in batches for block in blocks(batch, TOKENIZER_BLOCK_BYTES)):
+        for block in task_blocks(batches, TOKENIZER_BLOCK_BYTES):
             data, offsets = flat_bytes(encoder(block["text"]))
             ids = np.insert(data.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize, end_id)
             sizes = np.diff(offsets) // ID_TYPE.itemsize + 1

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from clicktide.llm.batches import mix
+from clicktide.llm.batches import blocks, mix
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_COLUMNS_PER_PRODUCT = 4096
+_COLUMNS_PER_PRODUCT = 1024
 
 
 class ShingleSets(NamedTuple):
@@ -27,6 +27,12 @@ class ShingleSets(NamedTuple):
 
         Words are separated by ASCII white space, and only A-Z are lower-cased. A text without words has an empty set.
         """
+        parts = [cls._of_block(block, width) for block in blocks(texts)]
+        sizes = np.concatenate([np.diff(part.bounds) for part in parts])
+        return cls(np.concatenate([part.hashes for part in parts]), np.append(0, np.cumsum(sizes)))
+
+    @classmethod
+    def _of_block(cls, texts: pa.Array, width: int) -> ShingleSets:
         words, bounds = _word_hashes(texts)
         sizes = np.diff(bounds)
         remaining = np.repeat(bounds[1:], sizes) - np.arange(len(words))

@@ -19,7 +19,7 @@ from clicktide.llm.batches import cut_bytes, flat_bytes, join_runs
 
 ID_TYPE = np.dtype("<u4")
 # Larger than other operators' blocks, since a larger block has fewer distinct words per byte.
-TOKENIZER_BLOCK_BYTES = 4 << 20
+TOKENIZER_BLOCK_BYTES = 2 << 20
 
 # False for the first bytes of all UTF-8 sequences that may be white space.
 _NO_SPACE_LEAD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))

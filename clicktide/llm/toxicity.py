@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import annotate, blocks, mix, text_of
+from clicktide.llm.batches import annotate, mix, task_blocks, text_of
 from clicktide.llm.letters import Alphabet, Letters
 from clicktide.llm.segments import ExtremeValueLaw, maximal_segments
 from clicktide.session import Scratch
@@ -157,7 +157,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
     def first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()
-        for block in (block for batch in batches for block in blocks(batch)):
+        for block in task_blocks(batches):
             words = Words.of(alphabet.read(block["text"]))
             owner = np.repeat(np.arange(len(block), dtype=np.uint64), np.diff(words.first))
             adjacent, context = owner[1:] == owner[:-1], np.zeros_like(words.hashes)
