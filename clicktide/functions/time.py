@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 MINUTE_S = 60
 HOUR_S = 3_600
 DAY_S = 86_400
+# The greatest time that the ten digits of a log line can state.
+LAST_SECOND = 9_999_999_999
 
 # The shop's business day changes at midnight in UTC+8.
 SHOP_ZONE = "+08:00"

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import local_day
+from clicktide.functions.time import LAST_SECOND, local_day
 from clicktide.operators.joins import lookup, union_all
 from clicktide.sources.feeds import TableFeed
 from clicktide.sources.files import SharedPath
@@ -21,7 +21,6 @@ from clicktide.streaming.tables import BatchTable
 
 _DAY = "event_day"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-_LAST_SECOND = 9_999_999_999
 
 # For each day's folder name, the tables and folders that hold its rows.
 Layout = dict[str, list[tuple[BatchTable, str]]]
@@ -96,7 +95,7 @@ class BehaviorArchiveJob(BatchwiseJob):
         return [folder for folders in stored for _, folder in folders if folder not in live]
 
     def _add(self, events: DataFrame, source: str, batch_id: int) -> None:
-        day = F.when(F.col("epoch_s").between(0, _LAST_SECOND), local_day("epoch_s", "UTC"))
+        day = F.when(F.col("epoch_s").between(0, LAST_SECOND), local_day("epoch_s", "UTC"))
         self.incoming.append(events.withColumns({"source": F.lit(source), _DAY: day}), batch_id)
 
     def _layout(self, merged_before: float = math.inf) -> Layout:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import HOUR_S
+from clicktide.functions.time import HOUR_S, LAST_SECOND, floor_div
 from clicktide.streaming.tables import Marks
 
 _LATEST_TIMES = 64
+_BULK_SHARE = 0.95
 
 
 class EventClock:
@@ -34,8 +36,9 @@ class EventClock:
 class ConfirmedClock:
     """The greatest event time that a different time, at most ``within_s`` before it, bears out.
 
-    One line with a wrong clock cannot move it, however often that line is sent. After a real pause it follows with the
-    second event. Until any time is borne out, it is the earliest of the latest times.
+    One line with a wrong clock cannot move it, however often that line is sent. Nor can many that agree, as long as
+    they are less than a twentieth of their batch. After a real pause it follows with the second event of a batch that
+    lies beyond the pause. Until any time is borne out, it is the earliest of the latest times.
     """
 
     def __init__(self, spark: SparkSession, path: str, within_s: int = HOUR_S) -> None:
@@ -44,12 +47,29 @@ class ConfirmedClock:
     def advance(self, events: DataFrame, batch_id: int) -> int | None:
         """Record and return the clock after a batch; ``None`` until a timed event has come."""
         # A batch leaves its latest time, which the next may bear out, and the confirmed time if there is one.
-        earlier = self._marks.before(batch_id)
-        latest = events.select("epoch_s").dropna().distinct().orderBy(F.desc("epoch_s")).take(_LATEST_TIMES)
-        fresh = [row.epoch_s for row in latest]
+        earlier, timed = self._marks.before(batch_id), events.select("epoch_s").dropna()
+        fresh = _latest_times(timed)
+        if fresh and (len(earlier) < 2 or fresh[0] - earlier[1] > self._within_s):
+            if (horizon_s := self._end_of_bulk(timed)) < fresh[0]:
+                fresh = _latest_times(timed.where(F.col("epoch_s") <= horizon_s))
         if not (times := sorted({*earlier, *fresh})):
             return None
         borne_out = [later for sooner, later in pairwise(times) if later - sooner <= self._within_s]
         confirmed = sorted([*earlier[1:], *borne_out])[-1:]
         self._marks.put(batch_id, (fresh or earlier)[0], *confirmed)
         return (confirmed or times)[0]
+
+    def _end_of_bulk(self, timed: DataFrame) -> float:
+        """The last second before the first stretch of ``within_s`` that follows most of the events and holds none."""
+        # Clamping bounds the number of distinct stretches, on which the memory of both aggregates depends.
+        clamped = timed.select(F.greatest(F.least("epoch_s", F.lit(LAST_SECOND)), F.lit(0)).alias("epoch_s"))
+        summary = clamped.select(floor_div("epoch_s", self._within_s).alias("stretch")).selectExpr(
+            f"percentile_disc({_BULK_SHARE}) WITHIN GROUP (ORDER BY stretch) AS bulk", "collect_set(stretch) AS busy"
+        )
+        empty = "array_except(transform(busy, stretch -> stretch + 1), busy)"
+        gap_s = summary.selectExpr(f"array_min(filter({empty}, stretch -> stretch > bulk))").first()[0] * self._within_s
+        return gap_s - 1 if gap_s <= LAST_SECOND else math.inf
+
+
+def _latest_times(timed: DataFrame) -> list[int]:
+    return [row.epoch_s for row in timed.distinct().orderBy(F.desc("epoch_s")).take(_LATEST_TIMES)]
