@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import annotate
+from clicktide.llm.batches import annotate, scratch_name
 from clicktide.llm.bpe import Vocabulary
 from clicktide.llm.tokenizing import ID_TYPE
+from clicktide.operators.ordered import RowOrder, earlier_min, earlier_sum
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
@@ -39,16 +40,24 @@ def marker_ids(vocabulary: Vocabulary) -> tuple[int, int]:
     return vocabulary.size + 1, vocabulary.size + 2
 
 
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id`` and its array of ``turns``.
+def gather_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part`` and an array of ``turns``.
 
-    Repeated rows are removed before a conversation is gathered, so only its distinct turns must fit in a row. Turns are
-    ordered by number, those without one last, and then by role and text. Rows without ``conv_id`` are ignored.
+    A conversation goes on in a new part (from 0) after every ``turns_per_part`` turns, so that no row or task holds all
+    of a huge one. Repeated rows count once, and rows without ``conv_id`` are ignored. Turns are ordered by number,
+    those without one last. Among equal numbers a hash decides the part, and role and text the order within it.
     """
-    distinct = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
-    ordered = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text)))")
+    order = {
+        "unnumbered": F.isnull("turn").cast("int"),
+        "number": F.zeroifnull("turn"),
+        "content": F.xxhash64(F.isnull("role"), "role", "text"),
+    }
+    keyed = turns.select("conv_id", "role", "text", *(value.alias(name) for name, value in order.items()))
+    keyed = keyed.dropna(subset="conv_id")
+    placed = RowOrder.of(keyed, ["conv_id"], list(order)).running(keyed.distinct(), place=earlier_sum(F.lit(1)))
+    ordered = F.expr("sort_array(collect_list(struct(unnumbered, number, role, text)))")
     spoken = F.transform(ordered, lambda turn: F.struct(turn.role.alias("role"), turn.text.alias("text")))
-    return distinct.groupBy("conv_id").agg(spoken.alias("turns"))
+    return placed.groupBy("conv_id", F.expr(f"place DIV {turns_per_part} AS part")).agg(spoken.alias("turns"))
 
 
 def format_preferences(
@@ -68,8 +77,34 @@ def format_preferences(
     Every row is kept, and nothing is cut. A null conversation has no turns, a null role is ``unknown`` and a null text
     is empty. Input columns named like the new ones are replaced.
     """
-    both = F.struct(_without_nulls(chosen).alias("chosen"), _without_nulls(rejected).alias("rejected"))
-    return annotate(pairs, both, _COLUMNS, lambda: _Formatter(vocabulary, trained_role).format)
+    source = _pair(chosen, rejected, forked=F.lit(False))
+    return annotate(pairs, source, _COLUMNS, lambda: _Formatter(vocabulary, trained_role).format)
+
+
+def format_preferences_in_parts(
+    parts: DataFrame,
+    vocabulary: Vocabulary,
+    chosen: str = "chosen",
+    rejected: str = "rejected",
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """Like :func:`format_preferences`, for pairs that come as rows of ``conv_id`` and ``part`` with aligned turns.
+
+    Each new column, joined or summed over a pair's parts in order, is what the whole pair would get: after the first
+    part that differs, no turn is shared. Only ``usable`` speaks of its own part alone. A null part is part 0.
+    """
+    part, forked = F.zeroifnull("part"), scratch_name("forked")
+    differing = F.when(_without_nulls(chosen) != _without_nulls(rejected), part)
+    keyed = parts.select("conv_id", part.alias("part"), differing.alias("differing"), F.struct("*").alias("row"))
+    marked = RowOrder.of(keyed, ["conv_id"], ["part"]).running(keyed, fork=earlier_min("differing"))
+    pairs = marked.select("row.*", F.expr("(fork < part) IS TRUE").alias(forked))
+    source = _pair(chosen, rejected, F.col(forked))
+    return annotate(pairs, source, _COLUMNS, lambda: _Formatter(vocabulary, trained_role).format).drop(forked)
+
+
+def _pair(chosen: str, rejected: str, forked: Column) -> Column:
+    sides = (_without_nulls(chosen).alias("chosen"), _without_nulls(rejected).alias("rejected"))
+    return F.struct(*sides, forked.alias("forked"))
 
 
 def _without_nulls(conversation: str) -> Column:
@@ -86,12 +121,13 @@ class _Formatter:
         self._start_id, self._end_id = marker_ids(vocabulary)
 
     def format(self, block: pa.StructArray) -> list[Sequence]:
-        sides = [[list(map(tuple, turns)) for turns in side.to_pylist()] for side in block.flatten()]
+        *conversations, forks = (column.to_pylist() for column in block.flatten())
+        sides = [[list(map(tuple, turns)) for turns in side] for side in conversations]
         distinct = list({turn for side in sides for turns in side for turn in turns})
         rendered, rows = dict(zip(distinct, self._render(distinct), strict=True)), []
-        for chosen, rejected in zip(*sides, strict=True):
-            shortest = min(len(chosen), len(rejected))
-            shared = next((at for at in range(shortest) if chosen[at] != rejected[at]), shortest)
+        for chosen, rejected, forked in zip(*sides, forks, strict=True):
+            most = 0 if forked else min(len(chosen), len(rejected))
+            shared = next((at for at in range(most) if chosen[at] != rejected[at]), most)
             parts = (chosen[:shared], chosen[shared:], rejected[shared:])
             prompt, better, worse = (_joined([rendered[turn] for turn in part]) for part in parts)
             usable = bool(better.mask.any() and worse.mask.any())

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import compress
+from operator import add
 
 import pytest
 
-from clicktide.llm.preferences import TURN_END, TURN_START, format_preferences, gather_conversations, marker_ids
+from clicktide.llm.preferences import (
+    TURN_END,
+    TURN_START,
+    format_preferences,
+    format_preferences_in_parts,
+    gather_conversations,
+    marker_ids,
+)
 from tests.llm.odd_rows import ODD_TEXTS
-from tests.support import frame
+from tests.support import frame, shuffled_rows
 
 TURNS = "array<struct<role: string, text: string>>"
 SCHEMA = f"name string, chosen {TURNS}, rejected {TURNS}, prompt int"
@@ -71,5 +80,33 @@ def test_turns_are_gathered_in_order_without_repeats(spark):
     assert [turn.text for turn in conversation.turns] == [None, "a", "b", "last"]
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_gathered_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    columns = ["if(id % 3 = 0, 0, id) AS conv_id", "id % 2 AS turn", "'user' AS role", "string(id) AS text"]
+    with shuffled_rows(spark) as stages:
+        parts = gather_conversations(spark.range(90_000, numPartitions=4).selectExpr(*columns), 100).toArrow()
+    hot = [row for row in parts.sort_by("part").to_pylist() if row["conv_id"] == 0]
+    numbers = [int(turn["text"]) for row in hot for turn in row["turns"]]
+    assert [(row["part"], len(row["turns"])) for row in hot] == [(part, 100) for part in range(300)]
+    assert sorted(numbers) == list(range(0, 90_000, 3)) and not any(number % 2 for number in numbers[:15_000])
+    assert max(rows for tasks in stages for rows in tasks) < 30_000
+
+
+def test_the_parts_of_a_pair_add_up_to_the_whole(spark, vocabulary, formatted, tiny_slices):
+    rows = [
+        (name, *((side or [])[part : part + 1] for side in pair), 0, part or None)
+        for name, pair in PAIRS.items()
+        for part in range(max(len(side or []) for side in pair))
+    ]
+    parts = frame(spark, f"{SCHEMA}, part int", rows * 2).withColumnRenamed("name", "conv_id")
+    results = format_preferences_in_parts(parts, vocabulary).toArrow().to_pylist()
+    for name, whole in formatted.items():
+        own = sorted((row for row in results if row["conv_id"] == name), key=lambda row: row["part"] or 0)
+        assert own[::2] == own[1::2]
+        for column in whole.keys() - {"name", "chosen", "rejected", "usable"}:
+            assert reduce(add, (row[column] for row in own[::2])) == whole[column]
+
+
 def test_no_pairs(spark, vocabulary):
     assert format_preferences(frame(spark, SCHEMA, []), vocabulary).collect() == []
+    assert format_preferences_in_parts(frame(spark, f"{SCHEMA}, conv_id int, part int", []), vocabulary).collect() == []
