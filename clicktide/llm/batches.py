@@ -20,7 +20,13 @@ Worker = Callable[[pa.Array], Sequence]
 
 BLOCK_BYTES = 1 << 20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BUFFER_SETTINGS = {
+    # Just under a power of two, to which buffers are rounded up. The JVM pools buffers of this size and reuses them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1800k",
+    # Every thread of a vectored read keeps a buffer as large as its longest read, and a text is one column anyway.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+_BATCHES_PER_RELEASE = 8
 
 
 def text_of(column: str) -> Column:
@@ -33,10 +39,11 @@ def scratch_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().hex[:8]}"
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Unless the user has chosen a size, send Python small batches: both sides hold a few, and texts are large."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
+def limit_buffers(spark: SparkSession) -> None:
+    """Keep small the buffers outside the JVM's heap through which texts pass. The user's own settings stay."""
+    for key, value in _BUFFER_SETTINGS.items():
+        if all(spark.conf.get(spelling, None) is None for spelling in (key, f"spark.hadoop.{key}")):
+            spark.conf.set(key, value)
 
 
 def release_memory() -> None:
@@ -52,7 +59,7 @@ def annotate(
 
     Each task calls ``start`` once for its worker. Only ``source`` leaves the JVM, and nothing is shuffled.
     """
-    limit_arrow_batches(rows.sparkSession)
+    limit_buffers(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))
 
@@ -84,9 +91,10 @@ def once_per_worker(spark: SparkSession, start: Callable[[], T]) -> Callable[[],
 def task_blocks(batches: Iterator[pa.Array | pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator:
     """The :func:`blocks` of a task's input. What earlier tasks and batches left behind is released on the way."""
     for number, batch in enumerate(batches):
-        if number == 0 and batch.nbytes > limit:
+        if number == 0 and batch.nbytes > BLOCK_BYTES:
             gc.collect()
-        release_memory()
+        if number % _BATCHES_PER_RELEASE == 0:
+            release_memory()
         yield from blocks(batch, limit)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.batches import cut_bytes, flat_bytes, limit_arrow_batches, once_per_worker, task_blocks, text_of
+from clicktide.llm.batches import cut_bytes, flat_bytes, limit_buffers, once_per_worker, task_blocks, text_of
 from clicktide.llm.packing_plan import Slots, plan_bins, slots_of
 from clicktide.llm.tokenizing import ID_TYPE, TOKENIZER_BLOCK_BYTES, byte_level_encoder
 from clicktide.session import materialize
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, capacit
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    limit_arrow_batches(docs.sparkSession)
+    limit_buffers(docs.sparkSession)
     start_encoder = once_per_worker(docs.sparkSession, byte_level_encoder(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
