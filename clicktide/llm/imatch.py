@@ -1,6 +1,6 @@
 """I-Match fingerprints with randomised lexicons (Chowdhury et al., 2002; Kolcz et al., 2004), in built-in functions.
 
-The lexicon holds the terms that are neither so common that they say nothing nor so rare that they are noise. A
+The lexicon holds the terms in a band of inverse document frequency, without those so rare that they are noise. A
 signature is the hash of a text's sorted distinct terms within one subset of the lexicon. The first subset is the
 whole lexicon. The others keep from a quarter down to 1/1024 of it at random, so that an edit spares some of them.
 """
@@ -49,11 +49,14 @@ def subset_families(families: int, seed: int = 0) -> list[list[int]]:
     return masks
 
 
-def build_lexicon(docs: DataFrame, text: str = "text", min_idf: float = 2.0, max_idf: float = 8.0) -> TermLexicon:
+def build_lexicon(docs: DataFrame, text: str = "text", min_idf: float = 0.0, max_idf: float = 8.0) -> TermLexicon:
     """The terms whose ``ln(documents / documents with the term)`` lies in the band, counted over all rows.
 
     Repeated rows and null or empty texts count as documents. Since a term needs a fixed share of the documents, the
     lexicon does not grow with the corpus.
+
+    By default no term is too common, because copies make their own terms common: a group with more than
+    ``exp(-min_idf)`` of the rows would lose all that its members share, and they would no longer look alike.
     """
     frequencies = docs.select(F.explode(terms_of(text)).alias("term")).groupBy("term").count()
     in_band = frequencies.where(F.log(docs.count() / F.col("count")).between(min_idf, max_idf))

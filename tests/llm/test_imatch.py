@@ -27,7 +27,7 @@ def sample(texts) -> list[str]:
 
 @pytest.fixture(scope="module")
 def lexicon(spark, sample):
-    return imatch.build_lexicon(with_clashing_columns(documents(spark, sample)), max_idf=4.5)
+    return imatch.build_lexicon(with_clashing_columns(documents(spark, sample)), min_idf=2.0, max_idf=4.5)
 
 
 def test_signatures_are_equal_exactly_when_the_terms_in_their_subset_are(spark, sample, lexicon):
@@ -58,6 +58,19 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert 1 == likeness[0] == likeness[1] > likeness[2] > 0.7 > likeness[3] > 0.1 > likeness[4] == 0
 
 
+@pytest.mark.parametrize("n_copies", [20, 40, 60])
+def test_near_copies_stay_alike_whatever_their_share_of_the_rows(spark, n_copies):
+    # Made-up texts of 300 words. Each copy has three words of its own.
+    copies = [[f"c{doc}x{at}" if at // 3 == doc else f"shared{at}" for at in range(300)] for doc in range(n_copies)]
+    *others, unrelated = [[f"w{doc}x{at}" for at in range(300)] for doc in range(61 - n_copies)]
+    lexicon = imatch.build_lexicon(documents(spark, map(" ".join, [*copies, *others, unrelated])))
+    versions = [*copies, copies[0][:150] + unrelated[150:], unrelated]
+    signed = imatch.fingerprint(documents(spark, map(" ".join, versions)), lexicon)
+    original = F.first("signatures").over(Window.orderBy("doc_id"))
+    *of_copies, of_half, of_other = by_id(signed.withColumn("near", imatch.likeness("signatures", original)), "near")
+    assert min(of_copies) > 0.7 > of_half > 0.1 > of_other
+
+
 def test_odd_rows_match_only_if_they_have_the_same_terms(spark, lexicon):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     spelled = imatch.fingerprint(docs.union(docs), lexicon).withColumn("spelled", imatch.as_text("signatures"))
