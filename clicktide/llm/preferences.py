@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from clicktide.llm.batches import annotate, scratch_name
 from clicktide.llm.bpe import Vocabulary
 from clicktide.llm.tokenizing import ID_TYPE
-from clicktide.operators.ordered import RowOrder, earlier_min, earlier_sum
+from clicktide.operators.joins import lookup
+from clicktide.operators.ordered import RowOrder, earlier_sum
+from clicktide.session import shuffle_partitions
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "unknown"
@@ -60,6 +62,18 @@ def gather_conversations(turns: DataFrame, turns_per_part: int = 256) -> DataFra
     return placed.groupBy("conv_id", F.expr(f"place DIV {turns_per_part} AS part")).agg(spoken.alias("turns"))
 
 
+def with_conversation_totals(parts: DataFrame, **totals: Column) -> DataFrame:
+    """Add one new column per keyword: an aggregate over all rows with the same ``conv_id``.
+
+    The parts of a conversation are dealt out over the tasks, each of which gets a copy of its totals.
+    """
+    salt = scratch_name("salt")
+    dealt = parts.withColumn(salt, F.pmod(F.zeroifnull("part"), shuffle_partitions(parts.sparkSession)))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    wholes = dealt.groupBy("conv_id").agg(F.collect_set(salt).alias(salt), *aggregates)
+    return lookup(dealt, wholes.withColumn(salt, F.explode(salt)), ["conv_id", salt], "left").drop(salt)
+
+
 def format_preferences(
     pairs: DataFrame,
     vocabulary: Vocabulary,
@@ -91,15 +105,28 @@ def format_preferences_in_parts(
     """Like :func:`format_preferences`, for pairs that come as rows of ``conv_id`` and ``part`` with aligned turns.
 
     Each new column, joined or summed over a pair's parts in order, is what the whole pair would get: after the first
-    part that differs, no turn is shared. Only ``usable`` speaks of its own part alone. A null part is part 0.
+    part that differs, no turn is shared. ``usable`` is the whole pair's, on each of its parts. A null part is part 0.
     """
-    part, forked = F.zeroifnull("part"), scratch_name("forked")
-    differing = F.when(_without_nulls(chosen) != _without_nulls(rejected), part)
-    keyed = parts.select("conv_id", part.alias("part"), differing.alias("differing"), F.struct("*").alias("row"))
-    marked = RowOrder.of(keyed, ["conv_id"], ["part"]).running(keyed, fork=earlier_min("differing"))
-    pairs = marked.select("row.*", F.expr("(fork < part) IS TRUE").alias(forked))
-    source = _pair(chosen, rejected, F.col(forked))
-    return annotate(pairs, source, _COLUMNS, lambda: _Formatter(vocabulary, trained_role).format).drop(forked)
+    part, sides = F.zeroifnull("part"), (_without_nulls(chosen), _without_nulls(rejected))
+    fork, last_chosen, last_rejected = map(scratch_name, ("fork", "last_chosen", "last_rejected"))
+
+    def places(flags: Column) -> Column:
+        return F.transform(flags, lambda flag, place: F.when(flag, F.array(part, place)))
+
+    def last_trained(turns: Column) -> Column:
+        return F.array_max(places(F.transform(turns, lambda turn: turn[0] == trained_role)))
+
+    first_differing = F.array_min(places(F.zip_with(*sides, lambda one, other: ~one.eqNullSafe(other))))
+    own = {fork: first_differing, last_chosen: last_trained(sides[0]), last_rejected: last_trained(sides[1])}
+    # The places get columns of their own, so that the aggregate does not sort the turns.
+    marked = parts.withColumns({f"{name}_own": place for name, place in own.items()})
+    totals = {name: (F.min if name == fork else F.max)(f"{name}_own") for name in own}
+    pairs = with_conversation_totals(marked, **totals).drop(*(f"{name}_own" for name in own))
+
+    source = _pair(chosen, rejected, forked=(F.col(fork)[0] < part).eqNullSafe(True))
+    usable = ((F.col(last_chosen) >= F.col(fork)) & (F.col(last_rejected) >= F.col(fork))).eqNullSafe(True)
+    formatted = annotate(pairs, source, _COLUMNS, lambda: _Formatter(vocabulary, trained_role).format)
+    return formatted.withColumn("usable", usable).drop(*own)
 
 
 def _pair(chosen: str, rejected: str, forked: Column) -> Column:

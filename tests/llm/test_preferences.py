@@ -103,10 +103,18 @@ def test_the_parts_of_a_pair_add_up_to_the_whole(spark, vocabulary, formatted, t
     for name, whole in formatted.items():
         own = sorted((row for row in results if row["conv_id"] == name), key=lambda row: row["part"] or 0)
         assert own[::2] == own[1::2]
+        assert {row["usable"] for row in own} == {whole["usable"]}
         for column in whole.keys() - {"name", "chosen", "rejected", "usable"}:
             assert reduce(add, (row[column] for row in own[::2])) == whole[column]
 
 
+def test_a_pair_is_usable_if_its_sides_reply_in_different_parts(spark, vocabulary):
+    asked, replied = [("user", "a")], [("assistant", "b")]
+    rows = [(1, 0, asked, asked), (1, 1, replied, asked), (1, 2, asked, replied), (1, 3, asked, None)]
+    parts = frame(spark, f"conv_id int, part int, chosen {TURNS}, rejected {TURNS}", rows)
+    assert [row.usable for row in format_preferences_in_parts(parts, vocabulary).collect()] == [True] * 4
+
+
 def test_no_pairs(spark, vocabulary):
     assert format_preferences(frame(spark, SCHEMA, []), vocabulary).collect() == []
     assert format_preferences_in_parts(frame(spark, f"{SCHEMA}, conv_id int, part int", []), vocabulary).collect() == []
