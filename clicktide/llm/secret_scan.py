@@ -43,6 +43,15 @@ _PLACEHOLDERS = """
     os.environ.get process.env abcdefghijklmnopqrstuvwxyz 01234567890
 """.split()
 
+# A value ends at its closing quote. Without quotes it is printable ASCII up to a delimiter or a URL's next parameter.
+_QUOTED_VALUE = "|".join(rf"(?<={quote})[^\s{quote}]{{8,}}(?={quote})" for quote in "\"'`")
+_BARE_VALUE = r"""(?:(?!["'`,;()<>\[\]{}]|&\w+=)[!-~]){8,}(?<![.:])"""
+_DIRECT_VALUES = (
+    re.compile(rf"{_URL_USER}([^\s/]{{8,}}|[^\s:@]{{8,}})@", re.ASCII),
+    re.compile(
+        rf"""(?i:{_LABELS})s?(?![a-z])\w{{0,32}}["']?[ \t]*[:=][ \t]*["'`]?({_QUOTED_VALUE}|{_BARE_VALUE})""", re.ASCII
+    ),
+)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_.~!#$%^&*-]{10,}[A-Za-z0-9+/]={0,2}")
 _PROSE = re.compile(r"[A-Z]?[a-z]+(?:[-./_][A-Z]?[a-z]+)*")
 _LEAD_IN = re.compile(rf"(?i:{_LABELS})s?(?![a-z])[^\n]*\s*\Z|{_URL_USER}\Z", re.ASCII)
@@ -131,19 +140,23 @@ class _Scanner:
         return (found,)
 
     def _novel_spans(self, text: str, matched: list[Span]) -> Iterator[Span]:
-        covered = bytearray(len(text))
+        covered, novel = bytearray(len(text)), bytearray(len(text))
         for _, start, end in matched:
             covered[start:end] = b"\1" * (end - start)
         for start, end in _sensitive_strings(text):
             if not all(covered[start:end]) and self._novelty(text, start, end) >= self._min_novelty:
-                yield Span(NOVEL_KIND, start, end)
+                covered[start:end] = novel[start:end] = b"\1" * (end - start)
+        # Strings that overlap are one secret.
+        return (Span(NOVEL_KIND, *run.span()) for run in re.finditer(b"\1+", novel))
 
     def _novelty(self, text: str, start: int, end: int) -> float:
         """The compressed bytes per character that a string adds to its surroundings, not counting its own repeats."""
         string = text[start:end]
         around = f"{text[max(start - _CONTEXT_CHARS, 0) : start]} {text[end : end + _CONTEXT_CHARS]} "
         context = around.replace(string, "").encode()
-        return (len(self._compress(context + string.encode())) - len(self._compress(context))) / len(string)
+        # A context can compress a few bytes worse alone than continued, which would hide much of a short string's cost.
+        before = min(len(self._compress(context + lead.encode())) for lead in ("", string[0]))
+        return (len(self._compress(context + string.encode())) - before) / len(string)
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -154,7 +167,13 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 
 
 def _sensitive_strings(text: str) -> Iterator[tuple[int, int]]:
-    """The strings that follow a label or a URL's user, carry an issuer's prefix, or stand in a private key's armor."""
+    """The strings that follow a label or a URL's user, carry an issuer's prefix, or stand in a private key's armor.
+
+    A value of 8 or more characters that is assigned to a label or is a URL's password counts whatever it looks like.
+    In the looser contexts a string needs 12 characters and must not look like words.
+    """
+    for pattern in _DIRECT_VALUES:
+        yield from (value.span(1) for value in pattern.finditer(text))
     armor = list(_KEY_ARMOR.finditer(text))
     armor_starts, inside_after = [line.start() for line in armor], [False, *(line[1] == "BEGIN" for line in armor)]
     for candidate in _CANDIDATE.finditer(text):

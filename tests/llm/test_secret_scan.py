@@ -62,6 +62,32 @@ def test_incompressible_strings_in_sensitive_contexts_are_reported(spark):
     assert list(map(set, novel_strings(spark, texts))) == [{secret} for _, secret in cases]
 
 
+def test_short_and_lower_case_values_of_labels_and_urls_are_reported_and_masked(spark):
+    # Made-up credentials.
+    cases = [
+        ("smtp://bob:{}@host", "qzxvkwjrtplmnhbg"),
+        ("db://admin:{}@host/db", "x7K@9Zr2"),
+        ("pwd={}", "x7Kq9Zr2Lm"),
+        ("auth: pwd: {}.", "x7Kq9Zr2"),
+        ("'signingKey': '{}'", "x7;q(9Zé"),
+        (f"?session={'z' * 40}&pwd={{}}", "x7Kq9Zr2Lm"),
+        (f"{PROSE}passphrase = {{}}\n{PROSE}", "qzxvkwjrtplmnhbg"),
+    ]
+    texts = [form.format(secret) for form, secret in cases]
+    assert novel_strings(spark, texts) == [[secret] for _, secret in cases]
+    masked = by_id(redact_secrets(documents(spark, texts)), "redacted")
+    assert masked == [form.format("[REDACTED]") for form, _ in cases]
+
+
+def test_a_value_and_a_longer_string_around_it_are_one_secret(spark):
+    assert novel_strings(spark, ["pwd=x7Kq9Zr2Lm&T4w="]) == [["x7Kq9Zr2Lm&T4w="]]
+
+
+def test_values_that_are_too_short_or_predictable_are_not_reported(spark):
+    texts = ["pwd=x7Kq9Zr", "pwd=placeholder", "smtp://bob:your_password_here@host", "http://host:8080/index"]
+    assert novel_strings(spark, texts) == [[]] * len(texts)
+
+
 def test_placeholders_known_names_and_unlabelled_noise_are_not_reported(spark):
     texts = [
         "Authorization: Bearer YOUR_ACCESS_TOKEN_HERE",
