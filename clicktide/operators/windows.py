@@ -15,6 +15,7 @@ Either way only the result is expanded to one row per window.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ SPAN_SCHEMA = "first_window bigint, last_window bigint, cnt bigint"
 
 _MAX_SUMS_PER_BLOCK = 48
 _MAX_BROADCAST_FLOORS = 100_000
+_SPANS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,18 +92,21 @@ def event_spans(events: DataFrame, windows: Sliding) -> DataFrame:
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows: Sliding) -> DataFrame:
     """Spans in which every distinct ``member`` weighs 1 per key and window, however many events it has there.
 
-    A block is no longer than a span, so each span that touches a block reaches one of its ends. A member therefore
-    covers a head and a tail of the block, and two aggregates per member and block describe them.
+    A block is no longer than a span, so a member's spans that start in one block overlap and merge into one. That
+    leaves even the busiest member one row per block, and each row gives up the windows that the one before it covers.
+
+    Adding up the spans takes a task memory for every key and block that it meets, which with many keys is nearly every
+    row. The events are therefore counted at once, and the spans dealt to as many tasks as keep each one's share small.
     """
-    pieces = _pieces(event_spans(events.where(F.isnotnull(member)), windows), windows)
-    covered = pieces.groupBy(*keys, member, "_block").agg(
-        F.expr("max(if(_from = 0, _to, -1)) AS head_end"), F.expr("min(nullif(_from, 0)) AS tail_start")
+    spans = event_spans(events.where(F.isnotnull(member)), windows)
+    tasks = max(math.ceil(spans.count() / _SPANS_PER_TASK), events.sparkSession.sparkContext.defaultParallelism)
+    merged = spans.groupBy(*keys, member, floor_div("first_window", windows.overlap).alias("_block")).agg(
+        F.min("first_window").alias("first_window"), F.max("last_window").alias("last_window")
     )
-    head = "struct(_block AS first_window, _block + head_end AS last_window)"
-    tail = f"""struct(
-        _block + greatest(coalesce(tail_start, {windows.overlap}), head_end + 1) AS first_window,
-        _block + {windows.overlap - 1} AS last_window)"""
-    return _non_empty(covered.selectExpr(*keys, f"inline(array({head}, {tail}))", "1L AS cnt"))
+    covered = F.lag("last_window").over(Window.partitionBy(*keys, member).orderBy("_block"))
+    in_order = merged.repartition(tasks, *keys, member).withColumn("_covered", covered)
+    disjoint = clip_spans(in_order, first=F.col("_covered") + 1)
+    return disjoint.selectExpr(*keys, "first_window", "last_window", "1L AS cnt")
 
 
 def clip_spans(spans: DataFrame, first: Column | int | None = None, last: Column | int | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clicktide.analytics import ads, baskets, orders, risk
+from clicktide.analytics import ads, baskets, items, orders, risk
 from clicktide.models.login_anomalies import login_anomaly_scores
 from clicktide.operators.graph import connected_components, hops_from_sources
 from clicktide.operators.joins import salted_lookup
@@ -40,6 +40,9 @@ CASES = {
     "one buyer": lambda spark: baskets.items_bought_together(
         table(spark, user_id=HOT_OR_OWN, item_id="id DIV 2", behavior="'buy'")
     ),
+    "one viewer": lambda spark: items.hot_items_by_visitors(
+        table(spark, user_id=HOT_OR_OWN, item_id=HOT_OR_OWN, behavior="'pv'", epoch_s="id % 3600")
+    ),
 }
 
 

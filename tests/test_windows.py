@@ -51,6 +51,16 @@ def test_distinct_counts(spark, windows):
     assert bag(window_totals(spans, ["key"], windows)) == bag((*group, count) for group, count in counts.items())
 
 
+@pytest.mark.parametrize("rows", [10_000, 60_000])
+def test_a_tasks_share_of_distinct_spans_does_not_grow_with_the_input(spark, monkeypatch, rows):
+    monkeypatch.setattr(windows_module, "_SPANS_PER_TASK", 1000)
+    events = spark.range(rows).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS member", "id % 60 AS epoch_s")
+    spans = distinct_spans(events, ["key"], "member", Sliding(60, 5)).withColumn("task", F.spark_partition_id())
+    tasks = spans.groupBy("task").agg(F.count("*"), F.expr("sum(last_window - first_window + 1)")).collect()
+    assert max(share for _, share, _ in tasks) < 1200
+    assert sum(covered for _, _, covered in tasks) == 12 * rows
+
+
 @pytest.mark.parametrize("floors", [1, 100_000])
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_top_keys_with_and_without_enough_floors(spark, monkeypatch, windows, floors):
