fingerprints_of_edits: stop sorting a row for every term

Symptom: Fingerprinting 0.51 GB of documents spilled 1,256 MB to disk, about 2.5 times the input.
Evidence: All of the spill was in the signing stage, where collect_set falls back to sorting one wide row per lexicon term of every text.
Fix: A text's terms stay in one array; only the few that the lexicon lacks are gathered and then taken out. Signatures are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1019 -> 807 s, shuffle 0.77 -> 0.77 GB, spill 3.02 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 67 -> 45 s, peak JVM execution memory of a task 311 -> 311 MB; at 6 GB of input CPU 7150 -> 6250 s, shuffle 7.43 -> 7.43 GB, spill 24.45 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 67 -> 51 s, peak JVM execution memory of a task 378 -> 378 MB; with hot keys, at 0.6 GB of input CPU 566 -> 480 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -77,17 +77,22 @@ def fingerprint(
     lexicon terms stands in with one term, the hash of all that it has, so such texts do not all match; null and empty
     texts match each other. Rows with equal keys, null ones included, are one document. Of the other columns, only those
     in ``carry`` are returned, with their greatest value. Input that is partitioned by a key is not shuffled again.
+
+    Spark sorts all rows that a task gathers into sets. The lexicon holds most of a text's terms, so they stay in one
+    array, and only the few that it lacks are gathered, to be taken out. A document's terms must fit in a task's memory.
     """
     terms, position, term, listed = map(scratch_name, ("terms", "position", "term", "listed"))
     # Exploding a single array keeps Spark from splitting the text again for each use of its terms.
     split = docs.select(*keys, *carry, F.explode(F.array(terms_of(text))).alias(terms))
     stand_in_first, is_stand_in = F.concat(F.array(F.xxhash64(F.sort_array(terms))), terms), F.col(position) == 0
-    occurrences = split.select(*keys, *carry, F.posexplode(stand_in_first).alias(position, term))
-    occurrences = occurrences.withColumns({name: F.when(is_stand_in, F.col(name)) for name in carry})
+    occurrences = split.select(*keys, *carry, terms, F.posexplode(stand_in_first).alias(position, term))
+    occurrences = occurrences.withColumns({name: F.when(is_stand_in, F.col(name)) for name in (*carry, terms)})
 
     entries = broadcast_if_small(lexicon.terms.toDF(listed), lexicon.size)
-    kept = occurrences.join(entries, F.col(term) == F.col(listed), "left").where(F.isnotnull(listed) | is_stand_in)
-    found, stand_in = F.sort_array(F.collect_set(listed)), F.array(F.min(F.when(is_stand_in, F.col(term))))
+    kept = occurrences.join(entries, F.col(term) == F.col(listed), "left").where(F.isnull(listed) | is_stand_in)
+    unlisted = F.collect_set(F.when(~is_stand_in, F.col(term)))
+    found = F.sort_array(F.array_except(F.flatten(F.collect_set(terms)), unlisted))
+    stand_in = F.array(F.min(F.when(is_stand_in, F.col(term))))
     carried = [F.max(name).alias(name) for name in carry]
     sorted_terms = kept.groupBy(*keys).agg(F.when(F.size(found) > 0, found).otherwise(stand_in).alias(terms), *carried)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktide.llm import imatch
 from tests.llm.odd_rows import ODD_TEXTS, by_id, documents, with_clashing_columns
-from tests.support import frame, physical_plan
+from tests.support import bag, frame, physical_plan, rows_into_first_aggregate
 
 
 def words(text: str | None) -> set[str]:
@@ -79,6 +79,39 @@ def test_odd_rows_match_only_if_they_have_the_same_terms(spark, lexicon):
     assert not re.search("Python|InPandas|InArrow", physical_plan(spelled))
 
 
+def test_terms_of_the_lexicon_are_not_gathered_row_by_row(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    # Made-up texts of 200 words from the lexicon and two of their own.
+    listed = " ".join(f"shared{at}" for at in range(200))
+    lexicon = imatch.build_lexicon(documents(spark, [listed]))
+    docs = documents(spark, [f"{listed} a{doc} b{doc}" for doc in range(20)])
+    assert rows_into_first_aggregate(imatch.fingerprint(docs, lexicon, families=1)) == 20 * (1 + 2)
+
+
+@pytest.mark.parametrize("lexicon_size", [3, 10**9], ids=["broadcast", "shuffled"])
+def test_rows_with_equal_or_null_keys_pool_their_lexicon_terms(spark, configure, lexicon_size):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lexicon = imatch.build_lexicon(documents(spark, ["a b c"]))._replace(size=lexicon_size)
+    texts = {1: ["a x", "b a y", "a x", "z"], None: ["c", None, "x a"], 2: ["x y", "z"], 3: [None, ""], 4: ["c b a"]}
+    rows = [(doc_id, text, place) for doc_id, own in texts.items() for place, text in enumerate(own)]
+    docs = frame(spark, "doc_id bigint, text string, place int", rows)
+    signed = imatch.fingerprint(docs, lexicon, carry=["place"], families=1)
+
+    wanted = frame(spark, "text string", [(text,) for text in ("a b", "a c", "a b c", "x y", "z", "")])
+    digest = dict(wanted.select("text", F.xxhash64(F.sort_array(imatch.terms_of("text")))).collect())
+    stand_ins = (min(digest["x y"], digest["z"]), digest[""])
+    of_unlisted, of_empty = spark.range(1).select(*(F.expr(f"xxhash64(array({own}L))") for own in stand_ins)).first()
+    assert bag(signed.selectExpr("doc_id", "place", "signatures[0].terms", "signatures[0].digest")) == bag(
+        [
+            (1, 3, 2, digest["a b"]),
+            (None, 2, 2, digest["a c"]),
+            (2, 1, 1, of_unlisted),
+            (3, 1, 1, of_empty),
+            (4, 0, 3, digest["a b c"]),
+        ]
+    )
+
+
 def test_an_empty_corpus(spark):
     empty = documents(spark, [])
     assert imatch.fingerprint(empty, imatch.build_lexicon(empty)).collect() == []

@@ -62,6 +62,17 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_into_first_aggregate(result: DataFrame) -> int:
+    """Count the rows that enter the first aggregate on a result's main input. Adaptive execution must be off."""
+    result.collect()
+    nodes = [result._jdf.queryExecution().executedPlan()]
+    while nodes[-1].children().nonEmpty():
+        nodes.append(nodes[-1].children().head())
+    first = max(depth for depth, node in enumerate(nodes) if node.nodeName().endswith("Aggregate"))
+    counters = (node.metrics().get("numOutputRows") for node in nodes[first + 1 :])
+    return next(counter.get().value() for counter in counters if counter.isDefined())
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     database = duckdb.connect()
