@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from clicktide.sources.feeds import TextFeed
 from clicktide.sources.files import SharedPath
 from clicktide.sources.lines import can_encode, encoded_line
 from clicktide.sources.logs import BEHAVIOR
-from clicktide.streaming.tables import BatchTable, append_all
+from clicktide.streaming.tables import StagedTable, append_all
 from clicktide.streaming.transport import IngestJob
 
 
@@ -21,17 +22,27 @@ def export_and_ingest(events: DataFrame, folder: str, output: str, ages_s: Seque
     backlog would be. The ingestion stops after each. Events that have no text form go to ``output/unwritten`` and
     lines that do not parse to ``output/rejected``, so the three tables add up to the input. A second call with the
     same arguments completes an interrupted one and adds nothing.
+
+    The events are read once for all deliveries, and a second time only if some have no text form.
     """
     if not ages_s:
         raise ValueError("There must be at least one delivery.")
     spark, encodable = events.sparkSession, can_encode(BEHAVIOR.layout)
-    files = BatchTable(spark, folder, "line string", file_format="text")
-    unwritten = BatchTable(spark, f"{output}/unwritten", BEHAVIOR.schema)
-    for delivery, age_s in enumerate(ages_s):
-        part = events.where(f"pmod(xxhash64(seq), {len(ages_s)}) = {delivery}")
-        lines = part.where(encodable).select(encoded_line(BEHAVIOR.layout).alias("line"))
-        append_all({files: lines, unwritten: part.where(~encodable)}, delivery)
-        if age_s:
-            SharedPath(spark, f"{folder}/batch={delivery}").date_back(age_s)
-        ingestion = IngestJob(spark, TextFeed(folder), output, BEHAVIOR).run()
+    files = StagedTable(spark, folder, "line string", file_format="text")
+    unwritten = StagedTable(spark, f"{output}/unwritten", BEHAVIOR.schema)
+    due = [batch for batch in range(len(ages_s)) if not (files.has_batch(batch) and unwritten.has_batch(batch))]
+    pending = events.withColumn("batch", F.expr(f"pmod(xxhash64(seq), {len(ages_s)})")).where(F.col("batch").isin(due))
+
+    observation = Observation()
+    counted = pending.observe(observation, F.count_if(~encodable).alias("unwritten"))
+    with files.stage(counted.where(encodable).withColumn("line", encoded_line(BEHAVIOR.layout))) as lines:
+        others = pending.where(~encodable) if observation.get["unwritten"] else pending.limit(0)
+        with unwritten.stage(others) as set_aside:
+            for delivery, age_s in enumerate(ages_s):
+                append_all({files: lines, unwritten: set_aside}, delivery)
+                if age_s:
+                    SharedPath(spark, f"{folder}/batch={delivery}").date_back(age_s)
+                # An interrupted delivery is replaced before the folder is read, or its lines would be loaded twice.
+                if delivery in due or delivery == len(ages_s) - 1:
+                    ingestion = IngestJob(spark, TextFeed(folder), output, BEHAVIOR).run()
     return ingestion

@@ -11,7 +11,9 @@ starts from the same state and computes the same output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from clicktide.operators.changelog import apply_changelog
 from clicktide.operators.joins import lookup, matching
-from clicktide.session import concurrently
+from clicktide.session import concurrently, session_defaults
 from clicktide.sources.files import SharedPath
 from clicktide.streaming.extents import Extent, ExtentIndex
 
@@ -29,6 +31,8 @@ ExtentColumns = str | tuple[str, str] | None
 _PUBLISHED = "_PUBLISHED"
 _EXTENT_CELLS = 64
 _BATCHES_PER_SNAPSHOT = 64
+# With a file open for each batch, a task need not sort its rows by batch.
+_STAGING_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 class Marks:
@@ -288,7 +292,50 @@ class ChangelogTable(BatchTable):
         return apply_changelog(changes) if batches > 1 else changes.where("is_add").drop("is_add")
 
 
-def append_all(outputs: Mapping[BatchTable, DataFrame], batch_id: int) -> None:
+@dataclass(frozen=True)
+class StagedRows:
+    """The rows of several batches, written to a hidden ``folder`` of their table."""
+
+    folder: str
+
+
+class StagedTable(BatchTable):
+    """An append-only table whose batches can be written in one pass, and then published one at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
+        super().__init__(spark, path, schema, file_format=file_format)
+
+    @contextmanager
+    def stage(self, rows: DataFrame) -> Iterator[StagedRows]:
+        """Write rows that name their ``batch`` out of sight. Those not appended within the block are discarded."""
+        folder = f"_staged-{uuid.uuid4().hex}"
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._fields), "batch")
+        try:
+            with session_defaults(self.spark, _STAGING_DEFAULTS):
+                typed.write.save(f"{self.path}/{folder}", self._format, partitionBy="batch")
+            yield StagedRows(folder)
+        finally:
+            self._folder.remove(folder)
+
+    def append(self, rows: DataFrame | StagedRows, batch_id: int) -> None:
+        """Publish the rows as a batch, unless it is there already. Staged rows give only that batch's files."""
+        name = f"batch={batch_id}"
+        if not isinstance(rows, StagedRows):
+            super().append(rows, batch_id)
+        elif not self._folder.holds(staged := f"{rows.folder}/{name}"):
+            super().append(self._scan([]), batch_id)
+        elif not self.has_batch(batch_id):
+            # Readers order files by their time, which must be that of their publication.
+            SharedPath(self.spark, f"{self.path}/{staged}").date_back(0)
+            if self._folder.holds(name):
+                self._folder.rename(name, f"_unfinished-{uuid.uuid4().hex}")
+            self._folder.rename(staged, name)
+            self._folder.touch(f"{name}/{_PUBLISHED}")
+            if self.on_publish:
+                self.on_publish(self, batch_id)
+
+
+def append_all(outputs: Mapping[BatchTable, DataFrame | StagedRows], batch_id: int) -> None:
     """Publish a batch in several tables at the same time."""
     spark = next(iter(outputs)).spark
     concurrently(spark, *(partial(table.append, rows, batch_id) for table, rows in outputs.items()))
