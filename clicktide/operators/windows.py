hot_items_by_visitors: shuffle the views once, by item

Symptom: Ranking items by distinct viewers wrote 108 MB and read 158 MB of shuffle for 0.03 GB of events.
Evidence: Nearly every view was shuffled twice (27 and 30 MB), and with each item spread over all tasks its partial sums hardly combined (50 MB, read twice).
Fix: distinct_spans orders the views in one shuffle that keeps an item together. A sample taken in the counting scan finds busy items, which are still spread by user, and busy viewers, whose reloads are still merged first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 334 -> 298 s, shuffle 1.43 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1329 -> 987 s, shuffle 8.96 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 738 -> 571 MB; with hot keys, at 1 GB of input CPU 325 -> 323 s, shuffle 1.22 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -32,6 +32,10 @@ SPAN_SCHEMA = "first_window bigint, last_window bigint, cnt bigint"
 _MAX_SUMS_PER_BLOCK = 48
 _MAX_BROADCAST_FLOORS = 100_000
 _SPANS_PER_TASK = 500_000
+_SAMPLE_FRACTION = 0.01
+_BUSY_SHARE_OF_TASK = 1 / 8
+_MIN_BUSY_SAMPLES = 8
+_MAX_BUSY_HASHES = 10_000
 
 
 @dataclass(frozen=True)
@@ -92,19 +96,25 @@ def event_spans(events: DataFrame, windows: Sliding) -> DataFrame:
 def distinct_spans(events: DataFrame, keys: Sequence[str], member: str, windows: Sliding) -> DataFrame:
     """Spans in which every distinct ``member`` weighs 1 per key and window, however many events it has there.
 
-    A block is no longer than a span, so a member's spans that start in one block overlap and merge into one. That
-    leaves even the busiest member one row per block, and each row gives up the windows that the one before it covers.
+    Each of a member's spans gives up the windows that the one before it covers. One shuffle puts them in order. It
+    keeps a key's spans together, so that they are added up before the next; only a busy key is spread by member. A busy
+    member's spans that start in one block overlap, and are merged into one row beforehand.
 
     Adding up the spans takes a task memory for every key and block that it meets, which with many keys is nearly every
     row. The events are therefore counted at once, and the spans dealt to as many tasks as keep each one's share small.
     """
-    spans = event_spans(events.where(F.isnotnull(member)), windows)
-    tasks = max(math.ceil(spans.count() / _SPANS_PER_TASK), events.sparkSession.sparkContext.defaultParallelism)
-    merged = spans.groupBy(*keys, member, floor_div("first_window", windows.overlap).alias("_block")).agg(
-        F.min("first_window").alias("first_window"), F.max("last_window").alias("last_window")
+    bounds = ["first_window", "last_window"]
+    spans = event_spans(events.where(F.isnotnull(member)), windows).select(*keys, member, *bounds)
+    tasks, busy_key, busy_member = _measure_load(spans, keys, member)
+    merged = (
+        spans.where(busy_member)
+        .groupBy(*keys, member, floor_div("first_window", windows.overlap).alias("_block"))
+        .agg(F.min("first_window").alias("first_window"), F.max("last_window").alias("last_window"))
+        .drop("_block")
     )
-    covered = F.lag("last_window").over(Window.partitionBy(*keys, member).orderBy("_block"))
-    in_order = merged.repartition(tasks, *keys, member).withColumn("_covered", covered)
+    group = F.xxhash64(*keys, F.when(busy_key, F.col(member)))
+    covered = F.lag("last_window").over(Window.partitionBy(group, *keys, member).orderBy(*bounds))
+    in_order = spans.where(~busy_member).unionByName(merged).repartition(tasks, group).withColumn("_covered", covered)
     disjoint = clip_spans(in_order, first=F.col("_covered") + 1)
     return disjoint.selectExpr(*keys, "first_window", "last_window", "1L AS cnt")
 
@@ -155,6 +165,32 @@ def top_n_of_spans(spans: DataFrame, key: str, windows: Sliding, n: int, groups:
     return top_n_per_window(totals.expand(contenders), key, n, groups=groups)
 
 
+def _measure_load(spans: DataFrame, keys: Sequence[str], member: str) -> tuple[int, Column, Column]:
+    """In one scan: how many tasks the spans need, and tests for a busy key and for a busy member within a key.
+
+    Busy ones would fill much of a task, judged by a sample. Without keys, or with too many busy ones to list, all count
+    as busy. That decides only where the work is done, never its result.
+    """
+
+    def tasks_for(n_spans: int) -> int:
+        return max(math.ceil(n_spans / _SPANS_PER_TASK), spans.sparkSession.sparkContext.defaultParallelism)
+
+    if not keys:
+        return tasks_for(spans.count()), F.lit(True), F.lit(True)
+    of_key, of_member, sampled = F.xxhash64(*keys), F.xxhash64(*keys, member), F.col("_draw") < _SAMPLE_FRACTION
+    hashes = spans.withColumn("_draw", F.rand(0)).select(F.when(sampled, of_key), F.when(sampled, of_member))
+    counts = hashes.toDF("key", "member").rollup("key", "member").agg(F.count("*").alias("n"))
+    # Rows outside the sample have null hashes, so the grand total, which comes first, counts every span.
+    largest = counts.where(f"key IS NULL OR n >= {_MIN_BUSY_SAMPLES}").orderBy(F.desc("n")).take(_MAX_BUSY_HASHES)
+    total = largest[0].n if largest else 0
+    tasks = tasks_for(total)
+    busy = [row for row in largest if row.n / _SAMPLE_FRACTION > _BUSY_SHARE_OF_TASK * total / tasks]
+    if len(busy) == _MAX_BUSY_HASHES:
+        return tasks, F.lit(True), F.lit(True)
+    busy_keys = [row.key for row in busy if row.key is not None and row.member is None]
+    return tasks, of_key.isin(busy_keys), of_member.isin([row.member for row in busy if row.member is not None])
+
+
 def _non_empty(spans: DataFrame) -> DataFrame:
     return spans.where("first_window <= last_window")
 

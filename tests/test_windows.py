@@ -20,7 +20,7 @@ from clicktide.operators.windows import (
     tumbling_counts,
     window_totals,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffled_rows
 
 SCHEMA = "key int, member int, epoch_s bigint"
 SHAPES = [Sliding(10, 10), Sliding(60, 5), Sliding(17, 5), Sliding(120, 1), Sliding(211, 3)]
@@ -30,8 +30,8 @@ EVENTS = [(int(_rng.expovariate(0.4)), _rng.choice([None, 1, 2, 3, 4]), _rng.ran
 EVENTS += [(1, 1, None), (1, 1, 9_999_999_999), *EVENTS[:20]]
 
 
-def copied_into_windows(windows):
-    for key, member, time in EVENTS:
+def copied_into_windows(windows, events=EVENTS):
+    for key, member, time in events:
         if time is not None:
             ends = [end for end in range(time + 1, time + windows.size_s + 1) if end % windows.slide_s == 0]
             yield from ((key, end * 1000, member) for end in ends)
@@ -61,6 +61,33 @@ def test_a_tasks_share_of_distinct_spans_does_not_grow_with_the_input(spark, mon
     assert sum(covered for _, _, covered in tasks) == 12 * rows
 
 
+def test_distinct_spans_are_shuffled_once_and_added_up_before_the_next_shuffle(spark):
+    events = spark.range(20_000).selectExpr("if(id % 5 = 0, 0, id % 500) AS key", "id AS member", "id % 59 AS epoch_s")
+    windows = Sliding(60, 5)
+    with shuffled_rows(spark) as stages:
+        window_totals(distinct_spans(events, ["key"], "member", windows), ["key"], windows).collect()
+    assert sum(map(sum, stages)) < 1.1 * 20_000
+
+
+@pytest.mark.parametrize("listed", [4, 10_000])
+@pytest.mark.parametrize("windows", [Sliding(60, 5), Sliding(17, 5)], ids=str)
+def test_distinct_counts_with_busy_null_and_repeated_keys(spark, monkeypatch, windows, listed):
+    monkeypatch.setattr(windows_module, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(windows_module, "_MAX_BUSY_HASHES", listed)
+    reloads = [(key, 1, time) for key in (None, 1) for time in range(-200, 200) if time % 150 < 70]
+    crowd = [(key, member, member % 97) for key in (None, 2) for member in range(200)]
+    events = [*EVENTS, *reloads, *crowd, *crowd[::3], (None, None, 0), (None, 1, None)]
+    seen = set(copied_into_windows(windows, events))
+    counts = Counter((key, end) for key, end, member in seen if member is not None)
+    spans = distinct_spans(frame(spark, SCHEMA, events), ["key"], "member", windows)
+    assert bag(window_totals(spans, ["key"], windows)) == bag((*group, count) for group, count in counts.items())
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]], ids=str)
+def test_no_events_give_no_distinct_spans(spark, keys):
+    assert distinct_spans(frame(spark, SCHEMA, []), keys, "member", Sliding(60, 5)).collect() == []
+
+
 @pytest.mark.parametrize("floors", [1, 100_000])
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_top_keys_with_and_without_enough_floors(spark, monkeypatch, windows, floors):
